@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from frostdock.functions.measures import or_zero
 from frostdock.operators.grouping import combine_measures, stack
 from frostdock.operators.joins import lookup
-from frostdock.sources.scratch import materialize
+from frostdock.operators.skew import max_rows_per_key
+from frostdock.sources.scratch import Scratch, materialize
 
 _RANK_ITERATIONS_PER_STEP = 5
 
@@ -25,34 +26,23 @@ def trace_roots(children: DataFrame, scope: Sequence[str]) -> DataFrame:
     log2(n) steps. While any open chain has an end, every step closes one. A step that closes none
     therefore proves that only cycles remain.
     """
-    pending = materialize(
-        children.select(
-            *scope,
-            "node",
-            F.col("parent").alias("root"),
-            F.lit(1).cast("bigint").alias("depth"),
-            F.lit(False).alias("closed"),
-        ),
-        "ancestors",
+    first_links = children.select(
+        *scope,
+        "node",
+        F.col("parent").alias("root"),
+        F.lit(1).cast("bigint").alias("depth"),
+        F.lit(False).alias("closed"),
     )
-    closed, open_chains = pending.limit(0), pending.count()
-    while open_chains:
-        known = stack(closed, pending).select(
-            *scope, F.col("node").alias("root"), F.struct("root", "depth", "closed").alias("above")
-        )
-        jumped = lookup(pending, known, [*scope, "root"]).select(
-            *scope,
-            "node",
-            F.coalesce("above.root", "root").alias("root"),
-            (F.col("depth") + or_zero("above.depth")).alias("depth"),
-            F.coalesce("above.closed", F.lit(True)).alias("closed"),
-        )
-        jumped = materialize(jumped, "ancestors")
-        closed, pending = stack(closed, jumped.where("closed")), jumped.where("NOT closed")
-        open_before, open_chains = open_chains, pending.count()
-        if open_chains == open_before:
-            break
-    return closed.drop("closed")
+    with Scratch(children.sparkSession, "ancestors") as scratch:
+        pending = scratch.store(first_links)
+        closed, open_chains = pending.limit(0), pending.count()
+        while open_chains:
+            jumped = scratch.store(_jump(pending, stack(closed, pending), scope))
+            closed, pending = stack(closed, jumped.where("closed")), jumped.where("NOT closed")
+            open_before, open_chains = open_chains, pending.count()
+            if open_chains == open_before:
+                break
+        return materialize(closed.drop("closed"), "roots")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -65,18 +55,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
     )
-    links = materialize(links.distinct(), "components")
-    while not _forms_stars(links):
-        links = materialize(_small_star(_large_star(links)), "components")
-    return links.toDF("node", "component")
+    with Scratch(edges.sparkSession, "stars") as scratch:
+        links = scratch.store(links.distinct())
+        while not _forms_stars(links):
+            links = scratch.store(_small_star(_large_star(links)))
+        return materialize(links.toDF("node", "component"), "components")
 
 
 def page_rank(
-    edges: DataFrame,
-    scope: Sequence[str],
-    iterations: int,
-    damping: float = 0.85,
-    nodes_per_block: int = 500_000,
+    edges: DataFrame, scope: Sequence[str], iterations: int, damping: float = 0.85
 ) -> DataFrame:
     """Weighted PageRank within each scope, over edges with ``source``, ``target`` and ``weight``.
 
@@ -84,26 +71,41 @@ def page_rank(
     passes its score evenly to all nodes of its scope. It does so through a *pool*, a row with a
     null node that each block of nodes has, so that no task needs all nodes of a scope.
     """
-    edges = materialize(edges, "edges")
-    nodes = materialize(_nodes_in_blocks(edges, scope, nodes_per_block), "nodes")
-    routes = materialize(_routes(edges, nodes, scope), "routes")
-
     in_block = Window.partitionBy(*scope, "block")
     pooled = or_zero(F.sum(F.when(F.isnull("target"), F.col("inflow"))).over(in_block))
     score = damping * F.col("inflow") + (1 - damping + damping * pooled) / F.col("size")
     inflow = F.sum(F.col("score") * F.col("share")).alias("inflow")
 
-    scores = nodes.select(*scope, "node", (1 / F.col("size")).alias("score"))
-    for iteration in range(1, iterations + 1):
-        scores = (
-            lookup(routes, scores, [*scope, "node"], "inner")
-            .groupBy(*scope, "size", "block", "target")
-            .agg(inflow)
-            .select(*scope, F.col("target").alias("node"), score.alias("score"))
-        )
-        if iteration % _RANK_ITERATIONS_PER_STEP == 0:
-            scores = materialize(scores, "scores")
-    return lookup(nodes.select(*scope, "node", "weight_in", "weight_out"), scores, [*scope, "node"])
+    with Scratch(edges.sparkSession, "page-rank") as scratch:
+        edges = scratch.store(edges)
+        nodes = scratch.store(_nodes_in_blocks(edges, scope))
+        routes = scratch.store(_routes(edges, nodes, scope))
+        scores = nodes.select(*scope, "node", (1 / F.col("size")).alias("score"))
+        for done in range(iterations):
+            if done and done % _RANK_ITERATIONS_PER_STEP == 0:
+                scores = scratch.store(scores)
+            scores = (
+                lookup(routes, scores, [*scope, "node"], "inner")
+                .groupBy(*scope, "size", "block", "target")
+                .agg(inflow)
+                .select(*scope, F.col("target").alias("node"), score.alias("score"))
+            )
+        weights = nodes.select(*scope, "node", "weight_in", "weight_out")
+        return materialize(lookup(weights, scores, [*scope, "node"]), "scores")
+
+
+def _jump(chains: DataFrame, known: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Lengthen each chain by the known one that starts at its end, or close it if there is none."""
+    onward = known.select(
+        *scope, F.col("node").alias("root"), F.struct("root", "depth", "closed").alias("onward")
+    )
+    return lookup(chains, onward, [*scope, "root"]).select(
+        *scope,
+        "node",
+        F.coalesce("onward.root", "root").alias("root"),
+        (F.col("depth") + or_zero("onward.depth")).alias("depth"),
+        F.coalesce("onward.closed", F.lit(True)).alias("closed"),
+    )
 
 
 def _lowest_neighbours(links: DataFrame, named: str) -> DataFrame:
@@ -133,15 +135,16 @@ def _forms_stars(links: DataFrame) -> bool:
     return degrees.where(F.col("down") + or_zero("up") > 1).isEmpty()
 
 
-def _nodes_in_blocks(edges: DataFrame, scope: Sequence[str], nodes_per_block: int) -> DataFrame:
-    """Each node with its weights, its scope's ``size`` and the number of ``blocks`` for that size."""
+def _nodes_in_blocks(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Each node with its weights, and the ``size`` and number of ``blocks`` of its scope."""
     ends = [
         edges.select(*scope, F.col("target").alias("node"), F.col("weight").alias("weight_in")),
         edges.select(*scope, F.col("source").alias("node"), F.col("weight").alias("weight_out")),
     ]
     nodes = combine_measures(ends, [*scope, "node"]).fillna(0, ["weight_in", "weight_out"])
     sizes = nodes.groupBy(*scope).agg(F.count("*").alias("size"))
-    return lookup(nodes, sizes, scope).withColumn("blocks", F.ceil(F.col("size") / nodes_per_block))
+    blocks = F.ceil(F.col("size") / max_rows_per_key(edges.sparkSession))
+    return lookup(nodes, sizes, scope).withColumn("blocks", blocks)
 
 
 def _routes(edges: DataFrame, nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -152,7 +155,8 @@ def _routes(edges: DataFrame, nodes: DataFrame, scope: Sequence[str]) -> DataFra
     unreached = nodes.where(F.col("weight_in") == 0).withColumns(
         {"target": F.col("node"), "share": F.lit(0.0)}
     )
-    to_nodes = stack(along_edges, unreached).withColumn("block", F.pmod(F.xxhash64("target"), "blocks"))
+    block_of_target = F.pmod(F.xxhash64("target"), "blocks")
+    to_nodes = stack(along_edges, unreached).withColumn("block", block_of_target)
     to_pools = nodes.where(F.col("weight_out") == 0).withColumns(
         {"block": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "share": F.lit(1.0)}
     )

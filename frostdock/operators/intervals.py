@@ -64,7 +64,9 @@ def following_an_event(
     return rows.join(covers, covered, how)
 
 
-def merge_sessions(spans: DataFrame, keys: Sequence[str], span: Span, gap_minutes: int) -> DataFrame:
+def merge_sessions(
+    spans: DataFrame, keys: Sequence[str], span: Span, gap_minutes: int
+) -> DataFrame:
     """Join a key's intervals that are at most ``gap_minutes`` apart, summing all other columns.
 
     The result can be fed back in together with later intervals. Intervals that start within one

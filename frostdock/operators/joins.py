@@ -4,6 +4,7 @@ Dimensions carry no broadcast hints. Spark broadcasts a side whose measured size
 ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it otherwise.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,11 +12,10 @@ from pyspark.sql import functions as F
 
 from frostdock.functions.conditions import all_present
 from frostdock.functions.measures import or_zero
+from frostdock.operators.skew import crowded_keys, max_rows_per_key
 
-# How many of the fullest keys a spread join divides. Any other key holds under a thousandth of the
-# rows and is joined in one piece. This bound is what makes the list safe to broadcast.
-_MAX_CROWDED_KEYS = 1000
-_MAX_PARTS = 4096
+# A key is divided into this many parts at most. Beyond that, the parts grow instead.
+_MAX_PARTS = 65_536
 
 
 def lookup(
@@ -57,23 +57,19 @@ def spread_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     keep_unmatched: bool = False,
-    rows_per_part: int = 500_000,
+    both_sides_repeat: bool = False,
 ) -> DataFrame:
     """An inner or left equi-join in which one key of ``right`` may hold any number of rows.
 
     Spark cannot split the right side of a left join, and does not notice a key whose input is
     small but whose output is huge. Here the right rows of a crowded key are divided into parts by
     a hash of ``spread_by``, and its left rows are sent to every part. Other keys pay nothing but
-    the count.
+    the count. If ``both_sides_repeat`` a key, its output is quadratic, and is divided much sooner.
     """
+    limit = max_rows_per_key(right.sparkSession)
+    rows_per_part = math.isqrt(limit) if both_sides_repeat else limit
     right = right.where(all_present(keys))
-    crowded = F.broadcast(
-        right.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > rows_per_part)
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(_MAX_CROWDED_KEYS)
-    )
+    crowded = crowded_keys(right, keys, rows_per_part)
     parts = F.least(F.ceil(F.coalesce("_rows", F.lit(1)) / rows_per_part), F.lit(_MAX_PARTS))
     divided = lookup(right, crowded, keys).withColumns(
         {"_part": F.pmod(F.xxhash64(*spread_by), parts), "_matched": F.lit(True)}
@@ -131,8 +127,12 @@ def flag_unlisted(
 def flag_not_in(
     rows: DataFrame, listed: DataFrame, scope: Sequence[str], key: str, flag: str
 ) -> DataFrame:
-    """As ``flag_unlisted`` for one key whose list may hold a null, which lets no row pass."""
-    lists = listed.groupBy(*scope).agg(F.bool_or(F.isnull(key)).alias("_list_holds_null"))
+    """As ``flag_unlisted`` for one key whose list may hold a null, which lets no row pass.
+
+    One row per ``scope`` is broadcast, so it has to be bounded, as the months of the calendar are.
+    """
+    holds_null = F.bool_or(F.isnull(key)).alias("_list_holds_null")
+    lists = F.broadcast(listed.groupBy(*scope).agg(holds_null))
     entries = listed.select(*scope, key).distinct().withColumn("_listed", F.lit(True))
     flagged = lookup(lookup(rows, entries, [key, *scope], nulls_match=True), lists, scope)
     list_is_empty = F.isnull("_list_holds_null")

@@ -10,6 +10,7 @@ from frostdock.functions.measures import or_zero
 from frostdock.functions.times import HOUR, clock_tick
 from frostdock.operators.grouping import stack
 from frostdock.operators.joins import lookup
+from frostdock.operators.skew import crowded_keys, max_rows_per_key
 
 
 def running_value(
@@ -26,10 +27,10 @@ def running_value(
     """Add ``name``: ``value`` combined over all earlier rows of the key, or all later ones.
 
     ``combine`` is ``F.min``, ``F.max`` or ``F.sum``. The result equals a window over ``keys`` that
-    ends just before the current row, but no task ever sorts a whole key. ``slice_by`` must rise
-    with ``order``, as the hour does with a timestamp, and cuts each key into slices. A first pass
+    ends just before the current row, but no task sorts a crowded key. ``slice_by`` must rise with
+    ``order``, as the hour does with a timestamp, and cuts such a key into slices. A first pass
     reduces every slice to one value and accumulates those. Each slice then starts from what its
-    predecessors carry in, and is sorted by itself.
+    predecessors carry in, and is sorted by itself. Other keys pay nothing but being counted.
     """
 
     def preceding(partition: Sequence[str], *columns: Column) -> WindowSpec:
@@ -37,9 +38,13 @@ def running_value(
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
     direction = F.desc if backwards else F.asc
-    sliced = rows.withColumns({"_slice": slice_by, "_value": value})
+    crowded = crowded_keys(rows, keys, max_rows_per_key(rows.sparkSession))
+    slicing = {"_slice": F.when(F.isnotnull("_rows"), slice_by), "_value": value}
+    sliced = lookup(rows, crowded, keys, nulls_match=True).withColumns(slicing)
     carried_in = (
-        sliced.groupBy(*keys, "_slice")
+        lookup(rows, crowded, keys, "inner", nulls_match=True)
+        .withColumns(slicing)
+        .groupBy(*keys, "_slice")
         .agg(combine("_value").alias("_value"), F.lit(True).alias("_carried"))
         .withColumn("_value", combine("_value").over(preceding(keys, direction("_slice"))))
         .where(F.isnotnull("_value"))
@@ -49,7 +54,7 @@ def running_value(
         stack(sliced, carried_in)
         .withColumn(name, combine("_value").over(in_slice))
         .where(F.isnull("_carried"))
-        .drop("_slice", "_value", "_carried")
+        .drop("_rows", "_slice", "_value", "_carried")
     )
 
 

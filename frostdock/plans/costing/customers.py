@@ -6,16 +6,13 @@ Blast-freeze wages are not charged to customers.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostdock.functions.measures import guarded_ratio, in_hours, or_zero, total
+from frostdock.functions.measures import guarded_ratio, in_hours, total
 from frostdock.functions.times import year_and_month
 from frostdock.operators.allocation import allocate, share_of_group
 from frostdock.operators.grouping import combine_measures
 from frostdock.operators.joins import lookup, spread_join
 from frostdock.plans.grains import CUSTOMER_MONTH, CUSTOMER_WORKER_MONTH, WORKER_MONTH
 
-# Each wage row of a worker is repeated for every customer, so parts are kept small.
-_WAGE_ROWS_PER_PART = 100
-
 
 def customer_wages(customer_minutes: DataFrame, employee_wages: DataFrame) -> DataFrame:
     """The published wage table per customer, worker, month and wage row.
@@ -31,7 +28,7 @@ def customer_wages(customer_minutes: DataFrame, employee_wages: DataFrame) -> Da
         WORKER_MONTH,
         spread_by=["account", "subaccount", "handling_wage_user"],
         keep_unmatched=True,
-        rows_per_part=_WAGE_ROWS_PER_PART,
+        both_sides_repeat=True,
     )
     both = spread_join(
         handling,
@@ -39,7 +36,7 @@ def customer_wages(customer_minutes: DataFrame, employee_wages: DataFrame) -> Da
         [*WORKER_MONTH, "picked"],
         spread_by=["case_pick_wage_user"],
         keep_unmatched=True,
-        rows_per_part=_WAGE_ROWS_PER_PART,
+        both_sides_repeat=True,
     )
     case_pick_wage = F.when(F.col("picked"), allocate("case_pick_wage_user", "case_pick_share"))
     return both.select(
@@ -77,9 +74,13 @@ def cost_per_case(labour_costs: DataFrame, order_history: DataFrame) -> DataFram
         order_history.where(F.isnotnull("ship_date"))
         .withColumns(year_and_month("ship_date"))
         .groupBy(*CUSTOMER_MONTH)
-        .agg(F.sum("quantity").alias("cases_shipped"), F.count_distinct("ticket_id").alias("tickets"))
+        .agg(
+            F.sum("quantity").alias("cases_shipped"),
+            F.count_distinct("ticket_id").alias("tickets"),
+        )
     )
-    both = combine_measures([labour_costs.select(*CUSTOMER_MONTH, "labour_cost"), shipped], CUSTOMER_MONTH)
+    costs = labour_costs.select(*CUSTOMER_MONTH, "labour_cost")
+    both = combine_measures([costs, shipped], CUSTOMER_MONTH)
     return both.fillna(0, ["labour_cost", "cases_shipped", "tickets"]).withColumn(
         "cost_per_case", guarded_ratio("labour_cost", "cases_shipped")
     )

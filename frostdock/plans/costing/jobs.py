@@ -7,7 +7,8 @@ wage table changes last, so a month that it holds is complete.
 import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from frostdock.plans import hours
 from frostdock.plans.costing import customers, wages
 from frostdock.plans.ewm import minutes as ewm_minutes
 from frostdock.plans.wms import minutes as wms_minutes
-from frostdock.sources.scratch import materialize
+from frostdock.sources.scratch import Scratch
 from frostdock.sources.tables import Marks, MonthlyTable
 from frostdock.sources.warehouse import Warehouse
 
@@ -61,6 +62,11 @@ EWM = System(
     monthly_wages=wages.ewm_monthly_wages,
 )
 
+# For restating the months that were closed while bulk picks still counted as case picks.
+EWM_WITH_BULK_PICKS = replace(
+    EWM, activity_minutes=partial(ewm_minutes.activity_minutes, count_bulk_picks=True)
+)
+
 
 def employee_wages(system: System, warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:
     """The rows of a system's employee wage table, without storing anything."""
@@ -71,44 +77,44 @@ def employee_wages(system: System, warehouse: Warehouse, period: Period = ALL_TI
 def run_employee_costing(
     system: System, warehouse: Warehouse, output: str, period: Period, marks: Marks | None = None
 ) -> MonthlyTable:
-    """Store a system's four hours tables, its activity shares, and the wage table, which it returns."""
-    minutes = materialize(system.activity_minutes(warehouse, period), f"{system.name}-minutes")
-    shares = hours.activity_shares(minutes)
-    hours_tables = {
-        f"{system.name}_total_hours": hours.total_hours(minutes),
-        f"{system.name}_case_pick_hours": hours.case_pick_hours(minutes),
-        f"{system.name}_blast_freeze_hours": system.blast_freeze_hours(minutes),
-        f"{system.name}_handling_hours": hours.handling_hours(minutes),
-        f"{system.name}_activity_shares": shares,
-    }
-    _replace_all(warehouse, output, period, hours_tables)
-
+    """Store a system's four hours tables, its activity shares and the wage table it returns."""
     wage_table = MonthlyTable(warehouse.spark, f"{output}/{system.wage_table}")
-    allocated = wages.allocate_to_activities(shares, system.monthly_wages(warehouse, period))
-    wage_table.replace_period(allocated, period, marks)
+    with Scratch(warehouse.spark, "costing") as scratch:
+        minutes = scratch.store(system.activity_minutes(warehouse, period))
+        shares = hours.activity_shares(minutes)
+        hours_tables = {
+            f"{system.name}_total_hours": hours.total_hours(minutes),
+            f"{system.name}_case_pick_hours": hours.case_pick_hours(minutes),
+            f"{system.name}_blast_freeze_hours": system.blast_freeze_hours(minutes),
+            f"{system.name}_handling_hours": hours.handling_hours(minutes),
+            f"{system.name}_activity_shares": shares,
+        }
+        _replace_all(warehouse, output, period, hours_tables)
+        allocated = wages.allocate_to_activities(shares, system.monthly_wages(warehouse, period))
+        wage_table.replace_period(allocated, period, marks)
     return wage_table
 
 
 def run_customer_costing(warehouse: Warehouse, output: str, period: Period) -> MonthlyTable:
     """Store the three customer hours tables and the customer wage table, which it returns.
 
-    The wages are read from the table that the WMS employee costing stored under the same ``output``.
+    The wages are those that the WMS employee costing stored under the same ``output``.
     """
     employee_table = MonthlyTable(warehouse.spark, f"{output}/{WMS.wage_table}")
     if not employee_table.has_period(period):
         raise LookupError(f"run the WMS employee costing for {period} into {output} first")
 
-    minutes = materialize(wms_minutes.customer_activity_minutes(warehouse, period), "customer-minutes")
-    hours_tables = {
-        "wms_customer_total_hours": hours.customer_total_hours(minutes),
-        "wms_customer_case_pick_hours": hours.customer_case_pick_hours(minutes),
-        "wms_customer_handling_hours": hours.customer_handling_hours(minutes),
-    }
-    _replace_all(warehouse, output, period, hours_tables)
-
     wage_table = MonthlyTable(warehouse.spark, f"{output}/{CUSTOMER_WAGE_TABLE}")
-    allocated = customers.customer_wages(minutes, employee_table.read_period(period))
-    wage_table.replace_period(allocated, period)
+    with Scratch(warehouse.spark, "costing") as scratch:
+        minutes = scratch.store(wms_minutes.customer_activity_minutes(warehouse, period))
+        hours_tables = {
+            "wms_customer_total_hours": hours.customer_total_hours(minutes),
+            "wms_customer_case_pick_hours": hours.customer_case_pick_hours(minutes),
+            "wms_customer_handling_hours": hours.customer_handling_hours(minutes),
+        }
+        _replace_all(warehouse, output, period, hours_tables)
+        allocated = customers.customer_wages(minutes, employee_table.read_period(period))
+        wage_table.replace_period(allocated, period)
     return wage_table
 
 
@@ -142,20 +148,21 @@ def _steps(system: System, warehouse: Warehouse, period: Period, size: int | Non
     if size is None:
         return [period]
     locked = system.lock_column
-    tasks = warehouse.table(system.task_table).where(F.isnotnull(locked) & in_period(locked, period))
-    months = sorted(Month(*row) for row in tasks.select(F.year(locked), F.month(locked)).distinct().collect())
+    tasks = warehouse.table(system.task_table).where(in_period(locked, period))
+    busy_months = tasks.select(F.year(locked), F.month(locked)).dropna().distinct()
+    months = sorted(Month(*row) for row in busy_months.collect())
     return period.split_before(months[size::size])
 
 
 def _replace_all(
     warehouse: Warehouse, output: str, period: Period, tables: Mapping[str, DataFrame]
 ) -> None:
-    """Replace the period in several tables at once. Each write alone would leave the cluster idle."""
+    """Replace the period in several tables at once, as each write leaves the cluster idle."""
 
     @inheritable_thread_target(warehouse.spark)
-    def replace(name: str) -> None:
+    def store(name: str) -> None:
         MonthlyTable(warehouse.spark, f"{output}/{name}").replace_period(tables[name], period)
         log.info("replaced %s in %s/%s", period, output, name)
 
     with ThreadPoolExecutor(len(tables)) as pool:
-        list(pool.map(replace, tables))
+        list(pool.map(store, tables))

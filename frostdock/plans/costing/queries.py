@@ -52,7 +52,7 @@ def costing_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_labour_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """WMS handling and case-pick cost per plant, customer and month, with every wage counted once."""
+    """WMS handling and case-pick cost per plant, customer and month, each wage counted once."""
     warehouse = Warehouse.in_folder(spark, data_dir)
     return customers.labour_cost(
         wms_minutes.customer_activity_minutes(warehouse), jobs.employee_wages(jobs.WMS, warehouse)

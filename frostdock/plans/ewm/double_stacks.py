@@ -11,6 +11,7 @@ from frostdock.plans.ewm.tasks import (
     MAIN_CODE_LIST,
     TASK,
     details_of_type,
+    dimension,
     has_code,
     in_phase,
     resolved_tasks,
@@ -32,9 +33,9 @@ def double_stacks(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:
         & F.isnotnull("userid")
         & is_plausible("minutes")
     )
-    owners = warehouse.master("CUSTOMER").select(F.col("sysid").alias("customer_sysid"), "customer_id")
+    owners = dimension(warehouse, "CUSTOMER", "customer_sysid", "customer_id")
     quantities = (
-        details_of_type(warehouse, "PICK")
+        details_of_type(warehouse, period, "PICK")
         .join(owners, "customer_sysid", "left")
         .select(*TASK, "customer_id", F.col("picked_quantity").alias("pallet_factor"))
         .distinct()
@@ -43,7 +44,8 @@ def double_stacks(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:
     # counting the products beforehand spares pairing each pick with all of them.
     products = warehouse.master("EWM_PRODUCT").groupBy("plant_id", "pallet_factor").count()
     full_pallets = lookup(quantities, products, ["pallet_factor"], "left_semi")
-    matches = lookup(full_pallets.join(tasks, list(TASK)), products, ["plant_id", "pallet_factor"], "inner")
+    at_plants = full_pallets.join(tasks, list(TASK))
+    matches = lookup(at_plants, products, ["plant_id", "pallet_factor"], "inner")
     return (
         matches.groupBy(*WORKER_MONTH, "customer_id", "task_number", "task_lock_timestamp")
         .agg(F.sum("count").alias("products"))

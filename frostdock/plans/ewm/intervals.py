@@ -7,6 +7,7 @@ from frostdock.functions.conditions import first_that_fits
 from frostdock.functions.labour import is_person, is_plausible
 from frostdock.functions.measures import or_zero
 from frostdock.functions.times import minutes_between
+from frostdock.operators.grouping import stack
 from frostdock.operators.joins import lookup, spread_join
 from frostdock.periods import ALL_TIME, Period
 from frostdock.plans.ewm.tasks import (
@@ -42,8 +43,11 @@ def task_lines(warehouse: Warehouse, kind: Column, period: Period = ALL_TIME) ->
     tasks = _tasks_of_people(warehouse, kind, period).withColumn(
         "detail_type", first_that_fits(detail_types, otherwise=None)
     )
+    refill_details = details_of_type(warehouse, period, "RP")
+    refills = _with_detail_count(tasks.where(has_code("RP")), refill_details)
+    others = tasks.where(~has_code("RP")).withColumn("detail_count", F.lit(1))
     has_times = F.col("detail_type") != "MISC"
-    details = details_of_type(warehouse, *_CODES_BY_DETAIL_TYPE).select(
+    details = details_of_type(warehouse, period, *_CODES_BY_DETAIL_TYPE).select(
         *TASK,
         "detail_type",
         "detail_sysid",
@@ -51,7 +55,7 @@ def task_lines(warehouse: Warehouse, kind: Column, period: Period = ALL_TIME) ->
         F.when(has_times, F.col("completion_timestamp")).alias("end_time"),
     )
     lines = spread_join(
-        _with_detail_count(tasks, warehouse, "RP"),
+        stack(refills, others),
         details,
         [*TASK, "detail_type"],
         spread_by=["detail_sysid"],
@@ -62,11 +66,10 @@ def task_lines(warehouse: Warehouse, kind: Column, period: Period = ALL_TIME) ->
             "end_time": F.coalesce("end_time", "task_completion_timestamp"),
         }
     )
-    combinations = F.when(has_code("RP"), F.col("detail_count")).otherwise(1)
     return (
         lines.withColumn("line_minutes", minutes_between("start_time", "end_time"))
         .where(is_plausible("line_minutes"))
-        .withColumn("minutes", F.col("line_minutes") * combinations)
+        .withColumn("minutes", F.col("line_minutes") * F.col("detail_count"))
     )
 
 
@@ -80,7 +83,7 @@ def task_intervals(lines: DataFrame) -> DataFrame:
 def breaks(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:
     """The deductible breaks. ``weighted_minutes`` counts a break once per MISC detail."""
     taken = _tasks_of_people(warehouse, is_break() & is_plausible("minutes"), period)
-    return _with_detail_count(taken, warehouse, "MISC").select(
+    return _with_detail_count(taken, details_of_type(warehouse, period, "MISC")).select(
         "task_number_sysid",
         "task_number",
         *WORKER_MONTH,
@@ -100,17 +103,18 @@ def replenishment_weights(warehouse: Warehouse, period: Period = ALL_TIME) -> Da
     the difference. The costing itself does not use it.
     """
     links = (
-        details_of_type(warehouse, "RP")
+        details_of_type(warehouse, period, "RP")
         .groupBy(*TASK, F.col("pick_task_detail_sysid").alias("detail_sysid"))
         .agg(F.count("*").alias("links"))
     )
-    lines = lookup(task_lines(warehouse, is_replenishment(), period), links, ["detail_sysid", *TASK])
+    lines = task_lines(warehouse, is_replenishment(), period)
+    lines = lookup(lines, links, ["detail_sysid", *TASK])
     tasks = lines.groupBy("task_number_sysid", *WORKER_MONTH).agg(
         F.sum("minutes").alias("minutes"),
         F.sum(or_zero("links")).alias("linked_lines"),
         F.sum(or_zero("links") * F.col("line_minutes")).alias("linked_minutes"),
     )
-    all_picks = details_of_type(warehouse, "PICK").agg(F.count("*")).scalar()
+    all_picks = details_of_type(warehouse, ALL_TIME, "PICK").agg(F.count("*")).scalar()
     weighted = F.col("minutes") + F.col("linked_minutes") * (all_picks - 1)
     return tasks.withColumn("weighted_minutes", weighted).drop("linked_minutes")
 
@@ -119,8 +123,7 @@ def _tasks_of_people(warehouse: Warehouse, kind: Column, period: Period) -> Data
     return resolved_tasks(warehouse, period).where(is_person("user_name") & kind)
 
 
-def _with_detail_count(tasks: DataFrame, warehouse: Warehouse, detail_type: str) -> DataFrame:
-    """Add ``detail_count``: a task's details of one type, where none counts as one."""
-    counts = details_of_type(warehouse, detail_type).groupBy(*TASK).count()
-    counted = lookup(tasks, counts, TASK)
+def _with_detail_count(tasks: DataFrame, details: DataFrame) -> DataFrame:
+    """Add ``detail_count``: how many of the details are a task's, where none counts as one."""
+    counted = tasks.join(details.groupBy(*TASK).count(), list(TASK), "left")
     return counted.withColumn("detail_count", F.coalesce("count", F.lit(1))).drop("count")

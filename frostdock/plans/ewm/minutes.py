@@ -27,7 +27,7 @@ from frostdock.sources.warehouse import Warehouse
 
 
 def net_minutes(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:
-    """Per worker and month with work: ``gross``, weighted ``breaks`` and their difference ``net``."""
+    """Per worker and month with work: ``gross``, weighted ``breaks``, and what is left ``net``."""
     entries = stack(task_lines(warehouse, is_work(), period), _deductions(warehouse, period))
     return _with_net(entries.groupBy(*WORKER_MONTH).agg(*_work_sums()))
 
@@ -39,7 +39,8 @@ def case_pick_minutes(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFr
     """
     entries = _entries_with_single(warehouse, is_case_pick() | is_bulk_pick(), period)
     bulk_pick = _sum_minutes(is_bulk_pick() & F.col("single")).alias("bulk_pick")
-    return _with_case_pick(entries.groupBy(*WORKER_MONTH).agg(*_case_pick_sums(), bulk_pick))
+    sums = entries.groupBy(*WORKER_MONTH).agg(*_case_pick_sums(is_case_pick()), bulk_pick)
+    return _with_case_pick(sums)
 
 
 def blast_freeze_minutes(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:
@@ -48,18 +49,21 @@ def blast_freeze_minutes(warehouse: Warehouse, period: Period = ALL_TIME) -> Dat
     return lines.groupBy(*WORKER_MONTH).agg(_blast_freeze_subtotals())
 
 
-def activity_minutes(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:
+def activity_minutes(
+    warehouse: Warehouse, period: Period = ALL_TIME, count_bulk_picks: bool = False
+) -> DataFrame:
     """Per worker and month: ``net``, and its ``case_pick``, ``blast_freeze`` and ``handling``.
 
     Handling is the remainder, reckoned once for each blast-freeze subtotal and added up. With two
     subtotals the activities therefore exceed ``net``. They can also do so because order picks and
     work up to go-live day count for an activity, but not towards the total.
     """
-    costed = is_work() | is_case_pick() | is_freezer_move() | is_freezing()
+    picked = (is_case_pick() | is_bulk_pick()) if count_bulk_picks else is_case_pick()
+    costed = is_work() | picked | is_freezer_move() | is_freezing()
     sums = (
         _entries_with_single(warehouse, costed, period)
         .groupBy(*WORKER_MONTH)
-        .agg(*_work_sums(), *_case_pick_sums(), _blast_freeze_subtotals())
+        .agg(*_work_sums(), *_case_pick_sums(picked), _blast_freeze_subtotals())
     )
     subtotals = F.col("blast_freeze_subtotals")
     remainders = F.greatest(F.size(subtotals), F.lit(1)) * (F.col("net") - or_zero("case_pick"))
@@ -71,7 +75,7 @@ def activity_minutes(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFra
 
 
 def _deductions(warehouse: Warehouse, period: Period) -> DataFrame:
-    """One row per break and distinct pick interval of the same worker and month that contains it."""
+    """One row per break and distinct pick interval of the same worker and month around it."""
     taken = breaks(warehouse, period).select(
         *WORKER_MONTH,
         F.col("task_number").alias("break_number"),
@@ -90,7 +94,7 @@ def _deductions(warehouse: Warehouse, period: Period) -> DataFrame:
 
 
 def _entries_with_single(warehouse: Warehouse, kind: Column, period: Period) -> DataFrame:
-    """Lines and deductions, ``single`` unless the task's or the break's number is a double stack's."""
+    """Lines and deductions, flagged by whether their task numbers are those of double stacks."""
     stacks = double_stacks(warehouse, period)
     deductions = flag_not_in(
         _deductions(warehouse, period),
@@ -115,10 +119,10 @@ def _with_net(sums: DataFrame) -> DataFrame:
     return sums.withColumn("net", F.col("gross") - F.col("breaks"))
 
 
-def _case_pick_sums() -> list[Column]:
+def _case_pick_sums(picked: Column) -> list[Column]:
     plain_breaks = F.when(F.col("single") & F.col("single_break"), F.col("break_minutes"))
     return [
-        _sum_minutes(is_case_pick() & F.col("single")).alias("case_pick_gross"),
+        _sum_minutes(picked & F.col("single")).alias("case_pick_gross"),
         total(plain_breaks).alias("case_pick_breaks"),
     ]
 

@@ -24,9 +24,9 @@ def resolved_tasks(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame
     live on EWM, and is ``none`` if that cannot be told. An id that leads nowhere gives nulls.
     Logins are not trimmed in this system.
     """
-    headers = warehouse.table("ewm_task_header").where(in_period("task_lock_timestamp", period))
-    plants = _dimension(warehouse, "PLANT", "warehouse_sysid", "plant_id", "ewm_go_live_date")
-    codes = _dimension(warehouse, "CODE", "task_type_sysid", "detail_code", "master_code_sysid")
+    headers = _headers(warehouse, period)
+    plants = dimension(warehouse, "PLANT", "warehouse_sysid", "plant_id", "ewm_go_live_date")
+    codes = dimension(warehouse, "CODE", "task_type_sysid", "detail_code", "master_code_sysid")
     tasks = headers.join(plants, "warehouse_sysid", "left").join(codes, "task_type_sysid", "left")
 
     days_live = F.datediff("task_lock_timestamp", "ewm_go_live_date")
@@ -47,14 +47,31 @@ def resolved_tasks(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame
 def with_status_and_location(tasks: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the ``status_code`` and ``to_location`` of tasks, which the costing does not need."""
     status, location = F.col("detail_code"), F.col("location_id")
-    statuses = _dimension(warehouse, "CODE", "task_status_sysid", status.alias("status_code"))
-    locations = _dimension(warehouse, "LOCATION", "to_location_sysid", location.alias("to_location"))
+    statuses = dimension(warehouse, "CODE", "task_status_sysid", status.alias("status_code"))
+    places = dimension(warehouse, "LOCATION", "to_location_sysid", location.alias("to_location"))
     with_status = tasks.join(statuses, "task_status_sysid", "left")
-    return with_status.join(locations, "to_location_sysid", "left")
+    return with_status.join(places, "to_location_sysid", "left")
 
 
-def details_of_type(warehouse: Warehouse, *detail_types: str) -> DataFrame:
-    return warehouse.table("ewm_task_details").where(F.col("detail_type").isin(*detail_types))
+def dimension(
+    warehouse: Warehouse, record_type: str, role: str, *columns: Column | str
+) -> DataFrame:
+    """A dimension with its id named after the column that points to it."""
+    return warehouse.master(record_type).select(F.col("sysid").alias(role), *columns)
+
+
+def details_of_type(warehouse: Warehouse, period: Period, *detail_types: str) -> DataFrame:
+    """Details of some types: at least all that belong to a task of the period.
+
+    A detail has no time that ties it to its task's month. But task ids are issued in sequence, so
+    the range of the period's ids lets Parquet skip most of the history.
+    """
+    details = warehouse.table("ewm_task_details").where(F.col("detail_type").isin(*detail_types))
+    if period == ALL_TIME:
+        return details
+    headers, task_id = _headers(warehouse, period), F.col("task_number_sysid")
+    lowest, highest = (headers.agg(bound(task_id)).scalar() for bound in (F.min, F.max))
+    return details.where(task_id.between(lowest, highest))
 
 
 def has_code(*codes: str, code_list: int | None = None) -> Column:
@@ -107,6 +124,5 @@ def is_freezing() -> Column:
     return in_phase("on", "after") & has_code(rules.BLAST_FREEZE_CODE)
 
 
-def _dimension(warehouse: Warehouse, record_type: str, role: str, *columns: Column | str) -> DataFrame:
-    """A dimension with its id named after the header column that points to it."""
-    return warehouse.master(record_type).select(F.col("sysid").alias(role), *columns)
+def _headers(warehouse: Warehouse, period: Period) -> DataFrame:
+    return warehouse.table("ewm_task_header").where(in_period("task_lock_timestamp", period))

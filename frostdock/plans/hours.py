@@ -44,7 +44,10 @@ def activity_shares(minutes: DataFrame) -> DataFrame:
     """
     at_known_plant = F.isnotnull("plant_id")
     tied = minutes.where(F.isnotnull("net")).withColumns(
-        {name: or_zero(F.when(at_known_plant, F.col(name))) for name in ("case_pick", "blast_freeze")}
+        {
+            name: or_zero(F.when(at_known_plant, F.col(name)))
+            for name in ("case_pick", "blast_freeze")
+        }
     )
     return tied.select(
         *WORKER_MONTH,
@@ -56,7 +59,10 @@ def activity_shares(minutes: DataFrame) -> DataFrame:
 
 def customer_total_hours(minutes: DataFrame) -> DataFrame:
     return _hours_table(
-        minutes, CUSTOMER_WORKER_MONTH, gross_hours="customer_gross", total_hours_cust="customer_net"
+        minutes,
+        CUSTOMER_WORKER_MONTH,
+        gross_hours="customer_gross",
+        total_hours_cust="customer_net",
     )
 
 

@@ -1,4 +1,4 @@
-"""A model of whether a person will accept the machine's case count, to check doubtful ones first."""
+"""A model of whether a person will accept a machine's case count, to check doubtful ones first."""
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -44,7 +44,7 @@ def score(analyses: DataFrame, model_path: str) -> DataFrame:
 
 
 def _features() -> dict[str, Column]:
-    """What the machine reported, with a neutral value in place of anything missing or impossible."""
+    """What the machine reported, with a neutral value for anything missing or impossible."""
     confidences = {
         name: F.when(F.col(name).between(0, 1), F.col(name)).otherwise(0.5) for name in _CONFIDENCES
     }

@@ -66,6 +66,7 @@ def accuracy_by_confidence(analyses: DataFrame) -> DataFrame:
     """
     layers, per_layer = F.col("layers_confidence"), F.col("cases_per_layer_confidence")
     band = F.least(F.floor(F.least(layers, per_layer) * 10), F.lit(9)).cast("int")
+    count_error = F.abs(F.col("analysis_case_count") - F.col("case_count"))
     bands = (
         analyses.where(layers.between(0, 1) & per_layer.between(0, 1))
         .distinct()
@@ -74,7 +75,7 @@ def accuracy_by_confidence(analyses: DataFrame) -> DataFrame:
             F.count("*").alias("analyses"),
             F.count_if(count_was_accepted() | count_was_rejected()).alias("judged"),
             F.count_if(count_was_accepted()).alias("accepted"),
-            F.avg(F.abs(F.col("analysis_case_count") - F.col("case_count"))).alias("mean_count_error"),
+            F.avg(count_error).alias("mean_count_error"),
         )
     )
     from_band = Window.partitionBy("plant_id").orderBy(F.desc("band"))
@@ -91,7 +92,7 @@ def accuracy_by_confidence(analyses: DataFrame) -> DataFrame:
 
 
 def last_handlers(analyses: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Each photo with the task last locked on its pallet before it was taken, however long before."""
+    """Each photo with the task last locked on its pallet, however long before it was taken."""
     photos = analyses.select("image_id", "plant_id", "lpn", "created_date").distinct()
     handlings = tasks.select(
         "plant_id",

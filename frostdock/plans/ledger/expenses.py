@@ -33,8 +33,8 @@ def by_month(expenses: DataFrame) -> DataFrame:
     to n * n rows a month. Whole rows are paired before they are cut into months, which shuffles a
     twelfth of the keys that pairing the cells would.
     """
-    debits, credits = expenses.select(*LEDGER_KEY, *_DEBITS), expenses.select(*LEDGER_KEY, *_CREDITS)
-    paired = spread_join(debits, credits, LEDGER_KEY, spread_by=_CREDITS, rows_per_part=100)
+    debits, credits = (expenses.select(*LEDGER_KEY, *side) for side in (_DEBITS, _CREDITS))
+    paired = spread_join(debits, credits, LEDGER_KEY, spread_by=_CREDITS, both_sides_repeat=True)
     cells = _month_cells(paired, LEDGER_KEY).where(all_present(["debit", "credit"]))
     return cells.select(
         *LEDGER_KEY,
@@ -57,7 +57,8 @@ def rollup_to_date(expenses: DataFrame) -> DataFrame:
             F.sum("net").cast(MONEY_TOTAL).alias("net_expense"),
         )
     )
-    calendar = Window.partitionBy("level", *unit).orderBy(F.col("fiscal_year").cast("bigint") * 12 + F.col("month"))
+    month_number = F.col("fiscal_year").cast("bigint") * 12 + F.col("month")
+    calendar = Window.partitionBy("level", *unit).orderBy(month_number)
     this_year = Window.partitionBy("level", *unit, "fiscal_year").orderBy("month")
     compared = monthly.withColumn(
         "prior_year_expense", F.max("net_expense").over(calendar.rangeBetween(-12, -12))
@@ -75,7 +76,8 @@ def rollup_to_date(expenses: DataFrame) -> DataFrame:
 def against_payroll(expenses: DataFrame, pay_lines: DataFrame) -> DataFrame:
     """Per plant, account and month, payroll beside the ledger's expense on the accounts it uses."""
     key = ["plant_id", "account", *MONTH]
-    on_wage_accounts = with_match(expenses, pay_lines, ["account"]).withColumnRenamed("fiscal_year", "year")
+    yearly = expenses.withColumnRenamed("fiscal_year", "year")
+    on_wage_accounts = with_match(yearly, pay_lines, ["account"])
     sides = [
         pay_lines.select(*key, "wage_amount"),
         _net_cells(on_wage_accounts, ["plant_id", "account", "year"]),
@@ -95,9 +97,8 @@ def against_payroll(expenses: DataFrame, pay_lines: DataFrame) -> DataFrame:
 
 def _month_cells(expenses: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Twelve rows for each row, with ``month`` from 1 to 12, ``debit`` and ``credit``."""
-    cells = ", ".join(
-        f"{month}, {debit}, {credit}" for month, (debit, credit) in enumerate(zip(_DEBITS, _CREDITS), 1)
-    )
+    months = enumerate(zip(_DEBITS, _CREDITS), start=1)
+    cells = ", ".join(f"{month}, {debit}, {credit}" for month, (debit, credit) in months)
     return expenses.selectExpr(*keys, f"stack(12, {cells}) AS (month, debit, credit)")
 
 

@@ -90,7 +90,7 @@ def load_file(
         return upsert(stored, rows, key, *stamps)
 
     try:
-        table.rewrite_keys(history.feed.decode(staged), key, merge, file_mark(file_name, Outcome.LOADED))
+        table.rewrite_keys(rows, key, merge, file_mark(file_name, Outcome.LOADED))
     except AmbiguousMergeError as reason:
         log.warning("refused %s: %s", file_name, reason)
         table.mark(file_mark(file_name, Outcome.REFUSED))
@@ -102,7 +102,7 @@ def load_file(
 def load_new_files(
     history: History, zone: LandingZone, table_path: str, clock: RunClock
 ) -> dict[str, Outcome]:
-    """Load, in name order, the landing files that the table has not seen. Refusals do not stop it."""
+    """Load the landing files that the table has not seen, in name order and past any refusal."""
     seen = file_outcomes(history.table(zone.spark, table_path))
     new_files = [name for name in zone.file_names() if name not in seen]
     return {name: load_file(history, zone, name, table_path, clock) for name in new_files}

@@ -90,7 +90,7 @@ def reconcile_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_location_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge both extracts' inserts, updates and deletes into a table of current pallet positions."""
+    """Merge both extracts' inserts, updates and deletes into a table of pallet positions."""
     archive = read_table(spark, data_dir, "locate_feed")
     table = positions.position_table(spark, scratch_folder(spark, "positions"))
     for name in (BASE, BACKUP):
@@ -156,8 +156,9 @@ def _store_and_repair(
     for clock in runs:
         run_repair(repair, zone, "backup.parquet", table_path, DEFAULT_REPAIR_WINDOW, clock)
 
-    tables = {
-        "fact": repair.fact_table(spark, table_path),
-        "quarantine": repair.quarantine_table(spark, table_path),
-    }
-    return stack(*(table.read().select(F.lit(name).alias("dataset"), "*") for name, table in tables.items()))
+    fact = repair.fact_table(spark, table_path).read()
+    quarantine = repair.quarantine_table(spark, table_path).read()
+    return stack(
+        fact.select(F.lit("fact").alias("dataset"), "*"),
+        quarantine.select(F.lit("quarantine").alias("dataset"), "*"),
+    )

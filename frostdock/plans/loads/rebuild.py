@@ -17,7 +17,7 @@ from frostdock.periods import RunClock
 from frostdock.plans.loads.history import History, Outcome, file_mark
 from frostdock.plans.loads.staging import as_staged, insert_stamps, update_stamps
 from frostdock.sources.schemas import conform
-from frostdock.sources.scratch import materialize
+from frostdock.sources.scratch import Scratch, materialize
 from frostdock.sources.tables import StoredTable
 
 
@@ -66,7 +66,8 @@ def rebuild_table(
     replay = replay_archive(history, archive, clock)
     marks = {}
     for (name,) in archive.select("dl_file_name").distinct().collect():
-        marks |= file_mark(name, Outcome.REFUSED if name in replay.refused_files else Outcome.LOADED)
+        outcome = Outcome.REFUSED if name in replay.refused_files else Outcome.LOADED
+        marks |= file_mark(name, outcome)
     table = history.table(archive.sparkSession, table_path)
     table.replace(replay.rows, marks)
     return table
@@ -79,16 +80,20 @@ def _refused_files(rows: DataFrame, key: tuple[str, ...]) -> set[str]:
     earlier files, and therefore settle when they are worked out again from the previous ones.
     """
     deliveries = rows.where(all_present(key)).groupBy(*key, "dl_file_name").count()
-    repeats = deliveries.where(F.col("count") > 1)
-    refused: set[str] = set()
-    while True:
-        first_stored = (
-            deliveries.where(~F.col("dl_file_name").isin(refused))
-            .groupBy(*key)
-            .agg(F.min("dl_file_name").alias("first_file"))
-        )
-        clashes = repeats.join(first_stored, list(key)).where(F.col("first_file") < F.col("dl_file_name"))
-        verdicts = {name for (name,) in clashes.select("dl_file_name").distinct().collect()}
-        if verdicts == refused:
-            return refused
-        refused = verdicts
+    is_repeated = F.col("count") > 1
+    contested = deliveries.join(deliveries.where(is_repeated), list(key), "left_semi")
+    with Scratch(rows.sparkSession, "refusals") as scratch:
+        contested = scratch.store(contested)
+        refused: set[str] = set()
+        while True:
+            first_stored = (
+                contested.where(~F.col("dl_file_name").isin(refused))
+                .groupBy(*key)
+                .agg(F.min("dl_file_name").alias("first_file"))
+            )
+            repeats = contested.where(is_repeated).join(first_stored, list(key))
+            clashes = repeats.where(F.col("first_file") < F.col("dl_file_name"))
+            verdicts = {name for (name,) in clashes.select("dl_file_name").distinct().collect()}
+            if verdicts == refused:
+                return refused
+            refused = verdicts

@@ -25,7 +25,8 @@ def _six_digits(packed: str) -> str:
 def _decoded(feed: Feed) -> str:
     """A feed's archive under fact names, with its dates decoded by parsing text."""
     renames = ", ".join(f"{name} AS {fact}" for name, (fact, _) in feed.fields.items())
-    maintained = f"'20' || {_six_digits(feed.maintenance_date)} || {_six_digits('last_maintenance_time')}"
+    day, time = _six_digits(feed.maintenance_date), _six_digits("last_maintenance_time")
+    maintained = f"'20' || {day} || {time}"
     added = [f"{_parsed(maintained)} AS last_maintenance_datetime", "'WMS' AS source_system"]
     for name, (century, packed) in feed.packed_dates.items():
         midnight = _parsed(f"{century} || {_six_digits(packed)} || '000000'")
@@ -37,7 +38,8 @@ def _decoded(feed: Feed) -> str:
 
 def _history(feed: Feed, merged_rows: str) -> str:
     """The table left by merging rows file by file. The recursion decides which files are loaded."""
-    key, columns = ", ".join(feed.key), ", ".join(f"newest.{name}" for name in feed.delivered_layout)
+    key = ", ".join(feed.key)
+    columns = ", ".join(f"newest.{name}" for name in feed.delivered_layout)
     same_key = " AND ".join(f"other.{name} = own.{name}" for name in feed.key)
     return f"""
     WITH RECURSIVE offered AS MATERIALIZED (
@@ -170,7 +172,9 @@ AND (lot_extended_id || license_id || sourcedbms) IS NOT NULL
 
 LOCATION_SNAPSHOT_DIFF = f"""
 WITH entry AS (
-    SELECT *, {{'at': last_maintenance_datetime, 'place': location_id, 'cases': location_quantity}} AS seen
+    SELECT *, {{
+        'at': last_maintenance_datetime, 'place': location_id, 'cases': location_quantity
+    }} AS seen
     FROM ({DECODED_POSITIONS})
 ), pallet AS (
     SELECT {_PALLET_KEY},

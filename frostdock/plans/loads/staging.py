@@ -25,7 +25,8 @@ def update_stamps(actor: str, clock: RunClock) -> dict[str, Column]:
 
 def as_staged(rows: DataFrame, feed: Feed, clock: RunClock) -> DataFrame:
     """Landed rows in the staging layout, with the constants of a load."""
-    constants = {**insert_stamps(rules.LOAD_ACTOR, clock), "source_system": F.lit(rules.SOURCE_SYSTEM)}
+    constants = insert_stamps(rules.LOAD_ACTOR, clock)
+    constants["source_system"] = F.lit(rules.SOURCE_SYSTEM)
     if not feed.captured:
         constants["dtl__capxrrn"] = F.col("rrn")
     return conform(rows.withColumns(constants), feed.staging_layout)

@@ -55,7 +55,8 @@ def expiry_ageing(receipts: DataFrame, today: date) -> DataFrame:
     dated_cases = F.sum(F.when(F.isnotnull("received_date"), cases))
     months = (
         receipts.where(cases > 0)
-        .groupBy("plant_id", "customer_id", F.trunc("expiration_date", "month").alias("expiry_month"))
+        .withColumn("expiry_month", F.trunc("expiration_date", "month"))
+        .groupBy("plant_id", "customer_id", "expiry_month")
         .agg(
             F.count("*").alias("lots"),
             F.sum(cases).alias("cases"),
@@ -70,8 +71,9 @@ def expiry_ageing(receipts: DataFrame, today: date) -> DataFrame:
 
 def balance_against_positions(receipts: DataFrame, positions: DataFrame) -> DataFrame:
     """Per lot, the quantity on hand against the cases on its located pallets."""
+    identified = receipts.where(all_present(LOT))
     entries = [
-        receipts.where(all_present(LOT)).select(*LOT, F.lit(1).alias("receipts"), "quantity_on_hand"),
+        identified.select(*LOT, F.lit(1).alias("receipts"), "quantity_on_hand"),
         positions.select(
             *LOT, F.lit(1).alias("pallets"), F.col("location_quantity").alias("located_quantity")
         ),
@@ -95,8 +97,10 @@ def balance_against_positions(receipts: DataFrame, positions: DataFrame) -> Data
 
 
 def monthly_shipments(order_history: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Shipments per product and month. A line takes its product and dates from its lot's last receipt."""
-    described = receipts.select(*LOT, "receipt_id", "product_id", "received_date", "expiration_date")
+    """Shipments per product and month. A line's product and dates are its lot's last receipt's."""
+    described = receipts.select(
+        *LOT, "receipt_id", "product_id", "received_date", "expiration_date"
+    )
     lots = latest_per_key(described, LOT, ["receipt_id"])
     expired = F.col("ship_date") > F.col("expiration_date")
     return (

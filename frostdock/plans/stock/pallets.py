@@ -75,7 +75,8 @@ def daily_occupancy(moves: DataFrame, today: date) -> DataFrame:
         "plant_id",
         "stock_date",
         "pallets",
-        *(F.when(is_busy, F.col(flow)).otherwise(0).alias(flow) for flow in ("arrivals", "departures")),
+        F.when(is_busy, F.col("arrivals")).otherwise(0).alias("arrivals"),
+        F.when(is_busy, F.col("departures")).otherwise(0).alias("departures"),
     )
 
 

@@ -12,11 +12,12 @@ _BASKET_CODES = ("BP", "PL")
 
 
 def traffic_scores(tasks: DataFrame, iterations: int = 20) -> DataFrame:
-    """Score each plant's locations by PageRank over its pallet moves. A plant's scores add up to 1."""
+    """Score each plant's locations by PageRank over its pallet moves, to a total of 1."""
     is_move = F.isnotnull("plant_id") & (F.col("from_location") != F.col("to_location"))
     routes = (
         tasks.where(is_move)
-        .groupBy("plant_id", F.col("from_location").alias("source"), F.col("to_location").alias("target"))
+        .withColumnsRenamed({"from_location": "source", "to_location": "target"})
+        .groupBy("plant_id", "source", "target")
         .agg(F.count("*").alias("weight"))
     )
     return page_rank(routes, ["plant_id"], iterations).withColumnsRenamed(
@@ -24,20 +25,21 @@ def traffic_scores(tasks: DataFrame, iterations: int = 20) -> DataFrame:
     )
 
 
-def product_affinity(task_lines: DataFrame, products_per_part: int = 200) -> DataFrame:
+def product_affinity(task_lines: DataFrame) -> DataFrame:
     """For each pair of a customer's products picked in one task: how often, and the pair's lift.
 
     Every pair in a task is a result, so none can be spared. What is avoided is that one task of the
     cluster makes all pairs of a huge basket: it pairs the basket with one part of its products.
     """
     picks = task_lines.where(F.col("qualifier_id").isin(*_BASKET_CODES))
-    items = picks.where(all_present([*_BASKET, "product_id"])).select(*_BASKET, "product_id").distinct()
+    item = [*_BASKET, "product_id"]
+    items = picks.where(all_present(item)).select(*item).distinct()
 
     def side(letter: str) -> DataFrame:
         return items.withColumnRenamed("product_id", f"product_{letter}")
 
     pairs = (
-        spread_join(side("a"), side("b"), _BASKET, ["product_b"], rows_per_part=products_per_part)
+        spread_join(side("a"), side("b"), _BASKET, ["product_b"], both_sides_repeat=True)
         .where(F.col("product_a") < F.col("product_b"))
         .groupBy("customer_id", "product_a", "product_b")
         .agg(F.count("*").alias("together"))

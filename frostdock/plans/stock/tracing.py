@@ -46,7 +46,8 @@ def recall_groups(moves: DataFrame) -> DataFrame:
     The lots of a board are each linked to its smallest lot only. That connects the same lots as
     linking all their pairs would.
     """
-    placed = moves.where(all_present(_LOT)).select("plant_id", "pallet_id", F.struct(*_LOT).alias("node"))
+    lot = F.struct(*_LOT).alias("node")
+    placed = moves.where(all_present(_LOT)).select("plant_id", "pallet_id", lot)
     board = ["pallet_id", "plant_id"]
     on_boards = placed.where(F.trim("pallet_id") != "").withColumnRenamed("node", "a").distinct()
     smallest = on_boards.groupBy(*board).agg(F.min("a").alias("b"))

@@ -22,7 +22,14 @@ _TASK = ("task_id", "plant_id", "customer_id")
 
 # One worker's go at a task on one day, and what tells its lines apart.
 _ATTEMPT = (*_TASK, "user_id", "lock_date", *MONTH)
-_SAME_LINE = ("cube_size", "sequence_number", "inbound_license", "rrn", "product_id", "lock_datetime")
+_SAME_LINE = (
+    "cube_size",
+    "sequence_number",
+    "inbound_license",
+    "rrn",
+    "product_id",
+    "lock_datetime",
+)
 
 
 def worker_double_stacks(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:

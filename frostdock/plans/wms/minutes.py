@@ -32,7 +32,7 @@ _ENTRY = (*CUSTOMER_WORKER_MONTH, "task_id")
 
 
 def net_minutes(tasks: DataFrame) -> DataFrame:
-    """Per worker and month with costed tasks: ``gross``, ``breaks`` and their difference ``net``."""
+    """Per worker and month with costed tasks: ``gross``, ``breaks``, and what is left ``net``."""
     entries = [gross_entries(tasks), break_entries(break_deductions(tasks))]
     return with_net(combine_measures(entries, WORKER_MONTH))
 
@@ -185,9 +185,10 @@ def _case_pick() -> Column:
 
 
 def _blast_freeze() -> Column:
-    """Time at blast freezers plus time on freezing tasks. Equal totals are taken for the same work."""
+    """Time at blast freezers plus time on freezing tasks. Equal totals count as the same work."""
     at_freezers, freezing = F.col("at_freezers"), F.col("freezing")
-    return F.coalesce(F.when(at_freezers != freezing, at_freezers + freezing), at_freezers, freezing)
+    added = F.when(at_freezers != freezing, at_freezers + freezing)
+    return F.coalesce(added, at_freezers, freezing)
 
 
 def _less(whole: str, *parts: str) -> Column:

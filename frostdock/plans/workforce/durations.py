@@ -27,7 +27,7 @@ def duration_quantiles(tasks: DataFrame) -> DataFrame:
 
 
 def labour_standards(tasks: DataFrame) -> DataFrame:
-    """Per plant and code, the least-squares line of costed minutes on cases, and how well it fits."""
+    """Per plant and code, the least-squares line of costed minutes on cases, and its fit."""
     cases, minutes = F.col("actual_quantity"), F.col("minutes")
     cases_vary, minutes_vary = F.min(cases) < F.max(cases), F.min(minutes) < F.max(minutes)
     return (
@@ -74,6 +74,6 @@ def predict_durations(tasks: DataFrame, model: StoredTable) -> DataFrame:
 
 
 def _with_quantity_band(tasks: DataFrame) -> DataFrame:
-    """Band case counts so that bands widen with the count. An unknown count is a band of its own."""
+    """Band case counts, in bands that widen with the count. Unknown counts form their own."""
     cases = F.col("actual_quantity")
     return tasks.withColumn("quantity_band", F.when(cases >= 0, F.floor(F.sqrt(cases))))

@@ -37,7 +37,8 @@ def daily_activity(
     The three sets are totalled apart and by untrimmed login. Totals that then come out identical,
     as they do for a pick by the automation, are reported once.
     """
-    sets = stack(_task_totals(warehouse, today, plants), _put_aways(location_history, today, put_away_plants))
+    put_aways = _put_aways(location_history, today, put_away_plants)
+    sets = stack(_task_totals(warehouse, today, plants), put_aways)
     return sets.withColumn("user_name", F.trim("user_name")).distinct()
 
 
@@ -59,7 +60,8 @@ def _task_totals(warehouse: Warehouse, today: date, plants: Sequence[int]) -> Da
     is_pick = has_code(*_PICK_CODES) & is_plausible("minutes")
     is_automated = F.col("user_name").contains(_AUTOMATION_LOGIN)
     sets = F.array_compact(F.array(F.when(is_pick, "picks"), F.when(is_automated, "automated")))
-    tasks = with_location_counts(timed(recent).where(is_pick | is_automated), warehouse, listed=F.lit(True))
+    reported = timed(recent).where(is_pick | is_automated)
+    tasks = with_location_counts(reported, warehouse, listed=F.lit(True))
 
     times = F.greatest("listed", F.lit(1))
     route = ("plant_id", "customer_id", "user_name", "from_location", "to_location")
@@ -72,13 +74,18 @@ def _task_totals(warehouse: Warehouse, today: date, plants: Sequence[int]) -> Da
             in_hours(F.sum(F.col("minutes") * times)).alias("total_hours_cust"),
         )
         .select(
-            *route, "pallet_count", "qualifier_type", "actual_quantity", "task_date", "total_hours_cust"
+            *route,
+            "pallet_count",
+            "qualifier_type",
+            "actual_quantity",
+            "task_date",
+            "total_hours_cust",
         )
     )
 
 
 def _put_aways(location_history: DataFrame, today: date, plants: Sequence[int]) -> DataFrame:
-    """Put-aways have no origin and no hours, and the program that booked them stands for the login."""
+    """Put-aways have no origin and no hours. The program that booked them stands for the login."""
     moves = location_history.where(
         in_trailing_year(MAINTAINED_AT, today)
         & F.col("plant_id").isin(*plants)

@@ -22,7 +22,9 @@ def time_shares(tasks: DataFrame) -> DataFrame:
         "blast_share": has_code(rules.BLAST_FREEZE_CODE),
     }
     kind, minutes = first_that_fits(kinds, otherwise="other_share"), F.col("minutes")
-    shares = ((total(F.when(kind == name, minutes)) / F.sum(minutes)).alias(name) for name in SHARES)
+    shares = (
+        (total(F.when(kind == name, minutes)) / F.sum(minutes)).alias(name) for name in SHARES
+    )
     return costed(tasks).where(minutes > 0).groupBy("plant_id", "user_name").agg(*shares)
 
 

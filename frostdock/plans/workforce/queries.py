@@ -21,7 +21,8 @@ def plant_daily_activity(
     """Load the pallet moves, and rebuild the trailing-year report of the automated plants."""
     warehouse, folder = Warehouse.in_folder(spark, data_dir), scratch_folder(spark, "activity")
     moves = rebuild_table(LOCATION_HISTORY, warehouse.table("move_feed"), f"{folder}/moves", clock)
-    return plant_activity.rebuild_report(warehouse, moves.path, f"{folder}/report", clock.today).read()
+    report = plant_activity.rebuild_report(warehouse, moves.path, f"{folder}/report", clock.today)
+    return report.read()
 
 
 def task_exclusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,4 +71,5 @@ def task_duration_model(
 
 def worker_activity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workers grouped into four job profiles by how they divide their time among task codes."""
-    return profiles.cluster_workers(profiles.time_shares(read_table(spark, data_dir, "task_history")))
+    shares = profiles.time_shares(read_table(spark, data_dir, "task_history"))
+    return profiles.cluster_workers(shares)

@@ -52,7 +52,8 @@ GROUP BY ALL
 WORKED_TIME_WITHOUT_OVERLAP = f"""
 WITH span AS (
     SELECT plant_id, user_name, lock_datetime::DATE AS work_date,
-           epoch_us(lock_datetime) AS began, epoch_us(quantity_datetime) AS ended, count(*) AS copies
+           epoch_us(lock_datetime) AS began, epoch_us(quantity_datetime) AS ended,
+           count(*) AS copies
     FROM ({WORKED_TASKS}) WHERE quantity_datetime > lock_datetime GROUP BY ALL
 ), compared AS (
     SELECT *, began > max(ended) OVER (

@@ -20,9 +20,11 @@ def migrate_table(spark: SparkSession, table: str, layout: Layout) -> None:
     changes nothing. A column whose type would have to change is an error.
     """
     name = {"table": table}
-    spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({ddl(layout)}) USING parquet", args=name)
+    creation = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({ddl(layout)}) USING parquet"
+    spark.sql(creation, args=name)
     stored = dict(spark.table(table).dtypes)
-    if clashes := [column for column in layout if stored.get(column, layout[column]) != layout[column]]:
+    shared = [column for column in layout if column in stored]
+    if clashes := [column for column in shared if stored[column] != layout[column]]:
         raise ValueError(f"{table} stores {clashes} with other types")
     if missing := {column: layout[column] for column in layout if column not in stored}:
         spark.sql(f"ALTER TABLE IDENTIFIER(:table) ADD COLUMNS ({ddl(missing)})", args=name)

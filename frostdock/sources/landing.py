@@ -52,7 +52,7 @@ class LandingZone:
         self._folder.rename(draft, file_name)
 
     def deliver(self, archive: DataFrame, name_column: str) -> list[str]:
-        """Land archived rows again, as one file per value of a column, and return the file names."""
+        """Land archived rows again, one file per value of a column, and return the file names."""
         draft = f"_delivery-{uuid.uuid4().hex}"
         archive.write.partitionBy(name_column).parquet(f"{self._folder.path}/{draft}")
         written = Folder(self.spark, f"{self._folder.path}/{draft}").names(f"{name_column}=*")

@@ -9,7 +9,8 @@ JSON version that lists the files now in force::
 
 A version also holds the *marks* by which jobs note finished work. Rows and marks become visible
 together, which is what lets a restarted job apply each input exactly once. Nothing is ever
-deleted; ``superseded_files`` tells a retention policy what can go. A table has one writer at a time.
+deleted; ``superseded_files`` tells a retention policy what can go. A table has one writer at a
+time.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostdock.operators.joins import lookup
+from frostdock.operators.joins import with_match
 from frostdock.periods import Month, Period
 from frostdock.sources.feeds import Layout
 from frostdock.sources.files import Folder, literal_path
@@ -31,6 +32,10 @@ from frostdock.sources.schemas import ddl, no_rows
 Marks = Mapping[str, str | int]
 Transform = Callable[[DataFrame], DataFrame]
 
+# A table of so few files is rewritten whole, since searching it would take about as long.
+SMALL_TABLE_FILES = 8
+_SMALL_FILE_BYTES = 8 * 2**20
+
 # Up to this many values of the cluster column are fetched to narrow a scan. With more, the scan
 # reads the key columns of the whole table instead.
 _MAX_PRUNING_VALUES = 1000
@@ -94,15 +99,15 @@ class StoredTable:
         """Change the table by rewriting only the files that have to change.
 
         ``concerned`` narrows the stored rows down to those that may be updated or deleted.
-        ``change`` is given all rows of the files that hold any of these, and returns what is to be
-        stored in their place, new rows included. If it raises, the table stays as it was.
+        ``change`` is given these and whichever others share a rewritten file with them, and returns
+        what is to be stored in their place, new rows included. If it raises, nothing changes.
         """
         version = self._current()
-        touched = []
-        if version.files:
-            stored = self._scan(version, version.files)
-            hits = concerned(stored.withColumn("_file", F.col("_metadata.file_path")))
-            touched = [_in_table(row[0]) for row in hits.select("_file").distinct().collect()]
+        touched = version.files
+        if len(touched) > SMALL_TABLE_FILES:
+            stored = self._scan(version, touched).withColumn("_file", F.col("_metadata.file_path"))
+            hits = concerned(stored).select("_file").distinct()
+            touched = [_in_table(uri) for (uri,) in hits.collect()]
         self._publish(version, change(self._scan(version, touched)), touched, marks)
 
     def rewrite_keys(
@@ -111,17 +116,27 @@ class StoredTable:
         keys: Sequence[str],
         change: Transform,
         marks: Marks | None = None,
-        nulls_match: bool = False,
     ) -> None:
-        """``rewrite`` for a change that concerns the stored rows with the keys of ``incoming``."""
+        """``rewrite`` for a change that concerns the stored rows with the keys of ``incoming``.
+
+        Files are found by a hash of the keys, which is far cheaper to broadcast or shuffle than the
+        keys themselves. A collision only means that one more file is rewritten.
+        """
+        fingerprint = F.xxhash64(*keys).alias("_key")
 
         def concerned(stored: DataFrame) -> DataFrame:
             if self._cluster_by in keys:
                 stored = stored.where(could_occur_in(incoming, self._cluster_by))
-            return lookup(stored, incoming.select(*keys).distinct(), keys, "left_semi", nulls_match)
+            fingerprinted = stored.select("*", fingerprint)
+            return with_match(fingerprinted, incoming.select(fingerprint), ["_key"])
 
         self.rewrite(concerned, change, marks)
 
+    def compact(self) -> None:
+        """Join the small files that many small changes leave behind."""
+        is_small = F.col("_metadata.file_size") < _SMALL_FILE_BYTES
+        self.rewrite(lambda stored: stored.where(is_small), lambda rows: rows)
+
     def superseded_files(self) -> list[str]:
         """The data files that the table no longer uses. Ask only while no job writes to it."""
         in_force = set(self._current().files)
@@ -218,7 +233,7 @@ class MonthlyTable(StoredTable):
 
 
 def could_occur_in(rows: DataFrame, column: str) -> Column:
-    """A filter by which Parquet can skip data, and which passes every value ``column`` has in rows."""
+    """A filter by which Parquet can skip data, and which passes every value of a column of rows."""
     sql_type = dict(rows.dtypes)[column]
     if sql_type not in _PRUNABLE_TYPES:
         return F.lit(True)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +13,8 @@ from frostdock.sources.schemas import INPUT_TABLES, ddl
 from frostdock.sources.scratch import Scratch
 from frostdock.sources.tables import Marks, StoredTable, Transform
 
+_BATCHES_PER_COMPACTION = 100
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -23,16 +26,16 @@ class Batch:
     rows: DataFrame
     number: int
 
-    def is_new_to(self, table: StoredTable) -> bool:
-        return int(table.marks().get("batch", -1)) < self.number
-
-    @property
-    def mark(self) -> Marks:
-        return {"batch": self.number}
+    def apply_once(self, table: StoredTable, write: Callable[[Marks], None]) -> None:
+        """Call ``write`` with the marks to store, unless the table has this batch already."""
+        if int(table.marks().get("batch", -1)) >= self.number:
+            return
+        write({"batch": self.number})
+        if (self.number + 1) % _BATCHES_PER_COMPACTION == 0:
+            table.compact()
 
     def rewrite(self, table: StoredTable, concerned: Transform, change: Transform) -> None:
-        if self.is_new_to(table):
-            table.rewrite(concerned, change, self.mark)
+        self.apply_once(table, partial(table.rewrite, concerned, change))
 
     def replace_keys(self, table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store rows in place of any with the same keys. Null keys are equal."""
@@ -40,25 +43,25 @@ class Batch:
         def change(stored: DataFrame) -> DataFrame:
             return stack(without_match(stored, rows, keys, nulls_match=True), rows)
 
-        if self.is_new_to(table):
-            table.rewrite_keys(rows, keys, change, self.mark, nulls_match=True)
+        self.apply_once(table, partial(table.rewrite_keys, rows, keys, change))
 
     def add_to_totals(self, table: StoredTable, entries: DataFrame, keys: Sequence[str]) -> None:
-        """Add the entries' other columns to the stored totals of their keys. Null keys are equal."""
+        """Add the entries' other columns to the stored totals of their keys, null keys included."""
 
         def change(stored: DataFrame) -> DataFrame:
             return combine_measures([stored, entries], keys)
 
-        if self.is_new_to(table):
-            table.rewrite_keys(entries, keys, change, self.mark, nulls_match=True)
+        self.apply_once(table, partial(table.rewrite_keys, entries, keys, change))
 
 
 def read_arrivals(
-    spark: SparkSession, path: str, table: str, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """Stream the Parquet files that arrive at a path, with the declared schema of an input table."""
+    """Stream the files of the input table ``<folder>/<table>.parquet``, present and future."""
     reader = spark.readStream.schema(ddl(INPUT_TABLES[table]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    # A stream cannot read a single file by its name, but can by a pattern that matches only it.
+    pattern = f"{folder}/{{{table}.parquet}}"
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
 def start_stream(
@@ -78,7 +81,7 @@ def start_stream(
     def run(rows: DataFrame, number: int) -> None:
         # Stored once, a batch can be used by several steps without running the stream's stateful
         # operators again. It is read back in the job's own session, because the copy that Spark
-        # runs streams in may have adaptive execution, and with it the splitting of skew, turned off.
+        # runs streams in may have adaptive execution, which splits skewed joins, turned off.
         with Scratch(spark, "batch") as scratch:
             handle(Batch(scratch.store(rows), number))
 
@@ -88,7 +91,7 @@ def start_stream(
 
 
 def open_result(like: DataFrame, output: str, cluster_by: str) -> StoredTable:
-    """A stream's result table, with the columns of ``like``. It is readable before any row arrives."""
+    """A stream's result table, with the columns of ``like``, readable before any row arrives."""
     table = StoredTable(like.sparkSession, output, dict(like.dtypes), cluster_by)
     if not table.marks():
         table.mark({"batch": -1})
@@ -98,7 +101,7 @@ def open_result(like: DataFrame, output: str, cluster_by: str) -> StoredTable:
 def store_updates(
     aggregation: DataFrame, keys: Sequence[str], cluster_by: str, output: str, every: str | None
 ) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregation, by storing the groups that each batch changes."""
+    """Keep a table equal to a streaming aggregation, by storing the groups that a batch changes."""
     table = open_result(aggregation, output, cluster_by)
 
     def store(batch: Batch) -> None:

@@ -1,7 +1,7 @@
 """Task lines matched with their tasks, whichever of the two arrives first.
 
 Spark's own outer join of two streams needs a watermark, and would drop a task that comes after it.
-Here a line without a task is stored as unmatched at once, and that row is withdrawn if a task comes.
+Here a line without a task is stored as unmatched at once, and withdrawn if a task comes after all.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +21,16 @@ _LINE = (*_KEY, "sequence_number", "product_id", "quantity", "line_lock")
 _TASK_VALUES = ("task_lock", "ticket_id", "qualifier_type")
 
 
-def start(lines: DataFrame, tasks: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Keep the matches under ``output`` current. A line matches tasks locked up to 24 hours earlier."""
-    lines = lines.withColumnRenamed("lock_datetime", "line_lock").where(F.isnotnull("line_lock"))
-    tasks = tasks.withColumnRenamed("lock_datetime", "task_lock").where(all_present([*_KEY, "task_lock"]))
-    arrivals = stack(lines.select(*_LINE), tasks.select(*_KEY, *_TASK_VALUES))
+def start(
+    lines: DataFrame, tasks: DataFrame, output: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep the matches under ``output`` current. A line matches tasks of the 24 hours up to it."""
+    lines = lines.withColumnRenamed("lock_datetime", "line_lock")
+    tasks = tasks.withColumnRenamed("lock_datetime", "task_lock")
+    arrivals = stack(
+        lines.where(F.isnotnull("line_lock")).select(*_LINE),
+        tasks.where(all_present([*_KEY, "task_lock"])).select(*_KEY, *_TASK_VALUES),
+    )
 
     line_log = RowLog(arrivals.sparkSession, f"{output}/_lines", "line_lock")
     task_log = RowLog(arrivals.sparkSession, f"{output}/_tasks", "task_lock")
@@ -35,10 +40,9 @@ def start(lines: DataFrame, tasks: DataFrame, output: str, every: str | None = N
     def match_arrivals(batch: Batch) -> None:
         new_lines = line_log.add(batch, batch.rows.where(lacks_task).select(*_LINE))
         new_tasks = task_log.add(batch, batch.rows.where(~lacks_task).select(*_KEY, *_TASK_VALUES))
-        line_times = new_lines.select(F.col("line_lock").alias("task_lock"))
-        task_times = new_tasks.select(F.col("task_lock").alias("line_lock"))
-        all_tasks = stack(new_tasks, task_log.earlier(batch, line_times, days_apart=(-1, 0)))
-        old_lines = line_log.earlier(batch, task_times, days_apart=(0, 1))
+        old_lines = line_log.earlier(batch, new_tasks.select("task_lock"), days_apart=(0, 1))
+        old_tasks = task_log.earlier(batch, new_lines.select("line_lock"), days_apart=(-1, 0))
+        all_tasks = stack(old_tasks, new_tasks)
 
         def now_matched(stored: DataFrame) -> DataFrame:
             return _by_having_a_task(stored.where(lacks_task), new_tasks, "left_semi")

@@ -27,8 +27,9 @@ def start(tasks: DataFrame, output: str, every: str | None = None) -> StreamingQ
         new_breaks = breaks.add_unseen(batch, distinct_breaks(batch.rows))
         new_picks = pick_lines.add_unseen(batch, distinct_pick_lines(batch.rows))
         # A pick line lasts a day at most, so its breaks begin on its own day or the next.
-        old_picks = pick_lines.earlier(batch, near=new_breaks, days_apart=(-1, 0))
-        old_breaks = breaks.earlier(batch, near=new_picks, days_apart=(0, 1))
+        break_starts, pick_starts = (new.select("lock_datetime") for new in (new_breaks, new_picks))
+        old_picks = pick_lines.earlier(batch, break_starts, days_apart=(-1, 0))
+        old_breaks = breaks.earlier(batch, pick_starts, days_apart=(0, 1))
         deductions = stack(
             pair_breaks(new_breaks, stack(new_picks, old_picks)), pair_breaks(old_breaks, new_picks)
         )

@@ -35,35 +35,36 @@ def stream_location_history_upsert(spark: SparkSession, data_dir: str) -> DataFr
 def stream_pallet_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pallet's newest known position, from change records in any order."""
     output = scratch_folder(spark, "positions")
-    positions.start(_stream_of(spark, data_dir, "locate_feed"), output).awaitTermination()
+    positions.start(read_arrivals(spark, data_dir, "locate_feed"), output).awaitTermination()
     return positions.read(spark, output)
 
 
 def stream_monthly_net_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly WMS net hours, kept current as tasks and breaks arrive."""
     output = scratch_folder(spark, "net-hours")
-    net_hours.start(_stream_of(spark, data_dir, "task_history"), output).awaitTermination()
+    net_hours.start(read_arrivals(spark, data_dir, "task_history"), output).awaitTermination()
     return net_hours.read(spark, output)
 
 
 def stream_hourly_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed tasks and cases per plant, code and hour, ignoring rows sent twice."""
     output = scratch_folder(spark, "throughput")
-    throughput.start(_stream_of(spark, data_dir, "task_history"), output).awaitTermination()
+    throughput.start(read_arrivals(spark, data_dir, "task_history"), output).awaitTermination()
     return throughput.read(spark, output)
 
 
 def stream_work_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each worker's arriving task scans, grouped into work sessions."""
     output = scratch_folder(spark, "sessions")
-    sessions.start(_stream_of(spark, data_dir, "task_history"), output).awaitTermination()
+    sessions.start(read_arrivals(spark, data_dir, "task_history"), output).awaitTermination()
     return sessions.read(spark, output)
 
 
 def stream_task_line_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving task lines matched with arriving tasks, and the lines whose task has not come."""
     output = scratch_folder(spark, "line-match")
-    lines, tasks = (_stream_of(spark, data_dir, name) for name in ("task_details", "task_history"))
+    lines = read_arrivals(spark, data_dir, "task_details")
+    tasks = read_arrivals(spark, data_dir, "task_history")
     line_match.start(lines, tasks, output).awaitTermination()
     return line_match.read(spark, output)
 
@@ -71,15 +72,10 @@ def stream_task_line_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_image_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trailing seven-day acceptance of machine case counts per plant."""
     output = scratch_folder(spark, "image-acceptance")
-    image_acceptance.start(_stream_of(spark, data_dir, "image_tasks"), output).awaitTermination()
+    image_acceptance.start(read_arrivals(spark, data_dir, "image_tasks"), output).awaitTermination()
     return image_acceptance.read(spark, output)
 
 
-def _stream_of(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    # A stream cannot read a single file by its name, but can by a pattern that matches only it.
-    return read_arrivals(spark, f"{data_dir}/{{{table}.parquet}}", table)
-
-
 def _stream_history(history: History, spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "load")
     zone = LandingZone(spark, f"{folder}/landing", history.feed)

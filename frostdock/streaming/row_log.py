@@ -1,8 +1,9 @@
 """The rows that a stream has brought so far, kept in a table rather than in Spark's state."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostdock.operators.joins import lookup
@@ -11,7 +12,7 @@ from frostdock.streaming.batches import Batch
 
 
 class RowLog:
-    """An append-only table of rows, stored by the day of ``time_column`` and tagged with their batch.
+    """An append-only table, stored by the day of ``time_column``, that tags rows with their batch.
 
     Because of the tag, a batch that is tried again sees the same new and earlier rows as before.
     """
@@ -22,23 +23,27 @@ class RowLog:
 
     def add(self, batch: Batch, rows: DataFrame) -> DataFrame:
         """Log rows, and return them as logged."""
-        if batch.is_new_to(self._table):
-            tags = {"_day": F.to_date(self._time_column), "_batch": F.lit(batch.number).cast("bigint")}
-            self._table.append(rows.withColumns(tags), batch.mark)
-        return self._table.read().where(F.col("_batch") == batch.number).drop("_day", "_batch")
+        tags = {"_day": F.to_date(self._time_column), "_batch": F.lit(batch.number).cast("bigint")}
+        batch.apply_once(self._table, partial(self._table.append, rows.withColumns(tags)))
+        return self._read(F.col("_batch") == batch.number)
 
     def add_unseen(self, batch: Batch, rows: DataFrame) -> DataFrame:
-        """Log one copy of each row that the log does not hold yet, and return those."""
+        """Log one copy of each row that no earlier batch brought, and return those."""
         unseen = rows.distinct()
-        if self._table.marks() and batch.is_new_to(self._table):
-            seen = self.earlier(batch, near=rows)
+        if batch.number > 0:
+            seen = self.earlier(batch, times=rows.select(self._time_column))
             unseen = lookup(unseen, seen, rows.columns, "left_anti", nulls_match=True)
         return self.add(batch, unseen)
 
-    def earlier(self, batch: Batch, near: DataFrame, days_apart: Sequence[int] = (0,)) -> DataFrame:
-        """The rows of earlier batches: at least all whose day is that of a ``near`` row plus an offset."""
-        day = F.to_date(self._time_column)
-        days = near.select(F.explode(F.array(*(F.date_add(day, n) for n in days_apart))).alias("_day"))
-        logged = self._table.read().where(F.col("_batch") < batch.number)
-        wanted = could_occur_in(days, "_day") if batch.number else F.lit(False)
-        return logged.where(wanted).drop("_day", "_batch")
+    def earlier(
+        self, batch: Batch, times: DataFrame, days_apart: Sequence[int] = (0,)
+    ) -> DataFrame:
+        """Rows of earlier batches: at least those ``days_apart`` from one column of ``times``."""
+        if batch.number == 0:
+            return self._read(F.lit(False))
+        shifted = (F.date_add(F.to_date(times[0]), days) for days in days_apart)
+        days = times.select(F.explode(F.array(*shifted)).alias("_day"))
+        return self._read((F.col("_batch") < batch.number) & could_occur_in(days, "_day"))
+
+    def _read(self, wanted: Column) -> DataFrame:
+        return self._table.read().where(wanted).drop("_day", "_batch")

@@ -19,6 +19,7 @@ from frostdock.streaming.batches import Batch, open_result, start_stream
 MAX_PAUSE_MINUTES = 60
 
 _WORKER = ("plant_id", "user_name")
+_SPAN = ("first_lock", "last_lock")
 
 
 def start(tasks: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -41,7 +42,7 @@ def start(tasks: DataFrame, output: str, every: str | None = None) -> StreamingQ
     def merge_scans(batch: Batch) -> None:
         def merged(stored: DataFrame) -> DataFrame:
             both = stack(stored.drop("_day"), batch.rows)
-            return _with_day(merge_sessions(both, _WORKER, ("first_lock", "last_lock"), MAX_PAUSE_MINUTES))
+            return _with_day(merge_sessions(both, _WORKER, _SPAN, MAX_PAUSE_MINUTES))
 
         batch.rewrite(table, lambda stored: _within_reach(stored, batch.rows), merged)
 
@@ -60,7 +61,8 @@ def _within_reach(sessions: DataFrame, scans: DataFrame) -> DataFrame:
     """The sessions that lie within a pause of the time span of their worker's new scans."""
     pause = minutes_interval(MAX_PAUSE_MINUTES)
     reach = scans.groupBy(*_WORKER).agg(
-        (F.min("first_lock") - pause).alias("reach_from"), (F.max("last_lock") + pause).alias("reach_to")
+        (F.min("first_lock") - pause).alias("reach_from"),
+        (F.max("last_lock") + pause).alias("reach_to"),
     )
     return lookup(sessions, reach, _WORKER, "inner", nulls_match=True).where(
         (F.col("last_lock") >= F.col("reach_from")) & (F.col("first_lock") <= F.col("reach_to"))
