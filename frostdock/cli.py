@@ -149,7 +149,9 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write the current rows of a stored table to a new folder of plain Parquet."""
-    StoredTable(spark, args.table).read().write.parquet(args.to)
+    rows = StoredTable(spark, args.table).read()
+    bookkeeping = [name for name in rows.columns if name.startswith("_")]
+    rows.drop(*bookkeeping).write.parquet(args.to)
 
 
 def superseded(spark: SparkSession, args: Namespace) -> None:

@@ -28,9 +28,8 @@ class LandingZone:
 
     def read(self, file_name: str) -> DataFrame:
         """Read a file into the feed's declared layout, however far its own layout has drifted."""
-        if "/" in file_name or file_name in ("", ".", ".."):
-            raise ValueError(f"not the name of a landing file: {file_name!r}")
-        rows = self.spark.read.parquet(literal_path(f"{self._folder.path}/{file_name}"))
+        path = f"{self._folder.path}/{_checked(file_name)}"
+        rows = self.spark.read.parquet(literal_path(path))
         return conform(rows, self.feed.landing_layout)
 
     def watch(self) -> DataFrame:
@@ -49,7 +48,7 @@ class LandingZone:
         """Land rows as one file."""
         draft = f"_delivery-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._folder.path}/{draft}")
-        self._folder.rename(draft, file_name)
+        self._folder.rename(draft, _checked(file_name))
 
     def deliver(self, archive: DataFrame, name_column: str) -> list[str]:
         """Land archived rows again, one file per value of a column, and return the file names."""
@@ -58,5 +57,11 @@ class LandingZone:
         written = Folder(self.spark, f"{self._folder.path}/{draft}").names(f"{name_column}=*")
         by_name = {unquote(part.removeprefix(f"{name_column}=")): part for part in written}
         for name in sorted(by_name):
-            self._folder.rename(f"{draft}/{by_name[name]}", name)
+            self._folder.rename(f"{draft}/{by_name[name]}", _checked(name))
         return sorted(by_name)
+
+
+def _checked(file_name: str) -> str:
+    if not file_name or "/" in file_name or file_name.startswith(("_", ".")):
+        raise ValueError(f"not the name of a landing file: {file_name!r}")
+    return file_name

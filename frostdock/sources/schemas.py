@@ -168,7 +168,7 @@ def conform(rows: DataFrame, layout: Layout) -> DataFrame:
     found = {name.lower(): f"`{name}`" for name in rows.columns}
     return rows.selectExpr(
         *(
-            f"CAST({found.get(name, 'NULL')} AS {sql_type}) AS `{name}`"
+            f"CAST({found.get(name.lower(), 'NULL')} AS {sql_type}) AS `{name}`"
             for name, sql_type in layout.items()
         )
     )

@@ -91,9 +91,8 @@ class StoredTable:
         self._publish(self._current(), rows, (), marks)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Make ``rows`` the whole content. They may have other columns than the old content."""
-        version = self._current()
-        self._publish(version, rows, version.files, marks)
+        """Start the table afresh with these rows and marks. Its columns may change."""
+        self._publish(_Version(self._current().number), rows, (), marks)
 
     def rewrite(self, concerned: Transform, change: Transform, marks: Marks | None = None) -> None:
         """Change the table by rewriting only the files that have to change.

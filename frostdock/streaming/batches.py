@@ -13,7 +13,7 @@ from frostdock.sources.schemas import INPUT_TABLES, ddl
 from frostdock.sources.scratch import Scratch
 from frostdock.sources.tables import Marks, StoredTable, Transform
 
-_BATCHES_PER_COMPACTION = 100
+BATCHES_PER_COMPACTION = 100
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,7 @@ class Batch:
         if int(table.marks().get("batch", -1)) >= self.number:
             return
         write({"batch": self.number})
-        if (self.number + 1) % _BATCHES_PER_COMPACTION == 0:
+        if (self.number + 1) % BATCHES_PER_COMPACTION == 0:
             table.compact()
 
     def rewrite(self, table: StoredTable, concerned: Transform, change: Transform) -> None:

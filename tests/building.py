@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from frostdock.sources.feeds import Layout
-from frostdock.sources.schemas import INPUT_TABLES
+from frostdock.sources.schemas import INPUT_TABLES, ddl
 from frostdock.sources.warehouse import Warehouse
 
 _ARROW_TYPES = {
@@ -45,14 +45,17 @@ def arrow_table(layout: Layout, rows: list[dict]) -> pa.Table:
 def frame(schema: str, rows: list[tuple]) -> DataFrame:
     """A DataFrame from tuples and a schema such as ``"id int, name string"``."""
     layout = dict(column.split() for column in schema.split(", "))
-    table = arrow_table(layout, [dict(zip(layout, row, strict=True)) for row in rows])
-    return SparkSession.active().createDataFrame(table)
+    return _data_frame(layout, [dict(zip(layout, row, strict=True)) for row in rows])
 
 
 def input_table(name: str, rows: list[dict]) -> DataFrame:
-    return SparkSession.active().createDataFrame(arrow_table(INPUT_TABLES[name], rows))
+    return _data_frame(INPUT_TABLES[name], rows)
 
 
 def warehouse_of(**tables: list[dict]) -> Warehouse:
     frames = {name: input_table(name, rows) for name, rows in tables.items()}
     return Warehouse.of(SparkSession.active(), **frames)
+
+
+def _data_frame(layout: Layout, rows: list[dict]) -> DataFrame:
+    return SparkSession.active().createDataFrame(arrow_table(layout, rows), ddl(layout))

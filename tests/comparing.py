@@ -44,11 +44,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(found) == len(wanted), f"{len(found)} rows, not {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
-    """The result has the columns, types and rows that DuckDB finds."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> int:
+    """The result has the columns, types and rows that DuckDB finds. Returns how many rows."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} is not {_columns(expected)}"
     assert_same_rows(actual, expected)
+    return len(actual)
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

@@ -3,7 +3,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from frostdock.operators.skew import ROWS_PER_KEY_SETTING
@@ -11,9 +11,11 @@ from frostdock.session import build_session
 from frostdock.sources import tables
 from tests.rough_tables import write_rough_tables
 
+# Every example is a Spark job, so there are few of them and failures are not shrunk.
 settings.register_profile(
     "spark",
     max_examples=6,
+    phases=[Phase.explicit, Phase.generate],
     deadline=None,
     derandomize=True,
     database=None,
