@@ -33,7 +33,6 @@ from frostdock.streaming.loads import start_history_load
 
 HISTORIES = {"orders": history.ORDER_HISTORY, "moves": history.LOCATION_HISTORY}
 REPAIRS = {"inventory": repair.INVENTORY_REPAIR, "locations": repair.LOCATION_REPAIR}
-SYSTEMS = {"wms": costing.WMS, "ewm": costing.EWM, "ewm-bulk-picks": costing.EWM_WITH_BULK_PICKS}
 
 # Each streaming job with the input tables that it takes, in order.
 STREAMS = {
@@ -107,10 +106,17 @@ def reconcile(spark: SparkSession, args: Namespace) -> None:
     repair.run_repair(target, zone, args.file, args.table, tuple(args.window), _clock(args))
 
 
-def cost_employees(spark: SparkSession, args: Namespace) -> None:
-    """Turn one month of a system's tasks into hours and wages per worker and activity."""
+def cost_wms(spark: SparkSession, args: Namespace) -> None:
+    """Turn one month of WMS tasks into hours and wages per worker and activity."""
     period = Period.month(args.year, args.month)
-    costing.run_employee_costing(SYSTEMS[args.system], _warehouse(spark, args), args.output, period)
+    costing.run_employee_costing(costing.WMS, _warehouse(spark, args), args.output, period)
+
+
+def cost_ewm(spark: SparkSession, args: Namespace) -> None:
+    """Turn one month of EWM tasks into hours and wages per worker and activity."""
+    system = costing.earlier_ewm(args.count_bulk_picks, args.inflate_replenishments)
+    period = Period.month(args.year, args.month)
+    costing.run_employee_costing(system, _warehouse(spark, args), args.output, period)
 
 
 def cost_customers(spark: SparkSession, args: Namespace) -> None:
@@ -193,9 +199,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("fact", choices=REPAIRS)
         command.add_argument("--file", required=True, help="the landing file's name")
 
-    employees = add(cost_employees, "--data", "--output")
-    employees.add_argument("system", choices=SYSTEMS)
-    for command in (employees, add(cost_customers, "--data", "--output")):
+    wms, ewm, customers = (
+        add(run, "--data", "--output") for run in (cost_wms, cost_ewm, cost_customers)
+    )
+    for rule in ("--count-bulk-picks", "--inflate-replenishments"):
+        ewm.add_argument(rule, action="store_true", help="apply this earlier rule")
+    for command in (wms, ewm, customers):
         command.add_argument("--year", required=True, type=int)
         command.add_argument("--month", required=True, type=int, choices=range(1, 13))
 

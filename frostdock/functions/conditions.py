@@ -1,8 +1,6 @@
 """Conditions and classifications."""
 
-import operator
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,7 +8,7 @@ from pyspark.sql import functions as F
 
 def all_present(columns: Iterable[str]) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
-    return reduce(operator.and_, map(F.isnotnull, columns))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
 def first_that_fits(classes: Mapping[str, Column], otherwise: str | None) -> Column:

@@ -35,7 +35,7 @@ def trace_roots(children: DataFrame, scope: Sequence[str]) -> DataFrame:
     )
     with Scratch(children.sparkSession, "ancestors") as scratch:
         pending = scratch.store(first_links)
-        closed, open_chains = pending.limit(0), pending.count()
+        closed, open_chains = pending.where("closed"), pending.count()
         while open_chains:
             jumped = scratch.store(_jump(pending, stack(closed, pending), scope))
             closed, pending = stack(closed, jumped.where("closed")), jumped.where("NOT closed")

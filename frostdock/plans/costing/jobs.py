@@ -62,10 +62,15 @@ EWM = System(
     monthly_wages=wages.ewm_monthly_wages,
 )
 
-# For restating the months that were closed while bulk picks still counted as case picks.
-EWM_WITH_BULK_PICKS = replace(
-    EWM, activity_minutes=partial(ewm_minutes.activity_minutes, count_bulk_picks=True)
-)
+
+def earlier_ewm(count_bulk_picks: bool, inflate_replenishments: bool) -> System:
+    """EWM under rules that no longer apply, to reproduce the months that were closed under them."""
+    minutes = partial(
+        ewm_minutes.activity_minutes,
+        count_bulk_picks=count_bulk_picks,
+        inflate_replenishments=inflate_replenishments,
+    )
+    return replace(EWM, activity_minutes=minutes)
 
 
 def employee_wages(system: System, warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:

@@ -95,28 +95,31 @@ def breaks(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:
     )
 
 
-def replenishment_weights(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:
-    """Per replenishment, its minutes and the inflated figure that was once published for it.
+def with_inflated_minutes(lines: DataFrame, warehouse: Warehouse, period: Period) -> DataFrame:
+    """Add ``linked_lines``, and the ``weighted_minutes`` that were once published for each line.
 
-    A line is *linked* if its RP detail serves its own PICK detail. Published hours counted such a
-    line once per PICK row in the whole system. That count is applied here as a weight, to explain
-    the difference. The costing itself does not use it.
+    A replenishment's line is *linked* if its RP detail serves its own PICK detail. Published hours
+    counted such a line once per PICK row in the whole system. That count is applied as a weight
+    here, without making the rows.
     """
     links = (
         details_of_type(warehouse, period, "RP")
         .groupBy(*TASK, F.col("pick_task_detail_sysid").alias("detail_sysid"))
         .agg(F.count("*").alias("links"))
     )
-    lines = task_lines(warehouse, is_replenishment(), period)
-    lines = lookup(lines, links, ["detail_sysid", *TASK])
-    tasks = lines.groupBy("task_number_sysid", *WORKER_MONTH).agg(
-        F.sum("minutes").alias("minutes"),
-        F.sum(or_zero("links")).alias("linked_lines"),
-        F.sum(or_zero("links") * F.col("line_minutes")).alias("linked_minutes"),
-    )
+    linked = or_zero(F.when(has_code("RP"), F.col("links")))
     all_picks = details_of_type(warehouse, ALL_TIME, "PICK").agg(F.count("*")).scalar()
-    weighted = F.col("minutes") + F.col("linked_minutes") * (all_picks - 1)
-    return tasks.withColumn("weighted_minutes", weighted).drop("linked_minutes")
+    weighted = F.col("minutes") + linked * F.col("line_minutes") * (all_picks - 1)
+    with_links = lookup(lines, links, ["detail_sysid", *TASK])
+    return with_links.withColumns({"linked_lines": linked, "weighted_minutes": weighted})
+
+
+def replenishment_weights(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:
+    """Per replenishment, its minutes and the inflated figure that was once published for it."""
+    lines = task_lines(warehouse, is_replenishment(), period)
+    sums = (F.sum(name).alias(name) for name in ("minutes", "linked_lines", "weighted_minutes"))
+    inflated = with_inflated_minutes(lines, warehouse, period)
+    return inflated.groupBy("task_number_sysid", *WORKER_MONTH).agg(*sums)
 
 
 def _tasks_of_people(warehouse: Warehouse, kind: Column, period: Period) -> DataFrame:

@@ -13,7 +13,7 @@ from frostdock.operators.intervals import join_containing
 from frostdock.operators.joins import flag_not_in
 from frostdock.periods import ALL_TIME, Period
 from frostdock.plans.ewm.double_stacks import double_stacks
-from frostdock.plans.ewm.intervals import breaks, task_intervals, task_lines
+from frostdock.plans.ewm.intervals import breaks, task_intervals, task_lines, with_inflated_minutes
 from frostdock.plans.ewm.tasks import (
     is_bulk_pick,
     is_case_pick,
@@ -37,7 +37,8 @@ def case_pick_minutes(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFr
 
     Double stacks count towards none of them.
     """
-    entries = _entries_with_single(warehouse, is_case_pick() | is_bulk_pick(), period)
+    lines = task_lines(warehouse, is_case_pick() | is_bulk_pick(), period)
+    entries = _entries_with_single(lines, warehouse, period)
     bulk_pick = _sum_minutes(is_bulk_pick() & F.col("single")).alias("bulk_pick")
     sums = entries.groupBy(*WORKER_MONTH).agg(*_case_pick_sums(is_case_pick()), bulk_pick)
     return _with_case_pick(sums)
@@ -50,18 +51,28 @@ def blast_freeze_minutes(warehouse: Warehouse, period: Period = ALL_TIME) -> Dat
 
 
 def activity_minutes(
-    warehouse: Warehouse, period: Period = ALL_TIME, count_bulk_picks: bool = False
+    warehouse: Warehouse,
+    period: Period = ALL_TIME,
+    *,
+    count_bulk_picks: bool = False,
+    inflate_replenishments: bool = False,
 ) -> DataFrame:
     """Per worker and month: ``net``, and its ``case_pick``, ``blast_freeze`` and ``handling``.
 
     Handling is the remainder, reckoned once for each blast-freeze subtotal and added up. With two
     subtotals the activities therefore exceed ``net``. They can also do so because order picks and
     work up to go-live day count for an activity, but not towards the total.
+
+    The two options bring back earlier rules, to reproduce the months that were closed under them.
     """
     picked = (is_case_pick() | is_bulk_pick()) if count_bulk_picks else is_case_pick()
     costed = is_work() | picked | is_freezer_move() | is_freezing()
+    lines = task_lines(warehouse, costed, period)
+    if inflate_replenishments:
+        inflated = with_inflated_minutes(lines, warehouse, period)
+        lines = inflated.withColumn("minutes", F.col("weighted_minutes"))
     sums = (
-        _entries_with_single(warehouse, costed, period)
+        _entries_with_single(lines, warehouse, period)
         .groupBy(*WORKER_MONTH)
         .agg(*_work_sums(), *_case_pick_sums(picked), _blast_freeze_subtotals())
     )
@@ -93,7 +104,7 @@ def _deductions(warehouse: Warehouse, period: Period) -> DataFrame:
     )
 
 
-def _entries_with_single(warehouse: Warehouse, kind: Column, period: Period) -> DataFrame:
+def _entries_with_single(lines: DataFrame, warehouse: Warehouse, period: Period) -> DataFrame:
     """Lines and deductions, flagged by whether their task numbers are those of double stacks."""
     stacks = double_stacks(warehouse, period)
     deductions = flag_not_in(
@@ -103,8 +114,7 @@ def _entries_with_single(warehouse: Warehouse, kind: Column, period: Period) ->
         "break_number",
         flag="single_break",
     )
-    entries = stack(task_lines(warehouse, kind, period), deductions)
-    return flag_not_in(entries, stacks, MONTH, "task_number", flag="single")
+    return flag_not_in(stack(lines, deductions), stacks, MONTH, "task_number", flag="single")
 
 
 def _sum_minutes(kind: Column) -> Column:

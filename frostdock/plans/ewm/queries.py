@@ -83,3 +83,9 @@ def ewm_activity_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def ewm_replenishment_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far formerly published hours inflated replenishments that serve their own picks."""
     return intervals.replenishment_weights(Warehouse.in_folder(spark, data_dir))
+
+
+def ewm_published_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activity shares as formerly published, with those replenishments inflated."""
+    warehouse = Warehouse.in_folder(spark, data_dir)
+    return hours.activity_shares(minutes.activity_minutes(warehouse, inflate_replenishments=True))

@@ -195,3 +195,13 @@ FROM ({EWM_LINES}) line
 WHERE detail_code = 'RP' AND phase = 'after'
 GROUP BY ALL
 """
+
+_INFLATED_LINES = f"""
+SELECT * REPLACE (
+    minutes * if(linked, (SELECT count(*) FROM ewm_task_details WHERE detail_type = 'PICK'), 1)
+    AS minutes
+)
+FROM ({EWM_LINES})
+"""
+
+EWM_PUBLISHED_SHARES = EWM_ACTIVITY_SHARES.replace(EWM_LINES, _INFLATED_LINES)

@@ -1,12 +1,14 @@
 """Reports on what a load or a repair does, which change nothing themselves."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostdock.functions.conditions import all_present, first_that_fits
 from frostdock.operators.grouping import combine_measures
 from frostdock.plans.loads.history import ORDER_HISTORY
-from frostdock.sources.feeds import BACKUP, BASE, LOCATE_FEED, MAINTAINED_AT, ORDER_FEED
+from frostdock.sources.feeds import BACKUP, BASE, MAINTAINED_AT, ORDER_FEED, Feed
 
 
 def order_row_fates(archive: DataFrame) -> DataFrame:
@@ -48,21 +50,20 @@ def order_row_fates(archive: DataFrame) -> DataFrame:
     )
 
 
-def compare_location_extracts(archive: DataFrame) -> DataFrame:
-    """Per pallet key, how the backup snapshot differs from the rows that were loaded."""
+def compare_extracts(feed: Feed, archive: DataFrame, watched: Sequence[str]) -> DataFrame:
+    """Per key, how the backup differs from the rows loaded, and if ``watched`` columns changed."""
 
     def of_extract(extract: str) -> list[Column]:
         in_extract = F.col("extract_name") == extract
-        # Times and positions are only compared where an extract has a single row.
-        position = F.struct("location_id", "location_quantity")
+        # Times and values are only compared where an extract has a single row.
         return [
             F.count_if(in_extract).alias(f"{extract}_rows"),
             F.min(F.when(in_extract, F.col(MAINTAINED_AT))).alias(f"{extract}_time"),
-            F.min(F.when(in_extract, position)).alias(f"{extract}_position"),
+            F.min(F.when(in_extract, F.struct(*watched))).alias(f"{extract}_values"),
         ]
 
-    key = LOCATE_FEED.key
-    pallets = LOCATE_FEED.decode(archive).groupBy(*key).agg(*of_extract(BASE), *of_extract(BACKUP))
+    key = feed.key
+    compared = feed.decode(archive).groupBy(*key).agg(*of_extract(BASE), *of_extract(BACKUP))
     base_rows, backup_rows = F.col("base_rows"), F.col("backup_rows")
     verdicts = {
         "null_key": ~all_present(key),
@@ -74,10 +75,10 @@ def compare_location_extracts(archive: DataFrame) -> DataFrame:
         "older": F.col("backup_time") < F.col("base_time"),
     }
     comparable = all_present(key) & (base_rows == 1) & (backup_rows == 1)
-    return pallets.select(
+    return compared.select(
         *key,
         base_rows,
         backup_rows,
         first_that_fits(verdicts, otherwise="same_time").alias("verdict"),
-        F.when(comparable, F.col("base_position") != F.col("backup_position")).alias("changed"),
+        F.when(comparable, F.col("base_values") != F.col("backup_values")).alias("changed"),
     )

@@ -14,7 +14,7 @@ from frostdock.periods import ALL_TIME, DEFAULT_CLOCK, DEFAULT_MONTH, Period, Ru
 from frostdock.plans.loads import audit, positions
 from frostdock.plans.loads.capture import extract
 from frostdock.plans.loads.history import LOCATION_HISTORY, ORDER_HISTORY, History, load_new_files
-from frostdock.plans.loads.rebuild import rebuild_table
+from frostdock.plans.loads.rebuild import conflicts, rebuild_table
 from frostdock.plans.loads.repair import (
     INVENTORY_REPAIR,
     LOCATION_REPAIR,
@@ -25,8 +25,9 @@ from frostdock.plans.loads.repair import (
 )
 from frostdock.plans.loads.task_totals import restate_totals
 from frostdock.sources import catalog
-from frostdock.sources.feeds import BACKUP, BASE, INVENTORY_FEED, MAINTAINED_AT
+from frostdock.sources.feeds import BACKUP, BASE, INVENTORY_FEED, LOCATE_FEED, MAINTAINED_AT
 from frostdock.sources.landing import LandingZone
+from frostdock.sources.schemas import no_rows
 from frostdock.sources.scratch import scratch_folder
 from frostdock.sources.tables import MonthlyTable
 from frostdock.sources.warehouse import read_table
@@ -60,6 +61,11 @@ def order_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.order_row_fates(read_table(spark, data_dir, "order_feed"))
 
 
+def location_load_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pallet moves for which a landing file is refused, to have the source correct them."""
+    return conflicts(LOCATION_HISTORY, read_table(spark, data_dir, "move_feed"), DEFAULT_CLOCK)
+
+
 def decode_inventory_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expiry, receipt and maintenance time of every inventory row, null where impossible."""
     decoded = INVENTORY_FEED.decode(read_table(spark, data_dir, "inventory_feed"))
@@ -70,7 +76,14 @@ def decode_inventory_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a location repair, by comparing the loaded positions with the backup key by key."""
-    return audit.compare_location_extracts(read_table(spark, data_dir, "locate_feed"))
+    archive = read_table(spark, data_dir, "locate_feed")
+    return audit.compare_extracts(LOCATE_FEED, archive, ["location_id", "location_quantity"])
+
+
+def inventory_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview an inventory repair, above all the lots that an older backup row would overwrite."""
+    archive = read_table(spark, data_dir, "inventory_feed")
+    return audit.compare_extracts(INVENTORY_FEED, archive, ["quantity_on_hand", "hold_code"])
 
 
 def reconcile_location(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +122,7 @@ def replace_month_totals(
     table = MonthlyTable(spark, scratch_folder(spark, "task-totals"))
     restate_totals(table, tasks, ALL_TIME)
     restate_totals(table, tasks.distinct(), deduplicated)
-    restate_totals(table, tasks.limit(0), withdrawn)
+    table.replace_period(no_rows(spark, dict(table.read().dtypes)), withdrawn)
     return table.read()
 
 

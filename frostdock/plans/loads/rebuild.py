@@ -17,11 +17,13 @@ from frostdock.periods import RunClock
 from frostdock.plans.loads.history import History, Outcome, file_mark
 from frostdock.plans.loads.staging import as_staged, insert_stamps, update_stamps
 from frostdock.sources.schemas import conform
-from frostdock.sources.scratch import Scratch, materialize
+from frostdock.sources.scratch import materialize
 from frostdock.sources.tables import StoredTable
 
 
 class Replay(NamedTuple):
+    """Rows worked out from an archive, and the files that loading it would refuse."""
+
     rows: DataFrame
     refused_files: set[str]
 
@@ -34,7 +36,7 @@ def replay_archive(history: History, archive: DataFrame, clock: RunClock) -> Rep
     """
     feed = history.feed
     rows = materialize(history.rows_to_merge(as_staged(archive, feed, clock)), feed.name)
-    refused = _refused_files(rows, feed.key)
+    refused = _settle_refusals(rows, feed.key).refused_files
     accepted = rows.where(~F.col("dl_file_name").isin(refused))
 
     values = F.struct(*(name for name in feed.delivered_layout if name not in feed.key))
@@ -73,27 +75,37 @@ def rebuild_table(
     return table
 
 
-def _refused_files(rows: DataFrame, key: tuple[str, ...]) -> set[str]:
-    """The files that repeat a key which an earlier file has stored.
+def conflicts(history: History, archive: DataFrame, clock: RunClock) -> DataFrame:
+    """The keys for which archived files are refused, to have them corrected at the source.
+
+    ``copies`` counts a key's rows in the refused file, and ``first_file`` has stored it before.
+    """
+    rows = history.rows_to_merge(as_staged(archive, history.feed, clock))
+    return _settle_refusals(rows, history.feed.key).rows
+
+
+def _settle_refusals(rows: DataFrame, key: tuple[str, ...]) -> Replay:
+    """The repeats of keys that an earlier file has stored, and the files that hold such repeats.
 
     A refused file stores nothing, so refusing it can clear a later one. Verdicts depend only on
     earlier files, and therefore settle when they are worked out again from the previous ones.
     """
-    deliveries = rows.where(all_present(key)).groupBy(*key, "dl_file_name").count()
-    is_repeated = F.col("count") > 1
+    deliveries = (
+        rows.where(all_present(key)).groupBy("dl_file_name", *key).agg(F.count("*").alias("copies"))
+    )
+    is_repeated = F.col("copies") > 1
     contested = deliveries.join(deliveries.where(is_repeated), list(key), "left_semi")
-    with Scratch(rows.sparkSession, "refusals") as scratch:
-        contested = scratch.store(contested)
-        refused: set[str] = set()
-        while True:
-            first_stored = (
-                contested.where(~F.col("dl_file_name").isin(refused))
-                .groupBy(*key)
-                .agg(F.min("dl_file_name").alias("first_file"))
-            )
-            repeats = contested.where(is_repeated).join(first_stored, list(key))
-            clashes = repeats.where(F.col("first_file") < F.col("dl_file_name"))
-            verdicts = {name for (name,) in clashes.select("dl_file_name").distinct().collect()}
-            if verdicts == refused:
-                return refused
-            refused = verdicts
+    contested = materialize(contested, "contested-keys")
+    refused: set[str] = set()
+    while True:
+        first_stored = (
+            contested.where(~F.col("dl_file_name").isin(refused))
+            .groupBy(*key)
+            .agg(F.min("dl_file_name").alias("first_file"))
+        )
+        repeats = contested.where(is_repeated).join(first_stored, list(key))
+        clashes = repeats.where(F.col("first_file") < F.col("dl_file_name"))
+        verdicts = {name for (name,) in clashes.select("dl_file_name").distinct().collect()}
+        if verdicts == refused:
+            return Replay(clashes.select(*deliveries.columns, "first_file"), refused)
+        refused = verdicts

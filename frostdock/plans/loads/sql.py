@@ -36,11 +36,9 @@ def _decoded(feed: Feed) -> str:
     return f"SELECT *, {', '.join(added)} FROM (SELECT * RENAME ({renames}) FROM {feed.name})"
 
 
-def _history(feed: Feed, merged_rows: str) -> str:
-    """The table left by merging rows file by file. The recursion decides which files are loaded."""
+def _with_accepted(feed: Feed, merged_rows: str) -> str:
+    """Defines the rows "offered" and those "accepted". The recursion judges one file per step."""
     key = ", ".join(feed.key)
-    columns = ", ".join(f"newest.{name}" for name in feed.delivered_layout)
-    same_key = " AND ".join(f"other.{name} = own.{name}" for name in feed.key)
     return f"""
     WITH RECURSIVE offered AS MATERIALIZED (
         SELECT row_number() OVER () AS id, dense_rank() OVER (ORDER BY dl_file_name) AS file, *
@@ -58,7 +56,15 @@ def _history(feed: Feed, merged_rows: str) -> str:
         WHERE file <= (SELECT max(file) FROM offered)
     ), accepted AS (
         FROM offered WHERE file IN (SELECT unnest(loaded) FROM progress)
-    ), inserted AS (
+    )"""
+
+
+def _history(feed: Feed, merged_rows: str) -> str:
+    """The table left by merging rows file by file."""
+    columns = ", ".join(f"newest.{name}" for name in feed.delivered_layout)
+    same_key = " AND ".join(f"other.{name} = own.{name}" for name in feed.key)
+    return f"""
+    {_with_accepted(feed, merged_rows)}, inserted AS (
         SELECT id, (
             SELECT arg_max(other.id, other.file) FROM accepted other
             WHERE {same_key} AND other.file > own.file
@@ -117,6 +123,37 @@ def _repaired(feed: Feed, chosen_rows: str, overwrite_if: str, days: list[str])
     """
 
 
+def _snapshot_diff(feed: Feed, label: str, cases: str) -> str:
+    key = ", ".join(feed.key)
+    key_has_null = " OR ".join(f"{name} IS NULL" for name in feed.key)
+    return f"""
+    WITH entry AS (
+        SELECT *, {{'dated': last_maintenance_datetime, 'label': {label}, 'cases': {cases}}} AS seen
+        FROM ({_decoded(feed)})
+    ), compared AS (
+        SELECT {key},
+               count(*) FILTER (extract_name = 'base') AS base_rows,
+               count(*) FILTER (extract_name = 'backup') AS backup_rows,
+               any_value(seen) FILTER (extract_name = 'base') AS base,
+               any_value(seen) FILTER (extract_name = 'backup') AS backup
+        FROM entry GROUP BY ALL
+    )
+    SELECT {key}, base_rows, backup_rows,
+           CASE WHEN {key_has_null} THEN 'null_key'
+                WHEN backup_rows = 0 THEN 'missing'
+                WHEN base_rows = 0 THEN 'new'
+                WHEN base_rows > 1 OR backup_rows > 1 THEN 'ambiguous'
+                WHEN backup.dated > base.dated THEN 'newer'
+                WHEN backup.dated < base.dated THEN 'older'
+                WHEN backup.dated = base.dated THEN 'same_time'
+                ELSE 'undated' END AS verdict,
+           CASE WHEN verdict IN ('undated', 'newer', 'older', 'same_time')
+                THEN base.label IS DISTINCT FROM backup.label
+                  OR base.cases IS DISTINCT FROM backup.cases END AS changed
+    FROM compared
+    """
+
+
 DECODED_ORDERS = _decoded(ORDER_FEED)
 DECODED_MOVES = _decoded(MOVE_FEED)
 DECODED_INVENTORY = _decoded(INVENTORY_FEED)
@@ -141,6 +178,17 @@ ORDER_HISTORY = _history(
 
 LOCATION_HISTORY = _history(MOVE_FEED, DECODED_MOVES)
 
+_MOVE_KEY = ", ".join(MOVE_FEED.key)
+
+LOCATION_LOAD_CONFLICTS = f"""
+{_with_accepted(MOVE_FEED, DECODED_MOVES)}
+SELECT offered.dl_file_name, {_MOVE_KEY},
+       count(DISTINCT offered.id) AS copies, min(accepted.dl_file_name) AS first_file
+FROM offered JOIN accepted USING ({_MOVE_KEY})
+WHERE accepted.file < offered.file
+GROUP BY ALL HAVING copies > 1
+"""
+
 ORDER_LOAD_AUDIT = f"""
 WITH placed AS (
     SELECT *, dl_file_name > min(dl_file_name) OVER (
@@ -170,34 +218,9 @@ _PALLET_KEY_IS_WHOLE = """
 AND (lot_extended_id || license_id || sourcedbms) IS NOT NULL
 """
 
-LOCATION_SNAPSHOT_DIFF = f"""
-WITH entry AS (
-    SELECT *, {{
-        'at': last_maintenance_datetime, 'place': location_id, 'cases': location_quantity
-    }} AS seen
-    FROM ({DECODED_POSITIONS})
-), pallet AS (
-    SELECT {_PALLET_KEY},
-           count(*) FILTER (extract_name = 'base') AS base_rows,
-           count(*) FILTER (extract_name = 'backup') AS backup_rows,
-           any_value(seen) FILTER (extract_name = 'base') AS base,
-           any_value(seen) FILTER (extract_name = 'backup') AS backup
-    FROM entry GROUP BY ALL
-)
-SELECT {_PALLET_KEY}, base_rows, backup_rows,
-       CASE WHEN NOT ({_PALLET_KEY_IS_WHOLE}) THEN 'null_key'
-            WHEN backup_rows = 0 THEN 'missing'
-            WHEN base_rows = 0 THEN 'new'
-            WHEN base_rows > 1 OR backup_rows > 1 THEN 'ambiguous'
-            WHEN backup['at'] > base['at'] THEN 'newer'
-            WHEN backup['at'] < base['at'] THEN 'older'
-            WHEN backup['at'] = base['at'] THEN 'same_time'
-            ELSE 'undated' END AS verdict,
-       CASE WHEN verdict IN ('undated', 'newer', 'older', 'same_time')
-            THEN base.place IS DISTINCT FROM backup.place
-              OR base.cases IS DISTINCT FROM backup.cases END AS changed
-FROM pallet
-"""
+LOCATION_SNAPSHOT_DIFF = _snapshot_diff(LOCATE_FEED, "location_id", "location_quantity")
+
+INVENTORY_SNAPSHOT_DIFF = _snapshot_diff(INVENTORY_FEED, "hold_code", "quantity_on_hand")
 
 _UNDISPUTED_POSITIONS = f"""
 FROM snapshot WHERE {_PALLET_KEY_IS_WHOLE} QUALIFY count(*) OVER (PARTITION BY {_PALLET_KEY}) = 1

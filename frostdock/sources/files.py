@@ -6,6 +6,9 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# By default a file stream passes over files whose modification time is a week behind the newest.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostdock.sources.feeds import Feed
-from frostdock.sources.files import Folder, literal_path
+from frostdock.sources.files import FILES_OF_ANY_AGE, Folder, literal_path
 from frostdock.sources.schemas import conform, ddl
 
 
@@ -35,8 +35,8 @@ class LandingZone:
     def watch(self) -> DataFrame:
         """A stream of the arriving rows, reduced to what ``arrived_files`` needs to know."""
         reader = self.spark.readStream.schema(ddl(self.feed.landing_layout))
-        rows = reader.option("recursiveFileLookup", True).parquet(self._folder.path)
-        return rows.select("_metadata.file_path")
+        reader = reader.options(recursiveFileLookup=True, **FILES_OF_ANY_AGE)
+        return reader.parquet(self._folder.path).select("_metadata.file_path")
 
     def arrived_files(self, batch: DataFrame) -> list[str]:
         """The names of the landing files in a micro-batch of ``watch()``, in ascending order."""

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from frostdock.operators.grouping import combine_measures, stack
 from frostdock.operators.joins import without_match
+from frostdock.sources.files import FILES_OF_ANY_AGE
 from frostdock.sources.schemas import INPUT_TABLES, ddl
 from frostdock.sources.scratch import Scratch
 from frostdock.sources.tables import Marks, StoredTable, Transform
@@ -61,7 +62,7 @@ def read_arrivals(
     reader = spark.readStream.schema(ddl(INPUT_TABLES[table]))
     # A stream cannot read a single file by its name, but can by a pattern that matches only it.
     pattern = f"{folder}/{{{table}.parquet}}"
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return reader.options(maxFilesPerTrigger=files_per_batch, **FILES_OF_ANY_AGE).parquet(pattern)
 
 
 def start_stream(

@@ -69,7 +69,7 @@ def test_setting_up_and_repairing(spark, data, tmp_path):
 
 def test_closing_a_month(spark, data, tmp_path):
     september = f"--data {data} --output {tmp_path} --year 2022 --month 9"
-    run(f"cost-employees wms {september}")
+    run(f"cost-wms {september}")
     run(f"cost-customers {september}")
     wages = StoredTable(spark, f"{tmp_path}/wms_customer_wages").read()
     assert assert_matches_sql(wages, WMS_CUSTOMER_COSTING, data) > 0
