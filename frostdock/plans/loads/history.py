@@ -43,9 +43,9 @@ class History:
     def table(self, spark: SparkSession, path: str) -> StoredTable:
         return StoredTable(spark, path, self.feed.fact_layout, self.cluster_by, self.feed.key)
 
-    def rows_to_merge(self, staged: DataFrame) -> DataFrame:
+    def rows_to_merge(self, decoded: DataFrame) -> DataFrame:
         """The staged rows that take part in the merge, as fact rows with their ``dl_file_name``."""
-        rows = self.feed.decode(staged).select("dl_file_name", *self.feed.delivered_layout)
+        rows = decoded.select("dl_file_name", *self.feed.delivered_layout)
         if self.unique_in_file:
             return keep_unique_keys(rows, ["dl_file_name", *self.unique_in_file])
         return rows
@@ -81,7 +81,7 @@ def load_file(
         log.info("%s was %s before", file_name, outcome)
         return outcome
 
-    staged = stage_files(zone, [file_name], f"{table_path}/_staging", clock)
+    staged = history.feed.decode(stage_files(zone, [file_name], f"{table_path}/_staging", clock))
     rows = history.rows_to_merge(staged).drop("dl_file_name")
 
     def merge(stored: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def load_file(
         return upsert(stored, rows, key, *stamps)
 
     try:
-        table.rewrite_keys(rows, key, merge, file_mark(file_name, Outcome.LOADED))
+        table.rewrite_keys(staged, key, merge, file_mark(file_name, Outcome.LOADED))
     except AmbiguousMergeError as reason:
         log.warning("refused %s: %s", file_name, reason)
         table.mark(file_mark(file_name, Outcome.REFUSED))

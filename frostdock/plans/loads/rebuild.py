@@ -35,7 +35,7 @@ def replay_archive(history: History, archive: DataFrame, clock: RunClock) -> Rep
     key too, the last of them sets the values of all those rows.
     """
     feed = history.feed
-    rows = materialize(history.rows_to_merge(as_staged(archive, feed, clock)), feed.name)
+    rows = materialize(_rows_to_merge(history, archive, clock), feed.name)
     refused = _settle_refusals(rows, feed.key).refused_files
     accepted = rows.where(~F.col("dl_file_name").isin(refused))
 
@@ -80,8 +80,11 @@ def conflicts(history: History, archive: DataFrame, clock: RunClock) -> DataFram
 
     ``copies`` counts a key's rows in the refused file, and ``first_file`` has stored it before.
     """
-    rows = history.rows_to_merge(as_staged(archive, history.feed, clock))
-    return _settle_refusals(rows, history.feed.key).rows
+    return _settle_refusals(_rows_to_merge(history, archive, clock), history.feed.key).rows
+
+
+def _rows_to_merge(history: History, archive: DataFrame, clock: RunClock) -> DataFrame:
+    return history.rows_to_merge(history.feed.decode(as_staged(archive, history.feed, clock)))
 
 
 def _settle_refusals(rows: DataFrame, key: tuple[str, ...]) -> Replay:

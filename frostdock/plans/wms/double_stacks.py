@@ -75,12 +75,12 @@ def _usable_lines(warehouse: Warehouse, period: Period) -> DataFrame:
 
 def _of_stacking_customers(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     allows_stacks = F.trim("guideline") == rules.DOUBLE_STACK_GUIDELINE
-    return with_match(rows, warehouse.master("CUSTOMER").where(allows_stacks), ["customer_id"])
+    return rows.join(warehouse.master("CUSTOMER").where(allows_stacks), "customer_id", "left_semi")
 
 
 def _full_pallets(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     pallets = warehouse.master("PRODUCT").withColumnRenamed("pallet_factor", "quantity")
-    return with_match(lines, pallets, ["customer_id", "product_id", "quantity"])
+    return lines.join(pallets, ["customer_id", "product_id", "quantity"], "left_semi")
 
 
 def _attempts_with_two_picks(lines: DataFrame) -> DataFrame:

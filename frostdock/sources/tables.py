@@ -23,11 +23,12 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostdock.functions.times import in_period
 from frostdock.operators.joins import with_match
 from frostdock.periods import Month, Period
 from frostdock.sources.feeds import Layout
 from frostdock.sources.files import Folder, literal_path
-from frostdock.sources.schemas import ddl, no_rows
+from frostdock.sources.schemas import conform, ddl, no_rows
 
 Marks = Mapping[str, str | int]
 Transform = Callable[[DataFrame], DataFrame]
@@ -124,10 +125,11 @@ class StoredTable:
         fingerprint = F.xxhash64(*keys).alias("_key")
 
         def concerned(stored: DataFrame) -> DataFrame:
+            # Equal values hash alike only if they have the same type.
+            wanted = conform(incoming, dict(stored.select(*keys).dtypes))
             if self._cluster_by in keys:
-                stored = stored.where(could_occur_in(incoming, self._cluster_by))
-            fingerprinted = stored.select("*", fingerprint)
-            return with_match(fingerprinted, incoming.select(fingerprint), ["_key"])
+                stored = stored.where(could_occur_in(wanted, self._cluster_by))
+            return with_match(stored.select("*", fingerprint), wanted.select(fingerprint), ["_key"])
 
         self.rewrite(concerned, change, marks)
 
@@ -197,22 +199,17 @@ class MonthlyTable(StoredTable):
         A month of the period without rows is cleared, which Spark's dynamic partition overwrite
         would not do. Rows outside the period are an error.
         """
-        first_day = F.make_date("year", "month", F.lit(1))
-        inside = first_day.isNotNull()
-        if period.first:
-            inside &= first_day >= period.first.first_day
-        if period.last:
-            inside &= first_day <= period.last.first_day
-        checked_month = F.when(inside, F.col("month")).otherwise(
-            F.raise_error(f"a row for {self.path} lies outside the period {period}")
-        )
-        version = self._current()
-        self._publish(
-            version,
-            rows.withColumn("month", checked_month),
-            self._files_of(version, period),
-            {f"period {period}": "replaced", **(marks or {})},
+        if not period.is_one_month:
+            rows = rows.hint("rebalance", "year", "month")
+        inside = F.isnotnull("_first_day") & in_period("_first_day", period)
+        stray = F.raise_error(f"a row for {self.path} lies outside the period {period}")
+        checked = (
+            rows.withColumn("_first_day", F.make_date("year", "month", F.lit(1)))
+            .withColumn("month", F.when(inside, F.col("month")).otherwise(stray))
+            .drop("_first_day")
         )
+        version, all_marks = self._current(), {f"period {period}": "replaced", **(marks or {})}
+        self._publish(version, checked, self._files_of(version, period), all_marks)
 
     def has_period(self, period: Period) -> bool:
         """Whether some run has computed the whole period, even if it found no rows."""
@@ -221,7 +218,7 @@ class MonthlyTable(StoredTable):
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         labelled = rows.withColumn("period", F.format_string("%04d-%02d", "year", "month"))
-        labelled.hint("rebalance", "period").write.partitionBy("period").parquet(folder)
+        labelled.write.partitionBy("period").parquet(folder)
 
     @staticmethod
     def _files_of(version: _Version, period: Period) -> list[str]:

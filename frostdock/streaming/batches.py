@@ -29,7 +29,10 @@ class Batch:
 
     def apply_once(self, table: StoredTable, write: Callable[[Marks], None]) -> None:
         """Call ``write`` with the marks to store, unless the table has this batch already."""
-        if int(table.marks().get("batch", -1)) >= self.number:
+        last = int(table.marks().get("batch", -1))
+        if last > self.number:
+            raise RuntimeError(f"{table.path} is ahead of the checkpoint; stream into a new table")
+        if last == self.number:
             return
         write({"batch": self.number})
         if (self.number + 1) % BATCHES_PER_COMPACTION == 0:

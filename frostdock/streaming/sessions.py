@@ -64,6 +64,8 @@ def _within_reach(sessions: DataFrame, scans: DataFrame) -> DataFrame:
         (F.min("first_lock") - pause).alias("reach_from"),
         (F.max("last_lock") + pause).alias("reach_to"),
     )
-    return lookup(sessions, reach, _WORKER, "inner", nulls_match=True).where(
+    # This bound alone reaches Parquet, and spares reading the sessions of the distant past.
+    recent = sessions.where(F.col("last_lock") >= reach.agg(F.min("reach_from")).scalar())
+    return lookup(recent, reach, _WORKER, "inner", nulls_match=True).where(
         (F.col("last_lock") >= F.col("reach_from")) & (F.col("first_lock") <= F.col("reach_to"))
     )

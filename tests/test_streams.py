@@ -1,5 +1,6 @@
 """Streams reach the batch result, whatever the order of arrival, and across stops and retries."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ import pytest
 from frostdock.plans.wms.sql import WMS_NET_HOURS
 from frostdock.session import STREAMING_SETTINGS
 from frostdock.sources.schemas import INPUT_TABLES
+from frostdock.sources.tables import StoredTable
 from frostdock.streaming import (
     batches,
     image_acceptance,
@@ -119,3 +121,19 @@ def test_a_line_is_unmatched_only_until_its_task_comes(spark, tmp_path):
     assert rows_of(stream.run(), "task_lock") == [(None,)]
     stream.receive("task_history", [scan("2022-07-20 08:00")])
     assert rows_of(stream.run(), "task_lock") == [(at("2022-07-20 08:00"),)]
+
+
+def test_a_lost_checkpoint_is_an_error_rather_than_a_reason_to_skip_batches(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.mark({"batch": 7})
+    with pytest.raises(RuntimeError, match="ahead of the checkpoint"):
+        batches.Batch(spark.range(1), number=0).apply_once(table, table.mark)
+
+
+def test_a_file_with_an_old_modification_time_is_still_taken(spark, tmp_path):
+    stream = Stream(spark, tmp_path, "sessions")
+    stream.receive("task_history", [scan("08:00")])
+    stream.run()
+    stream.receive("task_history", [scan("12:00")])
+    os.utime(stream.arrivals / "task_history.parquet" / "1.parquet", (1e9, 1e9))
+    assert stream.run().count() == 2

@@ -77,7 +77,8 @@ def test_a_merge_rewrites_only_the_files_with_its_keys(spark, tmp_path):
     touched = set(table.read().inputFiles()) - untouched
 
     changes = frame(KEYED, [(3, "C"), (5, "E")])
-    table.rewrite_keys(changes, ["key"], lambda stored: upsert(stored, changes, ["key"]))
+    wider_keys = changes.select(F.col("key").cast("bigint"))
+    table.rewrite_keys(wider_keys, ["key"], lambda stored: upsert(stored, changes, ["key"]))
 
     assert_same_rows(table.read(), [(1, "a"), (2, "b"), (3, "C"), (4, "d"), (5, "E")])
     assert untouched < set(table.read().inputFiles())
