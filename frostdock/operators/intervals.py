@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from frostdock.functions.times import HOUR, clock_tick, minutes_interval, seconds_between
-from frostdock.operators.ordered import running_value
+from frostdock.functions.times import HOUR, MINUTE, clock_tick, minutes_interval, seconds_between
+from frostdock.operators.ordered import SlicedWindow
+from frostdock.operators.skew import crowded_keys
 
 # The names of an interval's start and end columns.
 Span = tuple[str, str]
@@ -99,15 +100,8 @@ def measure_coverage(spans: DataFrame, keys: Sequence[str], span: Span) -> DataF
     longest_per_start = spans.groupBy(*keys, start).agg(
         F.max(end).alias("_end"), F.sum(seconds_between(F.col(start), F.col(end))).alias("_booked")
     )
-    in_sequence = running_value(
-        longest_per_start,
-        "_reach",
-        F.max,
-        F.col("_end"),
-        keys=keys,
-        order=[start],
-        slice_by=clock_tick(start, HOUR),
-    )
+    by_start = SlicedWindow(keys, [start], clock_tick(start, MINUTE), crowded_keys(spans, keys))
+    in_sequence = by_start.before(longest_per_start, "_reach", F.max, F.col("_end"))
     newly_covered = seconds_between(F.greatest(start, "_reach"), F.greatest("_end", "_reach"))
     return in_sequence.groupBy(*keys).agg(
         F.count_if(F.isnull("_reach") | (F.col(start) > F.col("_reach"))).alias("stretches"),

@@ -1,6 +1,7 @@
 """Running values, as-of joins and ranks over keys too large for one window partition."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -10,68 +11,64 @@ from frostdock.functions.measures import or_zero
 from frostdock.functions.times import HOUR, clock_tick
 from frostdock.operators.grouping import stack
 from frostdock.operators.joins import lookup
-from frostdock.operators.skew import crowded_keys, max_rows_per_key
-
-
-def running_value(
-    rows: DataFrame,
-    name: str,
-    combine: Callable[[str], Column],
-    value: Column,
-    *,
-    keys: Sequence[str],
-    order: Sequence[str],
-    slice_by: Column,
-    backwards: bool = False,
-) -> DataFrame:
-    """Add ``name``: ``value`` combined over all earlier rows of the key, or all later ones.
+from frostdock.operators.skew import crowded_keys
+
+# An aggregate that can be applied to its own results: F.min, F.max or F.sum.
+Combine = Callable[[str], Column]
+
+
+@dataclass(frozen=True)
+class SlicedWindow:
+    """Like ``Window.partitionBy(keys).orderBy(order)``, but no task has to sort a crowded key.
 
-    ``combine`` is ``F.min``, ``F.max`` or ``F.sum``. The result equals a window over ``keys`` that
-    ends just before the current row, but no task sorts a crowded key. ``slice_by`` must rise with
-    ``order``, as the hour does with a timestamp, and cuts such a key into slices. A first pass
-    reduces every slice to one value and accumulates those. Each slice then starts from what its
-    predecessors carry in, and is sorted by itself. Other keys pay nothing but being counted.
+    Such a key is cut into slices. A first pass reduces every slice to one value and accumulates
+    those. Each slice then starts from what its predecessors carry in, and is sorted by itself.
+
+    Attributes:
+        slice_by: Must rise with ``order``, as the hour does with a timestamp.
+        crowded: The keys to slice, from ``crowded_keys``. They do not affect the result, so they
+            can be counted on whichever form of the rows is cheapest.
     """
 
-    def preceding(partition: Sequence[str], *columns: Column) -> WindowSpec:
-        window = Window.partitionBy(*partition).orderBy(*columns)
-        return window.rowsBetween(Window.unboundedPreceding, -1)
-
-    direction = F.desc if backwards else F.asc
-    crowded = crowded_keys(rows, keys, max_rows_per_key(rows.sparkSession))
-    slicing = {"_slice": F.when(F.isnotnull("_rows"), slice_by), "_value": value}
-    sliced = lookup(rows, crowded, keys, nulls_match=True).withColumns(slicing)
-    carried_in = (
-        lookup(rows, crowded, keys, "inner", nulls_match=True)
-        .withColumns(slicing)
-        .groupBy(*keys, "_slice")
-        .agg(combine("_value").alias("_value"), F.lit(True).alias("_carried"))
-        .withColumn("_value", combine("_value").over(preceding(keys, direction("_slice"))))
-        .where(F.isnotnull("_value"))
-    )
-    in_slice = preceding([*keys, "_slice"], F.desc("_carried"), *map(direction, order))
-    return (
-        stack(sliced, carried_in)
-        .withColumn(name, combine("_value").over(in_slice))
-        .where(F.isnull("_carried"))
-        .drop("_rows", "_slice", "_value", "_carried")
-    )
+    keys: Sequence[str]
+    order: Sequence[str]
+    slice_by: Column
+    crowded: DataFrame
 
+    def before(self, rows: DataFrame, name: str, combine: Combine, value: Column) -> DataFrame:
+        """Add ``name``: ``value`` combined over all earlier rows of the key, or null if none."""
+        return self._accumulate(rows, name, combine, value, F.asc)
 
-def with_next_time(
-    rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str], slice_minutes: int
-) -> DataFrame:
-    """Add ``name``: the time of the key's next row. The time is the first column of ``order``."""
-    return running_value(
-        rows,
-        name,
-        F.min,
-        F.col(order[0]),
-        keys=keys,
-        order=order,
-        slice_by=clock_tick(order[0], slice_minutes),
-        backwards=True,
-    )
+    def after(self, rows: DataFrame, name: str, combine: Combine, value: Column) -> DataFrame:
+        """Add ``name``: ``value`` combined over all later rows of the key, or null if none."""
+        return self._accumulate(rows, name, combine, value, F.desc)
+
+    def _accumulate(
+        self,
+        rows: DataFrame,
+        name: str,
+        combine: Combine,
+        value: Column,
+        direction: Callable[[str], Column],
+    ) -> DataFrame:
+        keys = self.keys
+        slicing = {"_slice": F.when(F.isnotnull("_rows"), self.slice_by), "_value": value}
+        sliced = lookup(rows, self.crowded, keys, nulls_match=True).withColumns(slicing)
+        carried_in = (
+            lookup(rows, self.crowded, keys, "inner", nulls_match=True)
+            .withColumns(slicing)
+            .groupBy(*keys, "_slice")
+            .agg(combine("_value").alias("_value"), F.lit(True).alias("_carried"))
+            .withColumn("_value", combine("_value").over(_preceding(keys, direction("_slice"))))
+            .where(F.isnotnull("_value"))
+        )
+        in_slice = _preceding([*keys, "_slice"], F.desc("_carried"), *map(direction, self.order))
+        return (
+            stack(sliced, carried_in)
+            .withColumn(name, combine("_value").over(in_slice))
+            .where(F.isnull("_carried"))
+            .drop("_rows", "_slice", "_value", "_carried")
+        )
 
 
 def as_of_join(
@@ -83,43 +80,35 @@ def as_of_join(
     Rows and events are merged into one timeline, so a row is never paired with its older events.
     """
     payload = [event_time, *(name for name in events.columns if name not in (*keys, event_time))]
-    happenings = (
-        events.where(all_present([*keys, event_time]))
-        .groupBy(*keys, F.col(event_time).alias("_time"))
-        .agg(F.max(F.struct(*payload)).alias("_event"))
+    entries = stack(
+        events.select(*keys, F.col(event_time).alias(row_time), F.struct(payload).alias("_event")),
+        rows.select(*keys, row_time, F.lit(True).alias("_asked")),
+    ).where(all_present([*keys, row_time]))
+    moments = entries.groupBy(*keys, row_time).agg(
+        F.max("_event").alias("_event"), F.max("_asked").alias("_asked")
     )
-    questions = (
-        rows.where(all_present([*keys, row_time]))
-        .select(*keys, F.col(row_time).alias("_time"), F.lit(True).alias("_asked"))
-        .distinct()
+    timeline = SlicedWindow(
+        keys, [row_time], clock_tick(row_time, HOUR), crowded_keys(entries, keys)
     )
-    timeline = running_value(
-        stack(happenings, questions),
-        "_latest",
-        F.max,
-        F.col("_event"),
-        keys=keys,
-        order=["_time", "_asked"],
-        slice_by=clock_tick("_time", HOUR),
+    answers = (
+        timeline.before(moments, "_earlier", F.max, F.col("_event"))
+        .where("_asked")
+        .withColumn("_latest", F.coalesce("_event", "_earlier"))
     )
-    answers = timeline.where("_asked").select(*keys, F.col("_time").alias(row_time), "_latest.*")
-    return lookup(rows, answers, [*keys, row_time])
+    return lookup(rows, answers.select(*keys, row_time, "_latest.*"), [*keys, row_time])
 
 
 def with_rank(rows: DataFrame, name: str, keys: Sequence[str], score: str) -> DataFrame:
     """Add ``name``: 1 plus the number of the key's rows with a strictly higher, finite score."""
+    ties = rows.groupBy(*keys, score).agg(F.count("*").alias("_tied"))
     # Slices a thousandth of their own magnitude wide: few enough to accumulate in one task,
     # whatever the scale of the scores.
     magnitude = F.signum(score) * F.floor(F.log1p(F.abs(score)) * 1000)
-    standings = running_value(
-        rows.groupBy(*keys, score).agg(F.count("*").alias("_tied")),
-        "_higher",
-        F.sum,
-        F.col("_tied"),
-        keys=keys,
-        order=[score],
-        slice_by=magnitude,
-        backwards=True,
-    )
+    by_score = SlicedWindow(keys, [score], magnitude, crowded_keys(rows, keys))
+    standings = by_score.after(ties, "_higher", F.sum, F.col("_tied"))
     ranks = standings.select(*keys, score, (or_zero("_higher") + 1).cast("int").alias(name))
     return lookup(rows, ranks, [*keys, score], nulls_match=True)
+
+
+def _preceding(partition: Sequence[str], *order: Column) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -18,11 +18,13 @@ def max_rows_per_key(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_KEY_SETTING, str(_DEFAULT_ROWS_PER_KEY)))
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
+def crowded_keys(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> DataFrame:
     """The keys with over ``max_rows`` rows, and that number as ``_rows``, marked for broadcast.
 
-    The list only steers how work is divided, never what the result is.
+    The limit defaults to the session's setting. The list only steers how work is divided, never
+    what the result is.
     """
+    max_rows = max_rows or max_rows_per_key(rows.sparkSession)
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     fullest = counts.where(F.col("_rows") > max_rows).orderBy(F.desc("_rows"), *keys)
     return F.broadcast(fullest.limit(_MAX_CROWDED_KEYS))

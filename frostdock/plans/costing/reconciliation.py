@@ -28,20 +28,21 @@ def summarize_plants(employee_wages: DataFrame) -> DataFrame:
 
 def wage_outcomes(pay_lines: DataFrame, net_minutes: DataFrame) -> DataFrame:
     """The whole payroll per plant and month, by whether it reaches WMS activities or why not."""
-    lines = lookup(
-        pay_lines.withColumn("user_name", F.trim("rf_user")),
-        net_minutes.select(*WORKER_MONTH, "net"),
-        WORKER_MONTH,
+    monthly_pay = (
+        pay_lines.withColumn("user_name", F.trim("rf_user"))
+        .groupBy(*WORKER_MONTH, "employee_id")
+        .agg(F.count("*").alias("pay_lines"), F.sum("wage_amount").alias("wage_amount"))
     )
+    with_hours = lookup(monthly_pay, net_minutes.select(*WORKER_MONTH, "net"), WORKER_MONTH)
     obstacles = {
-        "incomplete": F.isnull("plant_id") | F.isnull("person_end_date"),
+        "incomplete": F.isnull("plant_id") | F.isnull("year"),
         "no_wms_login": F.isnull("user_name"),
         "no_hours": F.isnull("net"),
         "hours_not_positive": F.col("net") <= 0,
     }
     outcome = first_that_fits(obstacles, otherwise="allocated").alias("outcome")
-    return lines.groupBy(*PLANT_MONTH, outcome).agg(
-        F.count("*").alias("pay_lines"),
+    return with_hours.groupBy(*PLANT_MONTH, outcome).agg(
+        F.sum("pay_lines").alias("pay_lines"),
         F.count_distinct("employee_id").alias("employees"),
         total("wage_amount").cast(MONEY_TOTAL).alias("wage_amount"),
     )

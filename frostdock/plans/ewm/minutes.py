@@ -15,6 +15,7 @@ from frostdock.periods import ALL_TIME, Period
 from frostdock.plans.ewm.double_stacks import double_stacks
 from frostdock.plans.ewm.intervals import breaks, task_intervals, task_lines, with_inflated_minutes
 from frostdock.plans.ewm.tasks import (
+    KIND,
     is_bulk_pick,
     is_case_pick,
     is_freezer_move,
@@ -114,7 +115,9 @@ def _entries_with_single(lines: DataFrame, warehouse: Warehouse, period: Period)
         "break_number",
         flag="single_break",
     )
-    return flag_not_in(stack(lines, deductions), stacks, MONTH, "task_number", flag="single")
+    task = [*WORKER_MONTH, "task_number", *KIND]
+    tasks = lines.groupBy(*task).agg(F.sum("minutes").alias("minutes"))
+    return flag_not_in(stack(tasks, deductions), stacks, MONTH, "task_number", flag="single")
 
 
 def _sum_minutes(kind: Column) -> Column:

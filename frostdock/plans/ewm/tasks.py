@@ -16,6 +16,9 @@ ORDER_PICK_CODE_LIST = 155
 # The columns by which a task finds its details.
 TASK = ("task_number_sysid", "warehouse_sysid")
 
+# The columns from which the conditions below tell a task's kind.
+KIND = ("detail_code", "master_code_sysid", "phase")
+
 
 def resolved_tasks(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:
     """Every header locked in the period, with its plant, code, month, minutes and ``phase``.

@@ -10,7 +10,8 @@ from frostdock.functions.measures import total
 from frostdock.functions.times import DAY, clock_tick, year_and_month
 from frostdock.operators.grouping import combine_measures, latest_per_key
 from frostdock.operators.joins import lookup
-from frostdock.operators.ordered import running_value, with_next_time
+from frostdock.operators.ordered import SlicedWindow
+from frostdock.operators.skew import crowded_keys
 from frostdock.plans.grains import MONTH
 from frostdock.plans.loads.capture import CHANGE_ORDER, usable_changes
 from frostdock.sources.feeds import INVENTORY_FEED, MAINTAINED_AT
@@ -31,17 +32,12 @@ def version_history(archive: DataFrame) -> DataFrame:
     moments = latest_per_key(changes, [*key, MAINTAINED_AT], CHANGE_ORDER).select(
         *key, F.col(MAINTAINED_AT).alias("valid_from"), F.struct(*_STATE).alias("state")
     )
-    compared = running_value(
-        moments,
-        "previous",
-        F.max,
-        F.struct("valid_from", "state"),
-        keys=key,
-        order=["valid_from"],
-        slice_by=clock_tick("valid_from", DAY),
+    by_time = SlicedWindow(
+        key, ["valid_from"], clock_tick("valid_from", DAY), crowded_keys(changes, key)
     )
+    compared = by_time.before(moments, "previous", F.max, F.struct("valid_from", "state"))
     starts = compared.where(~F.col("state").eqNullSafe(F.col("previous.state")))
-    periods = with_next_time(starts, "valid_to", key, ["valid_from"], slice_minutes=DAY)
+    periods = by_time.after(starts, "valid_to", F.min, F.col("valid_from"))
     return periods.select(*key, "valid_from", "valid_to", "state.*")
 
 
@@ -102,15 +98,22 @@ def monthly_shipments(order_history: DataFrame, receipts: DataFrame) -> DataFram
         *LOT, "receipt_id", "product_id", "received_date", "expiration_date"
     )
     lots = latest_per_key(described, LOT, ["receipt_id"])
+    daily = (
+        order_history.where(F.isnotnull("ship_date"))
+        .groupBy(*LOT, "ship_date")
+        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"))
+    )
+    lines, days_stored = F.col("lines"), F.datediff("ship_date", "received_date")
+    dated_lines = F.when(days_stored.isNotNull(), lines)
     expired = F.col("ship_date") > F.col("expiration_date")
     return (
-        lookup(order_history.where(F.isnotnull("ship_date")), lots, LOT)
+        lookup(daily, lots, LOT)
         .withColumns(year_and_month("ship_date"))
         .groupBy("plant_id", "customer_id", "product_id", *MONTH)
         .agg(
-            F.count("*").alias("order_lines"),
+            F.sum(lines).alias("order_lines"),
             total("quantity").alias("cases"),
             total(F.when(expired, F.col("quantity"))).alias("expired_cases"),
-            F.avg(F.datediff("ship_date", "received_date")).alias("mean_storage_days"),
+            (F.sum(days_stored * lines) / F.sum(dated_lines)).alias("mean_storage_days"),
         )
     )

@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from frostdock import rules
 from frostdock.functions.conditions import all_present, first_that_fits
-from frostdock.functions.times import MINUTE, before_day, minutes_between, year_and_month
+from frostdock.functions.times import (
+    MINUTE,
+    before_day,
+    clock_tick,
+    minutes_between,
+    year_and_month,
+)
 from frostdock.operators.joins import lookup
-from frostdock.operators.ordered import with_next_time
+from frostdock.operators.ordered import SlicedWindow
+from frostdock.operators.skew import crowded_keys
 from frostdock.plans.grains import PLANT_MONTH
 from frostdock.sources.feeds import MAINTAINED_AT
 
@@ -22,13 +29,13 @@ _SKETCH_SIZE_LOG2 = 14
 def stays(moves: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per arrival of a pallet at a location, lasting until its next move of any kind."""
     order = ["arrived_at", "rrn", "location_id", "qualifier"]
-    events = (
-        moves.withColumnRenamed(MAINTAINED_AT, "arrived_at")
-        .where(all_present([*PALLET, "arrived_at"]))
-        .select(*PALLET, *order)
-        .distinct()
+    dated = moves.withColumnRenamed(MAINTAINED_AT, "arrived_at")
+    dated = dated.where(all_present([*PALLET, "arrived_at"]))
+    by_time = SlicedWindow(
+        PALLET, order, clock_tick("arrived_at", MINUTE), crowded_keys(dated, PALLET)
     )
-    arrivals = with_next_time(events, "left_at", PALLET, order, slice_minutes=MINUTE).where(
+    events = dated.select(*PALLET, *order).distinct()
+    arrivals = by_time.after(events, "left_at", F.min, F.col("arrived_at")).where(
         ~F.col("qualifier").eqNullSafe(rules.SHIPPED_QUALIFIER)
     )
     freezers = (

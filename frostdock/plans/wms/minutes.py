@@ -152,7 +152,8 @@ def _task_entries(warehouse: Warehouse, period: Period) -> DataFrame:
 
 
 def _case_pick_entries(tasks: DataFrame) -> DataFrame:
-    return case_picks(tasks).select(*_ENTRY, F.col("minutes").alias("case_pick_gross"))
+    """Summed per task, so that its copies are gone before it is looked up among double stacks."""
+    return case_picks(tasks).groupBy(*_ENTRY).agg(F.sum("minutes").alias("case_pick_gross"))
 
 
 def _deduction_entries(tasks: DataFrame) -> DataFrame:

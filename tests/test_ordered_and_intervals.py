@@ -6,8 +6,11 @@ from decimal import Decimal
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from frostdock.functions.times import clock_tick
 from frostdock.operators import intervals, ordered
+from frostdock.operators.skew import crowded_keys
 from tests.building import at, frame
 from tests.comparing import assert_same_rows
 
@@ -39,7 +42,9 @@ def test_next_time(events):
         for key, time in events
     ]
     rows = frame("key int, time timestamp_ntz", events)
-    assert_same_rows(ordered.with_next_time(rows, "next", ["key"], ["time"], 60), expected)
+    crowded = crowded_keys(rows, ["key"])
+    by_time = ordered.SlicedWindow(["key"], ["time"], clock_tick("time", 60), crowded)
+    assert_same_rows(by_time.after(rows, "next", F.min, F.col("time")), expected)
 
 
 @given(EVENTS, EVENTS)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frostdock.operators import joins, ordered
-from frostdock.operators.skew import ROWS_PER_KEY_SETTING
+from frostdock.operators.skew import ROWS_PER_KEY_SETTING, crowded_keys
 from frostdock.periods import Period
 from frostdock.plans.costing import jobs
 from frostdock.queries import ready_made_queries
@@ -109,8 +109,6 @@ def test_a_hot_key_is_spread_on_the_right_of_a_left_join(spark, hot_rows, config
 
 def test_a_hot_key_is_spread_in_a_running_value(hot_rows, configure):
     configure({ROWS_PER_KEY_SETTING: "500", "spark.sql.adaptive.enabled": "false"})
-    hundreds = F.expr("id DIV 100")
-    running = ordered.running_value(
-        hot_rows, "sum", F.sum, F.col("id"), keys=["key"], order=["id"], slice_by=hundreds
-    )
-    assert largest_share(running) < 0.1
+    crowded = crowded_keys(hot_rows, ["key"])
+    by_id = ordered.SlicedWindow(["key"], ["id"], F.expr("id DIV 100"), crowded)
+    assert largest_share(by_id.before(hot_rows, "sum", F.sum, F.col("id"))) < 0.1
