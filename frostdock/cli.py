@@ -114,7 +114,7 @@ def cost_wms(spark: SparkSession, args: Namespace) -> None:
 
 def cost_ewm(spark: SparkSession, args: Namespace) -> None:
     """Turn one month of EWM tasks into hours and wages per worker and activity."""
-    system = costing.earlier_ewm(args.count_bulk_picks, args.inflate_replenishments)
+    system = costing.ewm_with_rules(args.count_bulk_picks, args.inflate_replenishments)
     period = Period.month(args.year, args.month)
     costing.run_employee_costing(system, _warehouse(spark, args), args.output, period)
 

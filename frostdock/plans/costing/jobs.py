@@ -63,8 +63,8 @@ EWM = System(
 )
 
 
-def earlier_ewm(count_bulk_picks: bool, inflate_replenishments: bool) -> System:
-    """EWM under rules that no longer apply, to reproduce the months that were closed under them."""
+def ewm_with_rules(count_bulk_picks: bool, inflate_replenishments: bool) -> System:
+    """EWM with earlier rules switched on or off, to reproduce the months closed under them."""
     minutes = partial(
         ewm_minutes.activity_minutes,
         count_bulk_picks=count_bulk_picks,

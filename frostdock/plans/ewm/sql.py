@@ -204,4 +204,5 @@ SELECT * REPLACE (
 FROM ({EWM_LINES})
 """
 
+# The same statement, with the inflated lines wherever it reads lines.
 EWM_PUBLISHED_SHARES = EWM_ACTIVITY_SHARES.replace(EWM_LINES, _INFLATED_LINES)

@@ -36,10 +36,11 @@ def by_month(expenses: DataFrame) -> DataFrame:
     debits, credits = (expenses.select(*LEDGER_KEY, *side) for side in (_DEBITS, _CREDITS))
     paired = spread_join(debits, credits, LEDGER_KEY, spread_by=_CREDITS, both_sides_repeat=True)
     cells = _month_cells(paired, LEDGER_KEY).where(all_present(["debit", "credit"]))
+    two_digits = F.lpad(F.col("month").cast("string"), 2, "0")
     return cells.select(
         *LEDGER_KEY,
         F.upper(F.element_at(F.lit(list(MONTH_NAMES)), F.col("month"))).alias("month"),
-        F.format_string("%02d/01/%d", "month", "fiscal_year").alias("mmddyyyy"),
+        F.concat(two_digits, F.lit("/01/"), F.col("fiscal_year").cast("string")).alias("mmddyyyy"),
         F.col("debit").alias("expense_debit"),
         F.col("credit").alias("expense_credit"),
     )

@@ -22,21 +22,21 @@ from frostdock.sources.tables import StoredTable
 
 
 class Replay(NamedTuple):
-    """Rows worked out from an archive, and the files that loading it would refuse."""
+    """The fact rows that loading an archive leaves, and the files that it refuses."""
 
     rows: DataFrame
     refused_files: set[str]
 
 
 def replay_archive(history: History, archive: DataFrame, clock: RunClock) -> Replay:
-    """The fact rows that loading the archived files leaves, and the files that it refuses.
+    """Work out what loading the archived files in name order into an empty table gives.
 
     The first accepted file with a key inserts its rows for that key. If later files deliver the
     key too, the last of them sets the values of all those rows.
     """
     feed = history.feed
     rows = materialize(_rows_to_merge(history, archive, clock), feed.name)
-    refused = _settle_refusals(rows, feed.key).refused_files
+    refused, _ = _settle_refusals(rows, feed.key)
     accepted = rows.where(~F.col("dl_file_name").isin(refused))
 
     values = F.struct(*(name for name in feed.delivered_layout if name not in feed.key))
@@ -80,15 +80,16 @@ def conflicts(history: History, archive: DataFrame, clock: RunClock) -> DataFram
 
     ``copies`` counts a key's rows in the refused file, and ``first_file`` has stored it before.
     """
-    return _settle_refusals(_rows_to_merge(history, archive, clock), history.feed.key).rows
+    _, clashes = _settle_refusals(_rows_to_merge(history, archive, clock), history.feed.key)
+    return clashes
 
 
 def _rows_to_merge(history: History, archive: DataFrame, clock: RunClock) -> DataFrame:
     return history.rows_to_merge(history.feed.decode(as_staged(archive, history.feed, clock)))
 
 
-def _settle_refusals(rows: DataFrame, key: tuple[str, ...]) -> Replay:
-    """The repeats of keys that an earlier file has stored, and the files that hold such repeats.
+def _settle_refusals(rows: DataFrame, key: tuple[str, ...]) -> tuple[set[str], DataFrame]:
+    """The files that repeat a key which an earlier file has stored, and those repeats.
 
     A refused file stores nothing, so refusing it can clear a later one. Verdicts depend only on
     earlier files, and therefore settle when they are worked out again from the previous ones.
@@ -110,5 +111,5 @@ def _settle_refusals(rows: DataFrame, key: tuple[str, ...]) -> Replay:
         clashes = repeats.where(F.col("first_file") < F.col("dl_file_name"))
         verdicts = {name for (name,) in clashes.select("dl_file_name").distinct().collect()}
         if verdicts == refused:
-            return Replay(clashes.select(*deliveries.columns, "first_file"), refused)
+            return refused, clashes.select(*deliveries.columns, "first_file")
         refused = verdicts

@@ -31,6 +31,11 @@ def spark() -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs never repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Chicago",
             "spark.ui.showConsoleProgress": "false",

@@ -8,6 +8,7 @@ from frostdock.periods import Period
 from frostdock.plans import hours
 from frostdock.plans.costing import customers, jobs
 from frostdock.plans.wms import double_stacks, minutes
+from frostdock.sources.scratch import materialize
 from frostdock.sources.tables import MonthlyTable
 from frostdock.sources.warehouse import Warehouse
 from tests.building import at, input_table, money, warehouse_of
@@ -190,7 +191,10 @@ def test_a_worker_without_pay_has_no_activity_wages():
 
 def test_two_accounts_give_four_published_rows_but_cost_only_once():
     warehouse = plant_with(SHIFT[:1], wages=[pay(100, 5010), pay(10, 5020)])
-    inputs = minutes.customer_activity_minutes(warehouse), jobs.employee_wages(jobs.WMS, warehouse)
+    inputs = (
+        materialize(minutes.customer_activity_minutes(warehouse), "minutes"),
+        materialize(jobs.employee_wages(jobs.WMS, warehouse), "wages"),
+    )
     published = customers.customer_wages(*inputs)
     assert rows_of(published, "account", "case_pick_cust_user_wage") == [
         (account, wage) for account in (5010, 5020) for wage in (10.0, 100.0)
@@ -224,7 +228,7 @@ def test_a_stopped_backfill_resumes_and_equals_one_pass(spark, rough_dir, tmp_pa
     warehouse = Warehouse.in_folder(spark, rough_dir)
 
     def backfill():
-        return jobs.run_backfill(warehouse, str(tmp_path), "audit", months_per_step=4)
+        return jobs.run_backfill(warehouse, str(tmp_path), "audit", months_per_step=5)
 
     with stopped_before_changing(tmp_path / "ewm_employee_wages"):
         backfill()
@@ -233,4 +237,5 @@ def test_a_stopped_backfill_resumes_and_equals_one_pass(spark, rough_dir, tmp_pa
 
     assert set(tables[jobs.WMS].read().inputFiles()) == set(finished_files)
     for system, table in tables.items():
+        assert list(table.marks().values()).count("audit") > 1
         assert_same_rows(table.read(), jobs.employee_wages(system, warehouse))
