@@ -1,5 +1,6 @@
 """The folders in which the extracts of the source system arrive."""
 
+import re
 import uuid
 from urllib.parse import unquote
 
@@ -62,6 +63,7 @@ class LandingZone:
 
 
 def _checked(file_name: str) -> str:
-    if not file_name or "/" in file_name or file_name.startswith(("_", ".")):
+    """Refuse a name that is hidden, leads to another folder, or has the colon Hadoop forbids."""
+    if not re.fullmatch(r"[^_./:][^/:]*", file_name):
         raise ValueError(f"not the name of a landing file: {file_name!r}")
     return file_name

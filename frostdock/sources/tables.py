@@ -139,11 +139,16 @@ class StoredTable:
         self.rewrite(lambda stored: stored.where(is_small), lambda rows: rows)
 
     def superseded_files(self) -> list[str]:
-        """The data files that the table no longer uses. Ask only while no job writes to it."""
-        in_force = set(self._current().files)
-        writes = Folder(self.spark, self.path).names("write-*")
-        on_disk = (name for write in writes for name in self._files_under(write))
-        return [f"{self.path}/{name}" for name in on_disk if name not in in_force]
+        """The data files that the table no longer uses. Ask only while no job writes to it.
+
+        This includes the files of its helper tables, such as ``<table>/_staging``.
+        """
+        folder, in_force = Folder(self.spark, self.path), set(self._current().files)
+        on_disk = (name for write in folder.names("write-*") for name in self._files_under(write))
+        superseded = [f"{self.path}/{name}" for name in on_disk if name not in in_force]
+        for helper in folder.names("_*"):
+            superseded += StoredTable(self.spark, f"{self.path}/{helper}").superseded_files()
+        return superseded
 
     def _current(self) -> _Version:
         name = self._versions.last_name("*.json")

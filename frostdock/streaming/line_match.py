@@ -68,11 +68,11 @@ def read(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _pairs(lines: DataFrame, tasks: DataFrame) -> DataFrame:
-    open_tasks = tasks.withColumn("open_until", F.col("task_lock") + minutes_interval(DAY))
+    looking_back = lines.withColumn("day_before", F.col("line_lock") - minutes_interval(DAY))
     pairs = join_containing(
-        lines, open_tasks, _KEY, ("line_lock", "line_lock"), ("task_lock", "open_until"), DAY
+        tasks, looking_back, _KEY, ("task_lock", "task_lock"), ("day_before", "line_lock"), DAY
     )
-    return pairs.drop("open_until")
+    return pairs.drop("day_before")
 
 
 def _by_having_a_task(lines: DataFrame, tasks: DataFrame, how: str) -> DataFrame:

@@ -75,6 +75,7 @@ def test_the_last_file_wins_and_stamps_tell_inserts_from_updates(orders):
         (2, 20, at("12:00"), None, None),
         (3, 30, at("18:00"), None, None),
     ]
+    assert any("/_staging/" in path for path in orders.table.superseded_files())
 
 
 def test_order_lines_with_a_repeated_or_incomplete_key_are_dropped(orders):

@@ -62,8 +62,8 @@ def test_a_landed_file_is_never_overwritten(zone):
         zone.deliver_file(frame("hsqty int", [(2,)]), "a")
 
 
-@pytest.mark.parametrize("name", ["", "..", "../move_feed/a"])
-def test_file_names_cannot_leave_the_landing_folder(zone, name):
+@pytest.mark.parametrize("name", ["", "..", "../move_feed/a", "a/../../b", "10:00"])
+def test_a_file_name_must_name_a_file_in_the_landing_folder(zone, name):
     with pytest.raises(ValueError, match="not the name"):
         zone.read(name)
     with pytest.raises(ValueError, match="not the name"):
