@@ -58,10 +58,6 @@ class Folder:
         if not self._file_system.rename(self._child(old), target):
             raise OSError(f"could not rename {old} to {new} in {self.path}")
 
-    def remove(self) -> None:
-        """Remove the folder and all in it. Only for a folder that the running job has made."""
-        self._file_system.delete(self._path_class(self.path), True)
-
     def _matching(self, pattern: str) -> list[JavaObject]:
         glob = self._path_class(f"{literal_path(self.path)}/{pattern}")
         return self._file_system.globStatus(glob) or []

@@ -14,16 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from frostdock.sources.files import Folder
 
 
-class Scratch:
-    """A new folder for intermediate results. As a context manager, it removes itself at the end."""
+class Scratch(Folder):
+    """A new folder for intermediate results. As a context manager, it removes itself at the end.
+
+    This is the only thing that the library ever deletes.
+    """
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
+        super().__init__(spark, scratch_folder(spark, purpose))
         self._spark = spark
-        self._path = scratch_folder(spark, purpose)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute rows once, and return them as read back."""
-        path = f"{self._path}/{uuid.uuid4().hex}"
+        path = f"{self.path}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
@@ -31,7 +34,7 @@ class Scratch:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        Folder(self._spark, self._path).remove()
+        self._file_system.delete(self._path_class(self.path), True)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -5,6 +5,7 @@ import shlex
 import pytest
 
 from frostdock import cli
+from frostdock.periods import Period
 from frostdock.plans.costing.sql import WMS_CUSTOMER_COSTING
 from frostdock.plans.loads.sql import ORDER_HISTORY, RECONCILE_LOCATION
 from frostdock.plans.wms.sql import WMS_GROSS_HOURS
@@ -87,3 +88,14 @@ def test_querying(spark, data, tmp_path, capsys):
     with pytest.raises(SystemExit):
         run("query --help")
     assert "lot_recall_groups" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("options", "period", "months_per_step"),
+    [("", "..", None), ("--first 2022-01 --months-per-step 3", "2022-01..", 3)],
+)
+def test_a_backfill_covers_all_months_unless_limited(monkeypatch, options, period, months_per_step):
+    calls = []
+    monkeypatch.setattr(cli.costing, "run_backfill", lambda _, *others: calls.append(others))
+    run(f"backfill --data catalog:input --output out --run-id audit {options}")
+    assert calls == [("out", "audit", Period.parse(period), months_per_step)]

@@ -11,7 +11,7 @@ from frostdock.plans.loads.history import (
     load_file,
     load_new_files,
 )
-from frostdock.plans.loads.rebuild import rebuild_table
+from frostdock.plans.loads.rebuild import conflicts, rebuild_table
 from frostdock.sources.landing import LandingZone
 from frostdock.streaming.loads import start_history_load
 from tests.building import at, input_table
@@ -117,6 +117,11 @@ def test_an_ambiguous_file_changes_nothing_and_a_rebuild_agrees(moves, tmp_path)
     assert file_outcomes(rebuilt) == CONTESTED_OUTCOMES
 
 
+def test_conflicts_name_the_key_and_the_file_that_stored_it():
+    found = conflicts(LOCATION_HISTORY, input_table("move_feed", CONTESTED_MOVES), NOON)
+    assert rows_of(found, "dl_file_name", "rrn", "copies", "first_file") == [("b", 1, 2, "a")]
+
+
 def test_after_a_rebuild_the_files_that_the_archive_lacks_are_loaded_again(moves):
     moves.land(move("a", 1, 10), move("b", 2, 20))
     moves.run()

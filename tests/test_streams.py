@@ -48,7 +48,9 @@ class Stream:
     def receive(self, table, rows):
         folder = self.arrivals / f"{table}.parquet"
         rows = arrow_table(INPUT_TABLES[table], rows) if isinstance(rows, list) else rows
-        pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
+        name = f"{len(list(folder.iterdir()))}.parquet"
+        pq.write_table(rows, folder / "_arriving")
+        (folder / "_arriving").rename(folder / name)
 
     def run(self):
         inputs = (batches.read_arrivals(self.spark, str(self.arrivals), t) for t in self.tables)
@@ -137,3 +139,19 @@ def test_a_file_with_an_old_modification_time_is_still_taken(spark, tmp_path):
     stream.receive("task_history", [scan("12:00")])
     os.utime(stream.arrivals / "task_history.parquet" / "1.parquet", (1e9, 1e9))
     assert stream.run().count() == 2
+
+
+def test_with_an_interval_a_stream_keeps_running(spark, tmp_path):
+    stream = Stream(spark, tmp_path, "sessions")
+    tasks = batches.read_arrivals(spark, str(stream.arrivals), "task_history")
+    query = sessions.start(tasks, str(stream.output), every="100 milliseconds")
+    try:
+        for count, time in enumerate(["08:00", "12:00"], start=1):
+            stream.receive("task_history", [scan(time)])
+            # The first wait can end with a look at the folder that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert sessions.read(spark, str(stream.output)).count() == count
+        assert query.isActive
+    finally:
+        query.stop()
