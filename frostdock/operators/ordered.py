@@ -52,11 +52,14 @@ class SlicedWindow:
         direction: Callable[[str], Column],
     ) -> DataFrame:
         keys = self.keys
-        slicing = {"_slice": F.when(F.isnotnull("_rows"), self.slice_by), "_value": value}
-        sliced = lookup(rows, self.crowded, keys, nulls_match=True).withColumns(slicing)
+        sliced = lookup(rows, self.crowded, keys, nulls_match=True).withColumns(
+            {"_slice": F.when(F.isnotnull("_rows"), self.slice_by), "_value": value}
+        )
+        # Spark can often move a semi join below the aggregation that made the rows. The first pass
+        # then shuffles crowded keys only, and is dropped altogether when there are none.
         carried_in = (
-            lookup(rows, self.crowded, keys, "inner", nulls_match=True)
-            .withColumns(slicing)
+            lookup(rows, self.crowded, keys, "left_semi", nulls_match=True)
+            .withColumns({"_slice": self.slice_by, "_value": value})
             .groupBy(*keys, "_slice")
             .agg(combine("_value").alias("_value"), F.lit(True).alias("_carried"))
             .withColumn("_value", combine("_value").over(_preceding(keys, direction("_slice"))))
