@@ -1,7 +1,7 @@
 """The costing jobs. Each replaces its months in a set of tables under ``output``, and no others.
 
-A job can be stopped at any point and run again: every table changes in one atomic step, and the
-wage table changes last, so a month that it holds is complete.
+A job can be stopped at any point and run again. Every table changes in one atomic step, and the
+wage table changes last, so until then the hours tables can be newer than it, but never older.
 """
 
 import logging
@@ -152,6 +152,8 @@ def _steps(system: System, warehouse: Warehouse, period: Period, size: int | Non
     """Cut a period, without gaps, into steps that each hold ``size`` months with tasks."""
     if size is None:
         return [period]
+    if size < 1:
+        raise ValueError(f"a step needs at least one month, not {size}")
     locked = system.lock_column
     tasks = warehouse.table(system.task_table).where(in_period(locked, period))
     busy_months = tasks.select(F.year(locked), F.month(locked)).dropna().distinct()

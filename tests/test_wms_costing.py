@@ -239,3 +239,8 @@ def test_a_stopped_backfill_resumes_and_equals_one_pass(spark, rough_dir, tmp_pa
     for system, table in tables.items():
         assert list(table.marks().values()).count("audit") > 1
         assert_same_rows(table.read(), jobs.employee_wages(system, warehouse))
+
+
+def test_a_backfill_step_needs_a_month(tmp_path):
+    with pytest.raises(ValueError, match="at least one month"):
+        jobs.run_backfill(plant_with(SHIFT), str(tmp_path), "audit", months_per_step=0)
