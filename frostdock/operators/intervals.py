@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from frostdock.functions.conditions import all_present
 from frostdock.functions.times import HOUR, MINUTE, clock_tick, minutes_interval, seconds_between
+from frostdock.operators.grouping import combine_measures
+from frostdock.operators.joins import lookup, pair_join
 from frostdock.operators.ordered import SlicedWindow
-from frostdock.operators.skew import crowded_keys
+from frostdock.operators.skew import crowded_keys, max_rows_per_key
 
 # The names of an interval's start and end columns.
 Span = tuple[str, str]
@@ -24,18 +27,65 @@ def join_containing(
     """Pair each inner interval with every outer interval of its key that holds both its ends.
 
     An outer interval is listed under each clock tick that it touches, and an inner one under the
-    tick of its start. So only intervals close in time are compared, a busy key is divided among
-    tasks by time, and no pair is found twice. Outer intervals should span only a few ticks.
+    tick of its start. So only intervals close in time are compared, and no pair is found twice. A
+    crowded tick is divided among tasks. Outer intervals should span only a few ticks.
     """
     start, end = outer_span
     ticks = F.sequence(clock_tick(start, tick_minutes), clock_tick(end, tick_minutes))
     containers = outer.where(F.col(start) <= F.col(end)).withColumn("_tick", F.explode(ticks))
     candidates = inner.withColumn("_tick", clock_tick(inner_span[0], tick_minutes))
     starts_inside, ends_inside = (F.col(at).between(F.col(start), F.col(end)) for at in inner_span)
-    pairs = candidates.join(containers, ["_tick", *keys])
+    pairs = pair_join(candidates, containers, ["_tick", *keys])
     return pairs.where(starts_inside & ends_inside).drop("_tick")
 
 
+def sum_contained(inner: DataFrame, outer: DataFrame, keys: Sequence[str], span: Span) -> DataFrame:
+    """Add up the inner rows' other columns over the pairs of ``join_containing``, without pairs.
+
+    Both sides name their ends by ``span``. The result has ``keys``, the other columns of ``outer``,
+    and partial sums that the caller still has to add up. The work is n log n for any overlap.
+
+    Within an hour, let a row's *place* be the number of inner intervals that come before it from
+    the latest start down. An inner interval starts inside an outer one if its place is lower: at
+    the highest bit in which the places differ, it has 0 and the outer one 1. So each row is listed
+    for its suitable bits, under the bits above, and a running sum by the ends does the rest.
+    """
+    start, end = span
+    weights, carried = (side.drop(*keys, *span).columns for side in (inner, outer))
+    held = (
+        inner.where(all_present([*keys, *span]))
+        .withColumns({start: F.least(*span), end: F.greatest(*span)})
+        .withColumn("_tick", clock_tick(start, HOUR))
+        .fillna(0, weights)
+    )
+    holding = outer.where(all_present(keys) & (F.col(start) <= F.col(end))).withColumn(
+        "_tick", F.explode(F.sequence(clock_tick(start, HOUR), clock_tick(end, HOUR)))
+    )
+    hour, is_outer = [*keys, "_tick"], F.isnotnull("_copies") & F.coalesce(*weights).isNull()
+    both = [held, holding.withColumn("_copies", F.lit(1))]
+    distinct = combine_measures(both, [*hour, *span, *carried])
+    tiled = _with_tiles(distinct, hour, is_outer).withColumn("_is_outer", is_outer)
+
+    in_tile = Window.partitionBy(*hour, "_tile").orderBy(F.desc(start), "_is_outer")
+    whole_tile = in_tile.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    inner_rows = F.count_if(~F.col("_is_outer"))
+    placed = tiled.select(
+        "*",
+        inner_rows.over(in_tile.rowsBetween(Window.unboundedPreceding, -1)).alias("_place"),
+        inner_rows.over(whole_tile).alias("_last_place"),
+    )
+    listed = (
+        placed.withColumn(
+            "_bit", F.explode(F.sequence(F.lit(0), F.length(F.bin("_last_place")) - 1))
+        )
+        .where(F.getbit("_place", "_bit").cast("boolean") == F.col("_is_outer"))
+        .withColumn("_above", F.expr("shiftright(_place, _bit + 1)"))
+    )
+    by_end = Window.partitionBy(*hour, "_tile", "_bit", "_above").orderBy(end, "_is_outer")
+    sums = ((F.sum(name).over(by_end) * F.col("_copies")).alias(name) for name in weights)
+    return listed.select(*keys, *carried, *sums).where(all_present(weights))
+
+
 def following_an_event(
     rows: DataFrame,
     events: DataFrame,
@@ -108,3 +158,19 @@ def measure_coverage(spans: DataFrame, keys: Sequence[str], span: Span) -> DataF
         F.sum("_booked").alias("booked_seconds"),
         F.sum(newly_covered).alias("covered_seconds"),
     )
+
+
+def _with_tiles(rows: DataFrame, keys: Sequence[str], is_outer: Column) -> DataFrame:
+    """Divide a crowded key's rows so that an inner and an outer one meet in just one ``_tile``."""
+    limit = max_rows_per_key(rows.sparkSession)
+    sizes = rows.groupBy(*keys).agg(
+        F.greatest(F.count_if(is_outer), F.count_if(~is_outer)).alias("_rows")
+    )
+    parts = F.ceil(F.coalesce("_rows", F.lit(1)) / limit)
+    own, other = F.pmod(F.xxhash64(*rows.columns), parts), F.col("_other")
+    return (
+        lookup(rows, sizes.where(F.col("_rows") > limit), keys, nulls_match=True)
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .withColumn("_tile", F.when(is_outer, own * parts + other).otherwise(other * parts + own))
+        .drop("_rows", "_other")
+    )

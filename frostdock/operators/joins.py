@@ -7,15 +7,13 @@ Dimensions carry no broadcast hints. Spark broadcasts a side whose measured size
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostdock.functions.conditions import all_present
 from frostdock.functions.measures import or_zero
-from frostdock.operators.skew import crowded_keys, max_rows_per_key
-
-# A key is divided into this many parts at most. Beyond that, the parts grow instead.
-_MAX_PARTS = 65_536
+from frostdock.operators.grouping import combine_measures
+from frostdock.operators.skew import crowded_keys, max_rows_per_key, task_count
 
 
 def lookup(
@@ -57,20 +55,16 @@ def spread_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     keep_unmatched: bool = False,
-    both_sides_repeat: bool = False,
 ) -> DataFrame:
     """An inner or left equi-join in which one key of ``right`` may hold any number of rows.
 
-    Spark cannot split the right side of a left join, and does not notice a key whose input is
-    small but whose output is huge. Here the right rows of a crowded key are divided into parts by
-    a hash of ``spread_by``, and its left rows are sent to every part. Other keys pay nothing but
-    the count. If ``both_sides_repeat`` a key, its output is quadratic, and is divided much sooner.
+    Spark cannot split the right side of a left join. Here the right rows of a crowded key are
+    divided into parts by a hash of ``spread_by``, which should tell them apart, and its few left
+    rows are sent to every part. If both sides can repeat a key, use ``pair_join``.
     """
-    limit = max_rows_per_key(right.sparkSession)
-    rows_per_part = math.isqrt(limit) if both_sides_repeat else limit
     right = right.where(all_present(keys))
-    crowded = crowded_keys(right, keys, rows_per_part)
-    parts = F.least(F.ceil(F.coalesce("_rows", F.lit(1)) / rows_per_part), F.lit(_MAX_PARTS))
+    crowded = crowded_keys(right, keys)
+    parts = F.ceil(F.coalesce("_rows", F.lit(1)) / max_rows_per_key(right.sparkSession))
     divided = lookup(right, crowded, keys).withColumns(
         {"_part": F.pmod(F.xxhash64(*spread_by), parts), "_matched": F.lit(True)}
     )
@@ -84,6 +78,43 @@ def spread_join(
     return joined.where(genuine).drop("_rows", "_part", "_matched")
 
 
+def pair_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], keep_unmatched: bool = False
+) -> DataFrame:
+    """An inner or left equi-join in which both sides may repeat a key, even with exact copies.
+
+    Spark divides work by the size of its input, and so leaves all pairs of a key to one task. Here
+    a key with too many pairs is cut into *tiles*, each a part of its left rows against a part of
+    its right rows, and the tiles are dealt to a fixed number of tasks.
+    """
+    limit = max_rows_per_key(left.sparkSession)
+    ones = [
+        left.select(*keys, F.lit(1).alias("_left")),
+        right.select(*keys, F.lit(1).alias("_right")),
+    ]
+
+    def parts(own: str, other: str) -> Column:
+        rows_per_part = F.greatest(F.lit(math.isqrt(limit)), limit / F.coalesce(other, F.lit(1)))
+        return F.ceil(F.coalesce(own, F.lit(1)) / rows_per_part).alias(f"{own}_parts")
+
+    crowded = (
+        combine_measures(ones, keys)
+        .where(F.col("_left") > limit / F.coalesce("_right", F.lit(1)))
+        .withColumn("_paired", F.isnotnull("_right") & all_present(keys))
+        .withColumn("_right", F.when(F.col("_paired"), F.col("_right")))
+        .select(*keys, "_paired", parts("_left", "_right"), parts("_right", "_left"))
+    )
+    partners = _in_tiles(right.where(all_present(keys)), crowded, keys, "_right", "_left")
+    joined = _in_tiles(left, crowded, keys, "_left", "_right").join(
+        partners.drop("_paired").withColumn("_matched", F.lit(True)),
+        [*keys, "_left", "_right"],
+        "left" if keep_unmatched else "inner",
+    )
+    # A tile that happens to lack right rows is no missing match if its key has some.
+    genuine = F.col("_matched") | ~F.col("_paired").eqNullSafe(True)
+    return joined.where(genuine).select(*left.columns, *right.drop(*keys).columns)
+
+
 def count_either_end(
     rows: DataFrame,
     counts: DataFrame,
@@ -140,3 +171,26 @@ def flag_not_in(
     return flagged.withColumn(flag, list_is_empty | differs_from_all).drop(
         "_listed", "_list_holds_null"
     )
+
+
+def _in_tiles(
+    rows: DataFrame, crowded: DataFrame, keys: Sequence[str], own: str, other: str
+) -> DataFrame:
+    """Give each row one of its ``own`` side's parts, and repeat it for all of the ``other`` side's.
+
+    Nothing tells copies apart, so they are counted, and the count is shared out among the parts.
+    """
+    own_parts, other_parts = (F.coalesce(f"{side}_parts", F.lit(1)) for side in (own, other))
+    copies, share = F.col("_copies"), F.col("_share")
+    first_part = F.pmod(F.xxhash64(*rows.columns), own_parts)
+    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    return (
+        lookup(counted, crowded, keys, nulls_match=True)
+        .withColumn("_share", F.explode(F.sequence(F.lit(0), F.least(copies, own_parts) - 1)))
+        .withColumn("_copies", F.ceil((copies - share) / own_parts))
+        .withColumn(own, (first_part + share) % own_parts)
+        .withColumn(other, F.explode(F.sequence(F.lit(0), other_parts - 1)))
+        .repartition(task_count(rows.sparkSession), *keys, "_left", "_right")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
+        .select(*rows.columns, "_left", "_right", "_paired")
+    )

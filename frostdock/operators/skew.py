@@ -9,22 +9,21 @@ from pyspark.sql import functions as F
 ROWS_PER_KEY_SETTING = "spark.frostdock.maxRowsPerKey"
 _DEFAULT_ROWS_PER_KEY = 200_000
 
-# Only this many of the fullest keys are listed, which is what makes the list safe to broadcast. Any
-# other key holds less than a hundred-thousandth of the rows, and is processed whole by one task.
-_MAX_CROWDED_KEYS = 100_000
-
 
 def max_rows_per_key(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_KEY_SETTING, str(_DEFAULT_ROWS_PER_KEY)))
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> DataFrame:
-    """The keys with over ``max_rows`` rows, and that number as ``_rows``, marked for broadcast.
+def task_count(spark: SparkSession) -> int:
+    """For ``repartition``: adaptive execution merges no partitions whose number is given."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All keys with more rows than the session's limit, and that number as ``_rows``.
 
-    The limit defaults to the session's setting. The list only steers how work is divided, never
-    what the result is.
+    The list only steers how work is divided, never what the result is. It carries no hint, so Spark
+    broadcasts it only after measuring it.
     """
-    max_rows = max_rows or max_rows_per_key(rows.sparkSession)
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    fullest = counts.where(F.col("_rows") > max_rows).orderBy(F.desc("_rows"), *keys)
-    return F.broadcast(fullest.limit(_MAX_CROWDED_KEYS))
+    return counts.where(F.col("_rows") > max_rows_per_key(rows.sparkSession))

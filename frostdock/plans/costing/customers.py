@@ -1,6 +1,7 @@
-"""Spreading each WMS worker's handling and case-pick wages over the customers they worked for.
+"""Spreading each worker's wages over the customers they worked for.
 
-Blast-freeze wages are not charged to customers.
+In WMS these are the handling and case-pick wages; blast-freeze wages are not charged. In EWM it is
+the whole pay.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from frostdock.functions.measures import guarded_ratio, in_hours, total
 from frostdock.functions.times import year_and_month
 from frostdock.operators.allocation import allocate, share_of_group
 from frostdock.operators.grouping import combine_measures
-from frostdock.operators.joins import lookup, spread_join
+from frostdock.operators.joins import lookup, pair_join
 from frostdock.plans.grains import CUSTOMER_MONTH, CUSTOMER_WORKER_MONTH, WORKER_MONTH
 
 
@@ -22,21 +23,17 @@ def customer_wages(customer_minutes: DataFrame, employee_wages: DataFrame) -> Da
     worker, so k wage rows give k * k rows. Use ``labour_cost`` for amounts that add up.
     """
     shares = _with_shares(customer_minutes).where(F.isnotnull("handling"))
-    handling = spread_join(
+    handling = pair_join(
         shares.withColumn("picked", F.isnotnull("case_pick")),
         employee_wages.select(*WORKER_MONTH, "account", "subaccount", "handling_wage_user"),
         WORKER_MONTH,
-        spread_by=["account", "subaccount", "handling_wage_user"],
         keep_unmatched=True,
-        both_sides_repeat=True,
     )
-    both = spread_join(
+    both = pair_join(
         handling,
         employee_wages.select(*WORKER_MONTH, F.lit(True).alias("picked"), "case_pick_wage_user"),
         [*WORKER_MONTH, "picked"],
-        spread_by=["case_pick_wage_user"],
         keep_unmatched=True,
-        both_sides_repeat=True,
     )
     case_pick_wage = F.when(F.col("picked"), allocate("case_pick_wage_user", "case_pick_share"))
     return both.select(
@@ -68,6 +65,19 @@ def labour_cost(customer_minutes: DataFrame, employee_wages: DataFrame) -> DataF
     return costs.withColumn("labour_cost", F.col("handling_cost") + F.col("case_pick_cost"))
 
 
+def pay_by_minutes(customer_minutes: DataFrame, employee_wages: DataFrame) -> DataFrame:
+    """Per customer, worker and month: the hours, and the worker's pay in proportion to them."""
+    pay = employee_wages.groupBy(*WORKER_MONTH).agg(
+        F.sum("employee_monthly_wage_amount").cast("double").alias("pay")
+    )
+    shares = customer_minutes.withColumn("share", share_of_group("minutes", WORKER_MONTH))
+    return lookup(shares, pay, WORKER_MONTH).select(
+        *CUSTOMER_WORKER_MONTH,
+        in_hours("minutes").alias("customer_hours"),
+        allocate("pay", "share").alias("labour_cost"),
+    )
+
+
 def cost_per_case(labour_costs: DataFrame, order_history: DataFrame) -> DataFrame:
     """Labour cost beside the cases shipped, for each plant, customer and month that has either."""
     shipped = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from frostdock.functions.conditions import all_present, first_that_fits
 from frostdock.functions.measures import MONEY_TOTAL, or_zero
 from frostdock.operators.grouping import combine_measures
-from frostdock.operators.joins import spread_join, with_match
+from frostdock.operators.joins import pair_join, with_match
 from frostdock.plans.grains import MONTH
 from frostdock.sources.schemas import MONTH_NAMES
 
@@ -34,7 +34,7 @@ def by_month(expenses: DataFrame) -> DataFrame:
     twelfth of the keys that pairing the cells would.
     """
     debits, credits = (expenses.select(*LEDGER_KEY, *side) for side in (_DEBITS, _CREDITS))
-    paired = spread_join(debits, credits, LEDGER_KEY, spread_by=_CREDITS, both_sides_repeat=True)
+    paired = pair_join(debits, credits, LEDGER_KEY)
     cells = _month_cells(paired, LEDGER_KEY).where(all_present(["debit", "credit"]))
     two_digits = F.lpad(F.col("month").cast("string"), 2, "0")
     return cells.select(

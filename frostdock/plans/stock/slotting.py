@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from frostdock.functions.conditions import all_present
 from frostdock.operators.graphs import page_rank
-from frostdock.operators.joins import lookup, spread_join
+from frostdock.operators.joins import lookup, pair_join
 
 _BASKET = ("task_id", "plant_id", "customer_id")
 _BASKET_CODES = ("BP", "PL")
@@ -29,7 +29,7 @@ def product_affinity(task_lines: DataFrame) -> DataFrame:
     """For each pair of a customer's products picked in one task: how often, and the pair's lift.
 
     Every pair in a task is a result, so none can be spared. What is avoided is that one task of the
-    cluster makes all pairs of a huge basket: it pairs the basket with one part of its products.
+    cluster makes all pairs of a huge basket: it pairs one part of the products with another.
     """
     picks = task_lines.where(F.col("qualifier_id").isin(*_BASKET_CODES))
     item = [*_BASKET, "product_id"]
@@ -39,7 +39,7 @@ def product_affinity(task_lines: DataFrame) -> DataFrame:
         return items.withColumnRenamed("product_id", f"product_{letter}")
 
     pairs = (
-        spread_join(side("a"), side("b"), _BASKET, ["product_b"], both_sides_repeat=True)
+        pair_join(side("a"), side("b"), _BASKET)
         .where(F.col("product_a") < F.col("product_b"))
         .groupBy("customer_id", "product_a", "product_b")
         .agg(F.count("*").alias("together"))

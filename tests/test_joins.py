@@ -36,7 +36,8 @@ def test_matching_and_unmatched_rows_add_up():
 @pytest.mark.usefixtures("as_if_large")
 @given(PAIRS, PAIRS, st.booleans())
 @example([(1, 1), (2, 2)], [(1, 1)] * 30, True)
-def test_spread_join_is_an_ordinary_join(left, right, keep_unmatched):
+@example([(1, 1), (2, 2), (None, 1)] * 7, [(1, 1)] * 9 + [(1, 2), (1, 3), *[(None, 1)] * 5], True)
+def test_spread_and_pair_joins_are_ordinary_joins(left, right, keep_unmatched):
     expected = []
     for key, a in left:
         partners = [b for other, b in right if equal(key, other)]
@@ -44,6 +45,7 @@ def test_spread_join_is_an_ordinary_join(left, right, keep_unmatched):
     sides = frame("key int, a int", left), frame("key int, b int", right)
     joined = joins.spread_join(*sides, ["key"], ["b"], keep_unmatched)
     assert_same_rows(joined, expected)
+    assert_same_rows(joins.pair_join(*sides, ["key"], keep_unmatched), expected)
 
 
 @given(TRIPLES, PAIRS)

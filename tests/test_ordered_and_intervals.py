@@ -1,7 +1,10 @@
 """The operators on time against plain Python, with keys crowded enough to be sliced."""
 
+import random
+from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 
 from frostdock.functions.times import clock_tick
 from frostdock.operators import intervals, ordered
-from frostdock.operators.skew import crowded_keys
+from frostdock.operators.skew import ROWS_PER_KEY_SETTING, crowded_keys
 from tests.building import at, frame
 from tests.comparing import assert_same_rows
 
@@ -93,6 +96,31 @@ def test_containment_join(inner, outer):
     assert_same_rows(pairs, expected)
 
 
+@pytest.mark.parametrize("rows_per_key", ["4", "1000"])
+def test_contained_sums_equal_those_over_all_pairs(configure, rows_per_key):
+    configure({ROWS_PER_KEY_SETTING: rows_per_key})
+    chance = random.Random(1)
+
+    def spans():
+        times = [None, *(at("22:30") + timedelta(minutes=7 * step) for step in range(25))]
+        return [
+            (chance.choice([1, 1, 2, None]), *chance.choices(times, k=2), n) for n in range(300)
+        ]
+
+    inner, outer, expected = spans() * 2, spans() * 3, Counter()
+    for (key, a, b, weight), (other, began, ended, number) in product(inner, outer):
+        if key == other and all([key, a, b, began, ended]):
+            if began <= min(a, b) and max(a, b) <= ended:
+                expected[number] += weight
+    sums = intervals.sum_contained(
+        frame(f"{SPAN_SCHEMA}, weight int", inner),
+        frame(f"{SPAN_SCHEMA}, number int", outer),
+        ["key"],
+        ("began", "ended"),
+    )
+    assert_same_rows(sums.groupBy("number").sum("weight"), list(expected.items()))
+
+
 @given(EVENTS, EVENTS)
 def test_rows_following_an_event(rows, events):
     events = events[:4]
