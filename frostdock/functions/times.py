@@ -9,7 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from frostdock.periods import Period
+from frostdock.periods import Month, Period
 
 MINUTE = 1
 HOUR = 60
@@ -64,6 +64,25 @@ def in_period(column: str, period: Period) -> Column:
     return inside
 
 
+def in_months_of_any_year(column: str, period: Period, years_listed: int = 30) -> Column:
+    """Whether a time lies in one of the period's calendar months, in whatever year.
+
+    For Parquet's sake the other months of the last ``years_listed`` are ruled out by ranges too,
+    which changes no result.
+    """
+    months = period.calendar_months()
+    inside = F.month(column).isin(months)
+    if len(months) == 12:
+        return inside
+    gap_end, gap_start = period.first, period.last.following()
+    gaps = (
+        f"(`{column}` < DATE '{Month(gap_start.year - back - 1, gap_start.month)}'"
+        f" OR `{column}` >= DATE '{Month(gap_end.year - back, gap_end.month)}')"
+        for back in range(-1, min(years_listed, gap_end.year - 1))
+    )
+    return inside & F.expr(" AND ".join(gaps))
+
+
 def before_day(timestamp: str, day: date) -> Column:
     """Whether a timestamp lies in a day that was closed when ``day`` began."""
     return F.col(timestamp) < wall_time(day)

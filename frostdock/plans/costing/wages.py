@@ -40,7 +40,7 @@ def ewm_monthly_wages(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFr
     plant charged.
     """
     lines = pay_lines(warehouse, period).withColumnRenamed("ewm_userid", "userid")
-    logins = resolved_tasks(warehouse, period).select("userid", *WORKER_MONTH).distinct()
+    logins = warehouse.shared(resolved_tasks, period).select("userid", *WORKER_MONTH).distinct()
     key = ["userid", *PLANT_MONTH]
     return _sum_wages(lookup(_sum_wages(lines, *key), logins, key, "inner"), *WORKER_MONTH)
 

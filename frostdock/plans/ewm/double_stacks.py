@@ -27,7 +27,7 @@ def double_stacks(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:
     whichever product was really picked. Matches are counted per customer, login and lock time.
     Machine logins count here, and a null task number is listed like any other.
     """
-    tasks = resolved_tasks(warehouse, period).where(
+    tasks = warehouse.shared(resolved_tasks, period).where(
         has_code(rules.DOUBLE_STACK_CODE, code_list=MAIN_CODE_LIST)
         & in_phase("before", "on", "after")
         & F.isnotnull("userid")

@@ -1,12 +1,14 @@
 """The time worked on EWM tasks, taken from their details where these have times of their own."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostdock.functions.conditions import first_that_fits
 from frostdock.functions.labour import is_person, is_plausible
 from frostdock.functions.measures import or_zero
-from frostdock.functions.times import minutes_between
+from frostdock.functions.times import minutes_between, wall_time, year_and_month
 from frostdock.operators.grouping import stack
 from frostdock.operators.joins import lookup, spread_join
 from frostdock.periods import ALL_TIME, Period
@@ -16,9 +18,10 @@ from frostdock.plans.ewm.tasks import (
     has_code,
     is_break,
     is_replenishment,
+    is_work,
     resolved_tasks,
 )
-from frostdock.plans.grains import WORKER_MONTH
+from frostdock.plans.grains import MONTH, WORKER_MONTH
 from frostdock.sources.warehouse import Warehouse
 
 # The type of detail from which the tasks of each code get their lines.
@@ -51,6 +54,7 @@ def task_lines(warehouse: Warehouse, kind: Column, period: Period = ALL_TIME) ->
         *TASK,
         "detail_type",
         "detail_sysid",
+        "customer_sysid",
         F.when(has_times, F.col("scanned_timestamp")).alias("start_time"),
         F.when(has_times, F.col("completion_timestamp")).alias("end_time"),
     )
@@ -73,10 +77,16 @@ def task_lines(warehouse: Warehouse, kind: Column, period: Period = ALL_TIME) ->
     )
 
 
-def task_intervals(lines: DataFrame) -> DataFrame:
-    """One row per task and distinct pair of times, with the minutes of all lines that share it."""
-    return lines.groupBy("task_number_sysid", "start_time", "end_time", *_TASK_ATTRIBUTES).agg(
-        F.sum("minutes").alias("minutes")
+def task_intervals(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:
+    """One row per worked task and distinct pair of times, with the sums of the lines that share it.
+
+    ``inflated_minutes`` weights linked lines by all PICK rows that the system holds today.
+    """
+    lines = _with_all_picks(task_lines(warehouse, is_work(), period), warehouse)
+    return (
+        with_inflated_minutes(lines, warehouse, period)
+        .groupBy("task_number_sysid", "start_time", "end_time", *_TASK_ATTRIBUTES)
+        .agg(F.sum("minutes").alias("minutes"), F.sum("weighted_minutes").alias("inflated_minutes"))
     )
 
 
@@ -99,8 +109,8 @@ def with_inflated_minutes(lines: DataFrame, warehouse: Warehouse, period: Period
     """Add ``linked_lines``, and the ``weighted_minutes`` that were once published for each line.
 
     A replenishment's line is *linked* if its RP detail serves its own PICK detail. Published hours
-    counted such a line once per PICK row in the whole system. That count is applied as a weight
-    here, without making the rows.
+    counted such a line once per PICK row in the whole system. The lines bring that count as
+    ``picks``, and it is applied as a weight, without making the rows.
     """
     links = (
         details_of_type(warehouse, period, "RP")
@@ -108,22 +118,45 @@ def with_inflated_minutes(lines: DataFrame, warehouse: Warehouse, period: Period
         .agg(F.count("*").alias("links"))
     )
     linked = or_zero(F.when(has_code("RP"), F.col("links")))
-    all_picks = details_of_type(warehouse, ALL_TIME, "PICK").agg(F.count("*")).scalar()
-    weighted = F.col("minutes") + linked * F.col("line_minutes") * (all_picks - 1)
+    weighted = F.col("minutes") + linked * F.col("line_minutes") * (or_zero("picks") - 1)
     with_links = lookup(lines, links, ["detail_sysid", *TASK])
     return with_links.withColumns({"linked_lines": linked, "weighted_minutes": weighted})
 
 
+def with_picks_at_closing(
+    lines: DataFrame, warehouse: Warehouse, closed_at: datetime | None
+) -> DataFrame:
+    """Add ``picks``: the PICK rows of all tasks locked before the line's month was closed.
+
+    That was at ``closed_at``, or else at the month's end. Later tasks cannot change the count.
+    """
+    headers = warehouse.table("ewm_task_header").where(F.isnotnull("task_lock_timestamp"))
+    if closed_at:
+        headers = headers.where(F.col("task_lock_timestamp") < wall_time(closed_at))
+    per_task = details_of_type(warehouse, ALL_TIME, "PICK").groupBy("task_number_sysid").count()
+    dated = headers.join(per_task, "task_number_sysid")
+    if closed_at:
+        return lines.withColumn("picks", dated.agg(F.sum("count")).scalar())
+    monthly = dated.withColumns(year_and_month("task_lock_timestamp")).groupBy(*MONTH)
+    so_far = monthly.agg(F.sum(F.sum("count")).over(Window.orderBy(*MONTH)).alias("picks"))
+    return lookup(lines, so_far, MONTH)
+
+
 def replenishment_weights(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:
     """Per replenishment, its minutes and the inflated figure that was once published for it."""
-    lines = task_lines(warehouse, is_replenishment(), period)
+    lines = _with_all_picks(task_lines(warehouse, is_replenishment(), period), warehouse)
     sums = (F.sum(name).alias(name) for name in ("minutes", "linked_lines", "weighted_minutes"))
     inflated = with_inflated_minutes(lines, warehouse, period)
     return inflated.groupBy("task_number_sysid", *WORKER_MONTH).agg(*sums)
 
 
+def _with_all_picks(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    all_picks = details_of_type(warehouse, ALL_TIME, "PICK").agg(F.count("*")).scalar()
+    return lines.withColumn("picks", all_picks)
+
+
 def _tasks_of_people(warehouse: Warehouse, kind: Column, period: Period) -> DataFrame:
-    return resolved_tasks(warehouse, period).where(is_person("user_name") & kind)
+    return warehouse.shared(resolved_tasks, period).where(is_person("user_name") & kind)
 
 
 def _with_detail_count(tasks: DataFrame, details: DataFrame) -> DataFrame:

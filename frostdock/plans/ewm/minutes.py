@@ -4,18 +4,26 @@ Task lines and break deductions are stacked and added up in a single aggregation
 for a worker who has no task of its kind in the month.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostdock.functions.measures import or_zero, total
 from frostdock.operators.grouping import stack
-from frostdock.operators.intervals import join_containing
+from frostdock.operators.intervals import sum_contained
 from frostdock.operators.joins import flag_not_in
 from frostdock.periods import ALL_TIME, Period
 from frostdock.plans.ewm.double_stacks import double_stacks
-from frostdock.plans.ewm.intervals import breaks, task_intervals, task_lines, with_inflated_minutes
+from frostdock.plans.ewm.intervals import (
+    breaks,
+    task_lines,
+    with_inflated_minutes,
+    with_picks_at_closing,
+)
 from frostdock.plans.ewm.tasks import (
     KIND,
+    TASK,
     is_bulk_pick,
     is_case_pick,
     is_freezer_move,
@@ -26,10 +34,13 @@ from frostdock.plans.ewm.tasks import (
 from frostdock.plans.grains import MONTH, WORKER_MONTH
 from frostdock.sources.warehouse import Warehouse
 
+_SPAN = ("start_time", "end_time")
+
 
 def net_minutes(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:
     """Per worker and month with work: ``gross``, weighted ``breaks``, and what is left ``net``."""
-    entries = stack(task_lines(warehouse, is_work(), period), _deductions(warehouse, period))
+    deductions = _deductions(breaks(warehouse, period), _pick_intervals(warehouse, period))
+    entries = stack(_lines(warehouse, is_work(), period), deductions)
     return _with_net(entries.groupBy(*WORKER_MONTH).agg(*_work_sums()))
 
 
@@ -38,7 +49,7 @@ def case_pick_minutes(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFr
 
     Double stacks count towards none of them.
     """
-    lines = task_lines(warehouse, is_case_pick() | is_bulk_pick(), period)
+    lines = _lines(warehouse, is_case_pick() | is_bulk_pick(), period)
     entries = _entries_with_single(lines, warehouse, period)
     bulk_pick = _sum_minutes(is_bulk_pick() & F.col("single")).alias("bulk_pick")
     sums = entries.groupBy(*WORKER_MONTH).agg(*_case_pick_sums(is_case_pick()), bulk_pick)
@@ -47,7 +58,7 @@ def case_pick_minutes(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFr
 
 def blast_freeze_minutes(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:
     """Per worker and month with blast-freeze work: its one or two ``blast_freeze_subtotals``."""
-    lines = task_lines(warehouse, is_freezer_move() | is_freezing(), period)
+    lines = _lines(warehouse, is_freezer_move() | is_freezing(), period)
     return lines.groupBy(*WORKER_MONTH).agg(_blast_freeze_subtotals())
 
 
@@ -57,6 +68,7 @@ def activity_minutes(
     *,
     count_bulk_picks: bool = False,
     inflate_replenishments: bool = False,
+    closed_at: datetime | None = None,
 ) -> DataFrame:
     """Per worker and month: ``net``, and its ``case_pick``, ``blast_freeze`` and ``handling``.
 
@@ -65,11 +77,12 @@ def activity_minutes(
     work up to go-live day count for an activity, but not towards the total.
 
     The two options bring back earlier rules, to reproduce the months that were closed under them.
+    Inflation depends on when that was: at ``closed_at``, or else at the end of each month.
     """
     picked = (is_case_pick() | is_bulk_pick()) if count_bulk_picks else is_case_pick()
-    costed = is_work() | picked | is_freezer_move() | is_freezing()
-    lines = task_lines(warehouse, costed, period)
+    lines = warehouse.shared(costed_lines, period)
     if inflate_replenishments:
+        lines = with_picks_at_closing(lines, warehouse, closed_at)
         inflated = with_inflated_minutes(lines, warehouse, period)
         lines = inflated.withColumn("minutes", F.col("weighted_minutes"))
     sums = (
@@ -86,35 +99,51 @@ def activity_minutes(
     )
 
 
-def _deductions(warehouse: Warehouse, period: Period) -> DataFrame:
-    """One row per break and distinct pick interval of the same worker and month around it."""
-    taken = breaks(warehouse, period).select(
+def costed_lines(warehouse: Warehouse, period: Period) -> DataFrame:
+    """The lines of every kind of task that counts towards any measure."""
+    costed = is_work() | is_case_pick() | is_freezer_move() | is_freezing()
+    return task_lines(warehouse, costed, period).select(
         *WORKER_MONTH,
-        F.col("task_number").alias("break_number"),
-        F.col("start_time").alias("break_start"),
-        F.col("end_time").alias("break_end"),
-        F.col("minutes").alias("break_minutes"),
-        F.col("weighted_minutes").alias("weighted_break_minutes"),
-    )
-    picks = task_intervals(task_lines(warehouse, is_pick_line(), period))
-    pairs = join_containing(
-        taken, picks, WORKER_MONTH, ("break_start", "break_end"), ("start_time", "end_time")
+        *TASK,
+        *KIND,
+        *_SPAN,
+        "task_number",
+        "detail_sysid",
+        "customer_sysid",
+        "line_minutes",
+        "minutes",
     )
-    return pairs.select(
-        *WORKER_MONTH, "task_number", "break_number", "break_minutes", "weighted_break_minutes"
+
+
+def _lines(warehouse: Warehouse, kind: Column, period: Period) -> DataFrame:
+    return warehouse.shared(costed_lines, period).where(kind)
+
+
+def _pick_intervals(warehouse: Warehouse, period: Period) -> DataFrame:
+    lines = _lines(warehouse, is_pick_line(), period)
+    return lines.select(*WORKER_MONTH, *_SPAN, "task_number_sysid", "task_number").distinct()
+
+
+def _deductions(taken: DataFrame, picks: DataFrame) -> DataFrame:
+    """Sums over each break and distinct pick interval of the same worker and month around it."""
+    weighted = F.col("weighted_minutes").alias("weighted_break_minutes")
+    return sum_contained(
+        taken.select(*WORKER_MONTH, *_SPAN, weighted, F.col("minutes").alias("break_minutes")),
+        picks.drop("task_number_sysid"),
+        WORKER_MONTH,
+        _SPAN,
     )
 
 
 def _entries_with_single(lines: DataFrame, warehouse: Warehouse, period: Period) -> DataFrame:
-    """Lines and deductions, flagged by whether their task numbers are those of double stacks."""
-    stacks = double_stacks(warehouse, period)
-    deductions = flag_not_in(
-        _deductions(warehouse, period),
-        stacks.withColumnRenamed("task_number", "break_number"),
-        MONTH,
-        "break_number",
-        flag="single_break",
-    )
+    """Lines and deductions, flagged by whether their task numbers are those of double stacks.
+
+    A break whose own number is such a one gives no plain minutes back.
+    """
+    stacks = warehouse.shared(double_stacks, period)
+    taken = flag_not_in(breaks(warehouse, period), stacks, MONTH, "task_number", flag="single")
+    taken = taken.withColumn("minutes", F.when(F.col("single"), F.col("minutes")))
+    deductions = _deductions(taken, _pick_intervals(warehouse, period))
     task = [*WORKER_MONTH, "task_number", *KIND]
     tasks = lines.groupBy(*task).agg(F.sum("minutes").alias("minutes"))
     return flag_not_in(stack(tasks, deductions), stacks, MONTH, "task_number", flag="single")
@@ -133,7 +162,7 @@ def _with_net(sums: DataFrame) -> DataFrame:
 
 
 def _case_pick_sums(picked: Column) -> list[Column]:
-    plain_breaks = F.when(F.col("single") & F.col("single_break"), F.col("break_minutes"))
+    plain_breaks = F.when(F.col("single"), F.col("break_minutes"))
     return [
         _sum_minutes(picked & F.col("single")).alias("case_pick_gross"),
         total(plain_breaks).alias("case_pick_breaks"),

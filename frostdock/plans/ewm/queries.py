@@ -28,8 +28,7 @@ def ewm_resolved_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ewm_task_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worked intervals of each task, from its details or else from its header."""
-    warehouse = Warehouse.in_folder(spark, data_dir)
-    return intervals.task_intervals(intervals.task_lines(warehouse, tasks.is_work()))
+    return intervals.task_intervals(Warehouse.in_folder(spark, data_dir))
 
 
 def ewm_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +85,6 @@ def ewm_replenishment_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ewm_published_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The activity shares as formerly published, with those replenishments inflated."""
+    """The activity shares as published at each month's end, with those replenishments inflated."""
     warehouse = Warehouse.in_folder(spark, data_dir)
     return hours.activity_shares(minutes.activity_minutes(warehouse, inflate_replenishments=True))

@@ -43,7 +43,8 @@ WITH task AS (
                if(line_type <> 'MISC', detail.completion_timestamp, NULL), task_completion_timestamp
            ) AS end_time,
            date_diff('minute', start_time, end_time) AS minutes,
-           refill.pick_task_detail_sysid = detail.detail_sysid AS linked
+           refill.pick_task_detail_sysid = detail.detail_sysid AS linked,
+           detail.customer_sysid, refill.pick_task_detail_sysid AS pick_served
     FROM task
     LEFT JOIN ewm_task_details detail
       ON detail.task_number_sysid = task.task_number_sysid
@@ -57,8 +58,12 @@ SELECT * FROM combined WHERE minutes BETWEEN 0 AND 1440
 
 EWM_TASK_INTERVALS = f"""
 SELECT task_number_sysid, start_time, end_time, task_number, plant_id, user_name, year, month,
-       detail_code, master_code_sysid, sum(minutes)::BIGINT AS minutes
-FROM ({EWM_LINES})
+       detail_code, master_code_sysid, sum(line.minutes)::BIGINT AS minutes,
+       sum(
+           line.minutes
+           * if(linked, (SELECT count(*) FROM ewm_task_details WHERE detail_type = 'PICK'), 1)
+       )::BIGINT AS inflated_minutes
+FROM ({EWM_LINES}) line
 WHERE phase = 'after' AND (
     detail_code = 'RP'
     OR master_code_sysid = 198 AND detail_code IN ('BP', 'BK', 'PL', 'PW', 'BL', 'SP')
@@ -198,10 +203,13 @@ GROUP BY ALL
 
 _INFLATED_LINES = f"""
 SELECT * REPLACE (
-    minutes * if(linked, (SELECT count(*) FROM ewm_task_details WHERE detail_type = 'PICK'), 1)
-    AS minutes
+    minutes * if(linked, (
+        SELECT count(*) FROM ewm_task_details JOIN ewm_task_header header USING (task_number_sysid)
+        WHERE detail_type = 'PICK'
+          AND header.task_lock_timestamp < make_date(line.year, line.month, 1) + INTERVAL 1 MONTH
+    ), 1) AS minutes
 )
-FROM ({EWM_LINES})
+FROM ({EWM_LINES}) line
 """
 
 # The same statement, with the inflated lines wherever it reads lines.

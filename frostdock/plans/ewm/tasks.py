@@ -64,17 +64,11 @@ def dimension(
 
 
 def details_of_type(warehouse: Warehouse, period: Period, *detail_types: str) -> DataFrame:
-    """Details of some types: at least all that belong to a task of the period.
-
-    A detail has no time that ties it to its task's month. But task ids are issued in sequence, so
-    the range of the period's ids lets Parquet skip most of the history.
-    """
-    details = warehouse.table("ewm_task_details").where(F.col("detail_type").isin(*detail_types))
-    if period == ALL_TIME:
-        return details
-    headers, task_id = _headers(warehouse, period), F.col("task_number_sysid")
-    lowest, highest = (headers.agg(bound(task_id)).scalar() for bound in (F.min, F.max))
-    return details.where(task_id.between(lowest, highest))
+    """Details of some types: at least all that belong to a task of the period."""
+    details = warehouse.table("ewm_task_details")
+    if period != ALL_TIME:
+        details = warehouse.shared(_details_around, period)
+    return details.where(F.col("detail_type").isin(*detail_types))
 
 
 def has_code(*codes: str, code_list: int | None = None) -> Column:
@@ -129,3 +123,14 @@ def is_freezing() -> Column:
 
 def _headers(warehouse: Warehouse, period: Period) -> DataFrame:
     return warehouse.table("ewm_task_header").where(in_period("task_lock_timestamp", period))
+
+
+def _details_around(warehouse: Warehouse, period: Period) -> DataFrame:
+    """A detail has no time that ties it to its task's month.
+
+    But task ids are issued in sequence, so the range of the period's ids lets Parquet skip most of
+    the history.
+    """
+    headers, task_id = _headers(warehouse, period), F.col("task_number_sysid")
+    lowest, highest = (headers.agg(bound(task_id)).scalar() for bound in (F.min, F.max))
+    return warehouse.table("ewm_task_details").where(task_id.between(lowest, highest))

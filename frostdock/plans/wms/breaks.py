@@ -1,10 +1,12 @@
 """Breaks taken while a pick task stayed open, whose minutes that task must give back."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostdock import rules
-from frostdock.operators.intervals import join_containing
+from frostdock.operators.intervals import join_containing, sum_contained
 from frostdock.plans.grains import WORKER_MONTH
 from frostdock.plans.wms.tasks import has_code, worked
 
@@ -21,6 +23,7 @@ _SAME_BREAK = (
     "quantity_datetime",
 )
 _SAME_PICK_LINE = (*_SAME_BREAK, "quantity_time", "ticket_id", "license")
+_SPAN = ("lock_datetime", "quantity_datetime")
 
 
 def distinct_breaks(tasks: DataFrame) -> DataFrame:
@@ -35,30 +38,31 @@ def distinct_pick_lines(tasks: DataFrame) -> DataFrame:
     return pick_lines.select(*_SAME_PICK_LINE).distinct()
 
 
-def pair_breaks(breaks: DataFrame, pick_lines: DataFrame) -> DataFrame:
-    """One row per break and pick line of the same worker and month that wholly contains it."""
-    pairs = join_containing(
-        breaks.select(
-            *WORKER_MONTH,
-            F.col("task_id").alias("break_task_id"),
-            F.col("lock_datetime").alias("break_start"),
-            F.col("quantity_datetime").alias("break_end"),
-            F.col("minutes").alias("break_minutes"),
-        ),
-        pick_lines,
+def sum_breaks(breaks: DataFrame, pick_lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Partial sums of deductible ``breaks`` minutes, per worker, month and pick lines' ``by``."""
+    return sum_contained(
+        breaks.select(*WORKER_MONTH, *_SPAN, F.col("minutes").alias("breaks")),
+        pick_lines.select(*WORKER_MONTH, *_SPAN, *by),
         WORKER_MONTH,
-        inner_span=("break_start", "break_end"),
-        outer_span=("lock_datetime", "quantity_datetime"),
-    )
-    return pairs.select(
-        *WORKER_MONTH, "task_id", "customer_id", "break_task_id", "break_start", "break_minutes"
+        _SPAN,
     )
 
 
 def break_deductions(tasks: DataFrame) -> DataFrame:
-    """The deductions for breaks, each under the task and customer of the containing pick line.
+    """One row per break and pick line of the same worker and month that wholly contains it.
 
     A break inside two pick lines is deducted from both, as both counted its minutes. One that only
-    overlaps a pick line is not deducted.
+    overlaps a pick line is not deducted. Hours need only the sums, which ``sum_breaks`` gives.
     """
-    return pair_breaks(distinct_breaks(tasks), distinct_pick_lines(tasks))
+    breaks = distinct_breaks(tasks).select(
+        *WORKER_MONTH,
+        F.col("task_id").alias("break_task_id"),
+        F.col("lock_datetime").alias("break_start"),
+        F.col("quantity_datetime").alias("break_end"),
+        F.col("minutes").alias("break_minutes"),
+    )
+    pick_lines = distinct_pick_lines(tasks).select(*WORKER_MONTH, "task_id", "customer_id", *_SPAN)
+    pairs = join_containing(breaks, pick_lines, WORKER_MONTH, ("break_start", "break_end"), _SPAN)
+    return pairs.select(
+        *WORKER_MONTH, "task_id", "customer_id", "break_task_id", "break_start", "break_minutes"
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from frostdock import rules
 from frostdock.functions.conditions import all_present
 from frostdock.functions.labour import is_person, is_plausible
-from frostdock.functions.times import in_period, year_and_month
+from frostdock.functions.times import in_months_of_any_year, in_period, year_and_month
 from frostdock.operators.grouping import groups_of_size
 from frostdock.operators.joins import with_match
 from frostdock.periods import ALL_TIME, Period
@@ -40,11 +40,11 @@ def worker_double_stacks(warehouse: Warehouse, period: Period = ALL_TIME) -> Dat
     """
     two_lines = _attempts_with_two_picks(_usable_lines(warehouse, period))
     full_pallets = _full_pallets(_usable_lines(warehouse, period.whole_years()), warehouse)
-    pick_headers = warehouse.table("task_history").where(has_code(rules.DOUBLE_STACK_CODE))
-    pick_headers = _of_stacking_customers(pick_headers, warehouse)
-    pick_headers = pick_headers.withColumn("month", F.month("lock_datetime")).where(
-        F.col("month").isin(period.calendar_months())
+    pick_headers = warehouse.table("task_history").where(
+        has_code(rules.DOUBLE_STACK_CODE) & in_months_of_any_year("lock_datetime", period)
     )
+    pick_headers = _of_stacking_customers(pick_headers, warehouse)
+    pick_headers = pick_headers.withColumn("month", F.month("lock_datetime"))
 
     stacks = with_match(two_lines, full_pallets, [*_TASK, "year"])
     stacks = with_match(stacks, pick_headers, [*_TASK, "month"])

@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 
 from frostdock import rules
 from frostdock.functions.measures import or_zero
-from frostdock.operators.grouping import combine_measures, stack
+from frostdock.operators.grouping import combine_measures
 from frostdock.operators.joins import flag_unlisted
 from frostdock.periods import ALL_TIME, Period
 from frostdock.plans.grains import CUSTOMER_WORKER_MONTH, MONTH, WORKER_MONTH
-from frostdock.plans.wms.breaks import break_deductions
+from frostdock.plans.wms.breaks import distinct_breaks, distinct_pick_lines, sum_breaks
 from frostdock.plans.wms.double_stacks import customer_double_stacks, worker_double_stacks
 from frostdock.plans.wms.tasks import (
     billable,
-    case_picks,
     costed,
     has_code,
     is_costed,
@@ -28,23 +27,19 @@ from frostdock.plans.wms.tasks import (
 )
 from frostdock.sources.warehouse import Warehouse
 
-_ENTRY = (*CUSTOMER_WORKER_MONTH, "task_id")
+_TASK_MEASURES = ("gross", "customer_gross", "at_freezers", "freezing")
 
 
 def net_minutes(tasks: DataFrame) -> DataFrame:
     """Per worker and month with costed tasks: ``gross``, ``breaks``, and what is left ``net``."""
-    entries = [gross_entries(tasks), break_entries(break_deductions(tasks))]
-    return with_net(combine_measures(entries, WORKER_MONTH))
+    deductions = sum_breaks(distinct_breaks(tasks), distinct_pick_lines(tasks))
+    return with_net(combine_measures([gross_entries(tasks), deductions], WORKER_MONTH))
 
 
 def gross_entries(tasks: DataFrame) -> DataFrame:
     return costed(tasks).select(*WORKER_MONTH, F.col("minutes").alias("gross"))
 
 
-def break_entries(deductions: DataFrame) -> DataFrame:
-    return deductions.select(*WORKER_MONTH, F.col("break_minutes").alias("breaks"))
-
-
 def with_net(sums: DataFrame) -> DataFrame:
     """Finish summed gross and break entries."""
     return sums.where(F.isnotnull("gross")).withColumns(
@@ -60,7 +55,7 @@ def blast_freeze_minutes(warehouse: Warehouse, period: Period = ALL_TIME) -> Dat
 
 def case_pick_minutes(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:
     """Per worker and month with picks: ``case_pick_gross``, and ``case_pick`` net of breaks."""
-    sums = combine_measures([_worker_pick_entries(warehouse, period)], WORKER_MONTH)
+    sums = combine_measures(_worker_pick_entries(warehouse, period), WORKER_MONTH)
     return sums.select(*WORKER_MONTH, "case_pick_gross", _case_pick().alias("case_pick"))
 
 
@@ -73,7 +68,7 @@ def activity_minutes(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFra
     """
     entries = [
         _task_entries(warehouse, period).drop("customer_id"),
-        _worker_pick_entries(warehouse, period),
+        *_worker_pick_entries(warehouse, period),
     ]
     minutes = combine_measures(entries, WORKER_MONTH).select(
         *WORKER_MONTH,
@@ -94,7 +89,8 @@ def customer_net_minutes(warehouse: Warehouse, period: Period = ALL_TIME) -> Dat
     ``customer_gross`` counts a costed task once per listed location at its ends that is not a blast
     freezer, so it need not add up to the worker's ``gross``. ``customer_net`` deducts the breaks.
     """
-    deductions = _deduction_entries(tasks_in(warehouse, period)).drop("task_id")
+    tasks = tasks_in(warehouse, period)
+    deductions = sum_breaks(distinct_breaks(tasks), distinct_pick_lines(tasks), ["customer_id"])
     sums = combine_measures([_task_entries(warehouse, period), deductions], CUSTOMER_WORKER_MONTH)
     return sums.select(
         *CUSTOMER_WORKER_MONTH,
@@ -111,19 +107,17 @@ def customer_activity_minutes(warehouse: Warehouse, period: Period = ALL_TIME) -
     The customer's double-stack rule decides which tasks are case picks, but the worker's rule
     decides which pick lines give back their breaks.
     """
-    tasks = tasks_in(warehouse, period)
     picks = flag_unlisted(
-        _case_pick_entries(tasks),
+        _case_pick_entries(warehouse, period),
         customer_double_stacks(warehouse, period),
         scope=["customer_id", "user_name", *MONTH],
         keys=["task_id", "plant_id"],
         flag="single",
     )
-    deductions = _flag_single(_deduction_entries(tasks), warehouse, period)
     entries = [
         _task_entries(warehouse, period),
         picks.where("single").select(*CUSTOMER_WORKER_MONTH, "case_pick_gross"),
-        deductions.select(*CUSTOMER_WORKER_MONTH, "breaks", _case_pick_breaks()),
+        warehouse.shared(_deduction_entries, period),
     ]
     minutes = combine_measures(entries, CUSTOMER_WORKER_MONTH).select(
         *CUSTOMER_WORKER_MONTH,
@@ -135,50 +129,60 @@ def customer_activity_minutes(warehouse: Warehouse, period: Period = ALL_TIME) -
     return minutes.withColumn("handling", _less("customer_net", "case_pick"))
 
 
-def _task_entries(warehouse: Warehouse, period: Period) -> DataFrame:
-    """The measures that a task decides by itself, all from one scan."""
+def _task_sums(warehouse: Warehouse, period: Period) -> DataFrame:
+    """The measures that a task decides by itself, all from one scan.
+
+    Case picks keep their ``task_id``, by which they are later looked up among double stacks.
+    """
     is_freezer = F.col("qualifier") == rules.BLAST_FREEZER_QUALIFIER
     tasks = with_location_counts(
         billable(tasks_in(warehouse, period)), warehouse, freezers=is_freezer, others=~is_freezer
     )
     minutes, freezers, others = F.col("minutes"), F.col("freezers"), F.col("others")
-    return tasks.select(
+    entries = tasks.withColumn("is_pick", has_code(*rules.CASE_PICK_CODES)).select(
         *CUSTOMER_WORKER_MONTH,
+        "is_pick",
+        F.when(F.col("is_pick"), F.col("task_id")).alias("task_id"),
         F.when(is_costed(), minutes).alias("gross"),
         F.when(is_costed() & (others > 0), minutes * others).alias("customer_gross"),
         F.when(freezers > 0, minutes * freezers).alias("at_freezers"),
         F.when(has_code(rules.BLAST_FREEZE_CODE), minutes).alias("freezing"),
     )
+    return combine_measures([entries], [*CUSTOMER_WORKER_MONTH, "is_pick", "task_id"])
 
 
-def _case_pick_entries(tasks: DataFrame) -> DataFrame:
-    """Summed per task, so that its copies are gone before it is looked up among double stacks."""
-    return case_picks(tasks).groupBy(*_ENTRY).agg(F.sum("minutes").alias("case_pick_gross"))
+def _task_entries(warehouse: Warehouse, period: Period) -> DataFrame:
+    return warehouse.shared(_task_sums, period).select(*CUSTOMER_WORKER_MONTH, *_TASK_MEASURES)
 
 
-def _deduction_entries(tasks: DataFrame) -> DataFrame:
-    return break_deductions(tasks).select(*_ENTRY, F.col("break_minutes").alias("breaks"))
+def _case_pick_entries(warehouse: Warehouse, period: Period) -> DataFrame:
+    picks = warehouse.shared(_task_sums, period).where("is_pick")
+    return picks.select(*CUSTOMER_WORKER_MONTH, "task_id", F.col("gross").alias("case_pick_gross"))
 
 
-def _worker_pick_entries(warehouse: Warehouse, period: Period) -> DataFrame:
-    """Case picks and deductions, stacked so that they meet the double-stack list in one join."""
+def _deduction_entries(warehouse: Warehouse, period: Period) -> DataFrame:
+    """Per customer, worker and month: all ``breaks``, and those that case picking gives back."""
     tasks = tasks_in(warehouse, period)
-    entries = stack(_case_pick_entries(tasks), _deduction_entries(tasks))
-    return _flag_single(entries, warehouse, period).select(
-        *WORKER_MONTH,
+    pick_lines = _flag_single(distinct_pick_lines(tasks), warehouse, period)
+    entries = sum_breaks(distinct_breaks(tasks), pick_lines, ["customer_id", "single"]).select(
+        *CUSTOMER_WORKER_MONTH,
         "breaks",
-        _case_pick_breaks(),
-        F.when(F.col("single"), F.col("case_pick_gross")).alias("case_pick_gross"),
+        F.when(F.col("single"), F.col("breaks")).alias("case_pick_breaks"),
     )
+    return combine_measures([entries], CUSTOMER_WORKER_MONTH)
 
 
-def _flag_single(entries: DataFrame, warehouse: Warehouse, period: Period) -> DataFrame:
-    stacks = worker_double_stacks(warehouse, period)
-    return flag_unlisted(entries, stacks, scope=MONTH, keys=["task_id"], flag="single")
+def _worker_pick_entries(warehouse: Warehouse, period: Period) -> list[DataFrame]:
+    picks = _flag_single(_case_pick_entries(warehouse, period), warehouse, period)
+    return [
+        picks.where("single").select(*WORKER_MONTH, "case_pick_gross"),
+        warehouse.shared(_deduction_entries, period).drop("customer_id"),
+    ]
 
 
-def _case_pick_breaks() -> Column:
-    return F.when(F.col("single"), F.col("breaks")).alias("case_pick_breaks")
+def _flag_single(entries: DataFrame, warehouse: Warehouse, period: Period) -> DataFrame:
+    stacks = warehouse.shared(worker_double_stacks, period)
+    return flag_unlisted(entries, stacks, scope=MONTH, keys=["task_id"], flag="single")
 
 
 def _case_pick() -> Column:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Hashable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostdock.sources.schemas import INPUT_TABLES, conform, ddl, no_rows
+from frostdock.sources.scratch import Scratch
 
 
 class Warehouse:
@@ -21,6 +23,8 @@ class Warehouse:
         self.spark = spark
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
+        self._scratch: Scratch | None = None
+        self._stored: dict[tuple, DataFrame] = {}
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Warehouse:
@@ -54,6 +58,26 @@ class Warehouse:
         """One dimension: PLANT, LOCATION, CUSTOMER, PRODUCT, EWM_PRODUCT or CODE."""
         return self.table("master_data").where(F.col("record_type") == record_type)
 
+    @contextmanager
+    def storing_intermediates(self) -> Iterator[None]:
+        """Within this block, ``shared`` computes each result once. The copies end with it."""
+        if self._scratch:
+            yield
+            return
+        try:
+            with Scratch(self.spark, "intermediates") as self._scratch:
+                yield
+        finally:
+            self._scratch, self._stored = None, {}
+
+    def shared(self, build: Callable[..., DataFrame], *arguments: Hashable) -> DataFrame:
+        """``build(self, *arguments)``, a result that several steps of a job need."""
+        if not self._scratch:
+            return build(self, *arguments)
+        if (build, arguments) not in self._stored:
+            self._stored[build, arguments] = self._scratch.store(build(self, *arguments))
+        return self._stored[build, arguments]
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
