@@ -1,13 +1,17 @@
 """Reports on what a load or a repair does, which change nothing themselves."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostdock.functions.conditions import all_present, first_that_fits
-from frostdock.operators.grouping import combine_measures
+from frostdock.functions.times import before_day
+from frostdock.operators.grouping import combine_measures, stack
+from frostdock.operators.joins import lookup, without_match
 from frostdock.plans.loads.history import ORDER_HISTORY
+from frostdock.plans.loads.repair import INVENTORY_REPAIR, DateWindow
 from frostdock.sources.feeds import BACKUP, BASE, MAINTAINED_AT, ORDER_FEED, Feed
 
 
@@ -82,3 +86,36 @@ def compare_extracts(feed: Feed, archive: DataFrame, watched: Sequence[str]) ->
         first_that_fits(verdicts, otherwise="same_time").alias("verdict"),
         F.when(comparable, F.col("base_values") != F.col("backup_values")).alias("changed"),
     )
+
+
+def preview_inventory_repair(
+    stored: DataFrame, snapshot: DataFrame, window: DateWindow, today: date
+) -> DataFrame:
+    """Per lot and ``effect``, how many ``rows`` a first repair from the decoded snapshot treats so.
+
+    Stored rows are ``quarantined``, ``untouched`` or overwritten: ``overwritten_by_newer``,
+    ``overwritten_by_older``, or just ``overwritten`` if the times are equal or the stored one is
+    unknown. Lots that are not stored are ``inserted``. Either is ``held_back`` if the lot's last
+    version is undated or from today.
+    """
+    feed, key = INVENTORY_REPAIR.feed, INVENTORY_REPAIR.feed.key
+    last_versions = INVENTORY_REPAIR.choose_rows(snapshot).select(
+        *key,
+        F.col(MAINTAINED_AT).alias("offered"),
+        before_day(MAINTAINED_AT, today).eqNullSafe(True).alias("applies"),
+    )
+    on_stored = {
+        "quarantined": F.isnull("applies") & F.col(feed.maintenance_date).between(*window),
+        "untouched": F.isnull("applies"),
+        "held_back": ~F.col("applies"),
+        "overwritten_by_newer": F.col("offered") > F.col(MAINTAINED_AT),
+        "overwritten_by_older": F.col("offered") < F.col(MAINTAINED_AT),
+    }
+    on_new = F.when(F.col("applies"), "inserted").otherwise("held_back")
+    effects = stack(
+        lookup(stored, last_versions, key).withColumn(
+            "effect", first_that_fits(on_stored, otherwise="overwritten")
+        ),
+        without_match(last_versions, stored, key).withColumn("effect", on_new),
+    )
+    return effects.groupBy(*key, "effect").agg(F.count("*").alias("rows"))

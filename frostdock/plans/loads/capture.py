@@ -10,6 +10,10 @@ from frostdock.sources.feeds import BACKUP, MAINTAINED_AT, Feed
 # Of two changes to a key, the one that is higher in these columns is the later.
 CHANGE_ORDER = (MAINTAINED_AT, "from_backup", "dtl__capxrrn")
 
+# How tables of lots and pallets are partitioned. Lots are numbered in sequence, so those that are
+# still in stock, and can change, lie in a plant's last few ranges.
+BY_PLANT_AND_LOTS = ("plant_id", "lot_id div 10000000")
+
 
 def extract(archive: DataFrame, name: str) -> DataFrame:
     return archive.where(F.col("extract_name") == name)

@@ -2,7 +2,6 @@
 
 import logging
 from dataclasses import dataclass
-from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,21 +9,17 @@ from frostdock import rules
 from frostdock.operators.grouping import keep_unique_keys
 from frostdock.operators.merge import AmbiguousMergeError, require_unambiguous, upsert
 from frostdock.periods import RunClock
-from frostdock.plans.loads.staging import insert_stamps, stage_files, update_stamps
+from frostdock.plans.loads.outcomes import Outcome, Outcomes, loading
+from frostdock.plans.loads.staging import UnfitFileError, insert_stamps, stage_files, update_stamps
 from frostdock.sources.feeds import MOVE_FEED, ORDER_FEED, Feed
 from frostdock.sources.landing import LandingZone
-from frostdock.sources.tables import Marks, StoredTable
+from frostdock.sources.scratch import Scratch
+from frostdock.sources.tables import Marks, StoredTable, month_of
 
 log = logging.getLogger(__name__)
 
-_FILE_MARK = "file "
-
-
-class Outcome(StrEnum):
-    """What became of a landing file."""
-
-    LOADED = "loaded"
-    REFUSED = "refused"
+# The source numbers its records in sequence, so an hour's moves fall into few ranges of this size.
+RECORDS_PER_PARTITION = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -32,16 +27,16 @@ class History:
     """A history table and how its feed is loaded.
 
     Attributes:
-        cluster_by: The day by which rows are stored, so that a load rewrites few files.
+        partition_by: Functions of the key, so that a load opens only the partitions of its rows.
         unique_in_file: Rows of a file are dropped if these columns repeat or hold a null.
     """
 
     feed: Feed
-    cluster_by: str
+    partition_by: tuple[str, ...]
     unique_in_file: tuple[str, ...] = ()
 
     def table(self, spark: SparkSession, path: str) -> StoredTable:
-        return StoredTable(spark, path, self.feed.fact_layout, self.cluster_by, self.feed.key)
+        return StoredTable(spark, path, self.feed.fact_layout, self.partition_by)
 
     def rows_to_merge(self, decoded: DataFrame) -> DataFrame:
         """The staged rows that take part in the merge, as fact rows with their ``dl_file_name``."""
@@ -53,12 +48,14 @@ class History:
 
 ORDER_HISTORY = History(
     ORDER_FEED,
-    cluster_by="ship_date",
+    partition_by=(month_of("ship_date"),),
     unique_in_file=tuple(
         "ship_date_numeric" if name == "ship_date" else name for name in ORDER_FEED.key
     ),
 )
-LOCATION_HISTORY = History(MOVE_FEED, cluster_by=MOVE_FEED.maintenance_date)
+LOCATION_HISTORY = History(
+    MOVE_FEED, partition_by=("sourcedbms", f"rrn div {RECORDS_PER_PARTITION}")
+)
 
 
 def load_file(
@@ -71,29 +68,23 @@ def load_file(
 ) -> Outcome:
     """Stage a landing file and merge it into the history table, wholly or not at all.
 
-    The last file to deliver a key wins, whatever its maintenance time. A file in which several
-    rows match one stored row is refused. The outcome is stored with the table, and a file that has
-    one is passed over, which makes restarts safe. ``again`` loads it regardless, for instance after
-    it was corrected. Rows with a null in their key never match, so they are then inserted again.
+    The last file to deliver a key wins, whatever its maintenance time. A file is refused if several
+    of its rows match one stored row, or if a value does not fit its type. The outcome is stored
+    with the table, and a file that has one is passed over, which makes restarts safe. ``again``
+    loads it regardless, for instance after it was corrected. Rows with a null in their key never
+    match, so they are then inserted again.
     """
-    table, key = history.table(zone.spark, table_path), history.feed.key
-    if not again and (outcome := file_outcomes(table).get(file_name)):
+    table = history.table(zone.spark, table_path)
+    outcomes = Outcomes(table)
+    if not again and (outcome := outcomes.of(file_name)):
         log.info("%s was %s before", file_name, outcome)
         return outcome
-
-    staged = history.feed.decode(stage_files(zone, [file_name], f"{table_path}/_staging", clock))
-    rows = history.rows_to_merge(staged).drop("dl_file_name")
-
-    def merge(stored: DataFrame) -> DataFrame:
-        require_unambiguous(stored, rows, key)
-        stamps = update_stamps(rules.LOAD_ACTOR, clock), insert_stamps(rules.LOAD_ACTOR, clock)
-        return upsert(stored, rows, key, *stamps)
-
     try:
-        table.rewrite_keys(staged, key, merge, file_mark(file_name, Outcome.LOADED))
-    except AmbiguousMergeError as reason:
+        staged = stage_files(zone, [file_name], f"{table_path}/_staging", clock)
+        _merge(history, history.feed.decode(staged), table, loading(file_name), clock)
+    except (AmbiguousMergeError, UnfitFileError) as reason:
         log.warning("refused %s: %s", file_name, reason)
-        table.mark(file_mark(file_name, Outcome.REFUSED))
+        outcomes.note(file_name, Outcome.REFUSED, str(reason))
         return Outcome.REFUSED
     log.info("loaded %s into %s", file_name, table_path)
     return Outcome.LOADED
@@ -103,19 +94,21 @@ def load_new_files(
     history: History, zone: LandingZone, table_path: str, clock: RunClock
 ) -> dict[str, Outcome]:
     """Load the landing files that the table has not seen, in name order and past any refusal."""
-    seen = file_outcomes(history.table(zone.spark, table_path))
+    seen = Outcomes(history.table(zone.spark, table_path)).all()
     new_files = [name for name in zone.file_names() if name not in seen]
     return {name: load_file(history, zone, name, table_path, clock) for name in new_files}
 
 
-def file_outcomes(table: StoredTable) -> dict[str, Outcome]:
-    """What became of each landing file offered to a history table."""
-    return {
-        mark.removeprefix(_FILE_MARK): Outcome(value)
-        for mark, value in table.marks().items()
-        if mark.startswith(_FILE_MARK)
-    }
+def _merge(
+    history: History, decoded: DataFrame, table: StoredTable, marks: Marks, clock: RunClock
+) -> None:
+    rows, key = history.rows_to_merge(decoded).drop("dl_file_name"), history.feed.key
+    stamps = update_stamps(rules.LOAD_ACTOR, clock), insert_stamps(rules.LOAD_ACTOR, clock)
+    with Scratch(table.spark, "load") as scratch:
+        rows = scratch.store(rows)
 
+        def merged(stored: DataFrame) -> DataFrame:
+            require_unambiguous(stored, rows, key)
+            return upsert(stored, rows, key, *stamps)
 
-def file_mark(file_name: str, outcome: Outcome) -> Marks:
-    return {_FILE_MARK + file_name: outcome.value}
+        table.rewrite(rows, merged, marks)

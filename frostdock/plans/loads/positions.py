@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostdock.operators.grouping import latest_per_key, stack
-from frostdock.plans.loads.capture import CHANGE_ORDER, usable_changes
+from frostdock.plans.loads.capture import BY_PLANT_AND_LOTS, CHANGE_ORDER, usable_changes
 from frostdock.sources.feeds import LOCATE_FEED, MAINTAINED_AT
 from frostdock.sources.tables import StoredTable
 
@@ -12,7 +12,7 @@ _POSITION = (*LOCATE_FEED.key, "location_id", "location_quantity", "pallet_id",
 
 # The table keeps each pallet's deciding change, deletes too, so that no older change can win later.
 _LAYOUT = {
-    **{name: LOCATE_FEED.fact_layout[name] for name in (*_POSITION, "last_maintenance_date")},
+    **{name: LOCATE_FEED.fact_layout[name] for name in _POSITION},
     "from_backup": "boolean",
     "dtl__capxrrn": "bigint",
     "deleted": "boolean",
@@ -20,7 +20,7 @@ _LAYOUT = {
 
 
 def position_table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, _LAYOUT, "last_maintenance_date", LOCATE_FEED.key)
+    return StoredTable(spark, path, _LAYOUT, BY_PLANT_AND_LOTS)
 
 
 def deciding_changes(extracts: DataFrame) -> DataFrame:
@@ -32,9 +32,7 @@ def deciding_changes(extracts: DataFrame) -> DataFrame:
 def apply_changes(table: StoredTable, extract: DataFrame) -> None:
     """Merge an extract into a position table. Extracts may come in any order and more than once."""
     changes, key = usable_changes(extract, LOCATE_FEED).select(*_LAYOUT), LOCATE_FEED.key
-    table.rewrite_keys(
-        changes, key, lambda stored: latest_per_key(stack(stored, changes), key, CHANGE_ORDER)
-    )
+    table.rewrite(changes, lambda stored: latest_per_key(stack(stored, changes), key, CHANGE_ORDER))
 
 
 def current_positions(decided: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """The loads and repairs, run on the feed archives in ``data_dir`` into a new scratch folder."""
 
-import uuid
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -82,8 +81,10 @@ def location_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inventory_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview an inventory repair, above all the lots that an older backup row would overwrite."""
-    archive = read_table(spark, data_dir, "inventory_feed")
-    return audit.compare_extracts(INVENTORY_FEED, archive, ["quantity_on_hand", "hold_code"])
+    archive = INVENTORY_FEED.decode(read_table(spark, data_dir, "inventory_feed"))
+    return audit.preview_inventory_repair(
+        extract(archive, BASE), extract(archive, BACKUP), DEFAULT_REPAIR_WINDOW, DEFAULT_CLOCK.today
+    )
 
 
 def reconcile_location(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,9 +137,7 @@ def migrate_table_add_column(
     earlier = tasks.where(is_earlier).select(*columns)
     later = delete_where(tasks, is_earlier).select(*columns, "actual_quantity")
 
-    namespace = f"frostdock_{uuid.uuid4().hex}"
-    table = f"{namespace}.task_log"
-    catalog.create_namespace(spark, namespace, scratch_folder(spark, "namespace"))
+    table = f"{catalog.scratch_namespace(spark)}.task_log"
     for rows in (earlier, later):
         catalog.migrate_table(spark, table, dict(rows.dtypes))
         catalog.append_rows(rows, table)

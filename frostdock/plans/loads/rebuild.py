@@ -4,6 +4,7 @@ The result is that of loading the files one by one in name order, but the work i
 however many files there are. This is the way to set a table up, or to restore it.
 """
 
+from collections import defaultdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,10 +15,12 @@ from frostdock.functions.conditions import all_present
 from frostdock.operators.joins import lookup
 from frostdock.operators.merge import overwrite_where
 from frostdock.periods import RunClock
-from frostdock.plans.loads.history import History, Outcome, file_mark
+from frostdock.plans.loads.history import History
+from frostdock.plans.loads.outcomes import Outcome, starting_over
 from frostdock.plans.loads.staging import as_staged, insert_stamps, update_stamps
+from frostdock.sources.feeds import Feed
 from frostdock.sources.schemas import conform
-from frostdock.sources.scratch import materialize
+from frostdock.sources.scratch import Scratch
 from frostdock.sources.tables import StoredTable
 
 
@@ -34,9 +37,42 @@ def replay_archive(history: History, archive: DataFrame, clock: RunClock) -> Rep
     The first accepted file with a key inserts its rows for that key. If later files deliver the
     key too, the last of them sets the values of all those rows.
     """
-    feed = history.feed
-    rows = materialize(_rows_to_merge(history, archive, clock), feed.name)
-    refused, _ = _settle_refusals(rows, feed.key)
+    return _replay(history.feed, _rows_to_merge(history, archive, clock), clock)
+
+
+def rebuild_table(
+    history: History, archive: DataFrame, table_path: str, clock: RunClock
+) -> StoredTable:
+    """Replace a history table by the replay of an archive. Hourly loads can go on from there."""
+    table = history.table(archive.sparkSession, table_path)
+    with Scratch(table.spark, "rebuild") as scratch:
+        replay = _replay(
+            history.feed, scratch.store(_rows_to_merge(history, archive, clock)), clock
+        )
+        outcomes = {
+            name: Outcome.REFUSED if name in replay.refused_files else Outcome.LOADED
+            for (name,) in archive.select("dl_file_name").distinct().collect()
+        }
+        table.replace(replay.rows, starting_over(table, outcomes))
+    return table
+
+
+def conflicts(history: History, archive: DataFrame, clock: RunClock) -> DataFrame:
+    """The keys for which archived files are refused, to have them corrected at the source.
+
+    ``copies`` counts a key's rows in the refused file, and ``first_file`` has stored it before.
+    """
+    key = history.feed.key
+    threats = _repeats_of_earlier_keys(_rows_to_merge(history, archive, clock), key)
+    return (
+        threats.where(~F.col("earlier_file").isin(_refused_files(threats)))
+        .groupBy("dl_file_name", *key, "copies")
+        .agg(F.min("earlier_file").alias("first_file"))
+    )
+
+
+def _replay(feed: Feed, rows: DataFrame, clock: RunClock) -> Replay:
+    refused = _refused_files(_repeats_of_earlier_keys(rows, feed.key))
     accepted = rows.where(~F.col("dl_file_name").isin(refused))
 
     values = F.struct(*(name for name in feed.delivered_layout if name not in feed.key))
@@ -61,55 +97,31 @@ def replay_archive(history: History, archive: DataFrame, clock: RunClock) -> Rep
     return Replay(facts.drop("dl_file_name", "first_file", "last_file"), refused)
 
 
-def rebuild_table(
-    history: History, archive: DataFrame, table_path: str, clock: RunClock
-) -> StoredTable:
-    """Replace a history table by the replay of an archive. Hourly loads can go on from there."""
-    replay = replay_archive(history, archive, clock)
-    marks = {}
-    for (name,) in archive.select("dl_file_name").distinct().collect():
-        outcome = Outcome.REFUSED if name in replay.refused_files else Outcome.LOADED
-        marks |= file_mark(name, outcome)
-    table = history.table(archive.sparkSession, table_path)
-    table.replace(replay.rows, marks)
-    return table
-
-
-def conflicts(history: History, archive: DataFrame, clock: RunClock) -> DataFrame:
-    """The keys for which archived files are refused, to have them corrected at the source.
-
-    ``copies`` counts a key's rows in the refused file, and ``first_file`` has stored it before.
-    """
-    _, clashes = _settle_refusals(_rows_to_merge(history, archive, clock), history.feed.key)
-    return clashes
-
-
 def _rows_to_merge(history: History, archive: DataFrame, clock: RunClock) -> DataFrame:
     return history.rows_to_merge(history.feed.decode(as_staged(archive, history.feed, clock)))
 
 
-def _settle_refusals(rows: DataFrame, key: tuple[str, ...]) -> tuple[set[str], DataFrame]:
-    """The files that repeat a key which an earlier file has stored, and those repeats.
-
-    A refused file stores nothing, so refusing it can clear a later one. Verdicts depend only on
-    earlier files, and therefore settle when they are worked out again from the previous ones.
-    """
+def _repeats_of_earlier_keys(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Each key that a file repeats, its ``copies`` there, and every ``earlier_file`` with it."""
     deliveries = (
         rows.where(all_present(key)).groupBy("dl_file_name", *key).agg(F.count("*").alias("copies"))
     )
-    is_repeated = F.col("copies") > 1
-    contested = deliveries.join(deliveries.where(is_repeated), list(key), "left_semi")
-    contested = materialize(contested, "contested-keys")
+    others = deliveries.select(*key, F.col("dl_file_name").alias("earlier_file"))
+    shared = deliveries.where(F.col("copies") > 1).join(others, list(key))
+    return shared.where(F.col("earlier_file") < F.col("dl_file_name"))
+
+
+def _refused_files(repeats: DataFrame) -> set[str]:
+    """The files that repeat a key which an earlier file has stored.
+
+    A refused file stores nothing, so refusing it can clear a later one. The repeats are therefore
+    reduced to pairs of file names, from which the verdicts follow in name order.
+    """
+    earlier_files = defaultdict(set)
+    for name, earlier in repeats.select("dl_file_name", "earlier_file").distinct().collect():
+        earlier_files[name].add(earlier)
     refused: set[str] = set()
-    while True:
-        first_stored = (
-            contested.where(~F.col("dl_file_name").isin(refused))
-            .groupBy(*key)
-            .agg(F.min("dl_file_name").alias("first_file"))
-        )
-        repeats = contested.where(is_repeated).join(first_stored, list(key))
-        clashes = repeats.where(F.col("first_file") < F.col("dl_file_name"))
-        verdicts = {name for (name,) in clashes.select("dl_file_name").distinct().collect()}
-        if verdicts == refused:
-            return refused, clashes.select(*deliveries.columns, "first_file")
-        refused = verdicts
+    for name in sorted(earlier_files):
+        if earlier_files[name] - refused:
+            refused.add(name)
+    return refused

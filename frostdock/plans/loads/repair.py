@@ -19,10 +19,12 @@ from frostdock.operators.grouping import keep_unique_keys, latest_per_key, stack
 from frostdock.operators.joins import without_match
 from frostdock.operators.merge import upsert
 from frostdock.periods import RunClock
+from frostdock.plans.loads.capture import BY_PLANT_AND_LOTS
 from frostdock.plans.loads.staging import insert_stamps, stage_files, update_stamps
 from frostdock.sources.feeds import INVENTORY_FEED, LOCATE_FEED, MAINTAINED_AT, Feed
 from frostdock.sources.landing import LandingZone
 from frostdock.sources.schemas import conform
+from frostdock.sources.scratch import Scratch
 from frostdock.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
@@ -45,12 +47,13 @@ class Repair:
     only_if_newer: bool
 
     def fact_table(self, spark: SparkSession, path: str) -> StoredTable:
-        feed = self.feed
-        return StoredTable(spark, path, feed.fact_layout, feed.maintenance_date, feed.key)
+        return StoredTable(spark, path, self.feed.fact_layout, BY_PLANT_AND_LOTS)
 
     def quarantine_table(self, spark: SparkSession, fact_path: str) -> StoredTable:
         layout = {**self.feed.fact_layout, "quarantine_date": "date"}
-        return StoredTable(spark, f"{fact_path.rstrip('/')}_quarantine", layout, "quarantine_date")
+        return StoredTable(
+            spark, f"{fact_path.rstrip('/')}_quarantine", layout, ["quarantine_date"]
+        )
 
 
 def newest_lot_versions(snapshot: DataFrame) -> DataFrame:
@@ -91,35 +94,43 @@ def run_repair(
     """Repair a stored fact table from the snapshot in a landing file.
 
     The quarantine is stored first, and the fact table then loses only rows that today's quarantine
-    holds. So a stop at any point loses nothing, and a restart on the same day finishes the work.
-    Snapshot rows changed today may be unfinished, and wait for a later run. Their change actions
-    are ignored.
+    holds. So a stop at any point loses nothing, and a restart on the same day finishes the work, or
+    changes nothing if it was finished. Snapshot rows changed today may be unfinished, and wait for
+    a later run. Their change actions are ignored.
     """
     feed, key = repair.feed, repair.feed.key
     fact = repair.fact_table(zone.spark, table_path)
     quarantine = repair.quarantine_table(zone.spark, table_path)
-    snapshot = feed.decode(stage_files(zone, [file_name], f"{table_path}/_staging", clock))
+    quarantine.resume()
+    this_run = f"{clock.today} {window[0]}..{window[1]} {file_name}"
+    runs_today = [run for run in fact.resume().get("runs", []) if run.startswith(str(clock.today))]
+    if this_run in runs_today:
+        log.info("%s was repaired from %s today", table_path, file_name)
+        return
 
+    snapshot = feed.decode(stage_files(zone, [file_name], f"{table_path}/_staging", clock))
     in_window = fact.read().where(F.col(feed.maintenance_date).between(*window))
     orphans = without_match(in_window, snapshot, key)
-    quarantine.append(_not_yet_quarantined(orphans, quarantine.read(), key, clock.today))
-
-    quarantined_today = quarantine.read().where(F.col("quarantine_date") == clock.today)
     chosen = repair.choose_rows(snapshot.select(*feed.delivered_layout, "dtl__capxrrn"))
-    changes = chosen.where(before_day(MAINTAINED_AT, clock.today)).drop("dtl__capxrrn")
-
-    def delete_and_merge(stored: DataFrame) -> DataFrame:
-        return upsert(
-            without_match(stored, quarantined_today, [*key, feed.maintenance_date]),
-            changes,
-            key,
-            update_stamps(rules.REPAIR_ACTOR, clock),
-            insert_stamps(rules.REPAIR_ACTOR, clock),
-            if_newer=MAINTAINED_AT if repair.only_if_newer else None,
-        )
-
-    concerned = stack(quarantined_today.select(*key), snapshot.select(*key))
-    fact.rewrite_keys(concerned, key, delete_and_merge)
+    with Scratch(zone.spark, "repair") as scratch:
+        new_orphans = _not_yet_quarantined(orphans, quarantine.read(), key, clock.today)
+        quarantine.append(scratch.store(new_orphans))
+        quarantined_today = quarantine.read([str(clock.today)])
+        changes = chosen.where(before_day(MAINTAINED_AT, clock.today)).drop("dtl__capxrrn")
+        changes = scratch.store(changes)
+
+        def delete_and_merge(stored: DataFrame) -> DataFrame:
+            return upsert(
+                without_match(stored, quarantined_today, [*key, feed.maintenance_date]),
+                changes,
+                key,
+                update_stamps(rules.REPAIR_ACTOR, clock),
+                insert_stamps(rules.REPAIR_ACTOR, clock),
+                if_newer=MAINTAINED_AT if repair.only_if_newer else None,
+            )
+
+        concerned = stack(quarantined_today.select(*key), changes.select(*key))
+        fact.rewrite(concerned, delete_and_merge, {"runs": [*runs_today, this_run]})
     log.info("repaired %s from %s", table_path, file_name)
 
 

@@ -220,8 +220,6 @@ AND (lot_extended_id || license_id || sourcedbms) IS NOT NULL
 
 LOCATION_SNAPSHOT_DIFF = _snapshot_diff(LOCATE_FEED, "location_id", "location_quantity")
 
-INVENTORY_SNAPSHOT_DIFF = _snapshot_diff(INVENTORY_FEED, "hold_code", "quantity_on_hand")
-
 _UNDISPUTED_POSITIONS = f"""
 FROM snapshot WHERE {_PALLET_KEY_IS_WHOLE} QUALIFY count(*) OVER (PARTITION BY {_PALLET_KEY}) = 1
 """
@@ -244,6 +242,25 @@ QUALIFY row_number() OVER (
 
 RECONCILE_INVENTORY = _repaired(INVENTORY_FEED, NEWEST_LOT_VERSIONS, "true", ["2022-10-01"])
 
+_LOT_KEY = ", ".join(INVENTORY_FEED.key)
+
+INVENTORY_SNAPSHOT_DIFF = f"""
+SELECT {_LOT_KEY},
+       CASE WHEN backup.extract_name IS NULL THEN
+                if(base.last_maintenance_date IN (220721, 220722), 'quarantined', 'untouched')
+            WHEN (backup.last_maintenance_datetime < DATE '2022-10-01') IS NOT TRUE THEN 'held_back'
+            WHEN base.extract_name IS NULL THEN 'inserted'
+            WHEN backup.last_maintenance_datetime > base.last_maintenance_datetime
+                THEN 'overwritten_by_newer'
+            WHEN backup.last_maintenance_datetime < base.last_maintenance_datetime
+                THEN 'overwritten_by_older'
+            ELSE 'overwritten' END AS effect,
+       count(*) AS rows
+FROM (FROM ({DECODED_INVENTORY}) WHERE extract_name = 'base') base
+FULL JOIN ({NEWEST_LOT_VERSIONS}) backup USING ({_LOT_KEY})
+GROUP BY ALL
+"""
+
 DECIDING_POSITION_CHANGES = f"""
 SELECT *, dtl__capxaction IS NOT DISTINCT FROM 'D' AS deleted,
        min(last_maintenance_datetime) OVER (PARTITION BY {_PALLET_KEY}) AS first_seen

@@ -1,7 +1,10 @@
 """Staging tables, which hold just the landing files being worked on, and audit stamps."""
 
+import re
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,14 @@ from frostdock.sources.landing import LandingZone
 from frostdock.sources.schemas import conform, no_rows
 from frostdock.sources.tables import StoredTable
 
+_FAILED_CAST = re.compile(
+    r"\[(CAST_INVALID_INPUT|CAST_OVERFLOW|NUMERIC_VALUE_OUT|DATATYPE_MISMATCH).*"
+)
+
+
+class UnfitFileError(ValueError):
+    """A landing file holds a value that cannot take its staging type."""
+
 
 def insert_stamps(actor: str, clock: RunClock) -> dict[str, Column]:
     return {"cdw_ins_dt": wall_time(clock.wall_time), "cdw_ins_usr": F.lit(actor)}
@@ -36,8 +47,13 @@ def stage_files(
     zone: LandingZone, file_names: Sequence[str], staging_path: str, clock: RunClock
 ) -> DataFrame:
     """Make landing files the only content of a staging table, and return the staged rows."""
-    files = [zone.read(name).withColumn("dl_file_name", F.lit(name)) for name in file_names]
-    landed = stack(*files) if files else no_rows(zone.spark, zone.feed.landing_layout)
     staging = StoredTable(zone.spark, staging_path)
-    staging.replace(as_staged(landed, zone.feed, clock))
+    try:
+        files = [zone.read(name).withColumn("dl_file_name", F.lit(name)) for name in file_names]
+        landed = stack(*files) if files else no_rows(zone.spark, zone.feed.landing_layout)
+        staging.replace(as_staged(landed, zone.feed, clock))
+    except (Py4JJavaError, PySparkException) as error:
+        if cause := _FAILED_CAST.search(str(error)):
+            raise UnfitFileError(cause[0]) from error
+        raise
     return staging.read()

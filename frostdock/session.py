@@ -14,7 +14,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# Streams that keep one state entry per pallet outgrow the default state store, which is on heap.
+# Streams never drop a late row, so their state only grows. The default store would keep it on heap.
 STREAMING_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

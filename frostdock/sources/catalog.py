@@ -1,18 +1,30 @@
 """Typed tables in the Spark catalog, for users who reach their data by name and through SQL."""
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from frostdock.sources.feeds import Layout
+from frostdock.sources.files import literal_path
 from frostdock.sources.schemas import conform, ddl
+from frostdock.sources.scratch import scratch_folder
 
 
 def create_namespace(spark: SparkSession, namespace: str, location: str) -> None:
     """Create a schema whose tables are stored under ``location``, unless it exists."""
-    quoted = location.replace("\\", "\\\\").replace("'", "\\'")
-    statement = f"CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:namespace) LOCATION '{quoted}'"
+    escaped = location.replace("\\", "\\\\").replace("'", "\\'")
+    statement = f"CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:namespace) LOCATION '{escaped}'"
     spark.sql(statement, args={"namespace": namespace})
 
 
+def scratch_namespace(spark: SparkSession) -> str:
+    """Create an empty schema in the scratch folder, and return its new name."""
+    namespace = f"frostdock_{uuid.uuid4().hex}"
+    create_namespace(spark, namespace, scratch_folder(spark, "namespace"))
+    return namespace
+
+
 def migrate_table(spark: SparkSession, table: str, layout: Layout) -> None:
     """Bring a table up to a layout, by creating it empty or by adding the columns that it lacks.
 
@@ -38,6 +50,36 @@ def append_rows(rows: DataFrame, table: str) -> None:
     conform(rows, stored).write.insertInto(table)
 
 
+def define_view(spark: SparkSession, name: str, query: str, replace: bool) -> bool:
+    """Keep a query in the catalog for all sessions, and return whether its name was taken before.
+
+    An existing view is left alone unless ``replace`` is set. It is then altered rather than
+    dropped, so that readers always find one.
+    """
+    existed = spark.catalog.tableExists(name)
+    if replace or not existed:
+        spark.sql(f"{'ALTER' if existed else 'CREATE'} VIEW {quoted(name)} AS {query}")
+    return existed
+
+
+def publish_folders(
+    spark: SparkSession, name: str, layout: Layout, root: str, folders: Sequence[str]
+) -> None:
+    """Point a permanent view at some Parquet folders under ``root``, all in one step."""
+    paths = f"{literal_path(root)}/{{{','.join(folders)}}}".replace("`", "``")
+    columns = ", ".join(
+        f"CAST({quoted(column) if folders else 'NULL'} AS {sql_type}) AS {quoted(column)}"
+        for column, sql_type in layout.items()
+    )
+    source = f"FROM parquet.`{paths}`" if folders else "WHERE false"
+    define_view(spark, name, f"SELECT {columns} {source}", replace=True)
+
+
+def quoted(name: str) -> str:
+    """A name, whose parts dots separate, as it can be written in SQL."""
+    return ".".join(f"`{part}`" for part in name.replace("`", "``").split("."))
+
+
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Offer a result to the session's SQL under a name, in place of any older view of that name."""
     rows.createOrReplaceTempView(name)

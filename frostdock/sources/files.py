@@ -28,10 +28,12 @@ class Folder:
         """The names of the entries that match a glob pattern, in ascending order."""
         return sorted(entry.getPath().getName() for entry in self._matching(pattern))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names(pattern)``, without fetching all the others."""
-        entries = self._matching(pattern)
-        return entries[-1].getPath().getName() if entries else None
+    def exists(self, name: str) -> bool:
+        return self._file_system.exists(self._child(name))
+
+    def qualified_path(self) -> str:
+        """The folder's path with its file system, which means the same in every session."""
+        return self._file_system.makeQualified(self._path_class(self.path)).toString()
 
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._child(name))
@@ -58,6 +60,7 @@ class Folder:
         target = self._child(new)
         if self._file_system.exists(target):
             raise FileExistsError(f"{self.path}/{new} exists already")
+        self._file_system.mkdirs(target.getParent())
         if not self._file_system.rename(self._child(old), target):
             raise OSError(f"could not rename {old} to {new} in {self.path}")
 

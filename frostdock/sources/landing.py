@@ -4,19 +4,25 @@ import re
 import uuid
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostdock.operators.grouping import stack
 from frostdock.sources.feeds import Feed
 from frostdock.sources.files import FILES_OF_ANY_AGE, Folder, literal_path
 from frostdock.sources.schemas import conform, ddl
 
+_ESCAPE_CODES = "00|25|2E|2F|3A|5F"
+_EMPTY_NAME = "%00"
+
 
 class LandingZone:
     """The landing files of one feed, at ``<root>/<feed>/<file name>``.
 
     A landing file is one Parquet file or, for a large extract, a folder of them. It has to appear
-    all at once, by being renamed into place. Names that start with ``_`` or ``.`` are ignored.
+    all at once, by being renamed into place. Entries that start with ``_`` or ``.`` are ignored.
+    Any text can name a file: see ``name_on_disk``.
     """
 
     def __init__(self, spark: SparkSession, root: str, feed: Feed) -> None:
@@ -25,13 +31,13 @@ class LandingZone:
         self._folder = Folder(spark, f"{root}/{feed.name}")
 
     def file_names(self) -> list[str]:
-        return self._folder.names("[^_.]*")
+        return sorted(map(name_from_disk, self._folder.names("[^_.]*")))
 
     def read(self, file_name: str) -> DataFrame:
         """Read a file into the feed's declared layout, however far its own layout has drifted."""
-        path = f"{self._folder.path}/{_checked(file_name)}"
-        rows = self.spark.read.parquet(literal_path(path))
-        return conform(rows, self.feed.landing_layout)
+        name = name_on_disk(file_name)
+        parts = [f"{name}/{part}" for part in self._folder.names(f"{literal_path(name)}/[^_.]*")]
+        return self._read_parts(parts or [name])
 
     def watch(self) -> DataFrame:
         """A stream of the arriving rows, reduced to what ``arrived_files`` needs to know."""
@@ -43,27 +49,45 @@ class LandingZone:
         """The names of the landing files in a micro-batch of ``watch()``, in ascending order."""
         within_zone = F.substring_index("file_path", f"/{self.feed.name}/", -1)
         names = batch.select(F.substring_index(within_zone, "/", 1)).distinct()
-        return sorted(unquote(row[0]) for row in names.collect())
+        return sorted(name_from_disk(unquote(row[0])) for row in names.collect())
 
     def deliver_file(self, rows: DataFrame, file_name: str) -> None:
         """Land rows as one file."""
         draft = f"_delivery-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._folder.path}/{draft}")
-        self._folder.rename(draft, _checked(file_name))
+        self._folder.rename(draft, name_on_disk(file_name))
 
     def deliver(self, archive: DataFrame, name_column: str) -> list[str]:
         """Land archived rows again, one file per value of a column, and return the file names."""
         draft = f"_delivery-{uuid.uuid4().hex}"
-        archive.write.partitionBy(name_column).parquet(f"{self._folder.path}/{draft}")
-        written = Folder(self.spark, f"{self._folder.path}/{draft}").names(f"{name_column}=*")
-        by_name = {unquote(part.removeprefix(f"{name_column}=")): part for part in written}
+        # The prefix keeps an empty name from being taken for a null.
+        named = archive.withColumn(name_column, F.concat(F.lit("-"), name_column))
+        named.write.partitionBy(name_column).parquet(f"{self._folder.path}/{draft}")
+        written = self._folder.names(f"{draft}/{name_column}=*")
+        by_name = {unquote(part.removeprefix(f"{name_column}=-")): part for part in written}
         for name in sorted(by_name):
-            self._folder.rename(f"{draft}/{by_name[name]}", _checked(name))
+            self._folder.rename(f"{draft}/{by_name[name]}", name_on_disk(name))
         return sorted(by_name)
 
+    def _read_parts(self, parts: list[str]) -> DataFrame:
+        """Read parts together if their layouts can be merged, and otherwise each half by itself."""
+        paths = [literal_path(f"{self._folder.path}/{part}") for part in parts]
+        try:
+            rows = self.spark.read.option("mergeSchema", True).parquet(*paths)
+        except Py4JJavaError as error:
+            if len(parts) == 1 or "CANNOT_MERGE" not in str(error):
+                raise
+            half = len(parts) // 2
+            return stack(self._read_parts(parts[:half]), self._read_parts(parts[half:]))
+        return conform(rows, self.feed.landing_layout)
+
+
+def name_on_disk(file_name: str) -> str:
+    """Percent-encode what would hide a file or lead elsewhere, and the colon Hadoop forbids."""
+    awkward = rf"^[_.]|[/:]|%(?={_ESCAPE_CODES})"
+    return re.sub(awkward, lambda match: f"%{ord(match[0]):02X}", file_name) or _EMPTY_NAME
+
 
-def _checked(file_name: str) -> str:
-    """Refuse a name that is hidden, leads to another folder, or has the colon Hadoop forbids."""
-    if not re.fullmatch(r"[^_./:][^/:]*", file_name):
-        raise ValueError(f"not the name of a landing file: {file_name!r}")
-    return file_name
+def name_from_disk(entry: str) -> str:
+    escaped = rf"^%(5F|2E)|%(2F|3A)|%25(?={_ESCAPE_CODES})"
+    return "" if entry == _EMPTY_NAME else re.sub(escaped, lambda match: unquote(match[0]), entry)

@@ -1,16 +1,15 @@
-"""Parquet tables that a job can change without ever leaving them half written.
+"""Partitioned Parquet tables that a job can change without ever leaving them half written.
 
 Spark has no MERGE or DELETE for plain Parquet, and an overwrite that is stopped midway loses the
-old rows. So every change here writes new files beside the old ones, and then publishes a small
-JSON version that lists the files now in force::
+old rows. So a change writes the partitions that it concerns to new folders, and then publishes one
+pointer, which names the folder in force for each partition::
 
-    <table>/write-<id>/part-*.parquet
+    <table>/write-<id>/_partition=<label>/part-*.parquet
     <table>/_versions/00000007.json
 
-A version also holds the *marks* by which jobs note finished work. Rows and marks become visible
-together, which is what lets a restarted job apply each input exactly once. Nothing is ever
-deleted; ``superseded_files`` tells a retention policy what can go. A table has one writer at a
-time.
+The pointer also holds a few *marks* by which jobs note finished work. Rows and marks become visible
+together, which is what lets a restarted job apply each input exactly once. Nothing is ever deleted,
+and a table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,37 +17,35 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostdock.functions.times import in_period
-from frostdock.operators.joins import with_match
 from frostdock.periods import Month, Period
+from frostdock.sources import catalog
 from frostdock.sources.feeds import Layout
 from frostdock.sources.files import Folder, literal_path
-from frostdock.sources.schemas import conform, ddl, no_rows
+from frostdock.sources.schemas import ddl, no_rows
 
-Marks = Mapping[str, str | int]
+Marks = Mapping[str, str | int | list[str]]
 Transform = Callable[[DataFrame], DataFrame]
 
-# A table of so few files is rewritten whole, since searching it would take about as long.
-SMALL_TABLE_FILES = 8
-_SMALL_FILE_BYTES = 8 * 2**20
-
-# Up to this many values of the cluster column are fetched to narrow a scan. With more, the scan
-# reads the key columns of the whole table instead.
-_MAX_PRUNING_VALUES = 1000
-_PRUNABLE_TYPES = ("int", "bigint", "date", "timestamp_ntz")
+_PARTITION = "_partition"
 
 
 @dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    layout: Layout | None = None
-    files: list[str] = field(default_factory=list)
+class _Pointer:
+    number: int
+    layout: Layout | None
+    partition_by: Sequence[str]
+    writes: dict[str, str] = field(default_factory=dict)
     marks: Marks = field(default_factory=dict)
+    published_as: str | None = None
+
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        wanted = self.writes if partitions is None else self.writes.keys() & partitions
+        return [f"{self.writes[label]}/{_PARTITION}={label}" for label in sorted(wanted)]
 
 
 class StoredTable:
@@ -56,9 +53,8 @@ class StoredTable:
 
     Args:
         layout: The columns of the table before its first write. Later, the stored ones count.
-        cluster_by: A column, usually a day, whose equal values are kept in the same files. Changes
-            that concern a few days then rewrite a few files.
-        sort_by: The order of rows within a cluster, which sharpens Parquet's statistics.
+        partition_by: SQL expressions whose values name a row's partition. For a merge they may
+            depend on nothing but its key. A stored table keeps those that it was written with.
     """
 
     def __init__(
@@ -66,137 +62,138 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         layout: Layout | None = None,
-        cluster_by: str | None = None,
-        sort_by: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._layout = layout
-        self._cluster_by = cluster_by
-        self._sort_by = sort_by
         self._versions = Folder(spark, f"{self.path}/_versions")
+        self._blank = self._last_seen = _Pointer(0, layout, partition_by)
+
+    def exists(self) -> bool:
+        return self._current().number > 0
 
     def marks(self) -> Marks:
         return self._current().marks
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later changes to the table do not affect the result."""
-        version = self._current()
-        return self._scan(version, version.files)
+    def resume(self) -> Marks:
+        """The marks, for a job that skips finished work. A name left behind by a stop is mended."""
+        self._point_name_at(self._current())
+        return self.marks()
+
+    def partitions(self) -> set[str]:
+        """The labels of the partitions that hold rows."""
+        return set(self._current().writes)
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The labels of the partitions to which rows belong."""
+        return {label for (label,) in rows.select(_label(self._current())).distinct().collect()}
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of all or some partitions as they are now, unaffected by later changes."""
+        pointer = self._current()
+        if pointer.layout is None:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        paths = [literal_path(f"{self.path}/{name}") for name in pointer.folders(partitions)]
+        if not paths:
+            return no_rows(self.spark, pointer.layout)
+        return self.spark.read.schema(ddl(pointer.layout)).parquet(*paths)
 
     def mark(self, marks: Marks) -> None:
         """Note something without changing any row."""
-        self._publish(self._current(), None, (), marks)
-
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        self._publish(self._current(), rows, (), marks)
+        self._commit(self._current(), marks)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Start the table afresh with these rows and marks. Its columns may change."""
-        self._publish(_Version(self._current().number), rows, (), marks)
-
-    def rewrite(self, concerned: Transform, change: Transform, marks: Marks | None = None) -> None:
-        """Change the table by rewriting only the files that have to change.
+        old = self._current()
+        blank = replace(self._blank, number=old.number, published_as=old.published_as)
+        self._commit(self._with_rows(blank, rows), marks)
 
-        ``concerned`` narrows the stored rows down to those that may be updated or deleted.
-        ``change`` is given these and whichever others share a rewritten file with them, and returns
-        what is to be stored in their place, new rows included. If it raises, nothing changes.
-        """
-        version = self._current()
-        touched = version.files
-        if len(touched) > SMALL_TABLE_FILES:
-            stored = self._scan(version, touched).withColumn("_file", F.col("_metadata.file_path"))
-            hits = concerned(stored).select("_file").distinct()
-            touched = [_in_table(uri) for (uri,) in hits.collect()]
-        self._publish(version, change(self._scan(version, touched)), touched, marks)
-
-    def rewrite_keys(
-        self,
-        incoming: DataFrame,
-        keys: Sequence[str],
-        change: Transform,
-        marks: Marks | None = None,
-    ) -> None:
-        """``rewrite`` for a change that concerns the stored rows with the keys of ``incoming``.
+    def rewrite(self, concerned: DataFrame, change: Transform, marks: Marks | None = None) -> None:
+        """Change the partitions to which the ``concerned`` rows belong, and open no other.
 
-        Files are found by a hash of the keys, which is far cheaper to broadcast or shuffle than the
-        keys themselves. A collision only means that one more file is rewritten.
+        ``change`` is given their stored rows, and returns what is to be stored in their place. If
+        it raises, nothing changes.
         """
-        fingerprint = F.xxhash64(*keys).alias("_key")
+        base, partitions = self._current(), self.partitions_of(concerned)
+        self._replace_where(base, partitions.__contains__, change(self.read(partitions)), marks)
 
-        def concerned(stored: DataFrame) -> DataFrame:
-            # Equal values hash alike only if they have the same type.
-            wanted = conform(incoming, dict(stored.select(*keys).dtypes))
-            if self._cluster_by in keys:
-                stored = stored.where(could_occur_in(wanted, self._cluster_by))
-            return with_match(stored.select("*", fingerprint), wanted.select(fingerprint), ["_key"])
-
-        self.rewrite(concerned, change, marks)
-
-    def compact(self) -> None:
-        """Join the small files that many small changes leave behind."""
-        is_small = F.col("_metadata.file_size") < _SMALL_FILE_BYTES
-        self.rewrite(lambda stored: stored.where(is_small), lambda rows: rows)
-
-    def superseded_files(self) -> list[str]:
-        """The data files that the table no longer uses. Ask only while no job writes to it.
-
-        This includes the files of its helper tables, such as ``<table>/_staging``.
-        """
-        folder, in_force = Folder(self.spark, self.path), set(self._current().files)
-        on_disk = (name for write in folder.names("write-*") for name in self._files_under(write))
-        superseded = [f"{self.path}/{name}" for name in on_disk if name not in in_force]
-        for helper in folder.names("_*"):
-            superseded += StoredTable(self.spark, f"{self.path}/{helper}").superseded_files()
-        return superseded
-
-    def _current(self) -> _Version:
-        name = self._versions.last_name("*.json")
-        if name is None:
-            return _Version(layout=self._layout)
-        return _Version(**json.loads(self._versions.read_text(name)))
-
-    def _scan(self, version: _Version, files: Collection[str]) -> DataFrame:
-        if version.layout is None:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        if not files:
-            return no_rows(self.spark, version.layout)
-        paths = (literal_path(f"{self.path}/{name}") for name in files)
-        return self.spark.read.schema(ddl(version.layout)).parquet(*paths)
+    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
+        self.rewrite(rows, lambda stored: stored.unionByName(rows), marks)
+
+    def publish(self, name: str) -> None:
+        """Let SQL users read the current rows, now and after every change, under a catalog name."""
+        self._commit(replace(self._current(), published_as=name), None)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that neither the table nor its staging table uses. Ask while no job runs."""
+        folder, in_force = Folder(self.spark, self.path), set(self._current().folders())
+        on_disk = (
+            f"{write}/{name}"
+            for write in folder.names("write-*")
+            for name in folder.names(f"{write}/{_PARTITION}=*")
+        )
+        unused = [f"{self.path}/{name}" for name in on_disk if name not in in_force]
+        if folder.exists("_staging"):
+            unused += StoredTable(self.spark, f"{self.path}/_staging").superseded_folders()
+        return unused
 
-    def _publish(
-        self, base: _Version, rows: DataFrame | None, dropped: Collection[str], marks: Marks | None
+    def _replace_where(
+        self, base: _Pointer, replaced: Callable[[str], bool], rows: DataFrame, marks: Marks | None
     ) -> None:
-        files, layout = sorted(set(base.files) - set(dropped)), base.layout
-        if rows is not None:
-            layout = dict(rows.dtypes)
-            if files and layout != base.layout:
-                raise ValueError(f"{self.path} holds {base.layout}, and cannot take {layout}")
-            write = f"write-{uuid.uuid4().hex}"
-            self._write(rows, f"{self.path}/{write}")
-            files += self._files_under(write)
-        version = _Version(base.number + 1, layout, files, {**base.marks, **(marks or {})})
-        self._versions.publish_text(f"{version.number:08d}.json", json.dumps(asdict(version)))
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        if self._cluster_by:
-            # Unlike repartition, a rebalance splits an oversized cluster and joins small ones.
-            rows = rows.hint("rebalance", self._cluster_by)
-            rows = rows.sortWithinPartitions(self._cluster_by, *self._sort_by)
-        rows.write.parquet(folder)
-
-    def _files_under(self, write: str) -> list[str]:
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        found = listing.load(literal_path(f"{self.path}/{write}")).inputFiles()
-        return sorted(map(_in_table, found))
+        kept = {label: write for label, write in base.writes.items() if not replaced(label)}
+        if base.writes and dict(rows.dtypes) != base.layout:
+            raise ValueError(f"{self.path} holds {base.layout}, and cannot take {rows.dtypes}")
+        written = self._with_rows(base, rows)
+        if strays := [label for label in written.writes if not replaced(label)]:
+            raise ValueError(f"rows for {self.path} lie outside what they replace, in {strays}")
+        self._commit(replace(written, writes=kept | written.writes), marks)
+
+    def _with_rows(self, base: _Pointer, rows: DataFrame) -> _Pointer:
+        """Write rows, and return a pointer to just them."""
+        write, labelled = f"write-{uuid.uuid4().hex}", rows.withColumn(_PARTITION, _label(base))
+        if base.partition_by:
+            # Unlike repartition, a rebalance splits an oversized partition and joins small ones.
+            labelled = labelled.hint("rebalance", _PARTITION)
+        labelled.write.partitionBy(_PARTITION).parquet(f"{self.path}/{write}")
+        names = Folder(self.spark, f"{self.path}/{write}").names(f"{_PARTITION}=*")
+        writes = {name.removeprefix(f"{_PARTITION}="): write for name in names}
+        return replace(base, layout=dict(rows.dtypes), writes=writes)
+
+    def _commit(self, draft: _Pointer, marks: Marks | None) -> None:
+        pointer = replace(draft, number=draft.number + 1, marks={**draft.marks, **(marks or {})})
+        self._versions.publish_text(_version_name(pointer.number), json.dumps(asdict(pointer)))
+        self._point_name_at(pointer)
+
+    def _point_name_at(self, pointer: _Pointer) -> None:
+        if pointer.published_as and pointer.layout:
+            root = Folder(self.spark, self.path).qualified_path()
+            catalog.publish_folders(
+                self.spark, pointer.published_as, pointer.layout, root, pointer.folders()
+            )
+
+    def _current(self) -> _Pointer:
+        """Pointers are numbered without gaps, so the newest is found without listing them."""
+        number, stride = self._last_seen.number, 1
+        while stride:
+            if self._versions.exists(_version_name(number + stride)):
+                number, stride = number + stride, 2 * stride
+            else:
+                stride //= 2
+        if number > self._last_seen.number:
+            self._last_seen = _Pointer(
+                **json.loads(self._versions.read_text(_version_name(number)))
+            )
+        return self._last_seen
 
 
 class MonthlyTable(StoredTable):
-    """A table with non-null ``year`` and ``month`` columns, stored in a folder per month."""
+    """A table with non-null ``year`` and ``month`` columns, and a partition for each month."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, partition_by=[month_of("make_date(year, month, 1)")])
 
     def read_period(self, period: Period) -> DataFrame:
-        version = self._current()
-        return self._scan(version, self._files_of(version, period))
+        return self.read([label for label in self.partitions() if Month.parse(label) in period])
 
     def replace_period(self, rows: DataFrame, period: Period, marks: Marks | None = None) -> None:
         """Make ``rows`` the content of the period's months, and touch no file of another month.
@@ -204,50 +201,30 @@ class MonthlyTable(StoredTable):
         A month of the period without rows is cleared, which Spark's dynamic partition overwrite
         would not do. Rows outside the period are an error.
         """
-        if not period.is_one_month:
-            rows = rows.hint("rebalance", "year", "month")
-        inside = F.isnotnull("_first_day") & in_period("_first_day", period)
-        stray = F.raise_error(f"a row for {self.path} lies outside the period {period}")
-        checked = (
-            rows.withColumn("_first_day", F.make_date("year", "month", F.lit(1)))
-            .withColumn("month", F.when(inside, F.col("month")).otherwise(stray))
-            .drop("_first_day")
-        )
-        version, all_marks = self._current(), {f"period {period}": "replaced", **(marks or {})}
-        self._publish(version, checked, self._files_of(version, period), all_marks)
+
+        def in_period(label: str) -> bool:
+            return label != "null" and Month.parse(label) in period
+
+        all_marks = {f"period {period}": "replaced", **(marks or {})}
+        self._replace_where(self._current(), in_period, rows, all_marks)
 
     def has_period(self, period: Period) -> bool:
         """Whether some run has computed the whole period, even if it found no rows."""
         runs = (mark.split() for mark in self.marks() if mark.startswith("period "))
         return any(Period.parse(replaced).covers(period) for _, replaced in runs)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        labelled = rows.withColumn("period", F.format_string("%04d-%02d", "year", "month"))
-        labelled.write.partitionBy("period").parquet(folder)
-
-    @staticmethod
-    def _files_of(version: _Version, period: Period) -> list[str]:
-        def month_of(name: str) -> Month:
-            return Month.parse(name.split("/")[1].removeprefix("period="))
 
-        return [name for name in version.files if month_of(name) in period]
+def month_of(time: str) -> str:
+    """A partitioning by the month of a date or timestamp, labelled like ``2022-09``."""
+    return f"regexp_replace(string(date({time})), '-..$', '')"
 
 
-def could_occur_in(rows: DataFrame, column: str) -> Column:
-    """A filter by which Parquet can skip data, and which passes every value of a column of rows."""
-    sql_type = dict(rows.dtypes)[column]
-    if sql_type not in _PRUNABLE_TYPES:
-        return F.lit(True)
-    # Values travel as text, because Python's datetimes would be shifted by the local time zone.
-    distinct = rows.select(F.col(column).cast("string")).distinct()
-    values = [value for (value,) in distinct.limit(_MAX_PRUNING_VALUES + 1).collect()]
-    if len(values) > _MAX_PRUNING_VALUES:
-        return F.lit(True)
-    literals = ", ".join(f"CAST('{value}' AS {sql_type})" for value in values if value is not None)
-    listed = F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
-    return listed | F.isnull(column) if None in values else listed
+def _label(pointer: _Pointer) -> Column:
+    """A folder name for each row's partition. Values that give the same name share a partition."""
+    values = [F.expr(f"coalesce(string({value}), 'null')") for value in pointer.partition_by]
+    joined = F.lower(F.concat_ws("_", *values)) if values else F.lit("all")
+    return F.regexp_replace(F.substring(joined, 1, 100), "^$|[^a-z0-9-]", "_")
 
 
-def _in_table(file_uri: str) -> str:
-    """The name of a data file within its table."""
-    return file_uri[file_uri.rindex("/write-") + 1 :]
+def _version_name(number: int) -> str:
+    return f"{number:08d}.json"

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,9 +11,7 @@ from frostdock.operators.joins import without_match
 from frostdock.sources.files import FILES_OF_ANY_AGE
 from frostdock.sources.schemas import INPUT_TABLES, ddl
 from frostdock.sources.scratch import Scratch
-from frostdock.sources.tables import Marks, StoredTable, Transform
-
-BATCHES_PER_COMPACTION = 100
+from frostdock.sources.tables import StoredTable, Transform
 
 
 @dataclass(frozen=True)
@@ -22,40 +19,27 @@ class Batch:
     """A micro-batch. Spark offers it again after a failure, so each table notes the last it took.
 
     A table may be changed once per batch. A change that it already has is skipped.
+
+    Attributes:
+        scratch: For intermediate results, which last as long as the batch.
     """
 
     rows: DataFrame
     number: int
+    scratch: Scratch
 
-    def apply_once(self, table: StoredTable, write: Callable[[Marks], None]) -> None:
-        """Call ``write`` with the marks to store, unless the table has this batch already."""
-        last = int(table.marks().get("batch", -1))
+    def rewrite(self, table: StoredTable, concerned: DataFrame, change: Transform) -> None:
+        """``StoredTable.rewrite``, unless the table has this batch already."""
+        last = int(table.resume().get("batch", -1))
         if last > self.number:
             raise RuntimeError(f"{table.path} is ahead of the checkpoint; stream into a new table")
-        if last == self.number:
-            return
-        write({"batch": self.number})
-        if (self.number + 1) % BATCHES_PER_COMPACTION == 0:
-            table.compact()
-
-    def rewrite(self, table: StoredTable, concerned: Transform, change: Transform) -> None:
-        self.apply_once(table, partial(table.rewrite, concerned, change))
-
-    def replace_keys(self, table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store rows in place of any with the same keys. Null keys are equal."""
-
-        def change(stored: DataFrame) -> DataFrame:
-            return stack(without_match(stored, rows, keys, nulls_match=True), rows)
-
-        self.apply_once(table, partial(table.rewrite_keys, rows, keys, change))
+        if last < self.number:
+            table.rewrite(concerned, change, {"batch": self.number})
 
     def add_to_totals(self, table: StoredTable, entries: DataFrame, keys: Sequence[str]) -> None:
         """Add the entries' other columns to the stored totals of their keys, null keys included."""
-
-        def change(stored: DataFrame) -> DataFrame:
-            return combine_measures([stored, entries], keys)
-
-        self.apply_once(table, partial(table.rewrite_keys, entries, keys, change))
+        entries = self.scratch.store(entries)
+        self.rewrite(table, entries, lambda stored: combine_measures([stored, entries], keys))
 
 
 def read_arrivals(
@@ -87,28 +71,35 @@ def start_stream(
         # operators again. It is read back in the job's own session, because the copy that Spark
         # runs streams in may have adaptive execution, which splits skewed joins, turned off.
         with Scratch(spark, "batch") as scratch:
-            handle(Batch(scratch.store(rows), number))
+            handle(Batch(scratch.store(rows), number, scratch))
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(run)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{output}/_checkpoint").start()
 
 
-def open_result(like: DataFrame, output: str, cluster_by: str) -> StoredTable:
+def open_result(like: DataFrame, output: str, partition_by: Sequence[str]) -> StoredTable:
     """A stream's result table, with the columns of ``like``, readable before any row arrives."""
-    table = StoredTable(like.sparkSession, output, dict(like.dtypes), cluster_by)
+    table = StoredTable(like.sparkSession, output, dict(like.dtypes), partition_by)
     if not table.marks():
         table.mark({"batch": -1})
     return table
 
 
 def store_updates(
-    aggregation: DataFrame, keys: Sequence[str], cluster_by: str, output: str, every: str | None
+    aggregation: DataFrame,
+    keys: Sequence[str],
+    partition_by: Sequence[str],
+    output: str,
+    every: str | None,
 ) -> StreamingQuery:
     """Keep a table equal to a streaming aggregation, by storing the groups that a batch changes."""
-    table = open_result(aggregation, output, cluster_by)
+    table = open_result(aggregation, output, partition_by)
 
     def store(batch: Batch) -> None:
-        batch.replace_keys(table, batch.rows, keys)
+        def updated(stored: DataFrame) -> DataFrame:
+            return stack(without_match(stored, batch.rows, keys, nulls_match=True), batch.rows)
+
+        batch.rewrite(table, batch.rows, updated)
 
     return start_stream(aggregation, store, output, every, mode="update")

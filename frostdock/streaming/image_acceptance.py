@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from frostdock.functions.measures import percent_or_null
 from frostdock.plans.images.reports import count_was_accepted, count_was_rejected, saw_white_pallet
-from frostdock.sources.tables import StoredTable
+from frostdock.sources.tables import StoredTable, month_of
 from frostdock.streaming.batches import store_updates
 
 
@@ -27,7 +27,9 @@ def start(analyses: DataFrame, output: str, every: str | None = None) -> Streami
         "rejected",
         percent_or_null("accepted", F.col("accepted") + F.col("rejected")).alias("accepted_pct"),
     )
-    return store_updates(windows, ["plant_id", "window_end"], "window_end", output, every)
+    return store_updates(
+        windows, ["plant_id", "window_end"], [month_of("window_end")], output, every
+    )
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:

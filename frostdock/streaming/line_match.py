@@ -32,39 +32,38 @@ def start(
         tasks.where(all_present([*_KEY, "task_lock"])).select(*_KEY, *_TASK_VALUES),
     )
 
-    line_log = RowLog(arrivals.sparkSession, f"{output}/_lines", "line_lock")
-    task_log = RowLog(arrivals.sparkSession, f"{output}/_tasks", "task_lock")
-    table = open_result(_with_day(arrivals), output, cluster_by="_day")
+    line_log = RowLog(lines.select(*_LINE), f"{output}/_lines", "line_lock")
+    task_log = RowLog(tasks.select(*_KEY, *_TASK_VALUES), f"{output}/_tasks", "task_lock")
+    table = open_result(arrivals, output, ["date(line_lock)"])
     lacks_task = F.isnull("task_lock")
 
     def match_arrivals(batch: Batch) -> None:
-        new_lines = line_log.add(batch, batch.rows.where(lacks_task).select(*_LINE))
-        new_tasks = task_log.add(batch, batch.rows.where(~lacks_task).select(*_KEY, *_TASK_VALUES))
+        new_lines = batch.rows.where(lacks_task).select(*_LINE)
+        new_tasks = batch.rows.where(~lacks_task).select(*_KEY, *_TASK_VALUES)
+        line_log.add(batch, new_lines)
+        task_log.add(batch, new_tasks)
         old_lines = line_log.earlier(batch, new_tasks.select("task_lock"), days_apart=(0, 1))
         old_tasks = task_log.earlier(batch, new_lines.select("line_lock"), days_apart=(-1, 0))
         all_tasks = stack(old_tasks, new_tasks)
 
-        def now_matched(stored: DataFrame) -> DataFrame:
-            return _by_having_a_task(stored.where(lacks_task), new_tasks, "left_semi")
-
         def updated(stored: DataFrame) -> DataFrame:
-            rows = stack(
+            return stack(
                 stored.where(~lacks_task),
                 _by_having_a_task(stored.where(lacks_task), new_tasks, "left_anti"),
                 _by_having_a_task(new_lines, all_tasks, "left_anti"),
                 _pairs(new_lines, all_tasks),
                 _pairs(old_lines, new_tasks),
             )
-            return _with_day(rows)
 
-        batch.rewrite(table, now_matched, updated)
+        matched_late = _by_having_a_task(old_lines, new_tasks, "left_semi")
+        batch.rewrite(table, stack(new_lines, matched_late), updated)
 
     return start_stream(arrivals, match_arrivals, output, every)
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:
     """One row per line and matching task, and one with null task columns per line without any."""
-    return StoredTable(spark, output).read().drop("_day")
+    return StoredTable(spark, output).read()
 
 
 def _pairs(lines: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -77,8 +76,3 @@ def _pairs(lines: DataFrame, tasks: DataFrame) -> DataFrame:
 
 def _by_having_a_task(lines: DataFrame, tasks: DataFrame, how: str) -> DataFrame:
     return following_an_event(lines, tasks, _KEY, ("line_lock", "task_lock"), DAY, how)
-
-
-def _with_day(rows: DataFrame) -> DataFrame:
-    """Cluster by the task's day. The unmatched rows, which alone can change, then lie together."""
-    return rows.withColumn("_day", F.to_date("task_lock"))

@@ -5,13 +5,14 @@ possible: its new breaks inside any pick line, and earlier breaks inside its new
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from frostdock.operators.grouping import combine_measures, stack
-from frostdock.plans.grains import WORKER_MONTH
+from frostdock.plans.grains import MONTH, WORKER_MONTH
 from frostdock.plans.hours import total_hours
-from frostdock.plans.wms.breaks import distinct_breaks, distinct_pick_lines, pair_breaks
-from frostdock.plans.wms.minutes import break_entries, gross_entries, net_minutes, with_net
+from frostdock.plans.wms.breaks import distinct_breaks, distinct_pick_lines, sum_breaks
+from frostdock.plans.wms.minutes import gross_entries, with_net
 from frostdock.sources.tables import StoredTable
 from frostdock.streaming.batches import Batch, open_result, start_stream
 from frostdock.streaming.row_log import RowLog
@@ -19,9 +20,10 @@ from frostdock.streaming.row_log import RowLog
 
 def start(tasks: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep the minutes per worker and month under ``output`` current."""
-    breaks = RowLog(tasks.sparkSession, f"{output}/_breaks", "lock_datetime")
-    pick_lines = RowLog(tasks.sparkSession, f"{output}/_pick_lines", "lock_datetime")
-    table = open_result(net_minutes(tasks).drop("net"), output, cluster_by="month")
+    breaks = RowLog(distinct_breaks(tasks), f"{output}/_breaks", "lock_datetime")
+    pick_lines = RowLog(distinct_pick_lines(tasks), f"{output}/_pick_lines", "lock_datetime")
+    totals = gross_entries(tasks).withColumn("breaks", F.col("gross"))
+    table = open_result(totals, output, MONTH)
 
     def add_minutes(batch: Batch) -> None:
         new_breaks = breaks.add_unseen(batch, distinct_breaks(batch.rows))
@@ -30,10 +32,11 @@ def start(tasks: DataFrame, output: str, every: str | None = None) -> StreamingQ
         break_starts, pick_starts = (new.select("lock_datetime") for new in (new_breaks, new_picks))
         old_picks = pick_lines.earlier(batch, break_starts, days_apart=(-1, 0))
         old_breaks = breaks.earlier(batch, pick_starts, days_apart=(0, 1))
-        deductions = stack(
-            pair_breaks(new_breaks, stack(new_picks, old_picks)), pair_breaks(old_breaks, new_picks)
-        )
-        entries = [gross_entries(batch.rows), break_entries(deductions)]
+        entries = [
+            gross_entries(batch.rows),
+            sum_breaks(new_breaks, stack(new_picks, old_picks)),
+            sum_breaks(old_breaks, new_picks),
+        ]
         batch.add_to_totals(table, combine_measures(entries, WORKER_MONTH), WORKER_MONTH)
 
     return start_stream(tasks, add_minutes, output, every)

@@ -4,34 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from frostdock.plans.loads.capture import CHANGE_ORDER, usable_changes
+from frostdock.operators.grouping import stack
+from frostdock.plans.loads.capture import BY_PLANT_AND_LOTS, CHANGE_ORDER, usable_changes
 from frostdock.sources.feeds import LOCATE_FEED, MAINTAINED_AT
 from frostdock.sources.tables import StoredTable
-from frostdock.streaming.batches import store_updates
+from frostdock.streaming.batches import Batch, open_result, start_stream
+
+_NEWEST = ("location_id", "location_quantity", "deleted", *CHANGE_ORDER)
 
 
 def start(changes: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Keep the position table under ``output`` current. Deleted pallets stay in it, flagged."""
-    position = F.struct("location_id", "location_quantity", MAINTAINED_AT, "deleted")
-    pallets = (
-        usable_changes(changes, LOCATE_FEED)
-        .groupBy(*LOCATE_FEED.key)
-        .agg(
-            F.max_by(position, F.struct(*CHANGE_ORDER)).alias("newest"),
-            F.min(MAINTAINED_AT).alias("first_seen"),
-        )
-        .select(
-            *LOCATE_FEED.key,
-            "newest.location_id",
-            "newest.location_quantity",
-            f"newest.{MAINTAINED_AT}",
-            "first_seen",
-            "newest.deleted",
-        )
-        .withColumn("_day", F.to_date(MAINTAINED_AT))
+    """Keep the position table under ``output`` current. Deleted pallets stay in it, flagged.
+
+    Each batch is merged into the partitions of its pallets, so Spark keeps no state.
+    """
+    key = LOCATE_FEED.key
+    sightings = usable_changes(changes, LOCATE_FEED).select(
+        *key, *_NEWEST, F.col(MAINTAINED_AT).alias("first_seen")
     )
-    return store_updates(pallets, LOCATE_FEED.key, "_day", output, every)
+    table = open_result(sightings, output, BY_PLANT_AND_LOTS)
+
+    def merge_changes(batch: Batch) -> None:
+        def merged(stored: DataFrame) -> DataFrame:
+            newest = F.max_by(F.struct(*_NEWEST), F.struct(*CHANGE_ORDER))
+            return (
+                stack(stored, batch.rows)
+                .groupBy(*key)
+                .agg(newest.alias("newest"), F.min("first_seen").alias("first_seen"))
+                .select(*key, "newest.*", "first_seen")
+            )
+
+        batch.rewrite(table, batch.rows, merged)
+
+    return start_stream(sightings, merge_changes, output, every)
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:
-    return StoredTable(spark, output).read().drop("_day")
+    shown = ("location_id", "location_quantity", MAINTAINED_AT, "first_seen", "deleted")
+    return StoredTable(spark, output).read().select(*LOCATE_FEED.key, *shown)

@@ -1,49 +1,70 @@
-"""The rows that a stream has brought so far, kept in a table rather than in Spark's state."""
+"""The rows that a stream has brought so far, kept in day folders rather than in Spark's state."""
 
+import uuid
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostdock.operators.joins import lookup
-from frostdock.sources.tables import StoredTable, could_occur_in
+from frostdock.operators.skew import task_count
+from frostdock.sources.files import Folder, literal_path
+from frostdock.sources.schemas import ddl, no_rows
 from frostdock.streaming.batches import Batch
 
 
 class RowLog:
-    """An append-only table, stored by the day of ``time_column``, that tags rows with their batch.
+    """Rows with the columns of ``like``, at ``<path>/<day of time_column>/<batch number>``.
 
-    Because of the tag, a batch that is tried again sees the same new and earlier rows as before.
+    A batch opens only the days that it concerns, however long the history is. It reads nothing but
+    earlier batches, so one that is tried again sees the same rows as before.
     """
 
-    def __init__(self, spark: SparkSession, path: str, time_column: str) -> None:
-        self._table = StoredTable(spark, path, cluster_by="_day")
+    def __init__(self, like: DataFrame, path: str, time_column: str) -> None:
+        self._spark = like.sparkSession
+        self._layout = dict(like.dtypes)
+        self._folder = Folder(self._spark, path)
         self._time_column = time_column
 
-    def add(self, batch: Batch, rows: DataFrame) -> DataFrame:
-        """Log rows, and return them as logged."""
-        tags = {"_day": F.to_date(self._time_column), "_batch": F.lit(batch.number).cast("bigint")}
-        batch.apply_once(self._table, partial(self._table.append, rows.withColumns(tags)))
-        return self._read(F.col("_batch") == batch.number)
+    def add(self, batch: Batch, rows: DataFrame) -> None:
+        """Write the batch's rows once, and then move each day of them into place."""
+        written = f"_written/{batch.number}"
+        if not self._folder.exists(written):
+            draft = f"_draft-{uuid.uuid4().hex}"
+            dated = rows.withColumn("day", F.to_date(self._time_column))
+            in_order = dated.repartitionByRange(
+                task_count(self._spark), "day", F.hash(*rows.columns)
+            )
+            in_order.write.partitionBy("day").parquet(f"{self._folder.path}/{draft}")
+            self._folder.rename(draft, written)
+        for name in self._folder.names(f"{written}/day=*"):
+            self._folder.rename(f"{written}/{name}", f"{name.removeprefix('day=')}/{batch.number}")
 
     def add_unseen(self, batch: Batch, rows: DataFrame) -> DataFrame:
         """Log one copy of each row that no earlier batch brought, and return those."""
-        unseen = rows.distinct()
-        if batch.number > 0:
-            seen = self.earlier(batch, times=rows.select(self._time_column))
-            unseen = lookup(unseen, seen, rows.columns, "left_anti", nulls_match=True)
-        return self.add(batch, unseen)
+        seen = self.earlier(batch, times=rows.select(self._time_column))
+        unseen = lookup(rows.distinct(), seen, rows.columns, "left_anti", nulls_match=True)
+        unseen = batch.scratch.store(unseen)
+        self.add(batch, unseen)
+        return unseen
 
     def earlier(
         self, batch: Batch, times: DataFrame, days_apart: Sequence[int] = (0,)
     ) -> DataFrame:
-        """Rows of earlier batches: at least those ``days_apart`` from one column of ``times``."""
-        if batch.number == 0:
-            return self._read(F.lit(False))
-        shifted = (F.date_add(F.to_date(times[0]), days) for days in days_apart)
-        days = times.select(F.explode(F.array(*shifted)).alias("_day"))
-        return self._read((F.col("_batch") < batch.number) & could_occur_in(days, "_day"))
-
-    def _read(self, wanted: Column) -> DataFrame:
-        return self._table.read().where(wanted).drop("_day", "_batch")
+        """The rows of earlier batches on the days ``days_apart`` from one column of ``times``."""
+        days = nearby_days(times, days_apart).collect() if batch.number else []
+        paths = [
+            literal_path(f"{self._folder.path}/{day}/{number}")
+            for (day,) in days
+            for number in self._folder.names(f"{day}/*")
+            if int(number) < batch.number
+        ]
+        if not paths:
+            return no_rows(self._spark, self._layout)
+        return self._spark.read.schema(ddl(self._layout)).parquet(*paths)
+
+
+def nearby_days(times: DataFrame, days_apart: Sequence[int]) -> DataFrame:
+    """The distinct days, as text, that lie ``days_apart`` from one column of ``times``."""
+    shifted = F.array([F.date_add(F.to_date(times[0]), days) for days in days_apart])
+    return times.select(F.explode(shifted.cast("array<string>")).alias("day")).distinct()

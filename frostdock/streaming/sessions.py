@@ -12,7 +12,7 @@ from frostdock.operators.grouping import stack
 from frostdock.operators.intervals import merge_sessions
 from frostdock.operators.joins import lookup
 from frostdock.plans.wms.tasks import has_code
-from frostdock.sources.tables import StoredTable
+from frostdock.sources.tables import StoredTable, month_of
 from frostdock.streaming.batches import Batch, open_result, start_stream
 
 # A longer pause between two scans starts a new session.
@@ -37,35 +37,32 @@ def start(tasks: DataFrame, output: str, every: str | None = None) -> StreamingQ
         or_zero(has_code(*rules.BREAK_CODES).cast("bigint")).alias("break_count"),
         or_zero("actual_quantity").alias("cases"),
     )
-    table = open_result(_with_day(scans), output, cluster_by="_day")
+    table = open_result(scans, output, [month_of("last_lock")])
 
     def merge_scans(batch: Batch) -> None:
         def merged(stored: DataFrame) -> DataFrame:
-            both = stack(stored.drop("_day"), batch.rows)
-            return _with_day(merge_sessions(both, _WORKER, _SPAN, MAX_PAUSE_MINUTES))
+            return merge_sessions(stack(stored, batch.rows), _WORKER, _SPAN, MAX_PAUSE_MINUTES)
 
-        batch.rewrite(table, lambda stored: _within_reach(stored, batch.rows), merged)
+        batch.rewrite(table, stack(_within_reach(table, batch.rows), batch.rows), merged)
 
     return start_stream(scans, merge_scans, output, every)
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:
-    return StoredTable(spark, output).read().drop("_day")
+    return StoredTable(spark, output).read()
 
 
-def _with_day(sessions: DataFrame) -> DataFrame:
-    return sessions.withColumn("_day", F.to_date("last_lock"))
-
-
-def _within_reach(sessions: DataFrame, scans: DataFrame) -> DataFrame:
+def _within_reach(sessions: StoredTable, scans: DataFrame) -> DataFrame:
     """The sessions that lie within a pause of the time span of their worker's new scans."""
     pause = minutes_interval(MAX_PAUSE_MINUTES)
     reach = scans.groupBy(*_WORKER).agg(
         (F.min("first_lock") - pause).alias("reach_from"),
         (F.max("last_lock") + pause).alias("reach_to"),
     )
-    # This bound alone reaches Parquet, and spares reading the sessions of the distant past.
-    recent = sessions.where(F.col("last_lock") >= reach.agg(F.min("reach_from")).scalar())
+    first_month = min(
+        sessions.partitions_of(reach.selectExpr("reach_from AS last_lock")), default=""
+    )
+    recent = sessions.read([month for month in sessions.partitions() if month >= first_month > ""])
     return lookup(recent, reach, _WORKER, "inner", nulls_match=True).where(
         (F.col("last_lock") >= F.col("reach_from")) & (F.col("first_lock") <= F.col("reach_to"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from frostdock.functions.labour import is_machine
 from frostdock.functions.measures import total
 from frostdock.functions.times import start_of_hour
-from frostdock.sources.tables import StoredTable
+from frostdock.sources.tables import StoredTable, month_of
 from frostdock.streaming.batches import Batch, open_result, start_stream
 from frostdock.streaming.row_log import RowLog
 
@@ -17,8 +17,8 @@ _KEY = ("plant_id", "qualifier_type", "hour_start")
 def start(tasks: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep the hourly table under ``output`` current, however far apart two copies arrive."""
     completed = tasks.where(F.isnotnull("quantity_datetime"))
-    seen = RowLog(tasks.sparkSession, f"{output}/_seen", "quantity_datetime")
-    table = open_result(_hourly_counts(completed), output, cluster_by="hour_start")
+    seen = RowLog(completed, f"{output}/_seen", "quantity_datetime")
+    table = open_result(_hourly_counts(completed), output, [month_of("hour_start")])
 
     def count_new_tasks(batch: Batch) -> None:
         batch.add_to_totals(table, _hourly_counts(seen.add_unseen(batch, batch.rows)), _KEY)

@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 
 from frostdock.operators.skew import ROWS_PER_KEY_SETTING
 from frostdock.session import build_session
-from frostdock.sources import tables
 from tests.rough_tables import write_rough_tables
 
 # Every example is a Spark job, so there are few of them and failures are not shrunk.
@@ -49,6 +48,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at the scales sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -84,7 +85,6 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
 
 @pytest.fixture
-def as_if_large(configure: Callable, monkeypatch: pytest.MonkeyPatch) -> None:
-    """Make small data take the paths meant for crowded keys and for tables of many files."""
+def as_if_large(configure: Callable) -> None:
+    """Make small keys count as crowded."""
     configure({ROWS_PER_KEY_SETTING: "4"})
-    monkeypatch.setattr(tables, "SMALL_TABLE_FILES", 0)

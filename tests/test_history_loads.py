@@ -1,20 +1,22 @@
 """The hourly loads on a few made-up landing files."""
 
+from pathlib import Path
+
 import pytest
 
 from frostdock.periods import RunClock
 from frostdock.plans.loads.history import (
     LOCATION_HISTORY,
     ORDER_HISTORY,
-    Outcome,
-    file_outcomes,
+    RECORDS_PER_PARTITION,
     load_file,
     load_new_files,
 )
+from frostdock.plans.loads.outcomes import Outcome, Outcomes
 from frostdock.plans.loads.rebuild import conflicts, rebuild_table
 from frostdock.sources.landing import LandingZone
 from frostdock.streaming.loads import start_history_load
-from tests.building import at, input_table
+from tests.building import at, frame, input_table
 from tests.comparing import assert_same_rows, rows_of
 from tests.crashing import stopped_before_changing
 
@@ -75,7 +77,7 @@ def test_the_last_file_wins_and_stamps_tell_inserts_from_updates(orders):
         (2, 20, at("12:00"), None, None),
         (3, 30, at("18:00"), None, None),
     ]
-    assert any("/_staging/" in path for path in orders.table.superseded_files())
+    assert any("/_staging/" in path for path in orders.table.superseded_folders())
 
 
 def test_order_lines_with_a_repeated_or_incomplete_key_are_dropped(orders):
@@ -97,6 +99,45 @@ def test_an_undated_line_is_doubled_only_by_a_deliberate_reload(orders):
     assert orders.rows("ship_date") == [(None,), (None,)]
 
 
+@pytest.mark.parametrize(
+    ("history", "old", "new"),
+    [
+        (ORDER_HISTORY, order("a", 1, 10, hssdt=220620), order("b", 2, 20)),
+        (LOCATION_HISTORY, move("a", 1, 10), move("b", RECORDS_PER_PARTITION, 20)),
+    ],
+    ids=["orders", "moves"],
+)
+def test_a_load_neither_reads_nor_rewrites_other_partitions(spark, tmp_path, history, old, new):
+    load = Load(spark, tmp_path, history)
+    load.land(old)
+    load.run()
+    (stored,) = Path(load.path).glob("write-*/*/*.parquet")
+    content = stored.read_bytes()
+    # Damaged on purpose: any attempt to read it would fail.
+    stored.write_bytes(bytes(len(content)))
+    load.land(new)
+    assert load.run() == {"b": Outcome.LOADED}
+    stored.write_bytes(content)
+    assert len(load.rows()) == 2 and load.table.marks() == {"last file": "b"}
+
+
+def test_files_of_any_name_load_in_the_order_of_their_names(orders):
+    names = ["", ".a", "10:00", "9%3A", "Z", "_b"]
+    orders.land(*(order(name, 1, number) for number, name in enumerate(names)))
+    assert orders.zone.file_names() == names
+    orders.stream()
+    assert Outcomes(orders.table).all() == dict.fromkeys(names, Outcome.LOADED)
+    assert orders.rows("quantity") == [(5,)]
+
+
+def test_a_value_of_the_wrong_type_refuses_only_its_own_file(orders):
+    orders.zone.deliver_file(frame("HSQTY string", [("7",), (" ",)]), "a")
+    orders.land(order("b", 1, 10))
+    assert orders.run() == {"a": Outcome.REFUSED, "b": Outcome.LOADED}
+    assert "cannot be cast" in Outcomes(orders.table).reason_for_refusal("a")
+    assert orders.run() == {} and orders.rows("quantity") == [(10,)]
+
+
 # File b is refused. Had it been loaded, its key 2 would have made file c ambiguous too.
 CONTESTED_MOVES = [
     *[move("a", 1, 10), move("a", 1, 11)],
@@ -108,13 +149,13 @@ CONTESTED_OUTCOMES = {"a": Outcome.LOADED, "b": Outcome.REFUSED, "c": Outcome.LO
 
 def test_an_ambiguous_file_changes_nothing_and_a_rebuild_agrees(moves, tmp_path):
     moves.land(*CONTESTED_MOVES)
-    assert moves.run() == file_outcomes(moves.table) == CONTESTED_OUTCOMES
+    assert moves.run() == Outcomes(moves.table).all() == CONTESTED_OUTCOMES
     assert moves.rows("rrn", "location_quantity") == [(1, 13), (1, 13), (2, 21), (2, 22)]
 
     archive = input_table("move_feed", CONTESTED_MOVES)
     rebuilt = rebuild_table(LOCATION_HISTORY, archive, f"{tmp_path}/rebuilt", NOON)
     assert_same_rows(rebuilt.read(), moves.table.read())
-    assert file_outcomes(rebuilt) == CONTESTED_OUTCOMES
+    assert Outcomes(rebuilt).all() == CONTESTED_OUTCOMES
 
 
 def test_conflicts_name_the_key_and_the_file_that_stored_it():
@@ -136,9 +177,9 @@ def test_a_stream_applies_each_file_once_across_a_failure(moves, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Exception, match="PATH_NOT_FOUND"):
         patch.setattr(LandingZone, "read", lambda zone, name: read(zone, name.replace("b", "lost")))
         moves.stream()
-    assert file_outcomes(moves.table) == {"a": Outcome.LOADED}
+    assert Outcomes(moves.table).all() == {"a": Outcome.LOADED}
 
     moves.land(*CONTESTED_MOVES[5:])
     moves.stream()
-    assert file_outcomes(moves.table) == CONTESTED_OUTCOMES
+    assert Outcomes(moves.table).all() == CONTESTED_OUTCOMES
     assert moves.rows("rrn", "location_quantity") == [(1, 13), (1, 13), (2, 21), (2, 22)]

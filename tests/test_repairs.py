@@ -1,18 +1,21 @@
 """Snapshot repairs and captured changes, on a few made-up pallets and lots."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
 
 from frostdock.periods import RunClock
-from frostdock.plans.loads import positions
+from frostdock.plans.loads import positions, queries
 from frostdock.plans.loads.repair import (
     INVENTORY_REPAIR,
     LOCATION_REPAIR,
     run_repair,
     store_extract,
 )
+from frostdock.sources.feeds import INVENTORY_FEED, MAINTAINED_AT
 from frostdock.sources.landing import LandingZone
+from frostdock.sources.warehouse import read_table
 from tests.building import at, input_table
 from tests.comparing import rows_of
 from tests.crashing import stopped_before_changing
@@ -88,6 +91,39 @@ def test_a_stop_between_quarantine_and_delete_loses_and_doubles_nothing(spark, t
     assert rows_of(site.fact.read(), "lot_id") == [(None,)]
 
 
+def test_an_inventory_repair_that_is_run_again_changes_nothing(spark, tmp_path):
+    snapshot = [received_lot(None, 220722, 5), received_lot(1, 220722, 6)]
+    site = Site(spark, tmp_path, INVENTORY_REPAIR, [received_lot(1, 220721, 1)], snapshot)
+    for now in ("2022-10-01 12:00", "2022-10-01 15:00"):
+        site.run(now)
+        assert rows_of(site.fact.read(), "quantity_on_hand", "cdw_upd_dt") == [
+            (5, None),
+            (6, at("2022-10-01 12:00")),
+        ]
+
+
+def test_the_inventory_preview_tells_what_the_repair_does(spark, sample_dir):
+    key = INVENTORY_FEED.key
+    base = INVENTORY_FEED.decode(read_table(spark, sample_dir, "inventory_feed"))
+    repaired = queries.reconcile_inventory(spark, sample_dir)
+    updated = rows_of(repaired.where("cdw_upd_usr IS NOT NULL"), *key, MAINTAINED_AT)
+    new_time = {row[:-1]: row[-1] for row in updated}
+
+    done = Counter()
+    for *lot, old in rows_of(base.where("extract_name = 'base'"), *key, MAINTAINED_AT):
+        if new := new_time.get(tuple(lot)):
+            age = "" if old in (None, new) else "_by_newer" if new > old else "_by_older"
+            done[*lot, f"overwritten{age}"] += 1
+    others = {"inserted": "cdw_ins_usr IS NOT NULL", "quarantined": "dataset = 'quarantine'"}
+    for effect, condition in others.items():
+        done.update((*lot, effect) for lot in rows_of(repaired.where(condition), *key))
+
+    preview = queries.inventory_snapshot_diff(spark, sample_dir)
+    changes = rows_of(preview.where("effect NOT IN ('untouched', 'held_back')"))
+    assert {row[:-1]: row[-1] for row in changes} == done
+    assert len({row[-2] for row in changes}) == 5
+
+
 def test_a_key_quarantined_on_an_earlier_day_is_left_alone(spark, tmp_path):
     orphan = [pallet(1, 220721)]
     site = Site(spark, tmp_path, LOCATION_REPAIR, orphan, [])

@@ -1,6 +1,8 @@
 import uuid
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from frostdock.periods import RunClock
@@ -63,11 +65,19 @@ def test_a_landed_file_is_never_overwritten(zone):
 
 
 @pytest.mark.parametrize("name", ["", "..", "../move_feed/a", "a/../../b", "10:00"])
-def test_a_file_name_must_name_a_file_in_the_landing_folder(zone, name):
-    with pytest.raises(ValueError, match="not the name"):
-        zone.read(name)
-    with pytest.raises(ValueError, match="not the name"):
-        zone.deliver_file(frame("hsqty int", [(1,)]), name)
+def test_no_file_name_leads_out_of_the_landing_folder(zone, tmp_path, name):
+    zone.deliver_file(frame("hsqty int", [(1,)]), name)
+    assert zone.file_names() == [name] and rows_of(zone.read(name), "hsqty") == [(1,)]
+    assert {part.parents[1].name for part in tmp_path.rglob("*.parquet")} == {"order_feed"}
+
+
+def test_the_parts_of_one_file_may_differ_in_layout(zone, tmp_path):
+    zone.deliver_file(frame("HSQTY int", [(1,)]), "a")
+    (folder,) = {part.parent for part in tmp_path.rglob("*.parquet")}
+    parts = [{"HSQTY": pa.array([2], pa.int32()), "HSTWT": ["Y"]}, {"hstwt": ["N"], "hsqty": ["3"]}]
+    for count, columns in enumerate(parts, start=2):
+        pq.write_table(pa.table(columns), folder / f"z{count}.parquet")
+        assert rows_of(zone.read("a"), "hsqty", "hstwt") == [(1, None), (2, "Y"), (3, "N")][:count]
 
 
 def test_a_migration_adds_columns_and_rewrites_nothing(spark, namespace):

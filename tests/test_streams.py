@@ -9,6 +9,7 @@ import pytest
 from frostdock.plans.wms.sql import WMS_NET_HOURS
 from frostdock.session import STREAMING_SETTINGS
 from frostdock.sources.schemas import INPUT_TABLES
+from frostdock.sources.scratch import Scratch
 from frostdock.sources.tables import StoredTable
 from frostdock.streaming import (
     batches,
@@ -65,10 +66,9 @@ class Stream:
 
 @pytest.mark.parametrize("name", JOBS)
 def test_rows_in_any_order_with_a_repeated_and_a_stopped_batch(
-    spark, configure, monkeypatch, rough_dir, tmp_path, name
+    spark, configure, rough_dir, tmp_path, name
 ):
     configure({**STREAMING_SETTINGS, "spark.sql.shuffle.partitions": "2"})
-    monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 2)
     stream = Stream(spark, tmp_path, name)
 
     def receive_a_third(which):
@@ -125,11 +125,36 @@ def test_a_line_is_unmatched_only_until_its_task_comes(spark, tmp_path):
     assert rows_of(stream.run(), "task_lock") == [(at("2022-07-20 08:00"),)]
 
 
+@pytest.mark.parametrize("name", ["net hours", "throughput", "line match"])
+def test_a_batch_opens_only_its_own_day_and_the_neighbouring_ones(spark, tmp_path, name):
+    stream = Stream(spark, tmp_path, name)
+
+    def receive(*days):
+        spans = [(f"2022-07-{day} 08:00", f"2022-07-{day} 09:00") for day in days]
+        stream.receive(
+            "task_history", [scan(*span, code) for span in spans for code in ("BP", "BR")]
+        )
+        if "task_details" in stream.tables:
+            stream.receive("task_details", [{"lock_datetime": at(end)} for _, end in spans])
+
+    receive(19, 20, 23)
+    stream.run()
+    distant = [file for day in (19, 23) for file in stream.output.glob(f"*/*07-{day}/**/*.parquet")]
+    assert len(distant) >= 2
+    for file in distant:
+        # Damaged on purpose: any attempt to read it would fail.
+        file.write_bytes(bytes(file.stat().st_size))
+    receive(21)
+    stream.run()
+    assert StoredTable(spark, str(stream.output)).marks() == {"batch": 1}
+
+
 def test_a_lost_checkpoint_is_an_error_rather_than_a_reason_to_skip_batches(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.mark({"batch": 7})
+    batch = batches.Batch(spark.range(1), 0, Scratch(spark, "batch"))
     with pytest.raises(RuntimeError, match="ahead of the checkpoint"):
-        batches.Batch(spark.range(1), number=0).apply_once(table, table.mark)
+        batch.rewrite(table, batch.rows, lambda stored: stored)
 
 
 def test_a_file_with_an_old_modification_time_is_still_taken(spark, tmp_path):

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from frostdock.operators.merge import upsert
 from frostdock.periods import ALL_TIME, Period
-from frostdock.sources.tables import MonthlyTable, StoredTable, could_occur_in
+from frostdock.sources import catalog
+from frostdock.sources.tables import MonthlyTable, StoredTable, month_of
 from tests.building import at, frame
 from tests.comparing import assert_same_rows
 from tests.crashing import stopped_before_changing
@@ -56,7 +57,7 @@ def test_a_second_writer_is_noticed(table):
         return stored
 
     with pytest.raises(FileExistsError):
-        table.rewrite(lambda stored: stored, change_while_another_job_writes)
+        table.rewrite(frame(KEYED, [(1, "a")]), change_while_another_job_writes)
     assert_same_rows(table.read(), [(1, "other job")])
 
 
@@ -68,42 +69,54 @@ def test_rows_of_another_layout_can_replace_but_not_join_the_stored_ones(table):
     assert table.read().columns == ["other"]
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_a_merge_rewrites_only_the_files_with_its_keys(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), cluster_by="key")
-    table.append(frame(KEYED, [(1, "a"), (2, "b")]))
-    untouched = set(table.read().inputFiles())
-    table.append(frame(KEYED, [(3, "c"), (4, "d")]))
-    touched = set(table.read().inputFiles()) - untouched
+def test_a_merge_opens_and_rewrites_only_the_partitions_of_its_keys(spark, tmp_path):
+    StoredTable(spark, str(tmp_path), partition_by=["key div 10"]).replace(
+        frame(KEYED, [(1, "a"), (None, "b"), (13, "c"), (14, "d")])
+    )
+    table, opened = StoredTable(spark, str(tmp_path)), []
+    changes = frame(KEYED, [(13, "C"), (25, "E")])
+    untouched = set(table.read(["0", "null"]).inputFiles())
 
-    changes = frame(KEYED, [(3, "C"), (5, "E")])
-    wider_keys = changes.select(F.col("key").cast("bigint"))
-    table.rewrite_keys(wider_keys, ["key"], lambda stored: upsert(stored, changes, ["key"]))
+    def merged(stored):
+        opened.extend(stored.inputFiles())
+        return upsert(stored, changes, ["key"])
 
-    assert_same_rows(table.read(), [(1, "a"), (2, "b"), (3, "C"), (4, "d"), (5, "E")])
-    assert untouched < set(table.read().inputFiles())
-    assert {Path(path).as_uri() for path in table.superseded_files()} == touched
+    table.rewrite(changes, merged)
+    assert_same_rows(table.read(), [(1, "a"), (None, "b"), (13, "C"), (14, "d"), (25, "E")])
+    assert untouched < set(table.read().inputFiles()) and untouched.isdisjoint(opened)
+    assert [Path(path).name for path in table.superseded_folders()] == ["_partition=1"]
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_compaction_joins_small_files(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), cluster_by="key")
-    for key in range(3):
-        table.append(frame(KEYED, [(key, "a")]))
-    table.compact()
-    assert len(table.read().inputFiles()) == 1
-    assert_same_rows(table.read(), [(0, "a"), (1, "a"), (2, "a")])
+def test_any_value_gives_a_partition_and_times_are_not_shifted(spark, tmp_path):
+    rows = [("../A b", at("2022-03-13 02:00")), ("", at("2022-03-31 23:59")), (None, None)]
+    table = StoredTable(spark, str(tmp_path), partition_by=["name", month_of("hour")])
+    table.replace(frame("name string, hour timestamp_ntz", rows))
+    assert table.partitions() == {"___a_b_2022-03", "_2022-03", "null_null"}
+    assert_same_rows(table.read(), rows)
 
 
-def test_pruning_keeps_nulls_and_times_that_the_session_zone_skips():
-    wanted = [(at("2022-03-13 02:00"),), (None,)]
-    stored = frame("hour timestamp_ntz", [*wanted, (at("2022-03-13 03:00"),)])
-    pruning = could_occur_in(frame("hour timestamp_ntz", wanted), "hour")
-    assert_same_rows(stored.where(pruning), wanted)
+def test_the_newest_of_many_pointers_is_found(spark, table):
+    for number in range(20):
+        table.mark({"number": number})
+        assert StoredTable(spark, table.path).marks() == {"number": number}
 
 
-def test_pruning_by_too_many_values_passes_everything(spark):
-    assert spark.range(3000).where(could_occur_in(spark.range(2000), "id")).count() == 3000
+def test_a_published_name_follows_every_change_and_outlasts_a_stop(spark, table, monkeypatch):
+    name, reader = f"{catalog.scratch_namespace(spark)}.current", spark.newSession()
+    table.publish(name)
+    assert reader.table(name).dtypes == table.read().dtypes and reader.table(name).isEmpty()
+    for key in (1, 2):
+        StoredTable(spark, table.path).append(frame(KEYED, [(key, "a")]))
+    with stopped_before_changing(table.path):
+        table.replace(frame(KEYED, [(3, "lost")]))
+    assert_same_rows(reader.sql(f"SELECT * FROM {name}"), [(1, "a"), (2, "a")])
+
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(catalog, "publish_folders", None)
+        table.replace(frame("other int", [(4,)]))
+    assert reader.table(name).count() == 2
+    table.resume()
+    assert_same_rows(reader.table(name), [(4,)])
 
 
 def test_replacing_a_month_touches_no_file_of_another(monthly):
@@ -120,7 +133,7 @@ def test_an_empty_result_clears_its_month(monthly):
 
 @pytest.mark.parametrize("stray", [(2022, 6, "stray"), (None, 7, "stray")])
 def test_rows_outside_the_period_are_refused(monthly, stray):
-    with pytest.raises(Exception, match="outside the period"):
+    with pytest.raises(ValueError, match="outside what they replace"):
         monthly.replace_period(frame(MONTHLY, [stray]), JULY)
     assert monthly.read().count() == 2
 
