@@ -55,8 +55,8 @@ def match_shares(analyses: DataFrame, today: date, start: date = REPORTING_START
         *count_classes,
         *(name for name in kept.columns if name not in leading),
     )
-    # The tie-breaker lets the sort divide a mass of analyses with one timestamp among tasks.
-    return report.orderBy("created_date", F.spark_partition_id())
+    # The tie-breakers let the sort divide a mass of analyses with one timestamp among tasks.
+    return report.orderBy("created_date", "image_id", "response_date", "lpn")
 
 
 def accuracy_by_confidence(analyses: DataFrame) -> DataFrame:

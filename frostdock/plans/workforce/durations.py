@@ -10,9 +10,8 @@ from frostdock.sources.tables import StoredTable
 
 _PLANT_CODE = ("plant_id", "qualifier_type")
 
-# The model's inputs, from the most telling to the least, and the tasks that a cell needs to count.
+# The model's inputs, from the most telling to the least.
 _MODEL_INPUTS = ("qualifier_type", "quantity_band", "plant_id")
-_MIN_TASKS_PER_CELL = 50
 
 
 def duration_quantiles(tasks: DataFrame) -> DataFrame:
@@ -43,11 +42,13 @@ def labour_standards(tasks: DataFrame) -> DataFrame:
     )
 
 
-def train_duration_model(tasks: DataFrame, model: StoredTable) -> None:
+def train_duration_model(tasks: DataFrame, model: StoredTable, min_tasks: int = 50) -> None:
     """Store the median minutes of worked tasks: overall, and in ever finer cells of the inputs.
 
     The median is the prediction with the least absolute error, and is not moved by the tasks that
-    were left open for hours. ``depth`` tells how many of the inputs define a cell.
+    were left open for hours. ``depth`` tells how many of the inputs define a cell. A cell finer
+    than a task code needs ``min_tasks``; the tasks of a smaller one are predicted by the next
+    coarser.
     """
     counts = _with_quantity_band(worked(tasks)).groupBy(*_MODEL_INPUTS, "minutes").count()
     depths = range(len(_MODEL_INPUTS) + 1)
@@ -58,7 +59,7 @@ def train_duration_model(tasks: DataFrame, model: StoredTable) -> None:
         (len(_MODEL_INPUTS) - F.bit_count(F.grouping_id())).alias("depth"),
     )
     cells = histogram_quantiles(histograms, ["depth", *_MODEL_INPUTS], "minutes", {"median": 50})
-    model.replace(cells.where((F.col("count") >= _MIN_TASKS_PER_CELL) | (F.col("depth") <= 1)))
+    model.replace(cells.where((F.col("count") >= min_tasks) | (F.col("depth") <= 1)))
 
 
 def predict_durations(tasks: DataFrame, model: StoredTable) -> DataFrame:

@@ -31,13 +31,11 @@ def time_shares(tasks: DataFrame) -> DataFrame:
 def cluster_workers(shares: DataFrame, profiles: int = 4, seed: int = 1) -> DataFrame:
     """Add each worker's ``cluster`` by k-means on the unscaled shares."""
     workers = materialize(shares, "time-shares")
-    different = workers.select(*SHARES).distinct().limit(profiles + 1).collect()
-    if len(different) <= profiles:
-        # Spark's k-means fails with fewer points than clusters. Each point is its own cluster then.
-        points = F.lit(sorted(map(list, different))).cast("array<array<double>>")
-        position = F.array_position(points, F.array(*SHARES)).cast("int")
-        return workers.withColumn("cluster", position - 1)
+    clusters = min(profiles, workers.select(*SHARES).distinct().count())
+    if clusters < 2:
+        # Spark's k-means rejects fewer than two clusters.
+        return workers.withColumn("cluster", F.lit(0))
 
     vectors = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(workers)
-    kmeans = KMeans(k=profiles, initSteps=profiles, maxIter=200, seed=seed, predictionCol="cluster")
+    kmeans = KMeans(k=clusters, initSteps=profiles, maxIter=200, seed=seed, predictionCol="cluster")
     return kmeans.fit(vectors).transform(vectors).drop("features")

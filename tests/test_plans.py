@@ -5,12 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from frostdock.operators import joins, ordered
+from frostdock.operators import intervals, joins, ordered
 from frostdock.operators.skew import ROWS_PER_KEY_SETTING, crowded_keys
 from frostdock.periods import Period
 from frostdock.plans.costing import jobs
+from frostdock.plans.ledger.expenses import by_month
+from frostdock.plans.wms.minutes import net_minutes
 from frostdock.queries import ready_made_queries
-from frostdock.sources.warehouse import Warehouse
+from frostdock.sources.warehouse import Warehouse, read_table
+from tests.comparing import rows_of
 
 ROWS = 60_000
 
@@ -48,7 +51,8 @@ def hot_rows(spark, configure):
 
 def largest_share(rows):
     sizes = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.xxhash64(*rows.columns)))
-    return max(size for _, size, _ in sizes.collect()) / ROWS
+    sizes = [size for _, size, _ in sizes.collect()]
+    return max(sizes) / sum(sizes)
 
 
 @pytest.mark.parametrize("name", QUERIES_WITH_HARD_JOINS)
@@ -68,10 +72,14 @@ def test_a_monthly_run_pushes_its_month_into_the_scans(spark, sample_dir, plan_o
         assert len(scans) > 5
         return [scan for scan in scans if not re.search(pruned, scan)]
 
-    # A double stack's header may come from any year, so this one scan can prune by code only.
-    (headers,) = unpruned_scans(jobs.WMS)
-    assert "EqualTo(qualifier_type,BP)" in headers
-    assert unpruned_scans(jobs.EWM) == []
+    assert unpruned_scans(jobs.WMS) == unpruned_scans(jobs.EWM) == []
+
+
+def test_a_filter_on_the_photo_report_reaches_parquet(spark, sample_dir, plan_of):
+    ready_made_queries()["image_match_shares"](spark, sample_dir)
+    assert "EqualTo(plant_id,130)" in plan_of(
+        spark.table("image_match_shares").where("plant_id = 130")
+    )
 
 
 def test_scans_read_only_the_columns_needed(spark, sample_dir, plan_of):
@@ -112,3 +120,38 @@ def test_a_hot_key_is_spread_in_a_running_value(hot_rows, configure):
     crowded = crowded_keys(hot_rows, ["key"])
     by_id = ordered.SlicedWindow(["key"], ["id"], F.expr("id DIV 100"), crowded)
     assert largest_share(by_id.before(hot_rows, "sum", F.sum, F.col("id"))) < 0.1
+
+
+@pytest.mark.usefixtures("hot_rows")
+def test_the_pairs_of_exact_copies_are_spread_under_adaptive_execution(spark, sample_dir):
+    row = read_table(spark, sample_dir, "expenses").dropna().limit(1)
+    copies = row.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(1500)))).drop("copy")
+    assert largest_share(by_month(copies).select("expense_debit")) < 0.3
+
+
+@pytest.mark.usefixtures("hot_rows")
+def test_the_pairs_of_one_basket_or_one_hour_are_spread_under_adaptive_execution(spark):
+    def side(*columns):
+        return spark.range(2000).selectExpr("int(id < 0) AS key", *columns)
+
+    assert largest_share(joins.pair_join(side("id AS a"), side("id AS b"), ["key"])) < 0.2
+    noon = "TIMESTAMP_NTZ '2022-07-21 12:00'"
+    inner, outer = side(f"{noon} AS a"), side(f"{noon} AS b")
+    pairs = intervals.join_containing(inner, outer, ["key"], ("a", "a"), ("b", "b"))
+    assert largest_share(pairs) < 0.2
+
+
+@pytest.mark.parametrize("step", [0, 1], ids=["equal times", "differing times"])
+def test_ten_billion_break_deductions_are_summed_without_being_made(spark, step):
+    count, shift = 100_000, f"id * {step} * INTERVAL 1 MICROSECOND"
+    tasks = spark.range(2 * count).selectExpr(
+        "id AS task_id",
+        "130 AS plant_id",
+        "'ANN' AS user_name",
+        "id % 2 AS customer_id",
+        "if(id % 2 = 1, 'BP', 'BR') AS qualifier_type",
+        f"make_timestamp_ntz(2022, 7, 21, 8, 10 - id % 2 * 10, 0) + {shift} AS lock_datetime",
+        f"make_timestamp_ntz(2022, 7, 21, 8, 13 + id % 2 * 37, 0) + {shift} AS quantity_datetime",
+    )
+    minutes = net_minutes(Warehouse.of(spark, task_history=tasks).table("task_history"))
+    assert rows_of(minutes, "gross", "breaks") == [(50 * count, 3 * count * count)]
