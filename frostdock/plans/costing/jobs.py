@@ -8,25 +8,28 @@ import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostdock.functions.times import in_period
 from frostdock.periods import ALL_TIME, Month, Period
 from frostdock.plans import hours
 from frostdock.plans.costing import customers, wages
+from frostdock.plans.ewm import customers as ewm_customers
 from frostdock.plans.ewm import minutes as ewm_minutes
 from frostdock.plans.wms import minutes as wms_minutes
-from frostdock.sources.scratch import Scratch
 from frostdock.sources.tables import Marks, MonthlyTable
 from frostdock.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 CUSTOMER_WAGE_TABLE = "wms_customer_wages"
+EWM_CUSTOMER_COST_TABLE = "ewm_customer_costs"
+MONTHS_PER_STEP = 12
 
 
 @dataclass(frozen=True)
@@ -40,10 +43,6 @@ class System:
     blast_freeze_hours: Callable[[DataFrame], DataFrame]
     monthly_wages: Callable[[Warehouse, Period], DataFrame]
 
-    @property
-    def wage_table(self) -> str:
-        return f"{self.name}_employee_wages"
-
 
 WMS = System(
     name="wms",
@@ -63,16 +62,23 @@ EWM = System(
 )
 
 
-def ewm_with_rules(count_bulk_picks: bool, inflate_replenishments: bool) -> System:
+def ewm_with_rules(
+    count_bulk_picks: bool, inflate_replenishments: bool, closed_at: datetime | None = None
+) -> System:
     """EWM with earlier rules switched on or off, to reproduce the months closed under them."""
     minutes = partial(
         ewm_minutes.activity_minutes,
         count_bulk_picks=count_bulk_picks,
         inflate_replenishments=inflate_replenishments,
+        closed_at=closed_at,
     )
     return replace(EWM, activity_minutes=minutes)
 
 
+def wage_table(system: System, spark: SparkSession, output: str) -> MonthlyTable:
+    return MonthlyTable(spark, f"{output}/{system.name}_employee_wages")
+
+
 def employee_wages(system: System, warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:
     """The rows of a system's employee wage table, without storing anything."""
     shares = hours.activity_shares(system.activity_minutes(warehouse, period))
@@ -83,9 +89,9 @@ def run_employee_costing(
     system: System, warehouse: Warehouse, output: str, period: Period, marks: Marks | None = None
 ) -> MonthlyTable:
     """Store a system's four hours tables, its activity shares and the wage table it returns."""
-    wage_table = MonthlyTable(warehouse.spark, f"{output}/{system.wage_table}")
-    with Scratch(warehouse.spark, "costing") as scratch:
-        minutes = scratch.store(system.activity_minutes(warehouse, period))
+    table = wage_table(system, warehouse.spark, output)
+    with warehouse.storing_intermediates():
+        minutes = warehouse.shared(system.activity_minutes, period)
         shares = hours.activity_shares(minutes)
         hours_tables = {
             f"{system.name}_total_hours": hours.total_hours(minutes),
@@ -96,8 +102,8 @@ def run_employee_costing(
         }
         _replace_all(warehouse, output, period, hours_tables)
         allocated = wages.allocate_to_activities(shares, system.monthly_wages(warehouse, period))
-        wage_table.replace_period(allocated, period, marks)
-    return wage_table
+        table.replace_period(allocated, period, marks)
+    return table
 
 
 def run_customer_costing(warehouse: Warehouse, output: str, period: Period) -> MonthlyTable:
@@ -105,22 +111,29 @@ def run_customer_costing(warehouse: Warehouse, output: str, period: Period) -> M
 
     The wages are those that the WMS employee costing stored under the same ``output``.
     """
-    employee_table = MonthlyTable(warehouse.spark, f"{output}/{WMS.wage_table}")
-    if not employee_table.has_period(period):
-        raise LookupError(f"run the WMS employee costing for {period} into {output} first")
-
-    wage_table = MonthlyTable(warehouse.spark, f"{output}/{CUSTOMER_WAGE_TABLE}")
-    with Scratch(warehouse.spark, "costing") as scratch:
-        minutes = scratch.store(wms_minutes.customer_activity_minutes(warehouse, period))
+    paid = _stored_wages(WMS, warehouse, output, period)
+    table = MonthlyTable(warehouse.spark, f"{output}/{CUSTOMER_WAGE_TABLE}")
+    with warehouse.storing_intermediates():
+        minutes = warehouse.shared(wms_minutes.customer_activity_minutes, period)
         hours_tables = {
             "wms_customer_total_hours": hours.customer_total_hours(minutes),
             "wms_customer_case_pick_hours": hours.customer_case_pick_hours(minutes),
             "wms_customer_handling_hours": hours.customer_handling_hours(minutes),
         }
         _replace_all(warehouse, output, period, hours_tables)
-        allocated = customers.customer_wages(minutes, employee_table.read_period(period))
-        wage_table.replace_period(allocated, period)
-    return wage_table
+        allocated = customers.customer_wages(minutes, paid)
+        table.replace_period(allocated, period)
+    return table
+
+
+def run_ewm_customer_costing(warehouse: Warehouse, output: str, period: Period) -> MonthlyTable:
+    """Store what each EWM worker cost each customer, from the wages stored under ``output``."""
+    paid = _stored_wages(EWM, warehouse, output, period)
+    cost_table = MonthlyTable(warehouse.spark, f"{output}/{EWM_CUSTOMER_COST_TABLE}")
+    with warehouse.storing_intermediates():
+        minutes = ewm_customers.customer_minutes(warehouse, period)
+        cost_table.replace_period(customers.pay_by_minutes(minutes, paid), period)
+    return cost_table
 
 
 def run_backfill(
@@ -128,30 +141,36 @@ def run_backfill(
     output: str,
     run_id: str,
     period: Period = ALL_TIME,
-    months_per_step: int | None = None,
+    months_per_step: int = MONTHS_PER_STEP,
 ) -> dict[System, MonthlyTable]:
     """Run both employee costings for many months, and return their wage tables.
 
     The months of a step are computed together in one pass, with the same result as one run per
-    month. By default the whole period is one step. A restart under the same ``run_id`` skips the
-    steps already stored, so smaller steps lose less work, at the price of more passes.
+    month. A restart under the same ``run_id`` skips the steps already stored, so smaller steps lose
+    less work, at the price of more passes.
     """
     tables = {}
     for system in (WMS, EWM):
-        tables[system] = MonthlyTable(warehouse.spark, f"{output}/{system.wage_table}")
+        tables[system] = wage_table(system, warehouse.spark, output)
         for step in _steps(system, warehouse, period, months_per_step):
             mark = f"backfill {step}"
-            if tables[system].marks().get(mark) == run_id:
+            if tables[system].resume().get(mark) == run_id:
                 log.info("%s costing for %s is already stored", system.name, step)
             else:
                 run_employee_costing(system, warehouse, output, step, {mark: run_id})
     return tables
 
 
-def _steps(system: System, warehouse: Warehouse, period: Period, size: int | None) -> list[Period]:
+def _stored_wages(system: System, warehouse: Warehouse, output: str, period: Period) -> DataFrame:
+    table = wage_table(system, warehouse.spark, output)
+    if not table.has_period(period):
+        name = system.name.upper()
+        raise LookupError(f"run the {name} employee costing for {period} into {output} first")
+    return table.read_period(period)
+
+
+def _steps(system: System, warehouse: Warehouse, period: Period, size: int) -> list[Period]:
     """Cut a period, without gaps, into steps that each hold ``size`` months with tasks."""
-    if size is None:
-        return [period]
     if size < 1:
         raise ValueError(f"a step needs at least one month, not {size}")
     locked = system.lock_column

@@ -35,8 +35,19 @@ def wms_customer_costing(
 ) -> DataFrame:
     """Run the monthly WMS employee and customer costings, and return the wages per customer."""
     warehouse, output = Warehouse.in_folder(spark, data_dir), scratch_folder(spark, "costing")
-    jobs.run_employee_costing(jobs.WMS, warehouse, output, period)
-    return jobs.run_customer_costing(warehouse, output, period).read()
+    with warehouse.storing_intermediates():
+        jobs.run_employee_costing(jobs.WMS, warehouse, output, period)
+        return jobs.run_customer_costing(warehouse, output, period).read()
+
+
+def ewm_customer_costing(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_MONTH
+) -> DataFrame:
+    """Run the monthly EWM employee and customer costings, and return the costs per customer."""
+    warehouse, output = Warehouse.in_folder(spark, data_dir), scratch_folder(spark, "costing")
+    with warehouse.storing_intermediates():
+        jobs.run_employee_costing(jobs.EWM, warehouse, output, period)
+        return jobs.run_ewm_customer_costing(warehouse, output, period).read()
 
 
 def costing_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The labour costs in plain DuckDB SQL."""
 
-from frostdock.plans.ewm.sql import EWM_ACTIVITY_SHARES, EWM_NET_MINUTES, EWM_TASKS
+from frostdock.plans.ewm.sql import EWM_ACTIVITY_SHARES, EWM_LINES, EWM_NET_MINUTES, EWM_TASKS
 from frostdock.plans.loads.sql import ORDER_HISTORY
 from frostdock.plans.wms.sql import (
     CUSTOMER_CASE_PICK_MINUTES,
@@ -51,6 +51,28 @@ WMS_EMPLOYEE_COSTING = f"SELECT * FROM ({WMS_EMPLOYEE_WAGES}) WHERE year = 2022
 
 EWM_EMPLOYEE_COSTING = f"SELECT * FROM ({EWM_EMPLOYEE_WAGES}) WHERE year = 2022 AND month = 9"
 
+EWM_CUSTOMER_COSTING = f"""
+WITH served AS (
+    SELECT line.plant_id, owner.customer_id, user_name, year, month, sum(minutes) AS worked
+    FROM ({EWM_LINES}) line
+    LEFT JOIN ewm_task_details pick ON pick.detail_type = 'PICK' AND pick.detail_sysid = pick_served
+    LEFT JOIN master_data owner ON owner.record_type = 'CUSTOMER'
+     AND owner.sysid = if(line.detail_code = 'RP', pick.customer_sysid, line.customer_sysid)
+    WHERE year = 2022 AND month = 9 AND phase = 'after' AND (
+        line.detail_code = 'RP'
+        OR line.master_code_sysid = 198 AND line.detail_code IN ('BP', 'BK', 'PL', 'PW', 'BL', 'SP')
+    )
+    GROUP BY ALL
+), paid AS (
+    SELECT plant_id, user_name, sum(employee_monthly_wage_amount)::DOUBLE AS amount
+    FROM ({EWM_EMPLOYEE_COSTING}) GROUP BY ALL
+)
+SELECT plant_id, customer_id, user_name, year, month, worked / 60 AS customer_hours,
+       if(sum(worked) OVER worker > 0, amount * worked / sum(worked) OVER worker, 0) AS labour_cost
+FROM served JOIN paid USING (plant_id, user_name)
+WINDOW worker AS (PARTITION BY plant_id, user_name)
+"""
+
 _CUSTOMER_SHARES = f"""
 employee AS ({WMS_EMPLOYEE_WAGES}), handled AS (
     SELECT *, sum(handling) OVER (PARTITION BY plant_id, user_name, year, month) AS whole

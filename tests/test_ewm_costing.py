@@ -4,7 +4,7 @@ from datetime import date
 
 from frostdock.periods import Period
 from frostdock.plans.costing import wages
-from frostdock.plans.ewm import double_stacks, intervals, minutes, tasks
+from frostdock.plans.ewm import customers, double_stacks, intervals, minutes, tasks
 from tests.building import at, money, warehouse_of
 from tests.comparing import rows_of
 
@@ -14,6 +14,8 @@ MASTER_DATA = [
     {"sysid": 51, "record_type": "PLANT", "plant_id": 145},
     {"sysid": 60, "record_type": "EWM_PRODUCT", "plant_id": 130, "pallet_factor": 40},
     {"sysid": 61, "record_type": "EWM_PRODUCT", "plant_id": 130, "pallet_factor": 40},
+    {"sysid": 70, "record_type": "CUSTOMER", "customer_id": 4100},
+    {"sysid": 71, "record_type": "CUSTOMER", "customer_id": 4200},
     *(
         {"sysid": n, "record_type": "CODE", "detail_code": c[:2], "master_code_sysid": int(c[3:])}
         for n, c in enumerate(CODES)
@@ -73,8 +75,8 @@ def test_each_missing_end_falls_back_to_the_header_and_repeated_details_multiply
         detail(2, "PICK", "08:00", "08:01"),
     ]
     headers = [header(1, "BP/198", "08:00", "09:00"), header(2, "PW/198", "10:00", "10:30")]
-    lines = intervals.task_lines(plant_with(headers, details), tasks.is_work())
-    assert rows_of(intervals.task_intervals(lines), "start_time", "minutes") == [
+    worked = intervals.task_intervals(plant_with(headers, details))
+    assert rows_of(worked, "start_time", "minutes") == [
         (at("08:00"), 5),
         (at("08:10"), 20),
         (at("10:00"), 30),
@@ -135,6 +137,29 @@ def test_a_replenishment_of_its_own_pick_was_counted_once_per_pick_in_the_system
     assert rows_of(weights, "minutes", "linked_lines", "weighted_minutes") == [(120, 1, 360)]
 
 
+def test_later_tasks_do_not_move_a_month_that_was_closed_with_inflated_hours():
+    details = [detail(1, "PICK"), detail(1, "RP", pick_task_detail_sysid=0), detail(2, "PICK")]
+    july = [header(1, "RP/155", "08:00", "09:00"), header(2, "BP/198", "2022-06-30", None)]
+    august = [header(3, "BP/198", "2022-08-01", None), header(4, "BP/198", "2022-08-03", None)]
+    later = plant_with(july + august, [*details, detail(3, "PICK"), detail(4, "PICK")])
+
+    def published(warehouse, **closing):
+        inflated = minutes.activity_minutes(warehouse, inflate_replenishments=True, **closing)
+        return rows_of(inflated, "month", "gross")
+
+    assert published(plant_with(july, details)) == published(later) == [(7, 120)]
+    assert published(later, closed_at=at("2022-08-02")) == [(7, 180)]
+
+
+def test_a_replenishment_serves_the_owners_of_the_picks_that_it_names():
+    details = [detail(99, "PICK", customer_sysid=70), detail(1, "PICK", customer_sysid=71)]
+    details += [detail(1, "RP", pick_task_detail_sysid=pick) for pick in (0, 0, 404)]
+    details += [detail(2, "PICK", "10:00", "10:05", customer_sysid=71)] * 2
+    headers = [header(1, "RP/155", "08:00", "09:00"), header(2, "BP/198", "10:00", "11:00")]
+    served = customers.customer_minutes(plant_with(headers, details))
+    assert rows_of(served, "customer_id", "minutes") == [(None, 60), (4100, 120), (4200, 10)]
+
+
 def test_pay_reaches_a_login_only_through_a_task_at_that_plant_in_that_month():
     def pay(amount, plant=130, userid=9, week_end=date(2022, 7, 23)):
         return {

@@ -241,6 +241,22 @@ def test_a_stopped_backfill_resumes_and_equals_one_pass(spark, rough_dir, tmp_pa
         assert_same_rows(table.read(), jobs.employee_wages(system, warehouse))
 
 
+def test_by_default_a_stopped_backfill_keeps_its_finished_steps(spark, tmp_path, monkeypatch):
+    starts = [at(f"{2021 + month // 12}-{month % 12 + 1:02d}-01") for month in range(13)]
+    warehouse, steps = warehouse_of(task_history=[{"lock_datetime": each} for each in starts]), []
+
+    def cost_or_stop(system, warehouse, output, step, marks):
+        steps.append(f"{system.name} {step}")
+        assert len(steps) != 2, "stopped by the test"
+        jobs.wage_table(system, spark, output).mark(marks)
+
+    monkeypatch.setattr(jobs, "run_employee_costing", cost_or_stop)
+    with pytest.raises(AssertionError, match="stopped by the test"):
+        jobs.run_backfill(warehouse, str(tmp_path), "audit")
+    jobs.run_backfill(warehouse, str(tmp_path), "audit")
+    assert steps == ["wms ..2021-12", "wms 2022-01..", "wms 2022-01..", "ewm .."]
+
+
 def test_a_backfill_step_needs_a_month(tmp_path):
     with pytest.raises(ValueError, match="at least one month"):
         jobs.run_backfill(plant_with(SHIFT), str(tmp_path), "audit", months_per_step=0)
