@@ -13,7 +13,9 @@ from pyspark.sql import SparkSession
 from frostdock.periods import Month, Period, RunClock
 from frostdock.plans.costing import jobs as costing
 from frostdock.plans.loads import history, repair
+from frostdock.plans.loads.outcomes import Outcome
 from frostdock.plans.loads.rebuild import rebuild_table
+from frostdock.plans.publishing.views import Deployment, deploy_views
 from frostdock.plans.workforce.plant_activity import rebuild_report
 from frostdock.queries import ready_made_queries
 from frostdock.session import STREAMING_SETTINGS, build_session
@@ -44,7 +46,7 @@ STREAMS = {
     "image-acceptance": (image_acceptance.start, ["image_tasks"]),
 }
 
-EXIT_FILE_REFUSED = 3
+EXIT_REFUSED = 3
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
@@ -75,7 +77,7 @@ def load(spark: SparkSession, args: Namespace) -> int | None:
         outcomes = history.load_new_files(target, zone, args.table, _clock(args))
     for file_name, outcome in outcomes.items():
         print(file_name, outcome)
-    return EXIT_FILE_REFUSED if history.Outcome.REFUSED in outcomes.values() else None
+    return EXIT_REFUSED if Outcome.REFUSED in outcomes.values() else None
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
@@ -114,7 +116,8 @@ def cost_wms(spark: SparkSession, args: Namespace) -> None:
 
 def cost_ewm(spark: SparkSession, args: Namespace) -> None:
     """Turn one month of EWM tasks into hours and wages per worker and activity."""
-    system = costing.ewm_with_rules(args.count_bulk_picks, args.inflate_replenishments)
+    closed_at = args.closed_at and args.closed_at.wall_time
+    system = costing.ewm_with_rules(args.count_bulk_picks, args.inflate_replenishments, closed_at)
     period = Period.month(args.year, args.month)
     costing.run_employee_costing(system, _warehouse(spark, args), args.output, period)
 
@@ -125,6 +128,12 @@ def cost_customers(spark: SparkSession, args: Namespace) -> None:
     costing.run_customer_costing(_warehouse(spark, args), args.output, period)
 
 
+def cost_ewm_customers(spark: SparkSession, args: Namespace) -> None:
+    """Spread one month of stored EWM employee wages over customers."""
+    period = Period.month(args.year, args.month)
+    costing.run_ewm_customer_costing(_warehouse(spark, args), args.output, period)
+
+
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Run both systems' employee costings for a range of months."""
     warehouse, period = _warehouse(spark, args), Period(args.first, args.last)
@@ -155,14 +164,28 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write the current rows of a stored table to a new folder of plain Parquet."""
-    rows = StoredTable(spark, args.table).read()
-    bookkeeping = [name for name in rows.columns if name.startswith("_")]
-    rows.drop(*bookkeeping).write.parquet(args.to)
+    StoredTable(spark, args.table).read().write.parquet(args.to)
+
+
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Give a stored table a name in the catalog, which every later job keeps current."""
+    table = StoredTable(spark, args.table)
+    if not table.exists():
+        raise FileNotFoundError(f"no table has been written to {table.path}")
+    table.publish(f"{args.namespace}.{args.name or table.path.rpartition('/')[2]}")
+
+
+def publish_views(spark: SparkSession, args: Namespace) -> int | None:
+    """Define the ledger and photo reports as permanent views. A refusal exits with 3."""
+    outcomes = deploy_views(spark, args.namespace, args.today or RunClock.now().today)
+    for view, outcome in outcomes.items():
+        print(view, outcome)
+    return EXIT_REFUSED if Deployment.REFUSED in outcomes.values() else None
 
 
 def superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the files that a stored table no longer uses. No job deletes them."""
-    for path in StoredTable(spark, args.table).superseded_files():
+    """List the folders that a stored table no longer uses. No job deletes them."""
+    for path in StoredTable(spark, args.table).superseded_folders():
         print(path)
 
 
@@ -199,12 +222,16 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("fact", choices=REPAIRS)
         command.add_argument("--file", required=True, help="the landing file's name")
 
-    wms, ewm, customers = (
-        add(run, "--data", "--output") for run in (cost_wms, cost_ewm, cost_customers)
-    )
+    monthly = (cost_wms, cost_ewm, cost_customers, cost_ewm_customers)
+    wms, ewm, *customers = (add(run, "--data", "--output") for run in monthly)
     for rule in ("--count-bulk-picks", "--inflate-replenishments"):
         ewm.add_argument(rule, action="store_true", help="apply this earlier rule")
-    for command in (wms, ewm, customers):
+    ewm.add_argument(
+        "--closed-at",
+        type=RunClock.parse,
+        help="when the month was closed, which decides the inflation (default: at its end)",
+    )
+    for command in (wms, ewm, *customers):
         command.add_argument("--year", required=True, type=int)
         command.add_argument("--month", required=True, type=int, choices=range(1, 13))
 
@@ -212,11 +239,16 @@ def build_parser() -> argparse.ArgumentParser:
     filling.add_argument("--run-id", required=True, help="give the same id to resume a stopped run")
     filling.add_argument("--first", type=Month.parse, metavar="YYYY-MM", help="default: no limit")
     filling.add_argument("--last", type=Month.parse, metavar="YYYY-MM", help="default: no limit")
-    filling.add_argument("--months-per-step", type=int, help="default: all months in one step")
+    filling.add_argument("--months-per-step", type=int, default=costing.MONTHS_PER_STEP)
 
     report = add(plant_activity, "--data", "--table")
     report.add_argument("--moves", required=True, help="the folder of the stored location history")
-    report.add_argument("--today", type=date.fromisoformat, metavar="YYYY-MM-DD")
+    naming, deploying = add(publish, "--table"), add(publish_views)
+    naming.add_argument("--name", help="default: the name of the table's folder")
+    for command in (naming, deploying):
+        command.add_argument("--namespace", required=True, help="an existing schema of the catalog")
+    for command in (report, deploying):
+        command.add_argument("--today", type=date.fromisoformat, metavar="YYYY-MM-DD")
 
     streaming = add(stream, "--table", "--every")
     streaming.add_argument("job", choices=STREAMS)

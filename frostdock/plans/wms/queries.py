@@ -6,10 +6,15 @@ from pyspark.sql import functions as F
 from frostdock.functions.measures import in_hours
 from frostdock.plans import hours
 from frostdock.plans.grains import WORKER_MONTH
-from frostdock.plans.wms import breaks, double_stacks, minutes, tasks
+from frostdock.plans.wms import breaks, double_stacks, master_audit, minutes, tasks
 from frostdock.sources.warehouse import Warehouse, read_table
 
 
+def master_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The locations, customers and products with missing, repeated or incomplete master rows."""
+    return master_audit.master_data_problems(Warehouse.in_folder(spark, data_dir))
+
+
 def wms_gross_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billable task hours per plant, worker and month, before breaks are deducted."""
     costed = tasks.costed(read_table(spark, data_dir, "task_history"))

@@ -241,3 +241,38 @@ LEFT JOIN ({CUSTOMER_CASE_PICK_MINUTES}) USING (plant_id, customer_id, user_name
 CUSTOMER_HANDLING_HOURS = f"""
 SELECT * EXCLUDE (handling), handling / 60 AS handling_hours_cust FROM ({CUSTOMER_HANDLING_MINUTES})
 """
+
+MASTER_DATA_AUDIT = """
+WITH entry AS (
+    SELECT record_type, plant_id, location_id, qualifier AS value
+    FROM master_data WHERE record_type = 'LOCATION'
+    UNION ALL BY NAME
+    SELECT record_type, customer_id, trim(guideline, ' ') AS value
+    FROM master_data WHERE record_type = 'CUSTOMER'
+    UNION ALL BY NAME
+    SELECT record_type, customer_id, product_id, pallet_factor::VARCHAR AS value
+    FROM master_data WHERE record_type = 'PRODUCT'
+), mention AS (
+    SELECT *, true AS listed FROM entry
+    UNION ALL BY NAME
+    SELECT 'LOCATION' AS record_type, plant_id,
+           unnest(list_distinct([from_location, to_location])) AS location_id
+    FROM task_history
+    UNION ALL BY NAME
+    SELECT 'CUSTOMER' AS record_type, customer_id FROM task_history WHERE customer_id <> 0
+    UNION ALL BY NAME
+    SELECT 'PRODUCT' AS record_type, customer_id, product_id FROM task_details
+)
+SELECT record_type, plant_id, location_id, customer_id, product_id,
+       CASE WHEN count(listed) = 0 THEN 'missing'
+            WHEN count(DISTINCT [value]) FILTER (listed) > 1 THEN 'conflicting'
+            WHEN count(listed) > 1 THEN 'repeated'
+            WHEN count(value) = 0 THEN 'no_value' END AS problem,
+       count(listed) AS master_rows, count(*) - count(listed) AS using_rows
+FROM mention
+WHERE CASE record_type WHEN 'LOCATION' THEN plant_id || location_id
+                       WHEN 'PRODUCT' THEN customer_id || product_id
+                       ELSE customer_id::VARCHAR END IS NOT NULL
+GROUP BY record_type, plant_id, location_id, customer_id, product_id
+HAVING problem IS NOT NULL
+"""

@@ -10,6 +10,7 @@ from frostdock.plans.ewm import queries as ewm
 from frostdock.plans.images import queries as images
 from frostdock.plans.ledger import queries as ledger
 from frostdock.plans.loads import queries as loads
+from frostdock.plans.publishing import queries as publishing
 from frostdock.plans.stock import queries as stock
 from frostdock.plans.wms import queries as wms
 from frostdock.plans.workforce import queries as workforce
@@ -20,9 +21,10 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def ready_made_queries() -> dict[str, Query]:
     """The public functions of all ``queries`` modules, subject by subject."""
+    subjects = wms, ewm, costing, loads, workforce, stock, ledger, images, publishing, streams
     return {
         name: member
-        for module in (wms, ewm, costing, loads, workforce, stock, ledger, images, streams)
+        for module in subjects
         for name, member in vars(module).items()
         if inspect.isfunction(member) and inspect.getmodule(member) is module and name[0] != "_"
     }

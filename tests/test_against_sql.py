@@ -7,6 +7,7 @@ from frostdock.plans.ewm import sql as ewm
 from frostdock.plans.images import sql as images
 from frostdock.plans.ledger import sql as ledger
 from frostdock.plans.loads import sql as loads
+from frostdock.plans.publishing import sql as publishing
 from frostdock.plans.stock import sql as stock
 from frostdock.plans.wms import sql as wms
 from frostdock.plans.workforce import sql as workforce
@@ -33,7 +34,7 @@ STATEMENTS = {
     "stream_image_acceptance": streams.IMAGE_ACCEPTANCE_WINDOWS,
 } | {
     name: getattr(module, name.upper())
-    for module in (wms, ewm, costing, loads, workforce, stock, ledger, images)
+    for module in (wms, ewm, costing, loads, workforce, stock, ledger, images, publishing)
     for name in QUERIES
     if hasattr(module, name.upper())
 }

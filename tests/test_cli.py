@@ -36,7 +36,7 @@ def test_a_refused_file_is_reported_by_name_and_exit_code(spark, data, tmp_path,
     assert run(f"watch moves {places} {NOW}") == 0
     zone.deliver_file(rows.union(rows), "second")
     assert run(f"load moves {places} --file first") == 0
-    assert run(f"load moves {places}") == cli.EXIT_FILE_REFUSED
+    assert run(f"load moves {places}") == cli.EXIT_REFUSED
     assert capsys.readouterr().out == "first loaded\nsecond refused\n"
 
 
