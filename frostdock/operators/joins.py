@@ -106,8 +106,8 @@ def pair_join(
     )
     partners = _in_tiles(right.where(all_present(keys)), crowded, keys, "_right", "_left")
     joined = _in_tiles(left, crowded, keys, "_left", "_right").join(
-        partners.drop("_paired").withColumn("_matched", F.lit(True)),
-        [*keys, "_left", "_right"],
+        partners.drop("_paired", *keys).withColumn("_matched", F.lit(True)),
+        "_tile",
         "left" if keep_unmatched else "inner",
     )
     # A tile that happens to lack right rows is no missing match if its key has some.
@@ -190,7 +190,9 @@ def _in_tiles(
         .withColumn("_copies", F.ceil((copies - share) / own_parts))
         .withColumn(own, (first_part + share) % own_parts)
         .withColumn(other, F.explode(F.sequence(F.lit(0), other_parts - 1)))
-        .repartition(task_count(rows.sparkSession), *keys, "_left", "_right")
+        # As one column, no constant part of the key is optimized away, which would shuffle anew.
+        .withColumn("_tile", F.struct(*keys, "_left", "_right"))
+        .repartition(task_count(rows.sparkSession), "_tile")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
-        .select(*rows.columns, "_left", "_right", "_paired")
+        .select(*rows.columns, "_tile", "_paired")
     )

@@ -49,10 +49,9 @@ def hot_rows(spark, configure):
     return ids.selectExpr("if(id % 3 = 0, 0, nullif(id, 1)) AS key", "id")
 
 
-def largest_share(rows):
+def largest_share(rows, whole=ROWS):
     sizes = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.xxhash64(*rows.columns)))
-    sizes = [size for _, size, _ in sizes.collect()]
-    return max(sizes) / sum(sizes)
+    return max(size for _, size, _ in sizes.collect()) / whole
 
 
 @pytest.mark.parametrize("name", QUERIES_WITH_HARD_JOINS)
@@ -126,7 +125,7 @@ def test_a_hot_key_is_spread_in_a_running_value(hot_rows, configure):
 def test_the_pairs_of_exact_copies_are_spread_under_adaptive_execution(spark, sample_dir):
     row = read_table(spark, sample_dir, "expenses").dropna().limit(1)
     copies = row.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(1500)))).drop("copy")
-    assert largest_share(by_month(copies).select("expense_debit")) < 0.3
+    assert largest_share(by_month(copies).select("expense_debit"), 12 * 1500**2) < 0.3
 
 
 @pytest.mark.usefixtures("hot_rows")
@@ -134,11 +133,11 @@ def test_the_pairs_of_one_basket_or_one_hour_are_spread_under_adaptive_execution
     def side(*columns):
         return spark.range(2000).selectExpr("int(id < 0) AS key", *columns)
 
-    assert largest_share(joins.pair_join(side("id AS a"), side("id AS b"), ["key"])) < 0.2
+    assert largest_share(joins.pair_join(side("id AS a"), side("id AS b"), ["key"]), 2000**2) < 0.2
     noon = "TIMESTAMP_NTZ '2022-07-21 12:00'"
     inner, outer = side(f"{noon} AS a"), side(f"{noon} AS b")
     pairs = intervals.join_containing(inner, outer, ["key"], ("a", "a"), ("b", "b"))
-    assert largest_share(pairs) < 0.2
+    assert largest_share(pairs, 2000**2) < 0.2
 
 
 @pytest.mark.parametrize("step", [0, 1], ids=["equal times", "differing times"])
