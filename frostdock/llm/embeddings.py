@@ -21,6 +21,7 @@ from frostdock.functions.measures import or_zero
 from frostdock.llm.identity import one_row_per_id
 from frostdock.llm.links import TALLIES, cluster, spread_tiles, tally
 from frostdock.llm.multi_index import MultiIndex, unit_rows
+from frostdock.llm.sampling import draw
 from frostdock.llm.tasks import Columns, map_groups, map_partitions
 from frostdock.operators.joins import lookup
 from frostdock.sources.scratch import Scratch, materialize
@@ -90,11 +91,8 @@ def _with_cells(vectors: DataFrame, search: CosineSearch) -> DataFrame:
     count, dimension = vectors.agg(F.count("*"), F.mode(F.size("vector"), True)).first()
     if not count:
         return vectors.withColumn("cells", F.array().cast("array<bigint>"))
-    drawn = (
-        vectors.where(F.size("vector") == dimension)
-        .orderBy(F.xxhash64(F.lit(search.seed), "representative"))
-        .limit(max(1, search.sample_values // dimension))
-    )
+    usual = vectors.where(F.size("vector") == dimension)
+    drawn = draw(usual, "representative", max(1, search.sample_values // dimension), search.seed)
     sample = _unit_matrix(drawn.select("vector").toArrow()["vector"].combine_chunks(), dimension)
     random = np.random.default_rng(search.seed)
     index = MultiIndex.fit(sample, math.ceil(math.sqrt(count / search.cell_size)), random)

@@ -14,6 +14,7 @@ from frostdock.llm.tasks import Columns
 from frostdock.operators.graphs import connected_components
 from frostdock.operators.grouping import stack
 from frostdock.operators.joins import lookup
+from frostdock.operators.skew import task_count
 from frostdock.sources.scratch import materialize
 
 TALLIES = "representative bigint, partners bigint, anchor bigint"
@@ -53,8 +54,7 @@ def cluster(classes: DataFrame, tallies: DataFrame) -> DataFrame:
 
 def spread_tiles(members: DataFrame, tile: list[str]) -> DataFrame:
     """Deal tiles to all tasks. Adaptive execution would merge them, as their input is small."""
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return members.repartition(tasks, *tile)
+    return members.repartition(task_count(members.sparkSession), *tile)
 
 
 def _roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

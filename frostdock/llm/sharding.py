@@ -67,11 +67,10 @@ def assign_shards(
     to their range, and other dimensions are categories. The rows are stored once, so pass them
     without large columns.
 
-    A null counts as no bytes, and as the least value of a dimension. Ties, such as copies of a
-    text, stay together unless a cut has to part them. Rows with a null or repeated ``key`` are
-    placed like any others. A row larger than a shard is never cut, so other shards get less, or
-    nothing. An empty table gives an empty result. Existing ``shard`` and ``slot`` columns are
-    replaced.
+    A null counts as no bytes, and as the least value of a dimension. Rows that tie at a cut, copies
+    included, are parted by a hash of their ``key``. Those with a null or repeated one are placed
+    like any others. A row larger than a shard is never cut, so other shards get less, or nothing.
+    An empty table gives an empty result. Existing ``shard`` and ``slot`` columns are replaced.
     """
     if (shards is None) == (target_bytes is None):
         raise ValueError("give either shards or target_bytes")
