@@ -1,11 +1,16 @@
-"""Cutting a page into its leaf blocks: the runs of text between block-level tags."""
+"""Cutting a page into its leaf blocks: the runs of text between block-level tags.
+
+One line break is white space within a block, and two in a row end it.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from functools import cached_property
 from html import unescape
+from itertools import accumulate
 
 BLOCK_TAGS = tuple(
     """
@@ -69,6 +74,28 @@ class Page:
     elements: list[Element] = field(default_factory=lambda: [Element("body", "", 0, 0, 0)])
     blocks: list[Block] = field(default_factory=list)
 
+    def share_of_prose(self, element: Element) -> float:
+        """How much of the page's text outside links lies in the element."""
+        prose = self._prose_before
+        return (prose[element.end_block] - prose[element.first_block]) / (prose[-1] + 1)
+
+    def has_headline(self, element: Element) -> bool:
+        headlines = self._headlines_before
+        return headlines[element.end_block] > headlines[element.first_block]
+
+    def centres_on(self, element: Element) -> bool:
+        """Whether the element has a headline, further blocks, and most of the prose."""
+        has_more = element.end_block - element.first_block > 1
+        return has_more and self.has_headline(element) and self.share_of_prose(element) > 0.5
+
+    @cached_property
+    def _prose_before(self) -> list[float]:
+        return [0, *accumulate(len(block.text) * (1 - block.link_share) for block in self.blocks)]
+
+    @cached_property
+    def _headlines_before(self) -> list[int]:
+        return [0, *accumulate(self.elements[block.element].tag == "h1" for block in self.blocks)]
+
 
 def read_page(html: str | None) -> Page:
     """Any text is accepted. Missing end tags are implied, and surplus ones ignored."""
@@ -89,13 +116,14 @@ class _Reader:
         self._open = [0]
         self._open_tags: Counter[str] = Counter()
         self._texts: list[str] = []
-        self._in_link = False
+        self._in_link = self._after_break = False
         self._linked = 0
 
     def add_text(self, text: str) -> None:
         if "&" in text:
             text = unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
         self._texts.append(text)
+        self._after_break &= text.isspace()
         if self._in_link:
             self._linked += len(text.strip())
 
@@ -108,10 +136,11 @@ class _Reader:
                 self._start(tag, attributes)
         elif tag == "a":
             self._in_link = not is_end and "href" in attributes.lower()
+        elif tag == "hr" or (tag == "br" and self._after_break):
+            self._end_block()
         elif tag == "br":
             self._texts.append(" ")
-        elif tag == "hr":
-            self._end_block()
+            self._after_break = True
 
     def finish(self) -> Page:
         self._end_block()

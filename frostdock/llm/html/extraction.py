@@ -13,14 +13,9 @@ from pyspark.sql import functions as F
 from frostdock.llm.arrays import offsets_of
 from frostdock.llm.html import lstm
 from frostdock.llm.html.blocks import Page, read_page
-from frostdock.llm.html.features import (
-    BOILERPLATE_CUE,
-    CONTENT_CUE,
-    FEATURES,
-    block_vectors,
-    tag_paths,
-)
+from frostdock.llm.html.features import FEATURES, block_vectors, marked_as_article
 from frostdock.llm.html.layouts import compose_page
+from frostdock.llm.sampling import draw
 from frostdock.llm.tasks import Columns, map_chunks, unpack
 
 # Longer pages are cut into sequences of this many blocks for training, and one of them is used.
@@ -29,22 +24,17 @@ _WORDS_FOR_LAYOUTS = 2000
 
 
 def train_labeller(
-    pages: DataFrame, sample_pages: int = 400, layouts: int = 1600, seed: int = 0
+    pages: DataFrame, sample_pages: int = 400, layouts: int = 2400, seed: int = 0
 ) -> lstm.BiLstm:
     """Fit the labeller on at most ``sample_pages`` random pages, without labels made by hand.
 
     A sampled page whose markup marks its article is labelled by that. The sample's text also fills
     about ``layouts`` made-up pages, from which the labeller learns to do without such marks.
     """
-    sample = (
-        pages.select("html", F.xxhash64(F.lit(seed), "page_id").alias("lot"))
-        .where(F.isnotnull("html"))
-        .orderBy("lot", "html")
-        .limit(sample_pages)
-    )
+    sample = draw(pages.select("page_id", "html"), "page_id", sample_pages, seed).drop("page_id")
     # A blank page gives an empty crawl its layouts too.
     sample = sample.union(pages.sparkSession.range(0, 1, 1, 1).select(F.lit(""), F.lit(seed)))
-    sampled = 1 + pages.where(F.isnotnull("html")).limit(sample_pages).count()
+    sampled = 1 + min(pages.count(), sample_pages)
     examples = map_chunks(
         sample,
         partial(_examples, -(-layouts // sampled)),
@@ -119,8 +109,7 @@ def _examples(layouts_per_page: int, rows: pa.RecordBatch) -> Columns:
 
 
 def _labelled_pages(page: Page, lot: int, layouts: int) -> Iterator[tuple[Page, list[bool]]]:
-    marked = [path & (CONTENT_CUE | BOILERPLATE_CUE) == CONTENT_CUE for path in tag_paths(page)]
-    if any(marked):
+    if any(marked := marked_as_article(page)):
         yield page, marked
     words = (word for block in page.blocks for word in block.text.split())
     some_words = list(islice(words, _WORDS_FOR_LAYOUTS))

@@ -5,7 +5,6 @@ import zlib
 from collections import Counter
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +33,7 @@ _HIDING = re.compile(
 )
 
 # A tag path is a set of bits: three cues, the tags on the path, the last tag, and hashed names.
-CONTENT_CUE, BOILERPLATE_CUE, HEADER_CUE = 1, 2, 4
+_CONTENT_CUE, _BOILERPLATE_CUE, _HEADER_CUE = 1, 2, 4
 _CUES, _NAME_BITS = 3, 32
 _TAG_BIT = {tag: 1 << _CUES + number for number, tag in enumerate(BLOCK_TAGS)}
 _FIRST_NAME_BIT = _CUES + 2 * len(BLOCK_TAGS)
@@ -49,7 +48,7 @@ FEATURES = 8 * _PATH_BYTES + _WORD_SLOTS + _MEASURES
 
 def block_vectors(pages: Sequence[Page]) -> np.ndarray:
     """One row of ``FEATURES`` numbers for each block of the pages, in order."""
-    paths = b"".join(path.to_bytes(_PATH_BYTES) for page in pages for path in tag_paths(page))
+    paths = b"".join(path.to_bytes(_PATH_BYTES) for page in pages for path in _tag_paths(page))
     path_bits = np.unpackbits(np.frombuffer(paths, np.uint8)).reshape(-1, 8 * _PATH_BYTES)
     path_bits[:, -_CUES:] *= _CUE_EMPHASIS
     words = _hashed_words([block.text for page in pages for block in page.blocks])
@@ -57,11 +56,28 @@ def block_vectors(pages: Sequence[Page]) -> np.ndarray:
     return np.hstack([path_bits, words, shapes], dtype=np.float32)
 
 
-def tag_paths(page: Page) -> list[int]:
+def marked_as_article(page: Page) -> list[bool]:
+    """Which blocks the markup itself declares to be the article: none, if it does not say.
+
+    Of nested content elements the innermost counts that has the headline and much of the prose.
+    """
+    clean = [path & (_CONTENT_CUE | _BOILERPLATE_CUE) == _CONTENT_CUE for path in _tag_paths(page)]
+    article = page.elements[0]
+    for element in page.elements:
+        if _own_bits(element.tag, element.attributes) & _CONTENT_CUE and page.centres_on(element):
+            article = element
+    return [ok and article.first_block <= n < article.end_block for n, ok in enumerate(clean)]
+
+
+def _tag_paths(page: Page) -> list[int]:
     """The bits of each block's path from the top of the page."""
     paths = [0]
     for element in page.elements[1:]:
-        paths.append(paths[element.parent] | _own_bits(element.tag, element.attributes))
+        bits = _own_bits(element.tag, element.attributes)
+        # A form or a "sidebar-layout" around the whole article says nothing against it.
+        if bits & _BOILERPLATE_CUE and page.centres_on(element):
+            bits = _TAG_BIT["div"]
+        paths.append(paths[element.parent] | bits)
     return [
         paths[block.element] | _TAG_BIT[page.elements[block.element].tag] << len(BLOCK_TAGS)
         for block in page.blocks
@@ -78,10 +94,10 @@ def _own_bits(tag: str, attributes: str) -> int:
     for word in words:
         bits |= 1 << _FIRST_NAME_BIT + zlib.crc32(word.encode()) % _NAME_BITS
     if tag in _BOILERPLATE_TAGS or words & _BOILERPLATE_WORDS or _HIDING.search(attributes):
-        return bits | BOILERPLATE_CUE
+        return bits | _BOILERPLATE_CUE
     if tag in _CONTENT_TAGS or words & _CONTENT_WORDS:
-        return bits | CONTENT_CUE
-    return bits | HEADER_CUE if "header" in (tag, *words) else bits
+        return bits | _CONTENT_CUE
+    return bits | _HEADER_CUE if "header" in (tag, *words) else bits
 
 
 def _hashed_words(texts: list[str]) -> np.ndarray:
@@ -95,9 +111,7 @@ def _hashed_words(texts: list[str]) -> np.ndarray:
 def _shapes(page: Page) -> list[tuple[float, ...]]:
     """Measures of each block, and of its *container*: the parent of its element."""
     blocks, elements = page.blocks, page.elements
-    prose = [0, *accumulate(len(block.text) * (1 - block.link_share) for block in blocks)]
     siblings = Counter(elements[block.element].parent for block in blocks)
-    headlines = [0, *accumulate(elements[block.element].tag == "h1" for block in blocks)]
     rows, previous = [], elements[0]
     for block in blocks:
         element = elements[block.element]
@@ -113,10 +127,10 @@ def _shapes(page: Page) -> list[tuple[float, ...]]:
                 element.parent == previous.parent,
                 element.depth > previous.depth,
                 element.depth < previous.depth,
-                (prose[container.end_block] - prose[container.first_block]) / (prose[-1] + 1),
-                (prose[outer.end_block] - prose[outer.first_block]) / (prose[-1] + 1),
-                headlines[container.end_block] > headlines[container.first_block],
-                headlines[outer.end_block] > headlines[outer.first_block],
+                page.share_of_prose(container),
+                page.share_of_prose(outer),
+                page.has_headline(container),
+                page.has_headline(outer),
             )
         )
         previous = element

@@ -43,9 +43,10 @@ def compose_page(words: Sequence[str], seed: int) -> tuple[Page, list[bool]]:
 class _Composer:
     def __init__(self, words: Sequence[str], chance: random.Random) -> None:
         self._words, self._chance = words, chance
-        self._candour = chance.choice([0, 0, 0.7, 1, 1])
+        self._candour = chance.choice([0, 0, 0.6, 0.8, 1])
         self._prefers_tags = chance.random()
         self._paragraph_tag = chance.choice(["p", "p", "p", "div"])
+        self._frame_tag = chance.choice(["div", "div", "div", "section", "td"])
 
     def page(self) -> str:
         column = self._article() + self._some(self._sidebar, self._comments, self._form)
@@ -59,7 +60,7 @@ class _Composer:
 
     def _article(self) -> str:
         title = self._content(self._chance.choice(["h1", "h1", "h1", "h2"]), 12)
-        title = f"<header>{title}</header>" if self._maybe(0.15 * self._candour) else title
+        title = f"<header>{title}</header>" if self._maybe(0.3 * self._candour) else title
         length = self._chance.choice([1, 2, 3, 5, 8, 12, 20])
         body = self._content(self._paragraph_tag, 120)
         body += "".join(self._passage() for _ in range(length - 1))
@@ -87,7 +88,7 @@ class _Composer:
                 return self._content(self._paragraph_tag, self._chance.choice([4, 40, 120, 120]))
 
     def _header(self) -> str:
-        name = self._enclose(self._chance.choice(["div", "h1", "p"]), self._link_or_text(3))
+        name = self._enclose(self._chance.choice(["div", "h1", "p", "span"]), self._link_or_text(3))
         return self._part("header", name + self._some(self._menu))
 
     def _menu(self) -> str:
@@ -100,16 +101,20 @@ class _Composer:
         return self._part("advert", self._remark(20))
 
     def _sidebar(self) -> str:
-        heading = self._enclose("h3", self._text(3)) * self._maybe(0.6)
-        return self._part("sidebar", heading + self._remark(50) * self._maybe(0.4) + self._links(8))
+        heading = self._enclose("h3", self._text(3)) * self._maybe(0.5)
+        remark, links = self._remark(50), self._links(8)
+        return self._part("sidebar", heading + self._chance.choice([links, remark, remark + links]))
 
     def _comments(self) -> str:
-        comments = (
-            self._part("comment", self._enclose("div", self._link_or_text(3)) + self._remark(70))
-            for _ in range(self._chance.randint(1, 4))
-        )
-        heading = self._enclose("h3", self._text(2)) * self._maybe(0.6)
-        return self._part("comments", heading + "".join(comments))
+        author_tag = self._chance.choice(["div", "h4", "b", "b"])
+        comments = [
+            self._enclose(author_tag, self._link_or_text(3)) * is_signed + self._remark(70)
+            for is_signed in [self._maybe(0.7)] * self._chance.randint(1, 4)
+        ]
+        if self._maybe(0.7):
+            comments = [self._part("comment", comment) for comment in comments]
+        heading = self._enclose(self._chance.choice(["h2", "h3"]), self._text(2))
+        return self._part("comments", heading * self._maybe(0.5) + "".join(comments))
 
     def _form(self) -> str:
         controls = self._enclose("label", self._text(4)) + self._enclose("button", self._text(2))
@@ -123,21 +128,22 @@ class _Composer:
     def _part(self, kind: str, inner: str) -> str:
         tag, names = _PARTS[kind]
         if not self._maybe(self._candour):
-            return self._neutral(inner)
+            is_cell = self._frame_tag == "td"
+            return self._neutral("div" if is_cell and "<td" in inner else self._frame_tag, inner)
         if tag and self._maybe(self._prefers_tags):
             return self._enclose(tag, inner)
         tag = self._chance.choice(["div", "div", "section"])
         return f'<{tag} class="{self._chance.choice(names.split())}">{inner}</{tag}>'
 
     def _nested(self, inner: str) -> str:
-        if self._maybe(0.05):
-            return f"<table><tr><td>{inner}</td></tr></table>"
-        return self._neutral(inner) if self._maybe(0.3) else inner
+        if self._frame_tag == "td" and inner.startswith("<td"):
+            return f"<table><tr>{inner}</tr></table>"
+        return self._neutral("div", inner) if self._maybe(0.3) else inner
 
-    def _neutral(self, inner: str) -> str:
+    def _neutral(self, tag: str, inner: str) -> str:
         generated = "".join(self._chance.choices("bcdfgjkqvxz", k=4))
         name = self._chance.choice([generated, "", self._chance.choice(_NEUTRAL_NAMES)])
-        return f'<div class="{name}">{inner}</div>'
+        return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _links(self, longest: int) -> str:
         links = [self._link(longest) for _ in range(self._chance.randint(2, 6))]

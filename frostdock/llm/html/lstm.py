@@ -80,7 +80,7 @@ def fit(
     labels: np.ndarray,
     random: np.random.Generator,
     width: int = 24,
-    updates: int = 300,
+    updates: int = 600,
     learning_rate: float = 0.02,
 ) -> BiLstm:
     """Train with Adam on sequences that are not empty, at a rate that falls to zero."""

@@ -29,6 +29,9 @@ LAYOUTS = {
         {STORY}<div class="ad-slot">Buy more things today.</div></div>
         <div class="sidebar"><p>{prose(8, 40)}.</p></div></div>
         <div class="comment">{REMARK}</div><div style="display: none">Thank you.</div>""",
+    "one big form": f"""
+        <form id="page"><table><tr><td class="leftnav">{LINKS}</td><td>{STORY}</td></tr></table>
+        <div class="footer">Contact us at any time.</div></form>""",
     "no hints": f"""
         <div class="k1">{LINKS}</div><div class="k2"><div class="k3">{STORY}</div>
         <div><h3>Replies</h3><div>{REMARK}</div><div>{REMARK}</div></div></div>
@@ -53,11 +56,12 @@ def labeller(spark, sample_dir):
         ("<title>t</title><script>a='</p><p>x'</script><!-- <p>y --><P>one<p>two", ["one", "two"]),
         ("<p> a\n\t<b>b</b>c<br>d&nbsp;&lt;i&gt; &amp;amp; &#233;</p>", ["a bc d <i> &amp; é"]),
         ("<div title='a > b'>1 < 2<hr>3</span></div></div>tail", ["1 < 2", "3", "tail"]),
+        ("a<br>b<br/> <br>c", ["a b", "c"]),
         ("<p>a<svg/>b<style>p{}", ["ab"]),
         ("<div>" * 20_000 + "deep<a b='" + "<" * 50_000, ["deep"]),
         ("&#" + "9" * 5000 + ";", ["\ufffd"]),
     ],
-    ids=range(6),
+    ids=lambda value: str(value)[:12],
 )
 def test_blocks(markup, blocks):
     assert [block.text for block in read_page(markup).blocks] == blocks
