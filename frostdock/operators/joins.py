@@ -183,6 +183,10 @@ def _in_tiles(
     own_parts, other_parts = (F.coalesce(f"{side}_parts", F.lit(1)) for side in (own, other))
     copies, share = F.col("_copies"), F.col("_share")
     first_part = F.pmod(F.xxhash64(*rows.columns), own_parts)
+    # The join shuffles anew unless its key is exactly the tile. In one column of a plain type, the
+    # tile is neither cast nor stripped of a constant part.
+    fields = [*rows.select(*keys).dtypes, ("_left", "bigint"), ("_right", "bigint")]
+    tile_type = f"struct<{', '.join(f'`{name}`: {sql_type}' for name, sql_type in fields)}>"
     counted = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
     return (
         lookup(counted, crowded, keys, nulls_match=True)
@@ -190,8 +194,7 @@ def _in_tiles(
         .withColumn("_copies", F.ceil((copies - share) / own_parts))
         .withColumn(own, (first_part + share) % own_parts)
         .withColumn(other, F.explode(F.sequence(F.lit(0), other_parts - 1)))
-        # As one column, no constant part of the key is optimized away, which would shuffle anew.
-        .withColumn("_tile", F.struct(*keys, "_left", "_right"))
+        .withColumn("_tile", F.struct(*keys, "_left", "_right").cast(tile_type))
         .repartition(task_count(rows.sparkSession), "_tile")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
         .select(*rows.columns, "_tile", "_paired")
