@@ -109,7 +109,8 @@ def _replace_frequent_pairs(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs that become nonterminals from ``next_symbol`` on, and the sequence with those."""
     neighbours = np.ndarray(len(sequence) - 1, "<u8", sequence, strides=sequence.strides).copy()
-    pair_at, pairs = pd.factorize(neighbours)
+    # Few pairs are distinct, and a table sized for those stays in the processor's cache.
+    pair_at, pairs = pd.factorize(neighbours, size_hint=len(neighbours) // 8)
     counts = np.bincount(pair_at).astype(np.int32)
     counts[counts < _MIN_USES] = 0
     chosen = _without_overlaps(counts[pair_at])

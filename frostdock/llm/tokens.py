@@ -1,8 +1,9 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
+import os
+import string
 from functools import cached_property
 from itertools import chain
-from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -11,15 +12,17 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from frostdock.llm.arrays import offsets_of
+from frostdock.llm.tasks import pack, utf8_bytes
 
 # How token ids are held in binary columns: little-endian, unsigned, 32 bits.
 TOKEN_ID = np.dtype("<u4")
 ENCODING_CHUNK_BYTES = 6 << 20
 
 _CACHE = pa.schema({"word": pa.string(), "ids": pa.large_list(pa.uint32())})
-_TEXTS_PER_CALL = 64
-_WORDS_PER_CALL = 200
+_TEXTS_PER_CALL = 16
+_WORDS_PER_LINE = 50
 _PROBE = "It's  a Probe,\tof 12 wörds'\n's \x0b\x0c\r(one) \u0301by one. "
+_PROBE += " ".join(f"a{mark} B{mark}{mark}c" for mark in string.punctuation)
 
 
 class TextEncoder:
@@ -45,6 +48,8 @@ class TextEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -54,8 +59,34 @@ class TextEncoder:
     def _encodes_words_alone(self) -> bool:
         if not getattr(self._tokenizer.model, "end_of_word_suffix", None):
             return False
-        together, apart = (self._whole(pa.array(texts))[0] for texts in ([_PROBE], _PROBE.split()))
-        return np.array_equal(together, apart)
+        probe = pa.array([_PROBE])
+        return np.array_equal(self._whole(probe)[0], self._whole(self._split(probe).flatten())[0])
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        """For each id, whether its token is the last of a word."""
+        vocabulary, suffix = self._tokenizer.get_vocab(), self._tokenizer.model.end_of_word_suffix
+        ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        return ends
+
+    @cached_property
+    def _byte_classes(self) -> bytes:
+        """1 for ASCII letters, 2 for the punctuation that no special token holds, and else 0."""
+        special = "".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        marks = set(string.punctuation) - set(special)
+        return bytes(
+            (char in string.ascii_letters) + 2 * (char in marks) for char in map(chr, range(256))
+        )
+
+    def _split(self, texts: pa.Array) -> pa.Array:
+        """Split at white space, and before punctuation that would make a known word a new one."""
+        data, offsets = utf8_bytes(texts)
+        classes = np.frombuffer(data.translate(self._byte_classes), np.uint8)
+        cuts = np.flatnonzero((classes[:-1] == 1) & (classes[1:] == 2)) + 1
+        spaced = np.insert(np.frombuffer(data, np.uint8), cuts, ord(" "))
+        spaced = pack(spaced, offsets + np.searchsorted(cuts, offsets)).view(pa.large_string())
+        return pc.ascii_split_whitespace(spaced.cast(pa.string()))
 
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [np.empty(0, TOKEN_ID)], []
@@ -67,7 +98,7 @@ class TextEncoder:
         return np.concatenate(ids), offsets_of(np.array(lengths, np.int64))
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
+        split = self._split(texts)
         words = split.flatten().dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()]
@@ -77,26 +108,29 @@ class TextEncoder:
         places = pc.index_in(self._cache["word"], words)
         hits, hit_places = self._cache.filter(places.is_valid()), places.drop_null().to_numpy()
         new_places = np.delete(np.arange(len(words)), hit_places)
-        new = self._encode_words(words.take(new_places))
+        is_plain = pc.utf8_is_alpha(words.take(new_places)).to_numpy(zero_copy_only=False)
+        plain, other = new_places[is_plain], new_places[~is_plain]
+        new = pa.concat_tables([self._in_lines(words.take(plain)), self._singly(words.take(other))])
         answers = pa.concat_tables([hits, new])
         has_room = self._cache.nbytes + new.nbytes <= self._cache_bytes
         self._cache = pa.concat_tables([self._cache, new]) if has_room else answers
 
         answer_of_word = np.empty(len(words), np.int64)
-        answer_of_word[np.concatenate([hit_places, new_places])] = np.arange(len(words))
+        answer_of_word[np.concatenate([hit_places, plain, other])] = np.arange(len(words))
         return answers["ids"].combine_chunks().take(answer_of_word)
 
-    def _encode_words(self, words: pa.Array) -> pa.Table:
-        """Encode words in lines, which is cheaper than one by one, and divide the ids again."""
-        ids, counts = [np.empty(0, TOKEN_ID)], [np.empty(0, np.int64)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            line = self._tokenizer.encode(" ".join(some.to_pylist()), add_special_tokens=False)
-            token_starts = np.fromiter(map(itemgetter(0), line.offsets), np.int64)
-            word_starts = offsets_of(pc.utf8_length(some).to_numpy() + 1)
-            ids.append(np.array(line.ids, TOKEN_ID))
-            counts.append(np.diff(np.searchsorted(token_starts, word_starts)))
-        lists = pa.LargeListArray.from_arrays(
-            offsets_of(np.concatenate(counts)), np.concatenate(ids)
-        )
-        return pa.table([words, lists], schema=_CACHE)
+    def _in_lines(self, words: pa.Array) -> pa.Table:
+        """Encode runs of letters many to a call, and divide the ids again at the word ends."""
+        bounds = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words))
+        ids, _ = self._whole(pc.binary_join(pa.ListArray.from_arrays(bounds, words), " "))
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return self._singly(words)
+        return _entries(words, ids, np.append(0, ends))
+
+    def _singly(self, words: pa.Array) -> pa.Table:
+        return _entries(words, *self._whole(words))
+
+
+def _entries(words: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> pa.Table:
+    return pa.table([words, pa.LargeListArray.from_arrays(offsets, ids)], schema=_CACHE)
