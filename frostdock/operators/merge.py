@@ -20,6 +20,8 @@ class AmbiguousMergeError(ValueError):
 def require_unambiguous(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
     """Raise if the source repeats a key that the target holds. Repeating a new key is allowed."""
     repeated = source.groupBy(*keys).count().where(F.col("count") > 1)
+    if repeated.isEmpty():
+        return
     if example := with_match(target.select(*keys), repeated, keys).first():
         raise AmbiguousMergeError(f"several rows match the stored key {example.asDict()}")
 

@@ -90,10 +90,6 @@ class Period:
         first, last = (Month.parse(end) if end else None for end in text.split(".."))
         return cls(first, last)
 
-    @property
-    def is_one_month(self) -> bool:
-        return self.first is not None and self.first == self.last
-
     def whole_years(self) -> Period:
         """The period widened to the start of its first year and the end of its last."""
         return Period(

@@ -9,7 +9,6 @@ from frostdock.functions.conditions import first_that_fits
 from frostdock.functions.labour import is_person, is_plausible
 from frostdock.functions.measures import or_zero
 from frostdock.functions.times import minutes_between, wall_time, year_and_month
-from frostdock.operators.grouping import stack
 from frostdock.operators.joins import lookup, spread_join
 from frostdock.periods import ALL_TIME, Period
 from frostdock.plans.ewm.tasks import (
@@ -46,9 +45,9 @@ def task_lines(warehouse: Warehouse, kind: Column, period: Period = ALL_TIME) ->
     tasks = _tasks_of_people(warehouse, kind, period).withColumn(
         "detail_type", first_that_fits(detail_types, otherwise=None)
     )
-    refill_details = details_of_type(warehouse, period, "RP")
-    refills = _with_detail_count(tasks.where(has_code("RP")), refill_details)
-    others = tasks.where(~has_code("RP")).withColumn("detail_count", F.lit(1))
+    tasks = _with_detail_count(tasks, details_of_type(warehouse, period, "RP")).withColumn(
+        "detail_count", F.when(has_code("RP"), F.col("detail_count")).otherwise(1)
+    )
     has_times = F.col("detail_type") != "MISC"
     details = details_of_type(warehouse, period, *_CODES_BY_DETAIL_TYPE).select(
         *TASK,
@@ -59,7 +58,7 @@ def task_lines(warehouse: Warehouse, kind: Column, period: Period = ALL_TIME) ->
         F.when(has_times, F.col("completion_timestamp")).alias("end_time"),
     )
     lines = spread_join(
-        stack(refills, others),
+        tasks,
         details,
         [*TASK, "detail_type"],
         spread_by=["detail_sysid"],

@@ -27,7 +27,7 @@ def resolved_tasks(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame
     live on EWM, and is ``none`` if that cannot be told. An id that leads nowhere gives nulls.
     Logins are not trimmed in this system.
     """
-    headers = _headers(warehouse, period)
+    headers = warehouse.table("ewm_task_header").where(in_period("task_lock_timestamp", period))
     plants = dimension(warehouse, "PLANT", "warehouse_sysid", "plant_id", "ewm_go_live_date")
     codes = dimension(warehouse, "CODE", "task_type_sysid", "detail_code", "master_code_sysid")
     tasks = headers.join(plants, "warehouse_sysid", "left").join(codes, "task_type_sysid", "left")
@@ -121,16 +121,12 @@ def is_freezing() -> Column:
     return in_phase("on", "after") & has_code(rules.BLAST_FREEZE_CODE)
 
 
-def _headers(warehouse: Warehouse, period: Period) -> DataFrame:
-    return warehouse.table("ewm_task_header").where(in_period("task_lock_timestamp", period))
-
-
 def _details_around(warehouse: Warehouse, period: Period) -> DataFrame:
     """A detail has no time that ties it to its task's month.
 
     But task ids are issued in sequence, so the range of the period's ids lets Parquet skip most of
     the history.
     """
-    headers, task_id = _headers(warehouse, period), F.col("task_number_sysid")
-    lowest, highest = (headers.agg(bound(task_id)).scalar() for bound in (F.min, F.max))
+    tasks, task_id = warehouse.shared(resolved_tasks, period), F.col("task_number_sysid")
+    lowest, highest = (tasks.agg(bound(task_id)).scalar() for bound in (F.min, F.max))
     return warehouse.table("ewm_task_details").where(task_id.between(lowest, highest))

@@ -55,7 +55,7 @@ def blast_freeze_minutes(warehouse: Warehouse, period: Period = ALL_TIME) -> Dat
 
 def case_pick_minutes(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:
     """Per worker and month with picks: ``case_pick_gross``, and ``case_pick`` net of breaks."""
-    sums = combine_measures(_worker_pick_entries(warehouse, period), WORKER_MONTH)
+    sums = _worker_sums(warehouse, period)
     return sums.select(*WORKER_MONTH, "case_pick_gross", _case_pick().alias("case_pick"))
 
 
@@ -66,11 +66,7 @@ def activity_minutes(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFra
     an unknown plant all of a worker's time is handling. A worker whose only tasks are uncosted
     ones at a blast freezer has a row too, in which ``net`` and ``handling`` are null.
     """
-    entries = [
-        _task_entries(warehouse, period).drop("customer_id"),
-        *_worker_pick_entries(warehouse, period),
-    ]
-    minutes = combine_measures(entries, WORKER_MONTH).select(
+    minutes = _worker_sums(warehouse, period).select(
         *WORKER_MONTH,
         "gross",
         or_zero("breaks").alias("breaks"),
@@ -107,18 +103,14 @@ def customer_activity_minutes(warehouse: Warehouse, period: Period = ALL_TIME) -
     The customer's double-stack rule decides which tasks are case picks, but the worker's rule
     decides which pick lines give back their breaks.
     """
-    picks = flag_unlisted(
-        _case_pick_entries(warehouse, period),
+    tasks = flag_unlisted(
+        warehouse.shared(_task_sums, period),
         customer_double_stacks(warehouse, period),
         scope=["customer_id", "user_name", *MONTH],
         keys=["task_id", "plant_id"],
         flag="single",
     )
-    entries = [
-        _task_entries(warehouse, period),
-        picks.where("single").select(*CUSTOMER_WORKER_MONTH, "case_pick_gross"),
-        warehouse.shared(_deduction_entries, period),
-    ]
+    entries = [_with_case_picks(tasks), warehouse.shared(_deduction_entries, period)]
     minutes = combine_measures(entries, CUSTOMER_WORKER_MONTH).select(
         *CUSTOMER_WORKER_MONTH,
         "customer_gross",
@@ -155,9 +147,9 @@ def _task_entries(warehouse: Warehouse, period: Period) -> DataFrame:
     return warehouse.shared(_task_sums, period).select(*CUSTOMER_WORKER_MONTH, *_TASK_MEASURES)
 
 
-def _case_pick_entries(warehouse: Warehouse, period: Period) -> DataFrame:
-    picks = warehouse.shared(_task_sums, period).where("is_pick")
-    return picks.select(*CUSTOMER_WORKER_MONTH, "task_id", F.col("gross").alias("case_pick_gross"))
+def _with_case_picks(flagged_sums: DataFrame) -> DataFrame:
+    picked = F.when(F.col("is_pick") & F.col("single"), F.col("gross")).alias("case_pick_gross")
+    return flagged_sums.select(*CUSTOMER_WORKER_MONTH, *_TASK_MEASURES, picked)
 
 
 def _deduction_entries(warehouse: Warehouse, period: Period) -> DataFrame:
@@ -172,12 +164,10 @@ def _deduction_entries(warehouse: Warehouse, period: Period) -> DataFrame:
     return combine_measures([entries], CUSTOMER_WORKER_MONTH)
 
 
-def _worker_pick_entries(warehouse: Warehouse, period: Period) -> list[DataFrame]:
-    picks = _flag_single(_case_pick_entries(warehouse, period), warehouse, period)
-    return [
-        picks.where("single").select(*WORKER_MONTH, "case_pick_gross"),
-        warehouse.shared(_deduction_entries, period).drop("customer_id"),
-    ]
+def _worker_sums(warehouse: Warehouse, period: Period) -> DataFrame:
+    tasks = _flag_single(warehouse.shared(_task_sums, period), warehouse, period)
+    entries = [_with_case_picks(tasks), warehouse.shared(_deduction_entries, period)]
+    return combine_measures([each.drop("customer_id") for each in entries], WORKER_MONTH)
 
 
 def _flag_single(entries: DataFrame, warehouse: Warehouse, period: Period) -> DataFrame:

@@ -12,8 +12,8 @@ from frostdock.sources.warehouse import Warehouse
 
 
 def tasks_in(warehouse: Warehouse, period: Period) -> DataFrame:
-    """The tasks locked in the period. A task belongs wholly to the month in which it began."""
-    return warehouse.table("task_history").where(in_period("lock_datetime", period))
+    """People's tasks of the period. A task belongs wholly to the month in which it began."""
+    return warehouse.shared(_locked_in, period)
 
 
 def timed(tasks: DataFrame) -> DataFrame:
@@ -67,3 +67,8 @@ def with_location_counts(tasks: DataFrame, warehouse: Warehouse, **kinds: Column
     )
     ends = ("from_location", "to_location")
     return count_either_end(tasks, counts, ["plant_id"], ends, listed_as="location_id")
+
+
+def _locked_in(warehouse: Warehouse, period: Period) -> DataFrame:
+    in_scope = in_period("lock_datetime", period) & is_person("user_name")
+    return warehouse.table("task_history").where(in_scope).drop("actual_quantity")
