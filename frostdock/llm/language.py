@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,14 @@ _MAX_WORD_LETTERS = 48
 _ABSENCE_PENALTY = 1.0
 
 
+class Prediction(NamedTuple):
+    """For each text: its likeliest language, how likely, and the share of words that this knows."""
+
+    lang_pred: np.ndarray
+    score: np.ndarray
+    coverage: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A table of ``lang``, ``size``, ``feature`` and the feature's ``log_frequency`` there."""
@@ -41,35 +50,43 @@ class LanguageModel:
     def languages(self) -> list[str]:
         return sorted(pc.unique(self.entries["lang"]).to_pylist())
 
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The likeliest language of each text, and its probability among the learned ones."""
+    def predict(self, texts: pa.Array) -> Prediction:
         if not self.languages:
-            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
+            return Prediction(np.full(len(texts), UNDETERMINED), *np.zeros((2, len(texts))))
         text, word, words = _split(texts)
-        scored_word, feature, weight = self._back_off(words)
-        totals = np.zeros((len(texts), len(self.languages)))
+        scored_word, feature, weight, extent = self._back_off(words)
+
+        def per_text(per_feature: np.ndarray) -> np.ndarray:
+            per_word = np.bincount(scored_word, per_feature, len(words))
+            return np.bincount(text, per_word[word], len(texts))
+
+        totals, known = np.zeros((2, len(self.languages), len(texts)))
         for number, (features, gains) in enumerate(self._gains):
             gain = np.zeros(len(self._features))
             gain[features] = gains
-            word_scores = np.bincount(scored_word, weight * gain[feature], len(words))
-            totals[:, number] = np.bincount(text, word_scores[word], len(texts))
-        probability = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
-        is_word = pc.match_substring_regex(words, r"\pL").to_numpy(zero_copy_only=False)
-        has_letter = np.bincount(text, is_word[word], len(texts)) > 0
-        best = np.array(self.languages)[totals.argmax(axis=1)]
-        return np.where(has_letter, best, UNDETERMINED), np.where(has_letter, probability, 0.0)
+            totals[number] = per_text(weight * gain[feature])
+            known[number] = per_text(extent * (gain[feature] > 0))
+
+        has_letter = pc.match_substring_regex(words, r"\pL").to_numpy(zero_copy_only=False)
+        length, best = np.bincount(text, has_letter[word], len(texts)), totals.argmax(axis=0)
+        return Prediction(
+            np.where(length > 0, np.array(self.languages)[best], UNDETERMINED),
+            (length > 0) / np.exp(totals - totals.max(axis=0)).sum(axis=0),
+            np.minimum(known[best, np.arange(len(texts))], length) / np.maximum(length, 1),
+        )
 
     def _back_off(self, words: pa.Array) -> tuple[np.ndarray, ...]:
-        """Triples of a word's number, a feature that scores it, and that feature's weight.
+        """Columns of a word's number, a feature that scores it, its weight and its extent.
 
         A word that any language knows is its own feature. Another is scored by the mean of its
-        known n-grams, of the greatest size at which it has any.
+        known n-grams, of the greatest size at which it has any. The extent is how much of the word
+        a feature vouches for. Short n-grams, which gibberish has too, vouch for nothing.
         """
         data, offsets = utf8_bytes(pc.binary_join_element_wise("", words, "", " "))
         is_lead_byte = np.frombuffer(data + b" ", np.uint8) & 0xC0 != 0x80
         characters = np.flatnonzero(is_lead_byte)
         first_character = np.searchsorted(characters, offsets)
-        triples, pending = [], np.arange(len(words))
+        uses, pending = [], np.arange(len(words))
         for size in (_WHOLE_WORD, *range(self._longest_gram, 0, -1)):
             if size == _WHOLE_WORD:
                 word, starts, ends = pending, offsets[:-1] + 1, offsets[1:] - 1
@@ -78,11 +95,13 @@ class LanguageModel:
                 word, first = np.repeat(pending, grams), ranges(first_character[pending], grams)
                 starts, ends = characters[first], characters[first + size]
             feature = self._features.get_indexer(_feature_keys(data, starts, ends, size))
+            tried = np.bincount(word, minlength=len(words))
             word, feature = word[feature >= 0], feature[feature >= 0]
             known = np.bincount(word, minlength=len(words))
-            triples.append((word, feature, 1 / known[word]))
+            vouches = size in (_WHOLE_WORD, self._longest_gram)
+            uses.append((word, feature, 1 / known[word], vouches / tried[word]))
             pending = pending[known[pending] == 0]
-        return tuple(map(np.concatenate, zip(*triples)))
+        return tuple(map(np.concatenate, zip(*uses)))
 
     @cached_property
     def _longest_gram(self) -> int:
@@ -126,36 +145,42 @@ def train_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each row's ``doc_id``, the ``lang_pred`` of its whole ``text``, and a ``score`` from 0 to 1.
+    """Each row's ``doc_id``, the ``lang_pred`` of its whole ``text``, and two measures from 0 to 1.
+
+    The ``score`` is that language's probability among the learned ones. The ``coverage`` is the
+    share of the words that it knows, which is low for gibberish and for languages never learned.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model has
     learned no language. A tie goes to the language that sorts first. Rows are scored one by one, so
     null and repeated ids are passed through, and an empty table gives an empty result.
     """
     carried = docs.select(F.struct("doc_id").alias("row"), "text")
-    return _predict(carried, model).select("row.doc_id", "lang_pred", "score")
+    return _predict(carried, model).select("row.doc_id", *Prediction._fields)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, whose ``text`` gets a language with at least ``min_score``.
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, min_coverage: float = 0.2
+) -> DataFrame:
+    """The rows, with all their columns, whose ``text`` is clearly in a language of the model.
 
     A model that has learned no language can reject only the texts without a letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
+    is_clear = (F.col("score") >= min_score) & (F.col("coverage") >= min_coverage)
     predicted = _predict(docs.select(F.struct("*").alias("row"), "text"), model)
-    return predicted.where((F.col("score") > 0) & (F.col("score") >= min_score)).select("row.*")
+    return predicted.where(is_clear & (F.col("score") > 0)).select("row.*")
 
 
 def _predict(carried: DataFrame, model: LanguageModel) -> DataFrame:
     row = carried.select("row").schema.toNullable().toDDL()
     predict = partial(_predict_chunk, carried.sparkSession.sparkContext.broadcast(model))
-    return map_chunks(carried, predict, f"{row}, lang_pred string, score double")
+    return map_chunks(carried, predict, f"{row}, lang_pred string, score double, coverage double")
 
 
 def _predict_chunk(model: Broadcast[LanguageModel], docs: pa.RecordBatch) -> Columns:
-    languages, scores = model.value.predict(docs["text"])
-    return {"row": docs["row"], "lang_pred": languages, "score": scores}
+    prediction = model.value.predict(docs["text"])
+    return {"row": docs["row"], **prediction._asdict()}
 
 
 def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:

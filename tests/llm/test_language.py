@@ -17,7 +17,7 @@ def model(spark):
 def test_a_known_word_outweighs_its_letters_and_unknown_ones_back_off(spark):
     rows = [(1, "aaab aaac aaad", "a"), (2, "zzzy zzzx aaaa", "z")]
     model = language.train_language_model(documents(spark, rows))
-    predicted, scores = model.predict(pa.array(["AAAA!", "aaaq", "qzq", "qbq", "qqq"]))
+    predicted, scores, _ = model.predict(pa.array(["AAAA!", "aaaq", "qzq", "qbq", "qqq"]))
     assert predicted.tolist() == ["z", "a", "z", "a", "a"]
     assert scores[0] == pytest.approx(1 / (1 + math.exp(-1)))
     assert scores[4] == 0.5
@@ -35,7 +35,8 @@ def test_odd_texts(spark, model):
 
 
 def test_rows_without_an_identifiable_language_go(spark, model):
-    docs = documents(spark, [(1, prose(70, 9), "xx"), (2, "123"), (3, None), (4, "漢字 漢字")])
+    rejected = enumerate(["123", None, "漢字 漢字", "xkcdq wvvzjh qqpfx ähxjq"], start=2)
+    docs = documents(spark, [(1, prose(70, 9), "xx"), *rejected])
     assert language.keep_identified(docs, model).collect() == docs.where("doc_id = 1").collect()
 
 
@@ -60,3 +61,9 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
     held_out = predicted.join(docs, "doc_id").collect()
     assert len(held_out) > 200
     assert sum(row.lang == row.lang_pred for row in held_out) >= 0.98 * len(held_out)
+
+
+def test_the_filter_keeps_the_sample_corpus(spark, sample_dir):
+    docs = queries.read_table(spark, sample_dir, "documents")
+    model = language.train_language_model(docs.where("doc_id % 2 = 0"))
+    assert language.keep_identified(docs, model).count() == docs.count()
