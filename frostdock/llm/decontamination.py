@@ -79,7 +79,8 @@ def find_contamination(
         f"doc_id bigint, text_hash bigint, n_words bigint, position int, {_FINGERPRINT}",
     )
     # The rows that only carry a word count pass through the join, each under a key of its own.
-    probes = probes.withColumn("fingerprint", F.coalesce("fingerprint", F.xxhash64("doc_id")))
+    own_key = F.xxhash64("doc_id", "text_hash")
+    probes = probes.withColumn("fingerprint", F.coalesce("fingerprint", own_key))
     items = items.withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
     return _summarise(_extend(lookup(probes, items, ["fingerprint", "window"])))
 
