@@ -1,7 +1,10 @@
 """Every query with a fixed result agrees with its plain SQL, in columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from frostdock.operators.skew import ROWS_PER_KEY_SETTING
 from frostdock.plans.costing import sql as costing
 from frostdock.plans.ewm import sql as ewm
 from frostdock.plans.images import sql as images
@@ -59,18 +62,38 @@ MAIN_JOBS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, rough_dir, sample_dir):
+    """All selected comparisons, run side by side, as one small query leaves most cores idle."""
+    as_if_large = spark.newSession()
+    as_if_large.conf.set(ROWS_PER_KEY_SETTING, "4")
+    inputs = {
+        test_on_rough_tables: (as_if_large, rough_dir), test_on_sample_tables: (spark, sample_dir)
+    }
+
+    def compare(name, session, data_dir):
+        return assert_matches_sql(QUERIES[name](session, data_dir), STATEMENTS[name], data_dir)
+
+    # Streams take turns, because the first of them has to set up the calls back into Python.
+    with ThreadPoolExecutor(5) as batch_jobs, ThreadPoolExecutor(1) as stream_jobs:
+        started = {}
+        for item in request.session.items:
+            if item.function in inputs:
+                name = item.callspec.params["name"]
+                pool = stream_jobs if name.startswith("stream") else batch_jobs
+                started[item] = pool.submit(compare, name, *inputs[item.function])
+        yield started
+
+
 def test_every_query_is_checked():
     assert STATEMENTS.keys() | ESTIMATES == QUERIES.keys()
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_rough_tables(spark, rough_dir, name):
-    rows = assert_matches_sql(QUERIES[name](spark, rough_dir), STATEMENTS[name], rough_dir)
-    assert rows > 0
+def test_on_rough_tables(request, comparisons, name):
+    assert comparisons[request.node].result() > 0
 
 
 @pytest.mark.parametrize("name", MAIN_JOBS)
-def test_on_sample_tables(spark, sample_dir, name):
-    rows = assert_matches_sql(QUERIES[name](spark, sample_dir), STATEMENTS[name], sample_dir)
-    assert rows > 0
+def test_on_sample_tables(request, comparisons, name):
+    assert comparisons[request.node].result() > 0
