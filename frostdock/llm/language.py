@@ -15,7 +15,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostdock.llm.arrays import hash_spans, offsets_of, owners, ranges
@@ -154,8 +154,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     learned no language. A tie goes to the language that sorts first. Rows are scored one by one, so
     null and repeated ids are passed through, and an empty table gives an empty result.
     """
-    carried = docs.select(F.struct("doc_id").alias("row"), "text")
-    return _predict(carried, model).select("row.doc_id", *Prediction._fields)
+    predicted = _predict(docs, model, F.struct("doc_id"), returned=["row"])
+    return predicted.select("row.doc_id", *Prediction._fields)
 
 
 def keep_identified(
@@ -168,19 +168,23 @@ def keep_identified(
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     is_clear = (F.col("score") >= min_score) & (F.col("coverage") >= min_coverage)
-    predicted = _predict(docs.select(F.struct("*").alias("row"), "text"), model)
-    return predicted.where(is_clear & (F.col("score") > 0)).select("row.*")
+    without_text = F.struct("*").withField("text", F.lit(""))
+    predicted = _predict(docs, model, without_text, returned=["row", "text"])
+    kept = predicted.where(is_clear & (F.col("score") > 0))
+    return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _predict(carried: DataFrame, model: LanguageModel) -> DataFrame:
-    row = carried.select("row").schema.toNullable().toDDL()
-    predict = partial(_predict_chunk, carried.sparkSession.sparkContext.broadcast(model))
-    return map_chunks(carried, predict, f"{row}, lang_pred string, score double, coverage double")
+def _predict(docs: DataFrame, model: LanguageModel, row: Column, returned: list[str]) -> DataFrame:
+    """Score each text, and hand back the prediction beside ``row``, the text, or both."""
+    sent = docs.select(row.alias("row"), "text")
+    carried = sent.select(returned).schema.toNullable().toDDL()
+    predict = partial(_predict_chunk, docs.sparkSession.sparkContext.broadcast(model))
+    return map_chunks(sent, predict, f"{carried}, lang_pred string, score double, coverage double")
 
 
 def _predict_chunk(model: Broadcast[LanguageModel], docs: pa.RecordBatch) -> Columns:
     prediction = model.value.predict(docs["text"])
-    return {"row": docs["row"], **prediction._asdict()}
+    return {"row": docs["row"], "text": docs["text"], **prediction._asdict()}
 
 
 def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostdock.llm.literals import literal_array
+from frostdock.llm.sampling import draw
 from frostdock.llm.spans import let, matches, redact
 
 # The kinds that the fixed patterns find, in the order in which spans with one start are listed.
@@ -82,14 +83,8 @@ def samples_from_corpus(docs: DataFrame, max_documents: int = 4000) -> DataFrame
     rules. Random strings are the text's digest in the usual alphabets.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{2,20}"), 0)
-    chosen = (
-        docs.select("text", F.xxhash64("doc_id").alias("lot"))
-        .where(F.isnotnull("text"))
-        .orderBy("lot", "text")
-        .limit(max_documents)
-        .select("lot", words.alias("words"))
-        .where(F.size("words") > 0)
-    )
+    drawn = draw(docs.select("doc_id", "text"), "doc_id", max_documents)
+    chosen = drawn.select("lot", words.alias("words")).where(F.size("words") > 0)
     first = F.pmod("lot", F.greatest(F.size("words") - 5, F.lit(1))).cast("int") + 1
     seeds = chosen.select(
         F.slice("words", first, 6).alias("words"),

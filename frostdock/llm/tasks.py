@@ -24,6 +24,9 @@ CHUNK_BYTES = 2 << 20
 _BYTES_PER_ROW = 64
 _LIBRARY_ARCHIVE = "frostdock-library.zip"
 
+# A batch is held outside the heap, by both Spark and Python. Spark's default allows it 64 MB.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "5500k"
+
 
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
@@ -34,6 +37,7 @@ def map_partitions(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield from to_table(columns).to_batches()
+        _release_memory()
 
     return rows.mapInArrow(apply, schema)
 
@@ -56,7 +60,8 @@ def map_groups(
 ) -> DataFrame:
     """Apply a function to all rows of each key. The caller has to bound their number."""
     to_table = _prepare(rows.sparkSession, schema)
-    return rows.groupBy(*keys).applyInArrow(lambda group: to_table(function(group)), schema)
+    groups = rows.groupBy(*keys)
+    return groups.applyInArrow(lambda group: to_table(_apply(function, group)), schema)
 
 
 def map_cogroups(
@@ -69,7 +74,7 @@ def map_cogroups(
     """As ``map_groups``, for the rows that two tables have under one key."""
     to_table = _prepare(left.sparkSession, schema)
     groups = left.groupBy(key).cogroup(right.groupBy(key))
-    return groups.applyInArrow(lambda ours, theirs: to_table(function(ours, theirs)), schema)
+    return groups.applyInArrow(lambda one, other: to_table(_apply(function, one, other)), schema)
 
 
 def chunks(
@@ -105,9 +110,24 @@ def utf8_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return data[offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0]
 
 
+def _apply(function: Callable[..., Columns], *groups: pa.Table) -> Columns:
+    result = function(*groups)
+    if sum(group.nbytes for group in groups) > CHUNK_BYTES:
+        _release_memory()
+    return result
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _prepare(spark: SparkSession, schema: str) -> Callable[[Columns], pa.Table]:
     """Ready the executors, and return what gives columns the schema. Absent ones become null."""
     _ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def to_table(columns: Columns) -> pa.Table:
