@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from frostdock.llm.arrays import offsets_of, run_starts
 from frostdock.llm.tokens import TOKEN_ID
@@ -109,11 +110,9 @@ def _replace_frequent_pairs(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs that become nonterminals from ``next_symbol`` on, and the sequence with those."""
     neighbours = np.ndarray(len(sequence) - 1, "<u8", sequence, strides=sequence.strides).copy()
-    # Few pairs are distinct, and a table sized for those stays in the processor's cache.
-    pair_at, pairs = pd.factorize(neighbours, size_hint=len(neighbours) // 8)
-    counts = np.bincount(pair_at).astype(np.int32)
-    counts[counts < _MIN_USES] = 0
-    chosen = _without_overlaps(counts[pair_at])
+    pairs, counts = _frequent(neighbours)
+    pair_at = pc.index_in(neighbours, pa.array(pairs)).fill_null(len(pairs)).to_numpy()
+    chosen = _without_overlaps(np.append(counts, 0).astype(np.int32).take(pair_at))
 
     worthwhile = np.bincount(pair_at[chosen], minlength=len(pairs)) >= _MIN_USES
     chosen = chosen[worthwhile[pair_at[chosen]]]
@@ -125,6 +124,19 @@ def _replace_frequent_pairs(
     return pairs[worthwhile].view(TOKEN_ID).reshape(-1, 2), replaced[np.flatnonzero(stays)]
 
 
+def _frequent(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values that occur often enough for a rule, and their counts.
+
+    Most values are rare. A hash table of them all would outgrow the processor's cache, and be
+    several times slower than this sort.
+    """
+    ordered = np.sort(values)
+    repeated = ordered[_MIN_USES - 1 :]
+    repeated = repeated[repeated == ordered[: len(repeated)]]
+    starts = run_starts(repeated)
+    return repeated[starts], np.diff(starts, append=len(repeated)) + _MIN_USES - 1
+
+
 def _without_overlaps(counts: np.ndarray) -> np.ndarray:
     """The positions with a count that no neighbour exceeds. Of adjacent ones, every other."""
     is_peak = counts > 0
