@@ -79,15 +79,13 @@ def assign_shards(
     leaves = [max(1, math.ceil(total / target_bytes)) if shards is None else shards]
     slack = tolerance * total / leaves[0]
 
-    points = points.withColumn("node", F.lit(0))
+    levels: list[list[Split]] = []
     while max(leaves) > 1:
-        splits = _find_splits(points, leaves, slack)
-        beyond = _position(_of_node(splits, "dimension", "int")) > _of_node(splits, "cut", "bigint")
-        points = points.withColumn("node", 2 * F.col("node") + beyond.cast("int"))
+        levels.append(_find_splits(points.withColumn("node", _descend(levels)), leaves, slack))
         leaves = [half for whole in leaves for half in (whole - whole // 2, whole // 2)]
 
     leaves_before = [0, *accumulate(leaves)]
-    placed = points.withColumn("shard", literal_array(leaves_before, "int")[F.col("node")])
+    placed = points.withColumn("shard", literal_array(leaves_before, "int")[_descend(levels)])
     return _with_slots(placed, count).select("row.*", "shard", "slot")
 
 
@@ -121,6 +119,22 @@ def _as_number(rows: DataFrame, name: str) -> Column:
     return F.when(F.isnotnull(name), F.hash(name).cast("double"))
 
 
+def _descend(levels: Sequence[Sequence[Split]]) -> Column:
+    """The node that each row reaches below the given levels, numbered from the left.
+
+    This is one loop over all splits in heap order. A projection for each level would name the one
+    above it three times, so a filter pushed through them would grow exponentially with the depth.
+    """
+    splits = [split for level in levels for split in level]
+    dimensions = literal_array([split.dimension for split in splits], "int")
+    cuts = literal_array([split.cut for split in splits], "bigint")
+
+    def child(node: Column, _: Column) -> Column:
+        return 2 * node + 1 + (_position(dimensions[node]) > cuts[node]).cast("int")
+
+    return F.aggregate(F.array_repeat(F.lit(0), len(levels)), F.lit(0), child) - len(splits)
+
+
 def _find_splits(points: DataFrame, leaves: list[int], slack: float) -> list[Split]:
     """Split all nodes of a level. Each pass narrows every open search to one bin of its range."""
     splits = [_NO_SPLIT] * len(leaves)
@@ -197,6 +211,6 @@ def _position(dimension: Column) -> Column:
     return F.shiftleft(F.col("coordinates")[dimension], _LOT_BITS) + F.col("lot")
 
 
-def _of_node(records: Sequence[Split | _Search], field: str, element_type: str) -> Column:
-    """A field of the record of each row's node."""
-    return literal_array([getattr(each, field) for each in records], element_type)[F.col("node")]
+def _of_node(searches: Sequence[_Search], field: str, element_type: str) -> Column:
+    """A field of the search in each row's node."""
+    return literal_array([getattr(each, field) for each in searches], element_type)[F.col("node")]

@@ -59,3 +59,11 @@ def test_the_sample_corpus(spark, sample_dir):
     assert len(placed) == docs.count() and set(sizes) == set(range(24))
     assert all(abs(size - sizes.total() / 24) < largest for size in sizes.values())
     assert len({(row.shard, row.lang) for row in placed}) < 0.6 * 24 * 4
+
+
+def test_the_plan_of_a_deep_tree_stays_small(spark):
+    rows = spark.range(0, 1280, 1, 2).selectExpr("id", "10 AS size", "id * 7919 % 1280 AS x")
+    placed = assign_shards(rows, "id", "size", ["id", "x"], target_bytes=100)
+    last = placed.where("shard = 127")
+    assert sorted(row.slot for row in last.collect()) == list(range(10))
+    assert str(last._jdf.queryExecution().optimizedPlan()).count("xxhash64") < 50
