@@ -26,7 +26,8 @@ from frostdock.llm.tasks import Columns, map_groups, map_partitions
 from frostdock.operators.joins import lookup
 from frostdock.sources.scratch import Scratch, materialize
 
-_TILE = ["cell", "dimension", "resident_block", "visitor_block"]
+_CELL = ["cell", "dimension"]
+_TILE = [*_CELL, "resident_block", "visitor_block"]
 
 
 @dataclass(frozen=True)
@@ -69,9 +70,10 @@ def link_embeddings(embeddings: DataFrame, search: CosineSearch = CosineSearch()
     )
     classes = materialize(classes, "distinct-vectors")
     with Scratch(embeddings.sparkSession, "multi-index") as scratch:
-        tiles = _tiles(
-            scratch.store(_with_cells(classes.drop("digest"), search)), search.block_size
-        )
+        located = scratch.store(_with_cells(classes.drop("digest"), search))
+        # Once stored, its size is known, and Spark can join it without shuffling the vectors.
+        blocks = scratch.store(_blocks_per_cell(located, search.block_size))
+        tiles = _tiles(located, blocks)
         tallies = map_groups(tiles, _TILE, partial(_verify, search.min_cosine), TALLIES)
         clustered = cluster(classes.drop("vector"), tallies)
     return lookup(rows.drop("vector"), clustered, ["digest"]).select(
@@ -102,16 +104,23 @@ def _with_cells(vectors: DataFrame, search: CosineSearch) -> DataFrame:
     return map_partitions(vectors, locate, schema)
 
 
-def _tiles(located: DataFrame, block_size: int) -> DataFrame:
-    """Send residents to every block of visitors, and visitors to every block of residents."""
-    cell = ["cell", "dimension"]
-    visits = located.select(
+def _visits(located: DataFrame) -> DataFrame:
+    return located.select(
         "*", F.size("vector").alias("dimension"), F.posexplode("cells").alias("step", "cell")
     )
-    blocks = visits.groupBy(cell).agg(
+
+
+def _blocks_per_cell(located: DataFrame, block_size: int) -> DataFrame:
+    """Into how many blocks the residents and the visitors of each inhabited cell are cut."""
+    cells = _visits(located).groupBy(_CELL)
+    return cells.agg(
         F.ceil(F.count_if(F.col("step") == 0) / block_size).alias("resident_blocks"),
         F.ceil(F.count("*") / block_size).alias("visitor_blocks"),
-    )
+    ).where("resident_blocks > 0")
+
+
+def _tiles(located: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Send residents to every block of visitors, and visitors to every block of residents."""
     lot = F.xxhash64("representative")
     as_visitor = F.transform(
         F.sequence(F.lit(0), F.col("resident_blocks") - 1),
@@ -122,8 +131,8 @@ def _tiles(located: DataFrame, block_size: int) -> DataFrame:
         lambda block: _seat(F.pmod(lot, "resident_blocks"), block, resides=True),
     )
     seats = F.when(F.col("step") == 0, F.concat(as_visitor, as_resident)).otherwise(as_visitor)
-    seated = lookup(visits, blocks.where("resident_blocks > 0"), cell, "inner")
-    return spread_tiles(seated.select(*located.columns, *cell, F.inline(seats)), _TILE)
+    seated = lookup(_visits(located), blocks, _CELL, "inner")
+    return spread_tiles(seated.select(*located.columns, *_CELL, F.inline(seats)), _TILE)
 
 
 def _seat(resident_block: Column, visitor_block: Column, resides: bool) -> Column:
