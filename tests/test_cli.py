@@ -92,7 +92,7 @@ def test_querying(spark, data, tmp_path, capsys):
 
 @pytest.mark.parametrize(
     ("options", "period", "months_per_step"),
-    [("", "..", None), ("--first 2022-01 --months-per-step 3", "2022-01..", 3)],
+    [("", "..", 12), ("--first 2022-01 --months-per-step 3", "2022-01..", 3)],
 )
 def test_a_backfill_covers_all_months_unless_limited(monkeypatch, options, period, months_per_step):
     calls = []
