@@ -22,7 +22,8 @@ _SAME_BREAK = (
     "quantity_date",
     "quantity_datetime",
 )
-_SAME_PICK_LINE = (*_SAME_BREAK, "quantity_time", "ticket_id", "license")
+_PICK_DETAILS = ("quantity_time", "ticket_id", "license")
+_SAME_PICK_LINE = (*_SAME_BREAK, *_PICK_DETAILS)
 _SPAN = ("lock_datetime", "quantity_datetime")
 
 
@@ -38,6 +39,14 @@ def distinct_pick_lines(tasks: DataFrame) -> DataFrame:
     return pick_lines.select(*_SAME_PICK_LINE).distinct()
 
 
+def breaks_and_pick_lines(tasks: DataFrame) -> DataFrame:
+    """Both kinds from one scan, cut down so that all records of the same one are exact copies."""
+    both = worked(tasks.where(has_code(*rules.BREAK_CODES, *rules.PICK_LINE_CODES)))
+    is_pick = has_code(*rules.PICK_LINE_CODES)
+    details = (F.when(is_pick, F.col(name)).alias(name) for name in _PICK_DETAILS)
+    return both.select(*_SAME_BREAK, *details, "minutes")
+
+
 def sum_breaks(breaks: DataFrame, pick_lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Partial sums of deductible ``breaks`` minutes, per worker, month and pick lines' ``by``."""
     return sum_contained(

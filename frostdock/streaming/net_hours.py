@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from frostdock import rules
 from frostdock.operators.grouping import combine_measures, stack
 from frostdock.plans.grains import MONTH, WORKER_MONTH
 from frostdock.plans.hours import total_hours
-from frostdock.plans.wms.breaks import distinct_breaks, distinct_pick_lines, sum_breaks
+from frostdock.plans.wms.breaks import breaks_and_pick_lines, sum_breaks
 from frostdock.plans.wms.minutes import gross_entries, with_net
+from frostdock.plans.wms.tasks import has_code
 from frostdock.sources.tables import StoredTable
 from frostdock.streaming.batches import Batch, open_result, start_stream
 from frostdock.streaming.row_log import RowLog
@@ -20,22 +22,19 @@ from frostdock.streaming.row_log import RowLog
 
 def start(tasks: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep the minutes per worker and month under ``output`` current."""
-    breaks = RowLog(distinct_breaks(tasks), f"{output}/_breaks", "lock_datetime")
-    pick_lines = RowLog(distinct_pick_lines(tasks), f"{output}/_pick_lines", "lock_datetime")
+    log = RowLog(breaks_and_pick_lines(tasks), f"{output}/_breaks_and_picks", "lock_datetime")
+    is_break, is_pick = has_code(*rules.BREAK_CODES), has_code(*rules.PICK_LINE_CODES)
     totals = gross_entries(tasks).withColumn("breaks", F.col("gross"))
     table = open_result(totals, output, MONTH)
 
     def add_minutes(batch: Batch) -> None:
-        new_breaks = breaks.add_unseen(batch, distinct_breaks(batch.rows))
-        new_picks = pick_lines.add_unseen(batch, distinct_pick_lines(batch.rows))
+        new = log.add_unseen(batch, breaks_and_pick_lines(batch.rows))
         # A pick line lasts a day at most, so its breaks begin on its own day or the next.
-        break_starts, pick_starts = (new.select("lock_datetime") for new in (new_breaks, new_picks))
-        old_picks = pick_lines.earlier(batch, break_starts, days_apart=(-1, 0))
-        old_breaks = breaks.earlier(batch, pick_starts, days_apart=(0, 1))
+        old = log.earlier(batch, new.select("lock_datetime"), days_apart=(-1, 0, 1))
         entries = [
             gross_entries(batch.rows),
-            sum_breaks(new_breaks, stack(new_picks, old_picks)),
-            sum_breaks(old_breaks, new_picks),
+            sum_breaks(new.where(is_break), stack(new, old).where(is_pick)),
+            sum_breaks(old.where(is_break), new.where(is_pick)),
         ]
         batch.add_to_totals(table, combine_measures(entries, WORKER_MONTH), WORKER_MONTH)
 

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +15,11 @@ from frostdock.streaming.batches import Batch
 
 
 class RowLog:
-    """Rows with the columns of ``like``, at ``<path>/<day of time_column>/<batch number>``.
+    """Rows with the columns of ``like``, at ``<path>/day=<of time_column>/write=<batch>-<id>``.
 
     A batch opens only the days that it concerns, however long the history is. It reads nothing but
-    earlier batches, so one that is tried again sees the same rows as before.
+    earlier batches, so one that is tried again sees the same rows as before. Of a batch's attempts
+    only the one that ``_written/<batch>`` names counts, which hides any that stopped midway.
     """
 
     def __init__(self, like: DataFrame, path: str, time_column: str) -> None:
@@ -27,18 +29,17 @@ class RowLog:
         self._time_column = time_column
 
     def add(self, batch: Batch, rows: DataFrame) -> None:
-        """Write the batch's rows once, and then move each day of them into place."""
-        written = f"_written/{batch.number}"
-        if not self._folder.exists(written):
-            draft = f"_draft-{uuid.uuid4().hex}"
-            dated = rows.withColumn("day", F.to_date(self._time_column))
-            in_order = dated.repartitionByRange(
-                task_count(self._spark), "day", F.hash(*rows.columns)
-            )
-            in_order.write.partitionBy("day").parquet(f"{self._folder.path}/{draft}")
-            self._folder.rename(draft, written)
-        for name in self._folder.names(f"{written}/day=*"):
-            self._folder.rename(f"{written}/{name}", f"{name.removeprefix('day=')}/{batch.number}")
+        """Log the batch's rows, unless an earlier attempt at the batch has done so."""
+        if self._folder.exists(_receipt(batch.number)):
+            return
+        write = f"{batch.number}-{uuid.uuid4().hex}"
+        (
+            rows.withColumns({"day": F.to_date(self._time_column), "write": F.lit(write)})
+            .repartitionByRange(task_count(self._spark), "day", F.hash(*rows.columns))
+            .write.partitionBy("day", "write")
+            .parquet(self._folder.path, mode="append")
+        )
+        self._folder.publish_text(_receipt(batch.number), write)
 
     def add_unseen(self, batch: Batch, rows: DataFrame) -> DataFrame:
         """Log one copy of each row that no earlier batch brought, and return those."""
@@ -53,11 +54,17 @@ class RowLog:
     ) -> DataFrame:
         """The rows of earlier batches on the days ``days_apart`` from one column of ``times``."""
         days = nearby_days(times, days_apart).collect() if batch.number else []
+
+        @cache
+        def counts(write: str) -> bool:
+            number = int(write.partition("-")[0])
+            return number < batch.number and self._folder.read_text(_receipt(number)) == write
+
         paths = [
-            literal_path(f"{self._folder.path}/{day}/{number}")
+            literal_path(f"{self._folder.path}/day={day}/{name}")
             for (day,) in days
-            for number in self._folder.names(f"{day}/*")
-            if int(number) < batch.number
+            for name in self._folder.names(f"day={day}/write=*")
+            if counts(name.removeprefix("write="))
         ]
         if not paths:
             return no_rows(self._spark, self._layout)
@@ -68,3 +75,7 @@ def nearby_days(times: DataFrame, days_apart: Sequence[int]) -> DataFrame:
     """The distinct days, as text, that lie ``days_apart`` from one column of ``times``."""
     shifted = F.array([F.date_add(F.to_date(times[0]), days) for days in days_apart])
     return times.select(F.explode(shifted.cast("array<string>")).alias("day")).distinct()
+
+
+def _receipt(batch_number: int) -> str:
+    return f"_written/{batch_number}"

@@ -8,6 +8,7 @@ import pytest
 
 from frostdock.plans.wms.sql import WMS_NET_HOURS
 from frostdock.session import STREAMING_SETTINGS
+from frostdock.sources.files import Folder
 from frostdock.sources.schemas import INPUT_TABLES
 from frostdock.sources.scratch import Scratch
 from frostdock.sources.tables import StoredTable
@@ -21,6 +22,7 @@ from frostdock.streaming import (
     sql,
     throughput,
 )
+from frostdock.streaming.row_log import RowLog
 from tests.building import arrow_table, at
 from tests.comparing import assert_matches_sql, rows_of
 from tests.crashing import stopped_before_changing
@@ -149,6 +151,20 @@ def test_a_batch_opens_only_its_own_day_and_the_neighbouring_ones(spark, tmp_pat
     assert StoredTable(spark, str(stream.output)).marks() == {"batch": 1}
 
 
+def test_rows_of_an_attempt_that_stopped_before_its_receipt_are_not_in_the_log(spark, tmp_path):
+    rows = spark.sql("SELECT TIMESTAMP_NTZ '2022-07-21 08:00' AS seen_at")
+    log = RowLog(rows, str(tmp_path / "log"), "seen_at")
+    first, second = (batches.Batch(rows, number, Scratch(spark, "batch")) for number in (0, 1))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "publish_text", lambda *_: None)
+        log.add(first, rows)
+    log.add(first, rows)
+    log.add(first, rows)
+    assert len(list(tmp_path.glob("log/day=*/write=*"))) == 2
+    assert log.earlier(first, rows).isEmpty()
+    assert log.earlier(second, rows).collect() == rows.collect()
+
+
 def test_a_lost_checkpoint_is_an_error_rather_than_a_reason_to_skip_batches(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.mark({"batch": 7})
