@@ -1,7 +1,7 @@
 """Clustering near-duplicate embeddings through an inverted multi-index.
 
-Every distinct vector lives in its nearest cell and visits the next nearest ones. Within a cell,
-visitors and residents are compared exactly. A crowded cell is cut into tiles, each a block of
+Every distinct vector lives in its nearest cell and visits those that are almost as near. Within a
+cell, visitors and residents are compared exactly. A crowded cell is cut into tiles, each a block of
 residents against a block of visitors.
 """
 
@@ -98,16 +98,21 @@ def _with_cells(vectors: DataFrame, search: CosineSearch) -> DataFrame:
     sample = _unit_matrix(drawn.select("vector").toArrow()["vector"].combine_chunks(), dimension)
     random = np.random.default_rng(search.seed)
     index = MultiIndex.fit(sample, math.ceil(math.sqrt(count / search.cell_size)), random)
-    visits = index.cells_for_recall(sample, search.min_cosine, search.target_recall, random)
-    locate = partial(_locate, vectors.sparkSession.sparkContext.broadcast(index), visits)
+    margin = index.margin_for_recall(sample, search.min_cosine, search.target_recall, random)
+    locate = partial(_locate, vectors.sparkSession.sparkContext.broadcast(index), margin)
     schema = f"{vectors.schema.toNullable().toDDL()}, cells array<bigint>"
     return map_partitions(vectors, locate, schema)
 
 
 def _visits(located: DataFrame) -> DataFrame:
+    """A row for each ``cell`` of each vector. Only that of its ``home`` keeps all its ``cells``."""
+    cells = F.col("cells")
     return located.select(
-        "*", F.size("vector").alias("dimension"), F.posexplode("cells").alias("step", "cell")
-    )
+        "*",
+        F.size("vector").alias("dimension"),
+        cells[0].alias("home"),
+        F.posexplode(cells).alias("step", "cell"),
+    ).withColumn("cells", F.when(F.col("step") == 0, cells))
 
 
 def _blocks_per_cell(located: DataFrame, block_size: int) -> DataFrame:
@@ -120,53 +125,70 @@ def _blocks_per_cell(located: DataFrame, block_size: int) -> DataFrame:
 
 
 def _tiles(located: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Send residents to every block of visitors, and visitors to every block of residents."""
-    lot = F.xxhash64("representative")
+    """Send residents to every block of visitors, and visitors to every block of residents.
+
+    A vector comes only once to the tile in which it is both. Only residents bring their ``cells``.
+    """
+    lot, at_home = F.xxhash64("representative"), F.col("step") == 0
+    own_residents, own_visitors = F.pmod(lot, "resident_blocks"), F.pmod(lot, "visitor_blocks")
     as_visitor = F.transform(
-        F.sequence(F.lit(0), F.col("resident_blocks") - 1),
-        lambda block: _seat(block, F.pmod(lot, "visitor_blocks"), resides=False),
+        F.sequence(F.lit(0), F.col("resident_blocks") - 1), lambda block: _seat(block, own_visitors)
     )
     as_resident = F.transform(
-        F.sequence(F.lit(0), F.col("visitor_blocks") - 1),
-        lambda block: _seat(F.pmod(lot, "resident_blocks"), block, resides=True),
+        F.array_remove(F.sequence(F.lit(0), F.col("visitor_blocks") - 1), own_visitors),
+        lambda block: _seat(own_residents, block),
     )
-    seats = F.when(F.col("step") == 0, F.concat(as_visitor, as_resident)).otherwise(as_visitor)
-    seated = lookup(_visits(located), blocks, _CELL, "inner")
-    return spread_tiles(seated.select(*located.columns, *_CELL, F.inline(seats)), _TILE)
+    seats = F.when(at_home, F.concat(as_visitor, as_resident)).otherwise(as_visitor)
+    seated = lookup(_visits(located), blocks, _CELL, "inner").select("*", F.inline(seats))
+    resides = at_home & (F.col("resident_block") == own_residents)
+    members = seated.select(
+        *_TILE,
+        *located.drop("cells").columns,
+        "home",
+        resides.alias("resides"),
+        (F.col("visitor_block") == own_visitors).alias("visits"),
+        F.when(resides, F.col("cells")).alias("cells"),
+    )
+    return spread_tiles(members, _TILE)
 
 
-def _seat(resident_block: Column, visitor_block: Column, resides: bool) -> Column:
-    return F.struct(
-        resident_block.alias("resident_block"),
-        visitor_block.alias("visitor_block"),
-        F.lit(resides).alias("resides"),
-    )
+def _seat(resident_block: Column, visitor_block: Column) -> Column:
+    return F.struct(resident_block.alias("resident_block"), visitor_block.alias("visitor_block"))
 
 
 def _locate(
-    index: Broadcast[MultiIndex], visits: int, batches: Iterator[pa.RecordBatch]
+    index: Broadcast[MultiIndex], margin: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    for batch in batches:
+    for batch in filter(len, batches):
         vectors = _unit_matrix(batch["vector"], index.value.dimension)
-        cells = index.value.nearest_cells(vectors, visits)
-        cells = pa.ListArray.from_arrays(visits * np.arange(len(batch) + 1), cells.ravel())
+        cells, offsets = index.value.cells_within(vectors, margin)
+        cells = pa.ListArray.from_arrays(offsets, cells)
         yield {**dict(zip(batch.column_names, batch.columns)), "cells": cells}
 
 
 def _verify(min_cosine: float, members: pa.Table) -> Columns:
-    ids, resides = members["representative"].to_numpy(), members["resides"].to_numpy()
+    ids = members["representative"].to_numpy()
     vectors = _unit_matrix(members["vector"].combine_chunks(), members["dimension"][0].as_py())
-    residents, visitors = np.flatnonzero(resides), np.flatnonzero(~resides)
-    resident, visitor = np.nonzero(vectors[residents] @ vectors[visitors].T >= min_cosine)
-    resident, visitor = residents[resident], visitors[visitor]
+    residents = np.flatnonzero(members["resides"].to_numpy())
+    visitors = np.flatnonzero(members["visits"].to_numpy())
+    is_close = vectors[residents] @ vectors[visitors].T >= min_cosine
 
     # Two vectors that visit each other's cells meet twice, and count where the lower id visits.
-    cells = members["cells"].combine_chunks().flatten().to_numpy().reshape(len(members), -1)
-    meet_twice, visitor_home = np.zeros(len(resident), bool), cells[visitor, 0]
-    for step in cells.T:
-        meet_twice |= step[resident] == visitor_home
-    counts_here = (ids[visitor] < ids[resident]) | ~meet_twice
-    return tally(members, resident[counts_here], visitor[counts_here])
+    cells = members["cells"].combine_chunks().take(residents)
+    meet_twice = _contain(cells, members["home"].to_numpy()[visitors])
+    counts_here = (ids[visitors] < ids[residents, None]) | ~meet_twice
+    resident, visitor = np.nonzero(is_close & counts_here)
+    return tally(members, residents[resident], visitors[visitor])
+
+
+def _contain(lists: pa.Array, values: np.ndarray) -> np.ndarray:
+    """A matrix of whether each of the lists holds each of the values."""
+    distinct, column_of_value = np.unique(values, return_inverse=True)
+    entries, row = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
+    wanted = np.isin(entries, distinct)
+    holds = np.zeros((len(lists), len(distinct)), bool)
+    holds[row[wanted], np.searchsorted(distinct, entries[wanted])] = True
+    return holds[:, column_of_value]
 
 
 def _unit_matrix(vectors: pa.Array, dimension: int) -> np.ndarray:

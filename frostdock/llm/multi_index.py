@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 
+from frostdock.llm.arrays import offsets_of
+
 _K_MEANS_STEPS = 10
 _ROWS_AT_ONCE = 1024
 _TRIAL_PAIRS = 2000
@@ -32,14 +33,28 @@ class MultiIndex:
     def dimension(self) -> int:
         return self.first.shape[1] + self.second.shape[1]
 
-    def nearest_cells(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        """For each vector its ``count`` nearest cells in order. The first is its own."""
-        return np.concatenate(
-            [np.column_stack(list(islice(self.traverse(some), count))) for some in _blocks(vectors)]
-        )
+    def cells_within(self, vectors: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
+        """The cells that the vectors visit, all in a row, and each vector's offset in them.
 
-    def traverse(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
-        """The multi-sequence algorithm: each step gives every vector's next nearest cell.
+        A vector starts with its own cell, and goes on until the squared distance has grown by more
+        than ``margin``. So one in the middle of a cell visits few, and one at a corner many.
+        """
+        visitors, cells = [], []
+        for rows in _blocks(np.arange(len(vectors))):
+            for step, (cell, distance) in enumerate(self.traverse(vectors[rows])):
+                if step == 0:
+                    reach = distance + margin
+                goes_on = distance <= reach
+                if not goes_on.any():
+                    break
+                visitors.append(rows[goes_on])
+                cells.append(cell[goes_on])
+        visitor = np.concatenate(visitors)
+        by_visitor = visitor.argsort(kind="stable")
+        return np.concatenate(cells)[by_visitor], offsets_of(np.bincount(visitor))
+
+    def traverse(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The multi-sequence algorithm: each step gives every vector's next cell and its distance.
 
         With both codebooks sorted by distance, the visited cells form a staircase in the grid. The
         next one is the nearest of the cells just beyond it, of which each row has one.
@@ -57,14 +72,15 @@ class MultiIndex:
         for step in range(len(self.first) * len(self.second)):
             row = frontier[:, : step + 1].argmin(axis=1)
             column = visited_in_row[vector, row]
-            yield row_order[vector, row] * len(self.second) + column_order[vector, column]
+            cell = row_order[vector, row] * len(self.second) + column_order[vector, column]
+            yield cell, frontier[vector, row]
             visited_in_row[vector, row] += 1
             frontier[vector, row] = to_row[vector, row] + to_column[vector, column + 1]
 
-    def cells_for_recall(
+    def margin_for_recall(
         self, sample: np.ndarray, cosine: float, recall: float, random: np.random.Generator
-    ) -> int:
-        """How many cells each vector must visit to find the share ``recall`` of the hardest pairs.
+    ) -> float:
+        """The least margin at which the visits find the share ``recall`` of the hardest pairs.
 
         Those are at exactly ``cosine``. They are made by turning sample vectors in directions in
         which the sample varies. A pair is found once either vector visits the cell of the other.
@@ -73,13 +89,16 @@ class MultiIndex:
         direction = towards - away + 1e-3 * random.standard_normal(vectors.shape)
         direction -= (direction * vectors).sum(axis=1, keepdims=True) * vectors
         partners = cosine * vectors + np.sqrt(1 - cosine**2) * unit_rows(direction)
-        found, homes = np.zeros(_TRIAL_PAIRS, bool), None
-        for visited, cells in enumerate(zip(self.traverse(vectors), self.traverse(partners)), 1):
-            homes = homes or cells
-            found |= (cells[0] == homes[1]) | (cells[1] == homes[0])
-            if found.mean() >= recall:
-                break
-        return visited
+        home, partner_home = self._home_centres(vectors), self._home_centres(partners)
+        needed = np.minimum(
+            _detours(vectors, home, partner_home), _detours(partners, partner_home, home)
+        )
+        return max(float(np.quantile(needed, recall, method="higher")), 0.0)
+
+    def _home_centres(self, vectors: np.ndarray) -> np.ndarray:
+        cells, _ = next(self.traverse(vectors))
+        row, column = np.divmod(cells, len(self.second))
+        return np.hstack([self.first[row], self.second[column]])
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -98,7 +117,7 @@ def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.
         sums, members = np.zeros_like(centres), np.bincount(nearest, minlength=count)[:, None]
         np.add.at(sums, nearest, points)
         centres = np.where(members > 0, sums / np.maximum(members, 1), centres)
-    return centres
+    return np.unique(centres, axis=0)
 
 
 def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -106,5 +125,10 @@ def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (centres**2).sum(axis=1) - 2 * points @ centres.T
 
 
+def _detours(points: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How much greater each point's squared distance is to the ``other`` centre than to its own."""
+    return ((points - other) ** 2 - (points - own) ** 2).sum(axis=1)
+
+
 def _blocks(rows: np.ndarray) -> list[np.ndarray]:
     return np.split(rows, range(_ROWS_AT_ONCE, len(rows), _ROWS_AT_ONCE))

@@ -32,7 +32,28 @@ def test_traversal_visits_all_cells_from_near_to_far():
     index = MultiIndex.fit(vectors, 6, random)
     centres = np.array([[*first, *second] for first in index.first for second in index.second])
     distances = np.linalg.norm(vectors[:, None] - centres, axis=2)
-    assert (index.nearest_cells(vectors, 36) == distances.argsort(axis=1)).all()
+    cells, _ = index.cells_within(vectors, math.inf)
+    assert (cells.reshape(200, 36) == distances.argsort(axis=1)).all()
+
+
+@pytest.mark.parametrize("margin", [0.0, 0.2])
+def test_a_vector_visits_exactly_the_cells_within_the_margin(margin):
+    random = np.random.default_rng(4)
+    vectors = unit_rows(random.standard_normal((2500, 8)))
+    index = MultiIndex.fit(vectors, 5, random)
+    centres = np.array([[*first, *second] for first in index.first for second in index.second])
+    cells, offsets = index.cells_within(vectors, margin)
+    for vector, visited in zip(vectors, np.split(cells, offsets[1:-1]), strict=True):
+        squared = ((vector - centres) ** 2).sum(axis=1)
+        within = np.count_nonzero(squared <= squared.min() + margin)
+        assert visited.tolist() == squared.argsort()[:within].tolist()
+
+
+def test_a_half_that_never_varies_adds_no_visits():
+    random = np.random.default_rng(5)
+    vectors = np.hstack([unit_rows(random.standard_normal((300, 4))), np.zeros((300, 4))])
+    cells, _ = MultiIndex.fit(vectors, 6, random).cells_within(vectors, 0.0)
+    assert len(cells) == len(vectors)
 
 
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
