@@ -31,9 +31,11 @@ class Recognizer:
     Attributes:
         pattern: Its leftmost non-overlapping matches are the proposals.
         hint: An RE2 pattern found in every text that has a proposal. Other texts are passed over.
-        confirm: A proposal that fails this test is dropped, and no part of it is tried again.
+        confirm: A proposal that fails this test is dropped.
         score: Of a confirmed span, before its context is looked at.
         context: Nearby words that raise the score, in lower case and separated by spaces.
+        may_overrun: Whether the pattern can take in the words that follow. Only then is a failed
+            proposal tried again, one word shorter each time.
     """
 
     kind: str
@@ -42,12 +44,13 @@ class Recognizer:
     confirm: Callable[[str], bool]
     score: float
     context: str
+    may_overrun: bool = False
 
     def scan(self, text: str) -> Iterator[dict]:
         cues = set(self.context.split())
         for match in regex.finditer(self.pattern, text):
-            if self.confirm(match[0]):
-                start, end = match.span()
+            if value := self._confirmed_part(match[0]):
+                start, end = match.start(), match.start() + len(value)
                 before = text[max(start - _CONTEXT_BEFORE, 0) : start]
                 after = text[end : end + _CONTEXT_AFTER]
                 nearby = set(_WORD.findall(f"{before} {after}".lower()))
@@ -55,6 +58,11 @@ class Recognizer:
                 score = round(min(max(self.score + _CONTEXT_WEIGHT * leaning, 0.0), 1.0), 2)
                 yield {"start": start, "end": end, "kind": self.kind, "score": score}
 
+    def _confirmed_part(self, proposal: str) -> str:
+        while proposal and not self.confirm(proposal):
+            proposal = proposal.rpartition(" ")[0] if self.may_overrun else ""
+        return proposal
+
 
 def passes_luhn(digits: str) -> bool:
     doubled = (sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2])
@@ -143,6 +151,7 @@ FURTHER_RECOGNIZERS = (
         confirm=passes_mod_97,
         score=0.85,
         context="account bank compte cuenta iban konto transfer",
+        may_overrun=True,
     ),
     Recognizer(
         kind="ipv6",

@@ -58,6 +58,15 @@ def test_very_long_runs_are_scanned_in_linear_time(spark):
     assert scan(spark, texts) == [[]] * 4
 
 
+def test_an_account_number_ends_before_a_following_code_or_amount():
+    (iban,) = (each for each in pii.RECOGNIZERS if each.kind == "iban")
+    for account in ("BE68 5390 0754 7034", "ES9121000418450200051332"):
+        for tail in ("", " BIC", " 1200 EUR", " SWIFT"):
+            text = f"to {account}{tail}."
+            assert [text[span["start"] : span["end"]] for span in iban.scan(text)] == [account]
+    assert not list(iban.scan("to BE69 5390 0754 7034 BIC."))
+
+
 def test_checksums_and_context_decide_the_further_kinds(spark):
     expected = {
         "pay GB82 WEST 1234 5698 7654 32 today": ["iban"],
