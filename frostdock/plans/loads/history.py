@@ -1,8 +1,11 @@
 """The hourly loads of shipped order lines and of pallet moves into their history tables."""
 
 import logging
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from frostdock import rules
@@ -14,7 +17,7 @@ from frostdock.plans.loads.staging import UnfitFileError, insert_stamps, stage_f
 from frostdock.sources.feeds import MOVE_FEED, ORDER_FEED, Feed
 from frostdock.sources.landing import LandingZone
 from frostdock.sources.scratch import Scratch
-from frostdock.sources.tables import Marks, StoredTable, month_of
+from frostdock.sources.tables import StoredTable, month_of
 
 log = logging.getLogger(__name__)
 
@@ -75,40 +78,57 @@ def load_file(
     match, so they are then inserted again.
     """
     table = history.table(zone.spark, table_path)
-    outcomes = Outcomes(table)
-    if not again and (outcome := outcomes.of(file_name)):
+    if not again and (outcome := Outcomes(table).of(file_name)):
         log.info("%s was %s before", file_name, outcome)
         return outcome
-    try:
-        staged = stage_files(zone, [file_name], f"{table_path}/_staging", clock)
-        _merge(history, history.feed.decode(staged), table, loading(file_name), clock)
-    except (AmbiguousMergeError, UnfitFileError) as reason:
-        log.warning("refused %s: %s", file_name, reason)
-        outcomes.note(file_name, Outcome.REFUSED, str(reason))
-        return Outcome.REFUSED
-    log.info("loaded %s into %s", file_name, table_path)
-    return Outcome.LOADED
+    return _load_in_turn(history, zone, [file_name], table, clock)[file_name]
 
 
 def load_new_files(
     history: History, zone: LandingZone, table_path: str, clock: RunClock
 ) -> dict[str, Outcome]:
     """Load the landing files that the table has not seen, in name order and past any refusal."""
-    seen = Outcomes(history.table(zone.spark, table_path)).all()
+    table = history.table(zone.spark, table_path)
+    seen = Outcomes(table).all()
     new_files = [name for name in zone.file_names() if name not in seen]
-    return {name: load_file(history, zone, name, table_path, clock) for name in new_files}
+    return _load_in_turn(history, zone, new_files, table, clock)
+
+
+def _load_in_turn(
+    history: History, zone: LandingZone, file_names: list[str], table: StoredTable, clock: RunClock
+) -> dict[str, Outcome]:
+    """Merge files strictly in order. Each is staged while the one before it is being merged."""
+    with Scratch(table.spark, "load") as scratch, ThreadPoolExecutor(1) as stager:
+
+        @inheritable_thread_target(table.spark)
+        def stage(file_name: str) -> DataFrame:
+            staged = stage_files(zone, [file_name], f"{table.path}/_staging", clock)
+            rows = history.rows_to_merge(history.feed.decode(staged))
+            return scratch.store(rows.drop("dl_file_name"))
+
+        started = (stager.submit(stage, name) for name in file_names)
+        with_next_started = (rows for rows, _ in pairwise(chain(started, [None])))
+        return {
+            name: _merge(history, name, rows, table, clock)
+            for name, rows in zip(file_names, with_next_started)
+        }
 
 
 def _merge(
-    history: History, decoded: DataFrame, table: StoredTable, marks: Marks, clock: RunClock
-) -> None:
-    rows, key = history.rows_to_merge(decoded).drop("dl_file_name"), history.feed.key
+    history: History, file_name: str, staged: Future[DataFrame], table: StoredTable, clock: RunClock
+) -> Outcome:
+    outcomes, key = Outcomes(table), history.feed.key
     stamps = update_stamps(rules.LOAD_ACTOR, clock), insert_stamps(rules.LOAD_ACTOR, clock)
-    with Scratch(table.spark, "load") as scratch:
-        rows = scratch.store(rows)
 
-        def merged(stored: DataFrame) -> DataFrame:
-            require_unambiguous(stored, rows, key)
-            return upsert(stored, rows, key, *stamps)
+    def merged(stored: DataFrame) -> DataFrame:
+        require_unambiguous(stored, staged.result(), key)
+        return upsert(stored, staged.result(), key, *stamps)
 
-        table.rewrite(rows, merged, marks)
+    try:
+        table.rewrite(staged.result(), merged, loading(file_name))
+    except (AmbiguousMergeError, UnfitFileError) as reason:
+        log.warning("refused %s: %s", file_name, reason)
+        outcomes.note(file_name, Outcome.REFUSED, str(reason))
+        return Outcome.REFUSED
+    log.info("loaded %s into %s", file_name, table.path)
+    return Outcome.LOADED
