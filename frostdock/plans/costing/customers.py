@@ -4,6 +4,8 @@ In WMS these are the handling and case-pick wages; blast-freeze wages are not ch
 the whole pay.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +17,18 @@ from frostdock.operators.joins import lookup, pair_join
 from frostdock.plans.grains import CUSTOMER_MONTH, CUSTOMER_WORKER_MONTH, WORKER_MONTH
 
 
-def customer_wages(customer_minutes: DataFrame, employee_wages: DataFrame) -> DataFrame:
+def customer_wages(
+    customer_minutes: DataFrame,
+    employee_wages: DataFrame,
+    store: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """The published wage table per customer, worker, month and wage row.
 
     Its rows are those of the handling hours, and the account is that of the handling wage. Where
     the customer has case picks too, every handling wage is listed with every case-pick wage of the
     worker, so k wage rows give k * k rows. Use ``labour_cost`` for amounts that add up.
+
+    A pair join reads each side twice, so ``store`` can spare the second from repeating the first.
     """
     shares = _with_shares(customer_minutes).where(F.isnotnull("handling"))
     handling = pair_join(
@@ -30,7 +38,7 @@ def customer_wages(customer_minutes: DataFrame, employee_wages: DataFrame) -> Da
         keep_unmatched=True,
     )
     both = pair_join(
-        handling,
+        store(handling),
         employee_wages.select(*WORKER_MONTH, F.lit(True).alias("picked"), "case_pick_wage_user"),
         [*WORKER_MONTH, "picked"],
         keep_unmatched=True,

@@ -113,7 +113,7 @@ def run_customer_costing(warehouse: Warehouse, output: str, period: Period) -> M
     """
     paid = _stored_wages(WMS, warehouse, output, period)
     table = MonthlyTable(warehouse.spark, f"{output}/{CUSTOMER_WAGE_TABLE}")
-    with warehouse.storing_intermediates():
+    with warehouse.storing_intermediates() as scratch:
         minutes = warehouse.shared(wms_minutes.customer_activity_minutes, period)
         hours_tables = {
             "wms_customer_total_hours": hours.customer_total_hours(minutes),
@@ -121,7 +121,7 @@ def run_customer_costing(warehouse: Warehouse, output: str, period: Period) -> M
             "wms_customer_handling_hours": hours.customer_handling_hours(minutes),
         }
         _replace_all(warehouse, output, period, hours_tables)
-        allocated = customers.customer_wages(minutes, paid)
+        allocated = customers.customer_wages(minutes, paid, scratch.store)
         table.replace_period(allocated, period)
     return table
 

@@ -59,14 +59,14 @@ class Warehouse:
         return self.table("master_data").where(F.col("record_type") == record_type)
 
     @contextmanager
-    def storing_intermediates(self) -> Iterator[None]:
+    def storing_intermediates(self) -> Iterator[Scratch]:
         """Within this block, ``shared`` computes each result once. The copies end with it."""
         if self._scratch:
-            yield
+            yield self._scratch
             return
         try:
             with Scratch(self.spark, "intermediates") as self._scratch:
-                yield
+                yield self._scratch
         finally:
             self._scratch, self._stored = None, {}
 
