@@ -9,6 +9,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hash, without sorting, once every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Each file, month or batch runs the same plans again. The default of 100 classes holds too few.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A class loader per session would compile everything again for each stream's copy of it.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage, read or not.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
