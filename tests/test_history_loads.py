@@ -80,6 +80,15 @@ def test_the_last_file_wins_and_stamps_tell_inserts_from_updates(orders):
     assert any("/_staging/" in path for path in orders.table.superseded_folders())
 
 
+def test_a_file_staged_ahead_of_a_stopped_merge_is_loaded_after_it_on_restart(moves):
+    moves.land(move("a", 1, 10), move("b", 1, 11))
+    with stopped_before_changing(moves.path):
+        moves.run()
+    assert not moves.table.exists()
+    assert moves.run() == {"a": Outcome.LOADED, "b": Outcome.LOADED}
+    assert moves.rows("rrn", "location_quantity") == [(1, 11)]
+
+
 def test_order_lines_with_a_repeated_or_incomplete_key_are_dropped(orders):
     orders.land(order("a", 1, 10), order("a", 1, 10), order("a", None, 20), order("a", 3, 30))
     orders.run()
