@@ -6,7 +6,8 @@ Language Identification" (2016).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from typing import NamedTuple
 
@@ -19,8 +20,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostdock.llm.arrays import hash_spans, offsets_of, owners, ranges
-from frostdock.llm.tasks import Columns, map_chunks, utf8_bytes
-from frostdock.sources.scratch import Scratch
+from frostdock.llm.tasks import (
+    Columns,
+    chunks,
+    map_chunks,
+    map_cogroups,
+    map_partitions,
+    utf8_bytes,
+)
+from frostdock.sources.scratch import Scratch, materialize
 
 UNDETERMINED = "und"
 
@@ -31,6 +39,9 @@ _MAX_WORD_LETTERS = 48
 # A feature that a language lacks scores this far below the rarest one in the model, in nats.
 _ABSENCE_PENALTY = 1.0
 
+_ENTRIES = "key bigint, language int, gain double"
+_PREDICTION = "lang_pred string, score double, coverage double"
+
 
 class Prediction(NamedTuple):
     """For each text: its likeliest language, how likely, and the share of words that this knows."""
@@ -40,43 +51,40 @@ class Prediction(NamedTuple):
     coverage: np.ndarray
 
 
+class _Matches(NamedTuple):
+    """Columns of a word's number, a feature that scores it, its weight and its extent.
+
+    Beside them, which words are not features themselves, and the keys that were tried in vain.
+    """
+
+    word: np.ndarray
+    feature: np.ndarray
+    weight: np.ndarray
+    extent: np.ndarray
+    is_unknown: np.ndarray
+    missing_keys: np.ndarray
+
+
 @dataclass(frozen=True)
-class LanguageModel:
-    """A table of ``lang``, ``size``, ``feature`` and the feature's ``log_frequency`` there."""
+class _Scorer:
+    """Some features of a model in memory, each with its entries for all languages that have it.
 
-    entries: pa.Table
+    An entry is the feature's ``key``, the number of a ``language``, and the ``gain`` of the feature
+    there over an absent one.
+    """
 
-    @cached_property
-    def languages(self) -> list[str]:
-        return sorted(pc.unique(self.entries["lang"]).to_pylist())
+    languages: list[str]
+    longest_gram: int
+    entries: pa.Table
 
     def predict(self, texts: pa.Array) -> Prediction:
         if not self.languages:
             return Prediction(np.full(len(texts), UNDETERMINED), *np.zeros((2, len(texts))))
         text, word, words = _split(texts)
-        scored_word, feature, weight, extent = self._back_off(words)
-
-        def per_text(per_feature: np.ndarray) -> np.ndarray:
-            per_word = np.bincount(scored_word, per_feature, len(words))
-            return np.bincount(text, per_word[word], len(texts))
+        return self.decide(self.tally(len(texts), text, word, words, self.back_off(words)))
 
-        totals, known = np.zeros((2, len(self.languages), len(texts)))
-        for number, (features, gains) in enumerate(self._gains):
-            gain = np.zeros(len(self._features))
-            gain[features] = gains
-            totals[number] = per_text(weight * gain[feature])
-            known[number] = per_text(extent * (gain[feature] > 0))
-
-        has_letter = pc.match_substring_regex(words, r"\pL").to_numpy(zero_copy_only=False)
-        length, best = np.bincount(text, has_letter[word], len(texts)), totals.argmax(axis=0)
-        return Prediction(
-            np.where(length > 0, np.array(self.languages)[best], UNDETERMINED),
-            (length > 0) / np.exp(totals - totals.max(axis=0)).sum(axis=0),
-            np.minimum(known[best, np.arange(len(texts))], length) / np.maximum(length, 1),
-        )
-
-    def _back_off(self, words: pa.Array) -> tuple[np.ndarray, ...]:
-        """Columns of a word's number, a feature that scores it, its weight and its extent.
+    def back_off(self, words: pa.Array) -> _Matches:
+        """Find the features that score each word.
 
         A word that any language knows is its own feature. Another is scored by the mean of its
         known n-grams, of the greatest size at which it has any. The extent is how much of the word
@@ -86,62 +94,137 @@ class LanguageModel:
         is_lead_byte = np.frombuffer(data + b" ", np.uint8) & 0xC0 != 0x80
         characters = np.flatnonzero(is_lead_byte)
         first_character = np.searchsorted(characters, offsets)
-        uses, pending = [], np.arange(len(words))
-        for size in (_WHOLE_WORD, *range(self._longest_gram, 0, -1)):
+        uses, missing, pending = [], [], np.arange(len(words))
+        for size in (_WHOLE_WORD, *range(self.longest_gram, 0, -1)):
             if size == _WHOLE_WORD:
                 word, starts, ends = pending, offsets[:-1] + 1, offsets[1:] - 1
             else:
                 grams = np.maximum(np.diff(first_character)[pending] - size + 1, 0)
                 word, first = np.repeat(pending, grams), ranges(first_character[pending], grams)
                 starts, ends = characters[first], characters[first + size]
-            feature = self._features.get_indexer(_feature_keys(data, starts, ends, size))
+            keys = _feature_keys(data, starts, ends, size)
+            feature = self._features.get_indexer(keys)
+            missing.append(keys[feature < 0])
+            if size == _WHOLE_WORD:
+                is_unknown = feature < 0
             tried = np.bincount(word, minlength=len(words))
             word, feature = word[feature >= 0], feature[feature >= 0]
             known = np.bincount(word, minlength=len(words))
-            vouches = size in (_WHOLE_WORD, self._longest_gram)
+            vouches = size in (_WHOLE_WORD, self.longest_gram)
             uses.append((word, feature, 1 / known[word], vouches / tried[word]))
             pending = pending[known[pending] == 0]
-        return tuple(map(np.concatenate, zip(*uses)))
+        return _Matches(*map(np.concatenate, zip(*uses)), is_unknown, pd.unique(np.hstack(missing)))
 
-    @cached_property
-    def _longest_gram(self) -> int:
-        return pc.max(self.entries["size"]).as_py()
+    def tally(
+        self, texts: int, text: np.ndarray, word: np.ndarray, words: pa.Array, matches: _Matches
+    ) -> np.ndarray:
+        """A row per text: each language's gain, the words that each knows, and the words in all.
 
-    @cached_property
-    def _entry_keys(self) -> np.ndarray:
-        data, offsets = utf8_bytes(self.entries["feature"].combine_chunks())
-        return _feature_keys(data, offsets[:-1], offsets[1:], self.entries["size"].to_numpy())
+        The tallies of the parts of a text add up to that of the whole.
+        """
+
+        def per_text(per_feature: np.ndarray) -> np.ndarray:
+            per_word = np.bincount(matches.word, per_feature, len(words))
+            return np.bincount(text, per_word[word], texts)
+
+        totals, known = np.zeros((2, len(self.languages), texts))
+        for number, (features, gains) in enumerate(self._gains):
+            gain = np.zeros(len(self._features))
+            gain[features] = gains
+            totals[number] = per_text(matches.weight * gain[matches.feature])
+            known[number] = per_text(matches.extent * (gain[matches.feature] > 0))
+        has_letter = pc.match_substring_regex(words, r"\pL").to_numpy(zero_copy_only=False)
+        return np.vstack([totals, known, np.bincount(text, has_letter[word], texts)]).T
+
+    def decide(self, tally: np.ndarray) -> Prediction:
+        (totals, known), length = np.split(tally.T[:-1], 2), tally.T[-1]
+        best = totals.argmax(axis=0)
+        return Prediction(
+            np.where(length > 0, np.array(self.languages)[best], UNDETERMINED),
+            (length > 0) / np.exp(totals - totals.max(axis=0)).sum(axis=0),
+            np.minimum(known[best, np.arange(len(tally))], length) / np.maximum(length, 1),
+        )
+
+    def completed(self, matches: _Matches, fetched: pa.Table) -> _Scorer:
+        """The matched features and those fetched for the missing keys: all that the words need."""
+        is_matched = np.zeros(len(self._features), bool)
+        is_matched[matches.feature] = True
+        matched = self.entries.filter(is_matched[self._entry_features])
+        fetched = fetched.select(matched.column_names).cast(matched.schema)
+        return replace(self, entries=pa.concat_tables([matched, fetched]))
 
     @cached_property
     def _features(self) -> pd.Index:
-        return pd.Index(pd.unique(self._entry_keys))
+        return pd.Index(pd.unique(self.entries["key"].to_numpy()))
+
+    @cached_property
+    def _entry_features(self) -> np.ndarray:
+        return self._features.get_indexer(self.entries["key"].to_numpy())
 
     @cached_property
     def _gains(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each language, its features and how much better each scores than an absent one."""
-        sizes, scores = self.entries["size"].to_numpy(), self.entries["log_frequency"].to_numpy()
-        rarest = np.zeros(self._longest_gram + 1)
-        np.minimum.at(rarest, sizes, scores)
-        features = self._features.get_indexer(self._entry_keys)
-        gains = scores - rarest[sizes] + _ABSENCE_PENALTY
-        language = pc.index_in(self.entries["lang"], pa.array(self.languages)).to_numpy()
+        language, gains = self.entries["language"].to_numpy(), self.entries["gain"].to_numpy()
+        features = self._entry_features
         return [(features[language == n], gains[language == n]) for n in range(len(self.languages))]
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """The frequent features in the ``head``, and all others, if any, in the table ``rest``."""
+
+    head: _Scorer
+    rest: DataFrame | None
+
+    @property
+    def languages(self) -> list[str]:
+        return self.head.languages
+
+    @property
+    def entries(self) -> pa.Table:
+        """The entries that are held in memory and broadcast."""
+        return self.head.entries
+
+    def predict(self, texts: pa.Array) -> Prediction:
+        """Score a few texts outside any task. For a table, use ``identify_languages``."""
+        if self.rest is None:
+            return self.head.predict(texts)
+        matches = self.head.back_off(_split(texts)[2])
+        wanted = self.rest.sparkSession.createDataFrame(pa.table({"key": matches.missing_keys}))
+        return self.head.completed(matches, self.rest.join(wanted, "key").toArrow()).predict(texts)
+
+
 def train_language_model(
     docs: DataFrame, longest_gram: int = 4, max_entries: int = 1_000_000
 ) -> LanguageModel:
     """Count the words and n-grams in the ``text`` of all documents that have a ``lang``.
 
-    The model keeps the most frequent ones, ``max_entries`` at most, in equal parts for each
-    language and size. Rows with a null teach nothing, and repeated rows count each time.
+    The model keeps them all. The most frequent, ``max_entries`` at most, are held in memory, and
+    the others stay under ``spark.checkpoint.dir``, so that bound changes the cost but no result.
+    Rows with a null teach nothing, and repeated rows count each time.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
     partial_counts = map_chunks(labelled, _count_words, "lang string, word string, count bigint")
-    with Scratch(docs.sparkSession, "language-counts") as scratch:
-        words = partial_counts.groupBy("lang", "word").agg(F.sum("count").alias("count"))
-        counts = scratch.store(_count_features(words, longest_gram))
-        return LanguageModel(_most_frequent(counts, max_entries).toArrow())
+    words = partial_counts.groupBy("lang", "word").agg(F.sum("count").alias("count"))
+    uses = F.sum("count").over(Window.partitionBy("size", "feature"))
+    with Scratch(docs.sparkSession, "language-words") as scratch:
+        features = _count_features(scratch.store(words), longest_gram)
+        counts = materialize(features.withColumn("uses", uses), "language-counts")
+
+    tables = counts.groupBy("lang", "size").agg(F.sum("count"), F.min("count")).collect()
+    languages = sorted({table.lang for table in tables})
+    totals, rarest = np.ones((len(languages), longest_gram + 1)), np.zeros(longest_gram + 1)
+    for lang, size, total, least in tables:
+        totals[languages.index(lang), size] = total
+        rarest[size] = min(rarest[size], np.log(least / total))
+
+    weigh, is_frequent = partial(_weigh, languages, totals, rarest), _fits(counts, max_entries)
+    frequent, rest = (
+        map_chunks(counts.where(part), weigh, _ENTRIES, sized_by="feature")
+        for part in (is_frequent, ~is_frequent)
+    )
+    head = _Scorer(languages, max((table.size for table in tables), default=0), frequent.toArrow())
+    return LanguageModel(head, rest if len(head.entries) < counts.count() else None)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -168,25 +251,77 @@ def keep_identified(
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     is_clear = (F.col("score") >= min_score) & (F.col("coverage") >= min_coverage)
+    is_clear &= F.col("score") > 0
+    if model.rest is not None:
+        # Only a digest of each text goes through the shuffles.
+        digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+        unclear = _predict_by_join(docs, model, digest).where(~is_clear)
+        rejected = materialize(unclear.select("row").distinct(), "language-rejects")
+        return docs.join(rejected, digest == rejected["row"], "left_anti")
     without_text = F.struct("*").withField("text", F.lit(""))
     predicted = _predict(docs, model, without_text, returned=["row", "text"])
-    kept = predicted.where(is_clear & (F.col("score") > 0))
+    kept = predicted.where(is_clear)
     return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def _predict(docs: DataFrame, model: LanguageModel, row: Column, returned: list[str]) -> DataFrame:
-    """Score each text, and hand back the prediction beside ``row``, the text, or both."""
+    """Score each text by the head, and return the prediction beside ``row``, the text, or both."""
     sent = docs.select(row.alias("row"), "text")
     carried = sent.select(returned).schema.toNullable().toDDL()
-    predict = partial(_predict_chunk, docs.sparkSession.sparkContext.broadcast(model))
-    return map_chunks(sent, predict, f"{carried}, lang_pred string, score double, coverage double")
+    predict = partial(_predict_chunk, docs.sparkSession.sparkContext.broadcast(model.head))
+    return map_chunks(sent, predict, f"{carried}, {_PREDICTION}")
 
 
-def _predict_chunk(model: Broadcast[LanguageModel], docs: pa.RecordBatch) -> Columns:
-    prediction = model.value.predict(docs["text"])
+def _predict_chunk(head: Broadcast[_Scorer], docs: pa.RecordBatch) -> Columns:
+    prediction = head.value.predict(docs["text"])
     return {"row": docs["row"], "text": docs["text"], **prediction._asdict()}
 
 
+def _predict_by_join(docs: DataFrame, model: LanguageModel, row: Column) -> DataFrame:
+    """Score each text by the head and the rest, and hand back the prediction beside ``row``.
+
+    The words of the head are tallied where the text lies. For the others, each chunk of texts
+    fetches the entries that they may need from the rest, and then finishes its tallies.
+    """
+    sent = docs.select(row.alias("row"), "text", F.monotonically_increasing_id().alias("number"))
+    carried = sent.select("row").schema.toNullable().toDDL()
+    head = docs.sparkSession.sparkContext.broadcast(model.head)
+    schema = f"chunk bigint, key bigint, {carried}, tally array<double>, words array<string>"
+    begun = materialize(map_partitions(sent, partial(_begin, head), schema), "language-tallies")
+    texts = begun.where(F.isnull("key")).select("chunk", "row", "tally", "words")
+    wanted = begun.where(F.isnotnull("key")).select("chunk", "key").toDF("chunk", "key")
+    fetched, finish = wanted.join(model.rest, "key"), partial(_finish, head)
+    return map_cogroups(texts, fetched, "chunk", finish, f"{carried}, {_PREDICTION}")
+
+
+def _begin(head: Broadcast[_Scorer], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """For each chunk, a row per text with the ``words`` left to tally, and one per wanted key."""
+    for docs in chunks(batches):
+        chunk, (text, word, words) = docs["number"][0].as_py(), _split(docs["text"])
+        matches = head.value.back_off(words)
+        is_left = matches.is_unknown[word]
+        tally = head.value.tally(len(docs), text[~is_left], word[~is_left], words, matches)
+        first_left = offsets_of(np.bincount(text[is_left], minlength=len(docs)))
+        yield {
+            "chunk": np.full(len(docs), chunk),
+            "row": docs["row"],
+            "tally": list(tally),
+            "words": pa.ListArray.from_arrays(first_left, words.take(word[is_left])),
+        }
+        yield {"chunk": np.full(len(matches.missing_keys), chunk), "key": matches.missing_keys}
+
+
+def _finish(head: Broadcast[_Scorer], texts: pa.Table, fetched: pa.Table) -> Columns:
+    left = texts["words"].combine_chunks()
+    encoded = left.flatten().cast(pa.string()).dictionary_encode()
+    word, words = encoded.indices.to_numpy(), encoded.dictionary
+    text = owners(left.value_lengths().to_numpy())
+    scorer = head.value.completed(head.value.back_off(words), fetched)
+    tally = scorer.tally(len(texts), text, word, words, scorer.back_off(words))
+    tally += pc.list_flatten(texts["tally"]).to_numpy().reshape(tally.shape)
+    return {"row": texts["row"], **scorer.decide(tally)._asdict()}
+
+
 def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """The text and the word number of each lower-case run of letters, and the distinct words."""
     # Splitting at white space is cheap. The costly steps then see each distinct token once.
@@ -236,30 +371,35 @@ def _count_features(words: DataFrame, longest_gram: int) -> DataFrame:
     return grams.union(words.select("lang", F.lit(_WHOLE_WORD), "word", "count"))
 
 
-def _most_frequent(counts: DataFrame, max_entries: int) -> DataFrame:
-    """Find each table's cut-off in a histogram of its counts, so that no task sorts a language."""
-    table = ["lang", "size"]
-    tables = counts.select(table).distinct().count()
-    histogram = counts.groupBy(*table, "count").agg(F.count("*").alias("features"))
-    at_least_as_frequent = F.sum("features").over(
-        Window.partitionBy(table).orderBy(F.desc("count"))
-    )
-    cut_offs = (
-        histogram.withColumn("fits", at_least_as_frequent * tables <= max_entries)
-        .groupBy(table)
-        .agg(
-            F.min(F.when(F.col("fits"), F.col("count"))).alias("least"),
-            F.sum(F.col("count") * F.col("features")).alias("total"),
-        )
-        .where(F.isnotnull("least"))
-    )
-    # Every table with a cut-off keeps an entry, so there are at most ``max_entries`` of them.
-    kept = counts.join(F.broadcast(cut_offs), table).where(F.col("count") >= F.col("least"))
-    log_frequency = F.log(F.col("count") / F.col("total"))
-    return kept.select(*table, "feature", log_frequency.alias("log_frequency"))
+def _fits(counts: DataFrame, max_entries: int) -> Column:
+    """Whether an entry belongs in the head, of which words and n-grams get half each.
+
+    The cut-offs are found in a histogram of the ``uses``, so that no task sorts the features.
+    """
+    is_word = F.col("size") == _WHOLE_WORD
+    histogram = counts.groupBy(is_word.alias("is_word"), "uses").count()
+    as_frequent = F.sum("count").over(Window.partitionBy("is_word").orderBy(F.desc("uses")))
+    beyond = histogram.withColumn("entries", as_frequent).where(F.col("entries") > max_entries // 2)
+    cut_offs = dict(beyond.groupBy("is_word").agg(F.max("uses")).collect())
+    return F.col("uses") > F.when(is_word, cut_offs.get(True, 0)).otherwise(cut_offs.get(False, 0))
+
+
+def _weigh(
+    languages: list[str], totals: np.ndarray, rarest: np.ndarray, counts: pa.RecordBatch
+) -> Columns:
+    """Turn counts into entries, given the total by language and size, and the rarest by size."""
+    data, offsets = utf8_bytes(counts["feature"])
+    sizes = counts["size"].to_numpy()
+    language = pc.index_in(counts["lang"], pa.array(languages)).to_numpy()
+    log_frequency = np.log(counts["count"].to_numpy() / totals[language, sizes])
+    return {
+        "key": _feature_keys(data, offsets[:-1], offsets[1:], sizes),
+        "language": language,
+        "gain": log_frequency - rarest[sizes] + _ABSENCE_PENALTY,
+    }
 
 
 def _feature_keys(
     data: bytes, starts: np.ndarray, ends: np.ndarray, size: int | np.ndarray
 ) -> np.ndarray:
-    return hash_spans(data, starts, ends - starts) + np.asarray(size, np.uint64)
+    return (hash_spans(data, starts, ends - starts) + np.asarray(size, np.uint64)).view(np.int64)

@@ -1,4 +1,6 @@
 import math
+import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -47,6 +49,23 @@ def test_the_model_keeps_to_its_bound(spark):
     assert small.predict(pa.array([prose(9, 30, "es")]))[0].tolist() == ["es"]
 
 
+def clauses(seed: int) -> str:
+    """Random Chinese characters without spaces, made up for the test."""
+    chance, characters = random.Random(seed), [chr(0x4E00 + n) for n in range(40)]
+    return "。".join("".join(chance.choices(characters, k=15)) for _ in range(10))
+
+
+def test_a_script_without_spaces_stays_when_its_features_outgrow_the_bound(spark):
+    clean = [(n, clauses(n), "zh") for n in range(20)] + [(20, prose(20, 300), "en")]
+    # Only rare 4-grams vouch for the unlabelled text, since its clauses run together.
+    clean += [(None, clauses(0).replace("。", ""), None), clean[0]]
+    unclear = [(30, None, "zh"), (31, "12", "en"), (32, "xkcdq wvvzjh", None), (0, "", None)]
+    docs = documents(spark, clean + unclear)
+    kept = language.keep_identified(docs, language.train_language_model(docs, max_entries=500))
+    assert kept.dtypes == docs.dtypes
+    assert Counter(kept.collect()) == Counter(documents(spark, clean).collect())
+
+
 def test_an_empty_table_teaches_nothing(spark):
     blank = language.train_language_model(documents(spark, []))
     docs = documents(spark, [(1, "some words"), (2, "12")])
