@@ -237,7 +237,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     learned no language. A tie goes to the language that sorts first. Rows are scored one by one, so
     null and repeated ids are passed through, and an empty table gives an empty result.
     """
-    predicted = _predict(docs, model, F.struct("doc_id"), returned=["row"])
+    if model.rest is None:
+        predicted = _predict(docs, model, F.struct("doc_id"), returned=["row"])
+    else:
+        predicted = _predict_by_join(docs, model, F.struct("doc_id"))
     return predicted.select("row.doc_id", *Prediction._fields)
 
 

@@ -66,6 +66,23 @@ def test_a_script_without_spaces_stays_when_its_features_outgrow_the_bound(spark
     assert Counter(kept.collect()) == Counter(documents(spark, clean).collect())
 
 
+@pytest.mark.parametrize("max_entries", [0, 400])
+def test_no_prediction_depends_on_the_bound(spark, max_entries):
+    rows = [(n, prose(n, 300, lang), lang) for n, lang in enumerate(SYLLABLES)]
+    training = documents(spark, [*rows, (3, "shared " * 50, "en"), (4, "shared", "de")])
+    texts = [None, "", "12", "shared", "qqq", *(text for _, text, _ in rows)]
+    texts += [prose(seed, 1 + seed % 3, lang) for seed in range(20) for lang in SYLLABLES]
+    whole = language.train_language_model(training).predict(pa.array(texts))
+
+    small = language.train_language_model(training, max_entries=max_entries)
+    found = language.identify_languages(documents(spark, list(enumerate(texts))), small).collect()
+    _, *in_tasks = zip(*sorted(found))
+    for predicted, scores, coverage in (in_tasks, small.predict(pa.array(texts))):
+        assert list(predicted) == whole.lang_pred.tolist()
+        assert list(scores) == pytest.approx(whole.score.tolist())
+        assert list(coverage) == pytest.approx(whole.coverage.tolist())
+
+
 def test_an_empty_table_teaches_nothing(spark):
     blank = language.train_language_model(documents(spark, []))
     docs = documents(spark, [(1, "some words"), (2, "12")])
