@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostdock.llm import decontamination, jaccard, language, queries, secret_scan
+from frostdock.llm import decontamination, jaccard, language, packing, queries, secret_scan
 from frostdock.sources.scratch import Scratch
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -58,9 +58,14 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens in sequences of 4,096, with one result row for each piece.
 
+    A piece holds its binary token ``ids``, which lie at ``offset`` in sequence ``sequence_id``.
     A null or empty text is just its end-of-document token. Null and repeated ids are packed too.
     """
-    return queries.packing_plan(docs)
+    pieces = packing.cut_pieces(docs, queries.default_encoder(), queries.SEQUENCE_TOKENS)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packing.pack_pieces(pieces, queries.SEQUENCE_TOKENS).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 STAGES: list[tuple[str, Stage]] = [

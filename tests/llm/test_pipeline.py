@@ -1,9 +1,12 @@
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from frostdock.llm import packing, queries
+from frostdock.llm.tokens import TOKEN_ID
 from frostdock.sources.scratch import materialize
 from tests.llm.corpus import documents, edited, prose
 
@@ -54,6 +57,18 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, plain_ids):
     assert tokens == {doc_id: len(plain_ids(text)) for doc_id, text in texts.items()}
 
 
+def test_the_last_stage_holds_the_ids_of_the_sequences(spark, tmp_path, plain_ids):
+    rows = CLEAN + ODD_BUT_CLEAN
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, rows), str(tmp_path))
+    expected = {doc_id: plain_ids(text) for doc_id, text, _ in rows}
+    found = {doc_id: [None] * len(ids) for doc_id, ids in expected.items()}
+    for sequence in packing.assemble_sequences(packed, queries.SEQUENCE_TOKENS).collect():
+        ids = np.frombuffer(sequence.ids, TOKEN_ID).tolist()
+        for offset, length, doc_id, start in sequence.pieces:
+            found[doc_id][start : start + length] = ids[offset : offset + length]
+    assert found == expected
+
+
 @pytest.mark.parametrize("rows", [[], CLEAN[:3]], ids=["empty", "clean"])
 def test_a_whole_run(spark, tmp_path, rows):
     pieces = corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, rows)).collect()
