@@ -2,6 +2,7 @@
 
 See Larsson and Moffat, "Off-Line Dictionary-Based Compression" (2000). The original replaces one
 pair at a time. Here a pass replaces all frequent pairs, the more frequent first where they overlap.
+Passes go on until no pair is frequent enough to pay for a rule.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from frostdock.llm.arrays import offsets_of, run_starts
+from frostdock.llm.arrays import mix, offsets_of, run_starts
 from frostdock.llm.tokens import TOKEN_ID
 
 _MAGIC = b"RPG1"
@@ -23,8 +24,9 @@ _HEADER = np.dtype(
 
 # A rule takes twelve bytes, and each use of it saves a symbol of two or three.
 _MIN_USES = 6
-# Compression ends with the first pass that shortens the sequence by less than this share.
-_MIN_GAIN = 0.02
+# Pairs of nearly equal counts take turns by hash. In strict order, a passage along which the counts
+# fall steadily would need a pass for each of its ids.
+_RANKS_PER_DOUBLING = 8
 
 
 @dataclass(frozen=True)
@@ -45,13 +47,11 @@ class Grammar:
         sequence = ids.astype(TOKEN_ID)
         first_rule = int(sequence.max(initial=0)) + 1
         rules, lengths = np.empty((0, 2), TOKEN_ID), np.ones(first_rule, TOKEN_ID)
-        gain = 1.0
-        while gain >= _MIN_GAIN and len(sequence) > _MIN_USES:
-            pairs, shorter = _replace_frequent_pairs(sequence, len(lengths))
+        rewriter = _Rewriter(sequence)
+        while len(pairs := rewriter.replace_frequent_pairs(len(lengths))):
             rules = np.concatenate([rules, pairs])
             lengths = np.concatenate([lengths, lengths[pairs].sum(axis=1, dtype=TOKEN_ID)])
-            gain, sequence = 1 - len(shorter) / len(sequence), shorter
-        return Grammar(first_rule, rules, lengths[first_rule:], sequence)
+        return Grammar(first_rule, rules, lengths[first_rule:], rewriter.sequence())
 
     def decode(self, start: int, stop: int) -> np.ndarray:
         """The ids from ``start`` to before ``stop``. Only symbols within reach are expanded."""
@@ -105,23 +105,40 @@ class Grammar:
         return offsets_of(self._symbol_lengths[self.sequence])
 
 
-def _replace_frequent_pairs(
-    sequence: np.ndarray, next_symbol: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that become nonterminals from ``next_symbol`` on, and the sequence with those."""
-    neighbours = np.ndarray(len(sequence) - 1, "<u8", sequence, strides=sequence.strides).copy()
-    pairs, counts = _frequent(neighbours)
-    pair_at = pc.index_in(neighbours, pa.array(pairs)).fill_null(len(pairs)).to_numpy()
-    chosen = _without_overlaps(np.append(counts, 0).astype(np.int32).take(pair_at))
+class _Rewriter:
+    """Symbols that are replaced in place, and the positions of the pairs that may yet be replaced.
 
-    worthwhile = np.bincount(pair_at[chosen], minlength=len(pairs)) >= _MIN_USES
-    chosen = chosen[worthwhile[pair_at[chosen]]]
-    symbol_of_pair = (next_symbol + np.cumsum(worthwhile) - 1).astype(TOKEN_ID)
-    replaced = sequence.copy()
-    replaced[chosen] = symbol_of_pair[pair_at[chosen]]
-    stays = np.ones(len(sequence), bool)
-    stays[chosen + 1] = False
-    return pairs[worthwhile].view(TOKEN_ID).reshape(-1, 2), replaced[np.flatnonzero(stays)]
+    A rare pair stays rare whatever its symbols become part of, so later passes leave it out.
+    """
+
+    def __init__(self, symbols: np.ndarray) -> None:
+        self._symbols, self._stays = symbols, np.ones(len(symbols), bool)
+        positions = np.arange(len(symbols), dtype=np.min_scalar_type(len(symbols)))
+        self._left, self._right = positions[:-1], positions[1:]
+
+    def sequence(self) -> np.ndarray:
+        return self._symbols[self._stays]
+
+    def replace_frequent_pairs(self, next_symbol: int) -> np.ndarray:
+        """The pairs that become nonterminals from ``next_symbol`` on: one at least, if any can."""
+        neighbours = np.column_stack([self._symbols[self._left], self._symbols[self._right]])
+        neighbours = neighbours.view("<u8").ravel()
+        pairs, counts = _frequent(neighbours)
+        pair_at = pc.index_in(neighbours, pa.array(pairs)).fill_null(-1).to_numpy()
+        frequent = np.flatnonzero(pair_at >= 0)
+        left, right, pair_at = self._left[frequent], self._right[frequent], pair_at[frequent]
+        overlaps_next = right[:-1] == left[1:]
+        chosen = _without_overlaps(pairs, counts, pair_at, overlaps_next)
+
+        worthwhile = np.bincount(pair_at[chosen], minlength=len(pairs)) >= _MIN_USES
+        chosen = chosen[worthwhile[pair_at[chosen]]]
+        symbol_of_pair = (next_symbol + np.cumsum(worthwhile) - 1).astype(TOKEN_ID)
+        self._symbols[left[chosen]] = symbol_of_pair[pair_at[chosen]]
+        self._stays[right[chosen]] = False
+        followed = chosen[np.append(overlaps_next, False)[chosen]]
+        left[followed + 1] = left[followed]
+        self._left, self._right = np.delete(left, chosen), np.delete(right, chosen)
+        return pairs[worthwhile].view(TOKEN_ID).reshape(-1, 2)
 
 
 def _frequent(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,13 +154,23 @@ def _frequent(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return repeated[starts], np.diff(starts, append=len(repeated)) + _MIN_USES - 1
 
 
-def _without_overlaps(counts: np.ndarray) -> np.ndarray:
-    """The positions with a count that no neighbour exceeds. Of adjacent ones, every other."""
-    is_peak = counts > 0
-    is_peak[1:] &= counts[1:] >= counts[:-1]
-    is_peak[:-1] &= counts[:-1] >= counts[1:]
-    tied = np.flatnonzero(is_peak[1:] & is_peak[:-1]) + 1
+def _without_overlaps(
+    pairs: np.ndarray, counts: np.ndarray, pair_at: np.ndarray, overlaps_next: np.ndarray
+) -> np.ndarray:
+    """The occurrences that outrank those they overlap. In a run of one symbol, every other.
+
+    No two pairs have the same rank, so the first of all keeps every use that it can have.
+    """
+    tied = np.flatnonzero(overlaps_next & (pair_at[1:] == pair_at[:-1])) + 1
     starts = run_starts(tied - np.arange(len(tied)))
     into_run = tied - np.repeat(tied[starts], np.diff(starts, append=len(tied)))
-    is_peak[tied[into_run % 2 == 0]] = False
+    skipped = tied[into_run % 2 == 0]
+    uses = counts - np.bincount(pair_at[skipped], minlength=len(pairs))
+
+    order = np.lexsort([mix(pairs), np.floor(_RANKS_PER_DOUBLING * np.log2(uses))])
+    rank = np.where(uses >= _MIN_USES, np.argsort(order) + 1, 0).astype(np.int32).take(pair_at)
+    rank[skipped] = 0
+    is_peak = rank > 0
+    is_peak[1:] &= ~overlaps_next | (rank[1:] > rank[:-1])
+    is_peak[:-1] &= ~overlaps_next | (rank[:-1] > rank[1:])
     return np.flatnonzero(is_peak)

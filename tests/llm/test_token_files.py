@@ -1,5 +1,7 @@
 import random
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -41,6 +43,25 @@ def test_rules_nest_and_know_their_lengths():
         grammar.decode(0, 10_001)
 
 
+def test_a_passage_that_is_a_small_share_of_the_ids_becomes_one_rule():
+    passage, ids = list(range(100)), []
+    for copy in range(1, 9):
+        ids += [*range(10_000 * copy, 10_000 * (copy + 1)), *passage]
+    grammar = Grammar.compress(np.array(ids))
+    assert len(grammar.sequence) == 80_008 and grammar.lengths.max() == 100
+    assert grammar.decode(0, len(ids)).tolist() == ids
+
+
+@pytest.mark.parametrize("alphabet", [1, 2, 5, 30])
+def test_no_pair_is_left_that_would_pay_for_a_rule(alphabet):
+    ids = random.Random(alphabet).choices(range(alphabet), k=20_000)
+    uses, free_from = Counter(), {}
+    for position, pair in enumerate(pairwise(Grammar.compress(np.array(ids)).sequence.tolist())):
+        if position >= free_from.get(pair, 0):
+            uses[pair], free_from[pair] = uses[pair] + 1, position + 2
+    assert max(uses.values()) < 6
+
+
 def test_files_give_back_documents_and_ranges(spark, encoder, plain_ids, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [(number * 7 % 101 - 20, prose(number % 30, number)) for number in range(101)]
