@@ -1,10 +1,10 @@
 """Building a history table from the archive of all its landing files at once.
 
 The result is that of loading the files one by one in name order, but the work is a few shuffles
-however many files there are. This is the way to set a table up, or to restore it.
+however many files there are. Only the keys that some file repeats may need further passes. This is
+the way to set a table up, or to restore it.
 """
 
-from collections import defaultdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from frostdock import rules
 from frostdock.functions.conditions import all_present
-from frostdock.operators.joins import lookup
+from frostdock.operators.joins import lookup, with_match, without_match
 from frostdock.operators.merge import overwrite_where
 from frostdock.periods import RunClock
 from frostdock.plans.loads.history import History
@@ -20,15 +20,17 @@ from frostdock.plans.loads.outcomes import Outcome, starting_over
 from frostdock.plans.loads.staging import as_staged, insert_stamps, update_stamps
 from frostdock.sources.feeds import Feed
 from frostdock.sources.schemas import conform
-from frostdock.sources.scratch import Scratch
+from frostdock.sources.scratch import Scratch, materialize
 from frostdock.sources.tables import StoredTable
 
+_FILE = ["dl_file_name"]
+
 
 class Replay(NamedTuple):
-    """The fact rows that loading an archive leaves, and the files that it refuses."""
+    """The fact rows that loading an archive leaves, and the names of the files it refuses."""
 
     rows: DataFrame
-    refused_files: set[str]
+    refused_files: DataFrame
 
 
 def replay_archive(history: History, archive: DataFrame, clock: RunClock) -> Replay:
@@ -49,8 +51,9 @@ def rebuild_table(
         replay = _replay(
             history.feed, scratch.store(_rows_to_merge(history, archive, clock)), clock
         )
+        refused = {name for (name,) in replay.refused_files.collect()}
         outcomes = {
-            name: Outcome.REFUSED if name in replay.refused_files else Outcome.LOADED
+            name: Outcome.REFUSED if name in refused else Outcome.LOADED
             for (name,) in archive.select("dl_file_name").distinct().collect()
         }
         table.replace(replay.rows, starting_over(table, outcomes))
@@ -63,17 +66,14 @@ def conflicts(history: History, archive: DataFrame, clock: RunClock) -> DataFram
     ``copies`` counts a key's rows in the refused file, and ``first_file`` has stored it before.
     """
     key = history.feed.key
-    threats = _repeats_of_earlier_keys(_rows_to_merge(history, archive, clock), key)
-    return (
-        threats.where(~F.col("earlier_file").isin(_refused_files(threats)))
-        .groupBy("dl_file_name", *key, "copies")
-        .agg(F.min("earlier_file").alias("first_file"))
-    )
+    contested = _contested_deliveries(_rows_to_merge(history, archive, clock), key)
+    accepted = without_match(contested, _refused_files(contested, key), _FILE)
+    return _repeats_of_earlier_keys(contested, accepted, key)
 
 
 def _replay(feed: Feed, rows: DataFrame, clock: RunClock) -> Replay:
-    refused = _refused_files(_repeats_of_earlier_keys(rows, feed.key))
-    accepted = rows.where(~F.col("dl_file_name").isin(refused))
+    refused = _refused_files(_contested_deliveries(rows, feed.key), feed.key)
+    accepted = without_match(rows, refused, _FILE)
 
     values = F.struct(*(name for name in feed.delivered_layout if name not in feed.key))
     resent = (
@@ -101,27 +101,40 @@ def _rows_to_merge(history: History, archive: DataFrame, clock: RunClock) -> Dat
     return history.rows_to_merge(history.feed.decode(as_staged(archive, history.feed, clock)))
 
 
-def _repeats_of_earlier_keys(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """Each key that a file repeats, its ``copies`` there, and every ``earlier_file`` with it."""
+def _contested_deliveries(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """For each key that some file repeats, every file that has it and its ``copies`` there."""
     deliveries = (
         rows.where(all_present(key)).groupBy("dl_file_name", *key).agg(F.count("*").alias("copies"))
     )
-    others = deliveries.select(*key, F.col("dl_file_name").alias("earlier_file"))
-    shared = deliveries.where(F.col("copies") > 1).join(others, list(key))
-    return shared.where(F.col("earlier_file") < F.col("dl_file_name"))
+    repeats = deliveries.where(F.col("copies") > 1)
+    return materialize(with_match(deliveries, repeats, key), "contested-keys")
+
+
+def _repeats_of_earlier_keys(
+    deliveries: DataFrame, stored: DataFrame, key: tuple[str, ...]
+) -> DataFrame:
+    """The deliveries that repeat a key which ``stored`` has from an earlier ``first_file``."""
+    first = stored.groupBy(*key).agg(F.min("dl_file_name").alias("first_file"))
+    repeats = lookup(deliveries.where(F.col("copies") > 1), first, key, "inner")
+    return repeats.where(F.col("first_file") < F.col("dl_file_name"))
 
 
-def _refused_files(repeats: DataFrame) -> set[str]:
+def _refused_files(contested: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """The files that repeat a key which an earlier file has stored.
 
-    A refused file stores nothing, so refusing it can clear a later one. The repeats are therefore
-    reduced to pairs of file names, from which the verdicts follow in name order.
+    A refused file stores nothing, so refusing it can clear a later one. Each pass accepts the files
+    that no unrefused one threatens, and refuses those that repeat their keys. That settles at least
+    the first file in doubt. Only a key's first file matters, so files are never paired.
     """
-    earlier_files = defaultdict(set)
-    for name, earlier in repeats.select("dl_file_name", "earlier_file").distinct().collect():
-        earlier_files[name].add(earlier)
-    refused: set[str] = set()
-    for name in sorted(earlier_files):
-        if earlier_files[name] - refused:
-            refused.add(name)
-    return refused
+    with Scratch(contested.sparkSession, "refusals") as scratch:
+        unrefused = contested
+        while True:
+            threats = _repeats_of_earlier_keys(unrefused, unrefused, key)
+            in_doubt = scratch.store(threats.select(_FILE).distinct())
+            if in_doubt.isEmpty():
+                break
+            accepted = without_match(unrefused, in_doubt, _FILE)
+            refusals = _repeats_of_earlier_keys(unrefused, accepted, key)
+            unrefused = scratch.store(without_match(unrefused, refusals, _FILE))
+        refused = without_match(contested.select(_FILE).distinct(), unrefused, _FILE)
+        return materialize(refused, "refused-files")

@@ -172,6 +172,27 @@ def test_conflicts_name_the_key_and_the_file_that_stored_it():
     assert rows_of(found, "dl_file_name", "rrn", "copies", "first_file") == [("b", 1, 2, "a")]
 
 
+def test_a_key_repeated_in_every_file_does_not_fetch_pairs_of_files(monkeypatch):
+    names = [f"{number:02}" for number in range(30)]
+    archive = input_table("move_feed", [move(name, 1, 10) for name in names * 2])
+    collect = type(archive).collect
+
+    def collect_few(rows):
+        fetched = collect(rows)
+        assert len(fetched) <= len(names)
+        return fetched
+
+    monkeypatch.setattr(type(archive), "collect", collect_few)
+    found = conflicts(LOCATION_HISTORY, archive, NOON)
+    assert rows_of(found, "dl_file_name", "first_file") == [(name, "00") for name in names[1:]]
+
+
+def test_in_a_chain_of_conflicts_each_refusal_clears_the_next_file():
+    chain = [move(name, rrn, 10) for n, name in enumerate("abcde") for rrn in (n, n, n + 1)]
+    found = conflicts(LOCATION_HISTORY, input_table("move_feed", chain), NOON)
+    assert rows_of(found, "dl_file_name", "first_file") == [("b", "a"), ("d", "c")]
+
+
 def test_after_a_rebuild_the_files_that_the_archive_lacks_are_loaded_again(moves):
     moves.land(move("a", 1, 10), move("b", 2, 20))
     moves.run()
