@@ -123,23 +123,27 @@ def samples_from_corpus(docs: DataFrame, max_documents: int = 4000) -> DataFrame
     return seeds.select(F.inline(F.array(labelled)))
 
 
-def secret_spans(text: Column, model: RandomnessModel) -> Column:
-    """The spans of a text's secrets, by start. That of an assignment covers the assigned value."""
-    assigned = F.transform(
-        matches(text, _ASSIGNMENT),
-        lambda match: match.withField("value", F.regexp_extract(match["value"], _ASSIGNMENT, 2)),
-    )
+def secret_spans(text: Column, model: RandomnessModel, values_only: bool = False) -> Column:
+    """The spans of a text's secrets, by start.
+
+    That of an assignment runs from its name to the end of its value. With ``values_only``, it
+    covers just the value.
+    """
     by_kind = {
-        "assign": F.filter(assigned, lambda each: F.length(each["value"]) >= _MIN_ASSIGNED_LENGTH),
+        "assign": F.filter(
+            matches(text, _ASSIGNMENT),
+            lambda each: F.length(_assigned_value(each)) >= _MIN_ASSIGNED_LENGTH,
+        ),
         "access": matches(text, _ACCESS_KEY),
         "hex": matches(text, _HEX_KEY),
     }
     random = F.filter(matches(text, _CANDIDATE), lambda each: model.looks_random(each["value"]))
 
     def in_order(found: Column) -> Column:
-        new = F.array_except(random, F.flatten(found))
+        values = F.transform(found, _without_names)
+        new = F.array_except(random, F.flatten(values))
         kinds = F.lit([*PATTERN_KINDS, RANDOM_KIND])
-        ranked = F.transform(F.concat(found, F.array(new)), _ranked)
+        ranked = F.transform(F.concat(values if values_only else found, F.array(new)), _ranked)
         return F.transform(
             F.sort_array(F.flatten(ranked)),
             lambda span: span.withField("kind", kinds[span["rank"]]).dropFields("rank"),
@@ -158,13 +162,26 @@ def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
-    """All rows and columns, with the secrets in ``text`` masked. Other texts stay as they are."""
+    """All rows and columns, with the secrets in ``text`` masked. Other texts stay as they are.
+
+    An assignment keeps its name, and loses only its value.
+    """
     text = F.col("text")
     return docs.withColumn(
-        "text", let(secret_spans(text, model), lambda found: redact(text, found))
+        "text", let(secret_spans(text, model, values_only=True), lambda found: redact(text, found))
     )
 
 
+def _assigned_value(assignment: Column) -> Column:
+    return F.regexp_extract(assignment["value"], _ASSIGNMENT, 2)
+
+
+def _without_names(found: Column, rank: Column) -> Column:
+    """The matches of one kind, with assignments narrowed to their values."""
+    values = F.transform(found, lambda match: match.withField("value", _assigned_value(match)))
+    return F.when(rank == PATTERN_KINDS.index("assign"), values).otherwise(found)
+
+
 def _ranked(found: Column, rank: Column) -> Column:
     def span(match: Column) -> Column:
         start = match["end"] - F.length(match["value"])

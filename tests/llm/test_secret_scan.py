@@ -29,7 +29,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -60,6 +60,15 @@ def test_pattern_spans_equal_a_plain_search(spark, model):
         assert [span for span in spans if span[0] != "random"] == pattern_spans(text or "")
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    text = f'🙂 Token = "{HEX_KEY}" passwd=short api_key:AKIA{"X" * 16}'
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = queries.secret_findings(spark, str(tmp_path)).collect()
+    listed = "assign:2:35,hex:11:35,assign:50:78,access:58:78"
+    assert (row.n_assign, row.n_access, row.n_hex, row.spans) == (2, 1, 1, listed)
+    assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_the_models_tell_held_out_keys_from_identifiers(spark, model):
     chance = random.Random(6)
     alphabets = [string.ascii_letters + string.digits + extra for extra in ("", "+/", "-_")]
