@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from frostdock.functions.conditions import all_present
 from frostdock.functions.times import HOUR, MINUTE, clock_tick, minutes_interval, seconds_between
 from frostdock.operators.grouping import combine_measures
-from frostdock.operators.joins import lookup, pair_join
+from frostdock.operators.joins import lookup, pair_join, with_match
 from frostdock.operators.ordered import SlicedWindow
 from frostdock.operators.skew import crowded_keys, max_rows_per_key
 
@@ -62,7 +62,8 @@ def sum_contained(inner: DataFrame, outer: DataFrame, keys: Sequence[str], span:
         "_tick", F.explode(F.sequence(clock_tick(start, HOUR), clock_tick(end, HOUR)))
     )
     hour, is_outer = [*keys, "_tick"], F.isnotnull("_copies") & F.coalesce(*weights).isNull()
-    both = [held, holding.withColumn("_copies", F.lit(1))]
+    # An hour in which no inner interval starts adds nothing, so its rows need not be sorted.
+    both = [held, with_match(holding, held, ["_tick", *keys]).withColumn("_copies", F.lit(1))]
     distinct = combine_measures(both, [*hour, *span, *carried])
     tiled = _with_tiles(distinct, hour, is_outer).withColumn("_is_outer", is_outer)
 

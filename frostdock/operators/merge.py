@@ -9,9 +9,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from frostdock.functions.conditions import all_present
 from frostdock.operators.grouping import stack
 from frostdock.operators.joins import lookup, with_match, without_match
 
+# A key filter has at most this many rows of 64 bits, so it can be broadcast at any table size.
+_FILTER_WORDS = 1 << 18
+
 
 class AmbiguousMergeError(ValueError):
     """Several source rows match one target row, so the result would depend on their order."""
@@ -73,6 +77,39 @@ def upsert(
     return stack(update_matched(target, source, keys, update_stamps, if_newer), inserted)
 
 
+def shared_key_filter(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A bitmap of the keys that both sides hold, for ``split_by_filter``.
+
+    Only hashes are shuffled, so the keys must have the same types on both sides.
+    """
+    stored, sent = (
+        rows.where(all_present(keys)).select(F.xxhash64(*keys).alias("_hash"))
+        for rows in (target, source)
+    )
+    word, bit = _filter_position(F.col("_hash"))
+    shared = stored.join(sent.distinct(), "_hash", "left_semi")
+    return shared.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+
+
+def split_by_filter(
+    rows: DataFrame, key_filter: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the filter, and those whose key is not, without a shuffle.
+
+    The fuller the filter, the more rows of other keys fall into the first part. None is lost.
+    """
+    word, bit = _filter_position(F.xxhash64(*keys))
+    probed = rows.join(F.broadcast(key_filter), word == F.col("_word"), "left")
+    is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return probed.where(is_set).select(rows.columns), probed.where(~is_set).select(rows.columns)
+
+
 def delete_where(target: DataFrame, condition: Column) -> DataFrame:
     """Remove the rows for which the condition is true. Those for which it is null stay."""
     return target.where(~condition.eqNullSafe(True))
+
+
+def _filter_position(key_hash: Column) -> tuple[Column, Column]:
+    """The number of a hash's word in a key filter, and the mask of its bit."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(key_hash, 64).cast("int"))
+    return F.pmod(F.shiftright(key_hash, 6), _FILTER_WORDS), bit

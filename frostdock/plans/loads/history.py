@@ -9,8 +9,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from frostdock import rules
-from frostdock.operators.grouping import keep_unique_keys
-from frostdock.operators.merge import AmbiguousMergeError, require_unambiguous, upsert
+from frostdock.operators.grouping import keep_unique_keys, stack
+from frostdock.operators.merge import (
+    AmbiguousMergeError,
+    require_unambiguous,
+    shared_key_filter,
+    split_by_filter,
+    upsert,
+)
 from frostdock.periods import RunClock
 from frostdock.plans.loads.outcomes import Outcome, Outcomes, loading
 from frostdock.plans.loads.staging import UnfitFileError, insert_stamps, stage_files, update_stamps
@@ -103,29 +109,45 @@ def _load_in_turn(
         @inheritable_thread_target(table.spark)
         def stage(file_name: str) -> DataFrame:
             staged = stage_files(zone, [file_name], f"{table.path}/_staging", clock)
-            rows = history.rows_to_merge(history.feed.decode(staged))
-            return scratch.store(rows.drop("dl_file_name"))
+            rows = history.rows_to_merge(history.feed.decode(staged)).drop("dl_file_name")
+            # Decoding again is cheaper than a second copy. Finding the unique keys again is not.
+            return scratch.store(rows) if history.unique_in_file else rows
 
         started = (stager.submit(stage, name) for name in file_names)
         with_next_started = (rows for rows, _ in pairwise(chain(started, [None])))
         return {
-            name: _merge(history, name, rows, table, clock)
+            name: _merge(history, name, rows, table, clock, scratch)
             for name, rows in zip(file_names, with_next_started)
         }
 
 
 def _merge(
-    history: History, file_name: str, staged: Future[DataFrame], table: StoredTable, clock: RunClock
+    history: History,
+    file_name: str,
+    staged: Future[DataFrame],
+    table: StoredTable,
+    clock: RunClock,
+    scratch: Scratch,
 ) -> Outcome:
+    """Only the rows whose key may be in both the table and the file take part in the joins."""
     outcomes, key = Outcomes(table), history.feed.key
-    stamps = update_stamps(rules.LOAD_ACTOR, clock), insert_stamps(rules.LOAD_ACTOR, clock)
-
-    def merged(stored: DataFrame) -> DataFrame:
-        require_unambiguous(stored, staged.result(), key)
-        return upsert(stored, staged.result(), key, *stamps)
+    on_update = update_stamps(rules.LOAD_ACTOR, clock)
+    on_insert = insert_stamps(rules.LOAD_ACTOR, clock)
+
+    def merged(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        sent = staged.result()
+        shared_keys = scratch.store(shared_key_filter(stored, sent, key))
+        if shared_keys.isEmpty():
+            return stack(stored.limit(0), sent.withColumns(on_insert)), stored
+        affected, unchanged = split_by_filter(stored, shared_keys, key)
+        resent, new = split_by_filter(sent, shared_keys, key)
+        affected, resent = scratch.store(affected), scratch.store(resent)
+        require_unambiguous(affected, resent, key)
+        upserted = upsert(affected, resent, key, on_update, on_insert)
+        return stack(upserted, new.withColumns(on_insert)), unchanged
 
     try:
-        table.rewrite(staged.result(), merged, loading(file_name))
+        table.revise(staged.result(), merged, loading(file_name))
     except (AmbiguousMergeError, UnfitFileError) as reason:
         log.warning("refused %s: %s", file_name, reason)
         outcomes.note(file_name, Outcome.REFUSED, str(reason))

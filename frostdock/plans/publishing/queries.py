@@ -1,7 +1,9 @@
 """Publishing from the tables in ``data_dir`` into a new namespace, as another session sees it."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,13 +46,18 @@ def publish_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         table.publish(f"{namespace}.{name}")
 
     runs = [(files[:-1], DEFAULT_MONTH.first.preceding()), (files[-1:], DEFAULT_MONTH.first)]
+    run_costing = inheritable_thread_target(spark)(jobs.run_employee_costing)
     readings = []
     for number, (file_names, month) in enumerate(runs, start=1):
-        for file_name in file_names:
-            load_file(LOCATION_HISTORY, zone, file_name, moves.path, DEFAULT_CLOCK)
-        jobs.run_employee_costing(jobs.WMS, warehouse, folder, Period(month, month))
-        history = spark.table(f"{namespace}.location_history")
-        report.replace(daily_activity(warehouse, history, month.following().first_day))
+        # The costing needs neither the loads nor the report, and uses the cores they leave idle.
+        with ThreadPoolExecutor(1) as pool:
+            inputs = Warehouse(spark, warehouse.table)
+            costing = pool.submit(run_costing, jobs.WMS, inputs, folder, Period(month, month))
+            for file_name in file_names:
+                load_file(LOCATION_HISTORY, zone, file_name, moves.path, DEFAULT_CLOCK)
+            history = spark.table(f"{namespace}.location_history")
+            report.replace(daily_activity(warehouse, history, month.following().first_day))
+            costing.result()
         readings.append(
             reader.control_totals(namespace).select(F.lit(number).alias("run_number"), "*")
         )

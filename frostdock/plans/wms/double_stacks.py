@@ -67,11 +67,7 @@ def customer_double_stacks(warehouse: Warehouse, period: Period = ALL_TIME) -> D
 
 
 def _usable_lines(warehouse: Warehouse, period: Period) -> DataFrame:
-    lines = warehouse.shared(_lines_of_stacking_customers, period.whole_years())
-    return lines.where(in_period("lock_datetime", period))
-
-
-def _lines_of_stacking_customers(warehouse: Warehouse, period: Period) -> DataFrame:
+    """Each rule needs other rows and columns, so its own scan costs less than a shared copy."""
     lines = warehouse.table("task_details").where(
         in_period("lock_datetime", period) & all_present(_TASK) & is_person("user_id")
     )

@@ -30,8 +30,11 @@ from frostdock.sources.schemas import ddl, no_rows
 
 Marks = Mapping[str, str | int | list[str]]
 Transform = Callable[[DataFrame], DataFrame]
+Revision = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 _PARTITION = "_partition"
+# Readers divide a file only between row groups, and by default one holds millions of narrow rows.
+_ROW_GROUPS = {"parquet.block.row.count.limit": 100_000}
 
 
 @dataclass(frozen=True)
@@ -86,7 +89,8 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The labels of the partitions to which rows belong."""
-        return {label for (label,) in rows.select(_label(self._current())).distinct().collect()}
+        values = rows.select(_joined_values(self._current()).alias("joined")).distinct()
+        return {label for (label,) in values.select(_label(F.col("joined"))).collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of all or some partitions as they are now, unaffected by later changes."""
@@ -117,6 +121,16 @@ class StoredTable:
         base, partitions = self._current(), self.partitions_of(concerned)
         self._replace_where(base, partitions.__contains__, change(self.read(partitions)), marks)
 
+    def revise(self, concerned: DataFrame, change: Revision, marks: Marks | None = None) -> None:
+        """As ``rewrite``, for a change that leaves most rows as they are.
+
+        ``change`` returns the new or changed rows, and apart from them the stored rows that stay.
+        Those lie grouped by partition already, and are copied without a shuffle.
+        """
+        base, partitions = self._current(), self.partitions_of(concerned)
+        changed, unchanged = change(self.read(partitions))
+        self._replace_where(base, partitions.__contains__, changed, marks, unchanged)
+
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         self.rewrite(rows, lambda stored: stored.unionByName(rows), marks)
 
@@ -138,23 +152,33 @@ class StoredTable:
         return unused
 
     def _replace_where(
-        self, base: _Pointer, replaced: Callable[[str], bool], rows: DataFrame, marks: Marks | None
+        self,
+        base: _Pointer,
+        replaced: Callable[[str], bool],
+        rows: DataFrame,
+        marks: Marks | None,
+        unchanged: DataFrame | None = None,
     ) -> None:
         kept = {label: write for label, write in base.writes.items() if not replaced(label)}
         if base.writes and dict(rows.dtypes) != base.layout:
             raise ValueError(f"{self.path} holds {base.layout}, and cannot take {rows.dtypes}")
-        written = self._with_rows(base, rows)
+        written = self._with_rows(base, rows, unchanged)
         if strays := [label for label in written.writes if not replaced(label)]:
             raise ValueError(f"rows for {self.path} lie outside what they replace, in {strays}")
         self._commit(replace(written, writes=kept | written.writes), marks)
 
-    def _with_rows(self, base: _Pointer, rows: DataFrame) -> _Pointer:
-        """Write rows, and return a pointer to just them."""
-        write, labelled = f"write-{uuid.uuid4().hex}", rows.withColumn(_PARTITION, _label(base))
+    def _with_rows(
+        self, base: _Pointer, rows: DataFrame, unchanged: DataFrame | None = None
+    ) -> _Pointer:
+        """Write rows along with any ``unchanged`` ones, and return a pointer to just them."""
+        write, label = f"write-{uuid.uuid4().hex}", _label(_joined_values(base), base.writes)
+        labelled = rows.withColumn(_PARTITION, label)
         if base.partition_by:
             # Unlike repartition, a rebalance splits an oversized partition and joins small ones.
             labelled = labelled.hint("rebalance", _PARTITION)
-        labelled.write.partitionBy(_PARTITION).parquet(f"{self.path}/{write}")
+        if unchanged is not None:
+            labelled = labelled.unionByName(unchanged.withColumn(_PARTITION, label))
+        labelled.write.options(**_ROW_GROUPS).partitionBy(_PARTITION).parquet(f"{self.path}/{write}")
         names = Folder(self.spark, f"{self.path}/{write}").names(f"{_PARTITION}=*")
         writes = {name.removeprefix(f"{_PARTITION}="): write for name in names}
         return replace(base, layout=dict(rows.dtypes), writes=writes)
@@ -219,11 +243,18 @@ def month_of(time: str) -> str:
     return f"regexp_replace(string(date({time})), '-..$', '')"
 
 
-def _label(pointer: _Pointer) -> Column:
-    """A folder name for each row's partition. Values that give the same name share a partition."""
+def _joined_values(pointer: _Pointer) -> Column:
     values = [F.expr(f"coalesce(string({value}), 'null')") for value in pointer.partition_by]
-    joined = F.lower(F.concat_ws("_", *values)) if values else F.lit("all")
-    return F.regexp_replace(F.substring(joined, 1, 100), "^$|[^a-z0-9-]", "_")
+    return F.lower(F.concat_ws("_", *values)) if values else F.lit("all")
+
+
+def _label(joined: Column, known: Collection[str] = ()) -> Column:
+    """A folder name for each row's partition. Values that give the same name share a partition.
+
+    Values that spell a ``known`` label are spared the regular expression, which would keep them.
+    """
+    cleaned = F.regexp_replace(F.substring(joined, 1, 100), "^$|[^a-z0-9-]", "_")
+    return F.when(joined.isin(*known), joined).otherwise(cleaned) if known else cleaned
 
 
 def _version_name(number: int) -> str:

@@ -17,6 +17,19 @@ def test_every_copy_of_a_repeated_key_is_dropped():
     assert_same_rows(grouping.keep_unique_keys(rows, ["key"]), [(None, 3)])
 
 
+@pytest.mark.parametrize("words", [1, 1 << 18], ids=["crowded filter", "roomy filter"])
+def test_a_key_filter_is_bounded_and_loses_no_row(monkeypatch, words):
+    monkeypatch.setattr(merge, "_FILTER_WORDS", words)
+    rows = [(key, 0) for key in range(300)] + [(None, 0), (299, 0)]
+    target, source = frame(KEYED, rows), frame(KEYED, [(key, 1) for key in range(280, 320)])
+    key_filter = merge.shared_key_filter(target, source, ["key"])
+    affected, unchanged = merge.split_by_filter(target, key_filter, ["key"])
+    assert key_filter.count() <= words
+    assert_same_rows(affected.union(unchanged), rows)
+    assert unchanged.where("key >= 280").isEmpty()
+    assert affected.where("key < 280").isEmpty() == (words > 1)
+
+
 def test_latest_row_of_each_key_with_null_keys_grouped():
     rows = frame(KEYED, [(1, 5), (1, 9), (1, None), (2, None), (None, 1), (None, 2)])
     assert_same_rows(

@@ -67,6 +67,25 @@ def moves(spark, tmp_path):
     return Load(spark, tmp_path, LOCATION_HISTORY)
 
 
+def bytes_shuffled(spark):
+    """By all jobs of the session so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_a_small_file_is_merged_without_shuffling_the_stored_rows(spark, moves):
+    moves.land(*(move("a", rrn, rrn) | {"hlref": f"{rrn**30:x}"} for rrn in range(20_000)))
+    at_first = bytes_shuffled(spark)
+    moves.run()
+    once_filled = bytes_shuffled(spark)
+    moves.land(move("b", 7, -1), move("b", 20_000, -2))
+    moves.run()
+    assert bytes_shuffled(spark) - once_filled < (once_filled - at_first) / 5
+    quantities = {rrn: rrn for rrn in range(20_000)} | {7: -1, 20_000: -2}
+    assert moves.rows("rrn", "location_quantity") == list(quantities.items())
+
+
 def test_the_last_file_wins_and_stamps_tell_inserts_from_updates(orders):
     orders.land(order("a", 1, 10, hsmdte=220721), order("a", 2, 20))
     orders.run(NOON)
