@@ -6,12 +6,15 @@ worker without case picks differs from one whose case picks come to 0 minutes, a
 with nothing to deduct from disappears.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostdock import rules
 from frostdock.functions.measures import or_zero
-from frostdock.operators.grouping import combine_measures
+from frostdock.operators.grouping import combine_measures, stack
 from frostdock.operators.joins import flag_unlisted
 from frostdock.periods import ALL_TIME, Period
 from frostdock.plans.grains import CUSTOMER_WORKER_MONTH, MONTH, WORKER_MONTH
@@ -103,14 +106,15 @@ def customer_activity_minutes(warehouse: Warehouse, period: Period = ALL_TIME) -
     The customer's double-stack rule decides which tasks are case picks, but the worker's rule
     decides which pick lines give back their breaks.
     """
-    tasks = flag_unlisted(
-        warehouse.shared(_task_sums, period),
-        customer_double_stacks(warehouse, period),
+    flag_single = partial(
+        flag_unlisted,
+        listed=customer_double_stacks(warehouse, period),
         scope=["customer_id", "user_name", *MONTH],
         keys=["task_id", "plant_id"],
         flag="single",
     )
-    entries = [_with_case_picks(tasks), warehouse.shared(_deduction_entries, period)]
+    tasks = _with_case_picks(_measured_tasks(warehouse, period), flag_single)
+    entries = [tasks, warehouse.shared(_deduction_entries, period)]
     minutes = combine_measures(entries, CUSTOMER_WORKER_MONTH).select(
         *CUSTOMER_WORKER_MONTH,
         "customer_gross",
@@ -121,35 +125,36 @@ def customer_activity_minutes(warehouse: Warehouse, period: Period = ALL_TIME) -
     return minutes.withColumn("handling", _less("customer_net", "case_pick"))
 
 
-def _task_sums(warehouse: Warehouse, period: Period) -> DataFrame:
-    """The measures that a task decides by itself, all from one scan.
-
-    Case picks keep their ``task_id``, by which they are later looked up among double stacks.
-    """
+def _measured_tasks(warehouse: Warehouse, period: Period) -> DataFrame:
+    """Each billable task with the measures that it decides by itself."""
     is_freezer = F.col("qualifier") == rules.BLAST_FREEZER_QUALIFIER
     tasks = with_location_counts(
         billable(tasks_in(warehouse, period)), warehouse, freezers=is_freezer, others=~is_freezer
     )
     minutes, freezers, others = F.col("minutes"), F.col("freezers"), F.col("others")
-    entries = tasks.withColumn("is_pick", has_code(*rules.CASE_PICK_CODES)).select(
+    return tasks.select(
         *CUSTOMER_WORKER_MONTH,
-        "is_pick",
-        F.when(F.col("is_pick"), F.col("task_id")).alias("task_id"),
+        "qualifier_type",
+        "task_id",
         F.when(is_costed(), minutes).alias("gross"),
         F.when(is_costed() & (others > 0), minutes * others).alias("customer_gross"),
         F.when(freezers > 0, minutes * freezers).alias("at_freezers"),
         F.when(has_code(rules.BLAST_FREEZE_CODE), minutes).alias("freezing"),
     )
-    return combine_measures([entries], [*CUSTOMER_WORKER_MONTH, "is_pick", "task_id"])
 
 
 def _task_entries(warehouse: Warehouse, period: Period) -> DataFrame:
-    return warehouse.shared(_task_sums, period).select(*CUSTOMER_WORKER_MONTH, *_TASK_MEASURES)
+    return _measured_tasks(warehouse, period).select(*CUSTOMER_WORKER_MONTH, *_TASK_MEASURES)
 
 
-def _with_case_picks(flagged_sums: DataFrame) -> DataFrame:
-    picked = F.when(F.col("is_pick") & F.col("single"), F.col("gross")).alias("case_pick_gross")
-    return flagged_sums.select(*CUSTOMER_WORKER_MONTH, *_TASK_MEASURES, picked)
+def _with_case_picks(tasks: DataFrame, flag_single: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Entries with ``case_pick_gross``. Only case picks are looked up among the double stacks."""
+    is_pick = has_code(*rules.CASE_PICK_CODES)
+    picks = flag_single(tasks.where(is_pick)).withColumn(
+        "case_pick_gross", F.when(F.col("single"), F.col("gross"))
+    )
+    others = tasks.where(~is_pick.eqNullSafe(True))
+    return stack(picks, others).select(*CUSTOMER_WORKER_MONTH, *_TASK_MEASURES, "case_pick_gross")
 
 
 def _deduction_entries(warehouse: Warehouse, period: Period) -> DataFrame:
@@ -165,8 +170,9 @@ def _deduction_entries(warehouse: Warehouse, period: Period) -> DataFrame:
 
 
 def _worker_sums(warehouse: Warehouse, period: Period) -> DataFrame:
-    tasks = _flag_single(warehouse.shared(_task_sums, period), warehouse, period)
-    entries = [_with_case_picks(tasks), warehouse.shared(_deduction_entries, period)]
+    flag_single = partial(_flag_single, warehouse=warehouse, period=period)
+    tasks = _with_case_picks(_measured_tasks(warehouse, period), flag_single)
+    entries = [tasks, warehouse.shared(_deduction_entries, period)]
     return combine_measures([each.drop("customer_id") for each in entries], WORKER_MONTH)
 
 

@@ -178,8 +178,9 @@ class StoredTable:
             labelled = labelled.hint("rebalance", _PARTITION)
         if unchanged is not None:
             labelled = labelled.unionByName(unchanged.withColumn(_PARTITION, label))
-        labelled.write.options(**_ROW_GROUPS).partitionBy(_PARTITION).parquet(f"{self.path}/{write}")
-        names = Folder(self.spark, f"{self.path}/{write}").names(f"{_PARTITION}=*")
+        path = f"{self.path}/{write}"
+        labelled.write.options(**_ROW_GROUPS).partitionBy(_PARTITION).parquet(path)
+        names = Folder(self.spark, path).names(f"{_PARTITION}=*")
         writes = {name.removeprefix(f"{_PARTITION}="): write for name in names}
         return replace(base, layout=dict(rows.dtypes), writes=writes)
 

@@ -10,7 +10,7 @@ from frostdock.operators.skew import ROWS_PER_KEY_SETTING, crowded_keys
 from frostdock.periods import Period
 from frostdock.plans.costing import jobs
 from frostdock.plans.ledger.expenses import by_month
-from frostdock.plans.wms.minutes import net_minutes
+from frostdock.plans.wms.minutes import activity_minutes, customer_activity_minutes, net_minutes
 from frostdock.queries import ready_made_queries
 from frostdock.sources.warehouse import Warehouse, read_table
 from tests.comparing import rows_of
@@ -93,6 +93,29 @@ def test_scans_read_only_the_columns_needed(spark, sample_dir, plan_of):
     ]
 
 
+@pytest.mark.parametrize("minutes_of", [activity_minutes, customer_activity_minutes])
+def test_only_case_picks_are_looked_up_among_double_stacks(spark, monkeypatch, minutes_of):
+    tasks = spark.range(50).selectExpr(
+        "id AS task_id",
+        "130 AS plant_id",
+        "4100 AS customer_id",
+        "concat('W', id) AS user_name",
+        "if(id = 0, 'BP', 'MV') AS qualifier_type",
+        "TIMESTAMP_NTZ '2022-07-21 08:00' AS lock_datetime",
+        "TIMESTAMP_NTZ '2022-07-21 08:07' AS quantity_datetime",
+    )
+    looked_up = []
+
+    def counting(rows, *arguments, **named):
+        looked_up.append(rows.count())
+        return joins.flag_unlisted(rows, *arguments, **named)
+
+    monkeypatch.setattr("frostdock.plans.wms.minutes.flag_unlisted", counting)
+    minutes = minutes_of(Warehouse.of(spark, task_history=tasks))
+    assert max(looked_up) == 1
+    assert rows_of(minutes, "case_pick_gross") == [(None,)] * 49 + [(7,)]
+
+
 @pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_in_a_lookup_into_an_aggregate(hot_rows, configure, plan_of, how):
     configure(
