@@ -13,7 +13,7 @@ from frostdock.sources.schemas import INPUT_TABLES
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as database:
-        for name in INPUT_TABLES:
+        for name in (*INPUT_TABLES, "documents", "benchmark"):
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
